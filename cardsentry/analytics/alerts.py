@@ -63,15 +63,18 @@ def source_drift(
 
 
 def daily_summary(fact: DataFrame, tables: HolderTables, report_dt: date) -> DataFrame:
-    """The report by transaction day and rule, next to all transactions of that day."""
+    """The report by transaction day and rule, next to all transactions of that day.
+
+    Equal chains are counted rather than joined, so the report's repeated rows are never made.
+    """
     chains = holder_chains(tables).select("card_num", "passport", "valid_to", *PASSPORT_DATES)
     found = (
-        rules.alerts(_with_day(fact), chains, report_dt)
+        rules.alerts(_with_day(fact), chains.groupBy(chains.columns).count(), report_dt)
         .groupBy("event_day", "event_type")
         .agg(
-            F.count("*").alias("alerts"),
+            F.sum("count").alias("alerts"),
             F.count_distinct("passport").alias("passports"),
-            F.sum("amt").alias("total_amt"),
+            F.sum(F.col("amt") * F.col("count")).cast(TOTAL).alias("total_amt"),
         )
     )
     traffic = _with_day(fact).groupBy("event_day").count().toDF("day", "day_transactions")

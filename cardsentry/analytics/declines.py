@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators.joins import union_all
 from cardsentry.schemas import REJECT
+from cardsentry.storage.scratch import materialize
 
 # Payments are the baseline; these types get a feature each.
 OPERATION_TYPES = ("WITHDRAW", "DEPOSIT")
@@ -55,7 +56,7 @@ def _features() -> list[Column]:
 class DeclineModel:
     """A logistic regression on amount, time of day and type. It never looks at a scored outcome."""
 
-    regression: LogisticRegressionModel
+    regression: GeneralizedLinearRegressionModel
 
     @classmethod
     def train(cls, history: DataFrame) -> DeclineModel:
@@ -79,11 +80,12 @@ class DeclineModel:
                 "weight",
             )
         )
-        return cls(LogisticRegression(weightCol="weight", regParam=0.003, tol=1e-4).fit(examples))
+        logistic = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.02, tol=1e-3)
+        return cls(logistic.fit(materialize(examples)))
 
     @classmethod
     def load(cls, folder: str) -> DeclineModel:
-        return cls(LogisticRegressionModel.load(folder))
+        return cls(GeneralizedLinearRegressionModel.load(folder))
 
     def save(self, folder: str) -> None:
         """Store the model in a folder that does not exist yet."""

@@ -29,6 +29,12 @@ def change_summary(held: DataFrame, offered: DataFrame, dimension: Dimension) ->
     )
 
 
+def key_changes(held: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFrame:
+    """The keys that a merge would insert (``kind`` new) or overwrite (``kind`` changed)."""
+    verdicts = compare(held, offered, dimension).withColumnRenamed("status", "kind")
+    return _named(verdicts.where(F.col("kind").isin("new", "changed")), dimension, "kind")
+
+
 def field_changes(held: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFrame:
     """Each distinct old and new value of a tracked column that differ, for keys on both sides."""
     key = dimension.key
@@ -49,9 +55,7 @@ def incremental_misses(held: DataFrame, offered: DataFrame, dimension: Dimension
     """The new and changed keys whose rows are stamped no later than the dimension's latest row."""
     stamp = F.coalesce("update_dt", "create_dt")
     cut_off = held.agg(F.max(stamp)).scalar()
-    missed = offered.where(F.coalesce(stamp, cut_off) <= cut_off)
-    verdicts = compare(held, missed, dimension).withColumnRenamed("status", "kind")
-    return _named(verdicts.where(F.col("kind").isin("new", "changed")), dimension, "kind")
+    return key_changes(held, offered.where(F.coalesce(stamp, cut_off) <= cut_off), dimension)
 
 
 def vanished_keys(held: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFrame:

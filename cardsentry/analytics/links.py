@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key
@@ -24,7 +25,8 @@ CLIENT, PASSPORT, PHONE = "c", "p", "t"
 # The weight of a link between two clients. The way through a shared value is two halves of it.
 LINK_WEIGHT = 2
 
-# Iterations of risk propagation between two writes of the scores.
+# In risk propagation: the part of a card's score that is its own, and how often scores are written.
+BASE_SHARE = 0.15
 ITERATIONS_PER_WRITE = 5
 
 
@@ -125,28 +127,53 @@ def name_matches(clients: DataFrame, max_edits: int = 2) -> DataFrame:
 
 
 def terminal_risk(
-    fact: DataFrame, tables: HolderTables, day: date, iterations: int = 10, restart: float = 0.15
+    fact: DataFrame, tables: HolderTables, day: date, iterations: int = 10
 ) -> DataFrame:
     """Let risk flow from the cards of barred holders to their terminals, other cards, and onwards.
 
-    A terminal scores the mean of its cards. A card scores ``restart`` for being barred, and the rest
-    from the mean of its terminals. The edges are salted once for each direction, and Spark reuses
-    those two shuffles, so that an iteration moves nothing but scores.
+    A terminal scores the mean of its cards. A card scores ``BASE_SHARE`` for being barred, and the
+    rest from the mean of its terminals. The edges are shuffled once and Spark reuses that shuffle,
+    so an iteration moves nothing but scores.
     """
     barred = earliest_dates(tables).where(F.col("blacklisted_from") <= date_literal(day))
+    bases = Lookup(barred.select("card_num", F.lit(1).alias("base")), ["card_num"])
     pairs = fact.select(card_key(), "terminal").dropna()
-    barred = Lookup(barred.select("card_num", F.lit(1).alias("base")), ["card_num"])
-    edges = materialize(barred.join(pairs, "left").fillna({"base": 0}).distinct())
-    by_card, by_terminal = SaltedRows(edges, ["card_num"]), SaltedRows(edges, ["terminal"])
+    edges = materialize(bases.join(pairs, "left").fillna({"base": 0}).distinct())
 
-    scored_edges = edges.withColumn("score", F.col("base"))
+    scored = edges.withColumn("score", F.col("base"))
+    first = Lookup(_terminal_means(scored), ["terminal"])
+    score_cards = _by_broadcast(edges) if first.is_small else _by_salted_joins(edges)
     for iteration in range(1, iterations):
-        terminals = scored_edges.groupBy("terminal").agg(F.avg("score").alias("risk"))
-        if iteration % ITERATIONS_PER_WRITE == 0:
-            terminals = materialize(terminals)
-        score = restart * F.max("base") + (1 - restart) * F.avg("risk")
-        cards = by_terminal.join(terminals).groupBy("card_num").agg(score.alias("score"))
-        scored_edges = by_card.join(cards)
-    return scored_edges.groupBy("terminal").agg(
-        F.count("*").alias("cards"), F.sum("base").alias("barred_cards"), F.avg("score").alias("risk")
+        risks = first.rows if iteration == 1 else _terminal_means(scored)
+        scored = score_cards(risks if iteration % ITERATIONS_PER_WRITE else materialize(risks))
+    return scored.groupBy("terminal").agg(
+        F.count("*").alias("cards"),
+        F.sum("base").alias("barred_cards"),
+        F.avg("score").alias("risk"),
     )
+
+
+def _terminal_means(scored_edges: DataFrame) -> DataFrame:
+    return scored_edges.groupBy("terminal").agg(F.avg("score").alias("risk"))
+
+
+def _card_score(mean_risk: Column) -> Column:
+    return BASE_SHARE * F.col("base") + (1 - BASE_SHARE) * mean_risk
+
+
+def _by_broadcast(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """For terminals few enough to broadcast. No card has more edges than that, so none is too hot."""
+    by_card = edges.repartition("card_num").sortWithinPartitions("card_num")
+    score = _card_score(F.avg("risk").over(Window.partitionBy("card_num")))
+    return lambda risks: by_card.join(F.broadcast(risks), "terminal").withColumn("score", score)
+
+
+def _by_salted_joins(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """For any number of terminals, with hot cards and hot terminals spread over all tasks."""
+    by_card, by_terminal = SaltedRows(edges, ["card_num"]), SaltedRows(edges, ["terminal"])
+
+    def score_cards(risks: DataFrame) -> DataFrame:
+        cards = by_terminal.join(risks).groupBy("card_num").agg(F.avg("risk").alias("mean_risk"))
+        return by_card.join(cards).withColumn("score", _card_score(F.col("mean_risk")))
+
+    return score_cards

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import date_literal
-from cardsentry.operators.joins import broadcast_limit, splittable_join
+from cardsentry.operators.joins import Lookup, broadcast_limit, splittable_join
 from cardsentry.schemas import TRANSACTION_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -111,12 +111,17 @@ def card_totals(fact: DataFrame) -> DataFrame:
 
 
 def one_row_per_id(fact: DataFrame) -> DataFrame:
-    """Each id's least row, nulls last, with its number of ``copies`` and distinct ``versions``."""
+    """Each id's least row, nulls last, with its number of ``copies`` and distinct ``versions``.
+
+    Nearly all ids occur once. Counting ids alone finds the others, and only their rows are sorted.
+    """
+    rows = fact.dropna(subset="trans_id").withColumn("card_num", card_key())
+    counted = rows.groupBy("trans_id").count()
+    repeated = Lookup(counted.where(F.col("count") > 1).drop("count"), ["trans_id"])
     values = [name for name in TRANSACTION_COLUMNS if name != "trans_id"]
     nulls_last = [part for name in values for part in (F.col(name).isNull(), F.col(name))]
-    return (
-        fact.where(F.col("trans_id").isNotNull())
-        .withColumn("card_num", card_key())
+    chosen = (
+        repeated.join(rows, "left_semi")
         .groupBy(*TRANSACTION_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy("trans_id")
@@ -127,3 +132,5 @@ def one_row_per_id(fact: DataFrame) -> DataFrame:
         )
         .select("trans_id", *(f"least.{name}" for name in values), "copies", "versions")
     )
+    single = repeated.join(rows, "left_anti").withColumns({"copies": F.lit(1), "versions": F.lit(1)})
+    return chosen.union(single.select(chosen.columns))

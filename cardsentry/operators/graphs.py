@@ -1,13 +1,15 @@
 """Iterative graph algorithms as joins and aggregations.
 
-``edges`` are undirected, one row of ``a`` and ``b`` each. Every iteration is written to the shared
-folder, so plans stay short and a lost executor costs one iteration at most.
+``edges`` are undirected, one row of the node names ``a`` and ``b`` each. Every iteration is written
+to the shared folder, so plans stay short and a lost executor costs one iteration at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +25,16 @@ def _arcs(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(both), "*").drop("a", "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, finish_below: int = 100_000) -> DataFrame:
     """``node`` and ``component``, one of the nodes connected with it, for all nodes with an edge.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node moves to whichever of itself
     and its neighbours hashes lowest. That shrinks any graph by a constant factor, so even a long
-    chain takes a logarithmic number of iterations, each smaller than the last.
+    chain takes a logarithmic number of iterations, each smaller than the last. Once what is left
+    counts fewer than ``finish_below`` edges, one task ends it sooner than more iterations would.
     """
-    moves = []
-    edges, remaining = materialize_counting(edges)
-    while remaining or not moves:
+    moves, edges = [], materialize(edges)
+    while True:
         ranks = (_hashed(F.col(end), seed=len(moves)) for end in ("node", "target"))
         lowest = F.min(F.least(*ranks))["node"].alias("component")
         moves.append(materialize(_arcs(edges).groupBy("node").agg(lowest)))
@@ -40,14 +42,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = splittable_join(edges, moves[-1].toDF(end, f"moved_{end}"), [end])
         ends = F.least("moved_a", "moved_b").alias("a"), F.greatest("moved_a", "moved_b").alias("b")
         edges, remaining = materialize_counting(edges.select(*ends).where("a != b").distinct())
+        if remaining < max(finish_below, 1):
+            break
 
-    components = moves.pop()
+    components = _finish(edges)
     for move in reversed(moves):
         joined = splittable_join(move, components.toDF("component", "final"), ["component"], "left")
         components = joined.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
+def _finish(edges: DataFrame) -> DataFrame:
+    """The components of the few edges that contraction has left, by union-find."""
+
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent = {}
+
+        def root(node: str) -> str:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                lesser, greater = sorted((root(a), root(b)))
+                parent[greater] = lesser
+        if parent:
+            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
+
+    return edges.coalesce(1).mapInArrow(union_find, "node string, component string")
+
+
 def _hashed(node: Column, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), node.alias("node"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from cardsentry.schemas import DROP_TRANSACTIONS, Feed
 READABILITY = {DROP_TRANSACTIONS: {"trans_date": is_time, "amt": is_amount}}
 
 
+@cache
 def _faults(feed: Feed) -> dict[str, Column]:
     faults = {}
     for name, width in feed.widths.items():

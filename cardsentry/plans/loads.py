@@ -14,6 +14,7 @@ from cardsentry.operators.holders import HolderTables, holder_chains
 from cardsentry.schemas import (
     DIM_TERMINALS,
     DROP_BLACKLIST,
+    DROP_FEEDS,
     DROP_TERMINALS,
     DROP_TRANSACTIONS,
     FACT_BLACKLIST,
@@ -25,19 +26,28 @@ from cardsentry.session import together
 from cardsentry.sources.drops import FeedSource, distinct_days
 from cardsentry.storage.warehouse import Update
 
+# Progress marks: the run time of the last merge, and the last night that staging no longer holds.
 MERGED_EXTRACT = "merged_bank_extract"
+CLOSED_THROUGH = "closed_through"
 
 # Picks the offered transactions that join the fact, given the fact.
 IdCheck = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def clear_staging(update: Update, feed: Feed) -> None:
+    """Empty the feed's staging. The nights finished so far can then no longer be loaded again."""
+    update.discard(feed.staging)
+    if feed in DROP_FEEDS and update.nights:
+        update.marks[CLOSED_THROUGH] = max(update.nights).isoformat()
+
+
 def stage(update: Update, feed: Feed, rows: DataFrame) -> list[date]:
     """Replace the feed's staging with the well-formed rows and quarantine the others.
 
     The source is read once, so a database or folder that changes meanwhile cannot put a row into
     both tables or neither. Returns the nights that the rows were of.
     """
-    update.discard(feed.staging)
+    clear_staging(update, feed)
     return update.sort_out(feed, validation.check(rows, feed), whole_days=True)
 
 
@@ -71,14 +81,15 @@ def merge_bank(update: Update, bank: FeedSource | None, run_time: datetime) -> N
     update.marks[MERGED_EXTRACT] = run_time.isoformat()
 
 
-def merge_terminals(update: Update, nights: Sequence[date]) -> None:
-    """Write the terminal dimension as of each night, starting from its state before the first."""
+def merge_terminals(update: Update, nights: Sequence[date], keep_each: bool = True) -> None:
+    """Merge the nights' lists into the terminals, keeping their state after each or the last."""
     if not nights:
         return
     update.discard(DIM_TERMINALS, nights)
     held = update.through(min(nights)).read(DIM_TERMINALS)
     lists = update.read_days(DROP_TERMINALS.staging, nights)
-    update.append(DIM_TERMINALS, terminals.merge_lists(held, lists, nights))
+    as_of = nights if keep_each else [max(nights)]
+    update.append(DIM_TERMINALS, terminals.merge_lists(held, lists, as_of))
 
 
 def append_blacklist(update: Update, nights: Sequence[date]) -> None:

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators import facts, rules
-from cardsentry.plans import loads
+from cardsentry.plans import history, loads
 from cardsentry.schemas import COUNT, DATE, FACT_TRANSACTIONS, REP_FRAUD, TRANSACTION_COLUMNS, Table
 from cardsentry.session import together
+from cardsentry.sources.drops import distinct_days
 from cardsentry.storage.warehouse import Warehouse
 
 CLEAN_TRANSACTIONS = Table(
     "fact_transactions_clean", {**TRANSACTION_COLUMNS, "copies": COUNT, "versions": COUNT}
 )
 UNIDENTIFIED_TRANSACTIONS = Table("rej_transactions_without_id", FACT_TRANSACTIONS.columns)
+REMOVED_TRANSACTIONS = Table("removed_transactions", FACT_TRANSACTIONS.columns)
 
 
 def report(
@@ -48,3 +50,24 @@ def deduplicate_transactions(warehouse: Warehouse) -> DataFrame:
             partial(update.replace, UNIDENTIFIED_TRANSACTIONS, fact.where("trans_id is null")),
         )
     return update.read(CLEAN_TRANSACTIONS)
+
+
+def unblock_transactions(warehouse: Warehouse) -> DataFrame:
+    """Move the rows without an id out of the fact, where they keep all later nights from loading.
+
+    They get in with the first night, since an empty fact admits everything. Only the days that hold
+    such rows are rewritten. Returns all rows moved out so far.
+    """
+    has_id, day = F.col("trans_id").isNotNull(), history.business_day(FACT_TRANSACTIONS)
+    with warehouse.publishing() as update:
+        moved = update.append(REMOVED_TRANSACTIONS, update.read(FACT_TRANSACTIONS).where(~has_id))
+        rows = update.read_parts(REMOVED_TRANSACTIONS, moved)
+        nights = distinct_days(rows, "load_dt")
+        kept = update.read_days(FACT_TRANSACTIONS, nights).where(has_id)
+        update.replace(FACT_TRANSACTIONS, kept, nights)
+        from_history = rows.where(F.col("load_dt").isNull()).withColumn("day", day)
+        if not from_history.isEmpty():
+            days = [None, *distinct_days(from_history, "day")]
+            kept = update.read_history(FACT_TRANSACTIONS, days).where(has_id)
+            update.replace_history(FACT_TRANSACTIONS, kept, day, days)
+    return update.read(REMOVED_TRANSACTIONS)

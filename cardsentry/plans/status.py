@@ -32,7 +32,7 @@ def row_counts(states: Mapping[str, Snapshot]) -> DataFrame:
         )
         for name, state in states.items()
     }
-    return _tally("table_name", {"declared": every_table, **stored}).drop("declared")
+    return tally("table_name", {"declared": every_table, **stored}).drop("declared")
 
 
 def night_outcomes(state: Snapshot) -> DataFrame:
@@ -45,14 +45,14 @@ def night_outcomes(state: Snapshot) -> DataFrame:
         "published": _listed(state.spark, map(date_literal, state.nights), DATE),
         "appended_rows": state.read_days(FACT_TRANSACTIONS, state.nights).select("load_dt"),
     }
-    return _tally("file_dt", tallied).withColumn("published", F.col("published") > 0)
+    return tally("file_dt", tallied).withColumn("published", F.col("published") > 0)
 
 
 def _listed(spark: SparkSession, values: Iterable[Column], kind: str) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.explode(F.array(*values).cast(f"array<{kind}>")))
 
 
-def _tally(key: str, columns: Mapping[str, DataFrame]) -> DataFrame:
+def tally(key: str, columns: Mapping[str, DataFrame]) -> DataFrame:
     """How often each value occurs in each of the one-column frames."""
     tagged = (rows.toDF(key).withColumn("tag", F.lit(name)) for name, rows in columns.items())
     counts = (F.count_if(F.col("tag") == name).alias(name) for name in columns)

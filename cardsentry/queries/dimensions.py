@@ -20,7 +20,8 @@ def merge_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminal dimension, built up from empty by merging each night's list in turn."""
     data = Dataset(spark, data_dir)
     with data.new_warehouse().publishing() as update:
-        loads.merge_terminals(update, loads.stage(update, DROP_TERMINALS, data.read(DROP_TERMINALS)))
+        nights = loads.stage(update, DROP_TERMINALS, data.read(DROP_TERMINALS))
+        loads.merge_terminals(update, nights, keep_each=False)
     return update.read(DIM_TERMINALS)
 
 
@@ -138,6 +139,24 @@ DIMENSION_CHANGE_SUMMARY_SQL = f"with {terms.OFFERED}, {terms.HELD}" + " union a
 )
 
 
+def dimension_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards, accounts and clients that tonight's merges will insert or overwrite, key by key."""
+    data = Dataset(spark, data_dir)
+    return union_all(
+        audits.key_changes(data.read(d.table), data.well_formed(d.feed), d) for d in DIMENSIONS
+    )
+
+
+DIMENSION_KEY_CHANGES_SQL = f"with {terms.OFFERED}, {terms.HELD}" + " union ".join(
+    f"""
+    select '{name}' as dimension, s.{key} as key_value, if(d.{key} is null, 'new', 'changed') as kind
+    from offered_{name} s left join held_{name} d on s.{key} = d.{key}
+    where s.{key} is not null and (d.{key} is null or {terms.differ("s", "d", tracked)})
+    """
+    for name, (key, tracked) in terms.DIMENSION_COLUMNS.items()
+)
+
+
 def client_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client values that tonight's merge is about to overwrite, field by field."""
     data = Dataset(spark, data_dir)

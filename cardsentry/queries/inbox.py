@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions.file_names import backup_path, file_date, is_drop_file
+from cardsentry.operators.joins import union_all
 from cardsentry.queries.dataset import Dataset
 from cardsentry.schemas import (
     DROP_BLACKLIST,
@@ -18,7 +19,7 @@ from cardsentry.schemas import (
     UNREADABLE_INPUT,
     Feed,
 )
-from cardsentry.sources import drop_folder, replay, transaction_files, workbooks
+from cardsentry.sources import drop_folder, replay
 from cardsentry.sources.drops import of_nights
 from cardsentry.storage import file_tree
 from cardsentry.storage.scratch import materialize
@@ -53,31 +54,38 @@ group by folder, report_dt
 
 def read_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all transaction files as raw text fields. Over-long lines are quarantined."""
-    data = Dataset(spark, data_dir)
-    lines = transaction_files.lines_of_contents(data.read(INBOX_FILES))
-    return _without_unreadable(data, DROP_TRANSACTIONS, transaction_files.parse_lines(lines))
+    return _readable_rows(Dataset(spark, data_dir), DROP_TRANSACTIONS)
 
 
 def read_terminal_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all terminal workbooks. Damaged ones and missing sheets are listed aside."""
-    data = Dataset(spark, data_dir)
-    return _without_unreadable(data, DROP_TERMINALS, workbooks.read_terminals(data.read(INBOX_FILES)))
+    return _readable_rows(Dataset(spark, data_dir), DROP_TERMINALS)
 
 
 def read_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all blacklist workbooks. Damaged ones and missing sheets are listed aside."""
-    data = Dataset(spark, data_dir)
-    return _without_unreadable(data, DROP_BLACKLIST, workbooks.read_blacklist(data.read(INBOX_FILES)))
+    return _readable_rows(Dataset(spark, data_dir), DROP_BLACKLIST)
 
 
-def _without_unreadable(data: Dataset, feed: Feed, parsed: DataFrame) -> DataFrame:
-    parsed, has_problem = materialize(parsed), F.col("problem").isNotNull()
+def _readable_rows(data: Dataset, feed: Feed) -> DataFrame:
+    parsed = materialize(drop_folder.parse_contents(data.read(INBOX_FILES), feed))
+    has_problem = F.col("problem").isNotNull()
     with data.new_warehouse().publishing() as update:
         update.replace(UNREADABLE_INPUT, parsed.where(has_problem))
     values = [name for name in feed.columns if name != "file_dt"]
     return parsed.where(~has_problem).select("path", F.col("file_dt").alias("report_dt"), *values)
 
 
+def unreadable_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to ask the offices to send again: damaged workbooks, missing sheets, over-long lines."""
+    files = Dataset(spark, data_dir).read(INBOX_FILES)
+    return (
+        union_all(drop_folder.parse_contents(files, feed) for feed in DROP_FEEDS)
+        .where(F.col("problem").isNotNull())
+        .select("path", F.col("file_dt").alias("report_dt"), "problem", "line")
+    )
+
+
 def archive_processed_drops(
     spark: SparkSession, data_dir: str, night: date = FIRST_INBOX_NIGHT
 ) -> DataFrame:

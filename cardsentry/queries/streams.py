@@ -85,7 +85,7 @@ from appended group by load_dt
 """
 
 
-def stream_fraud_alerts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_fraud_alerts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Raise both kinds of alert on transactions as they arrive."""
     data = Dataset(spark, data_dir)
     arrivals = replay.as_stream(data.read(DROP_TRANSACTIONS), batches)
@@ -100,7 +100,7 @@ from {terms.judged("typed join chains using (card_num)", "file_dt")}
 """
 
 
-def stream_blacklist_recheck(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_blacklist_recheck(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """When a passport is newly barred, pull up its holders' past transactions at once."""
     data = Dataset(spark, data_dir)
     arrivals = replay.as_stream(data.read(DROP_BLACKLIST), batches)
@@ -124,7 +124,7 @@ group by all
 """
 
 
-def stream_terminal_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_terminal_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Keep a current terminal table from the stream of nightly lists."""
     data = Dataset(spark, data_dir)
     arrivals = replay.as_stream(data.read(DROP_TERMINALS), batches)
@@ -142,7 +142,7 @@ qualify row_number() over (
 """
 
 
-def stream_terminal_hourly(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_terminal_hourly(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Keep hourly traffic and rejection totals per terminal, absorbing late and resent rows."""
     data = Dataset(spark, data_dir)
     arrivals = replay.as_stream(data.read(DROP_TRANSACTIONS), batches)
@@ -161,7 +161,7 @@ from counted group by all
 """
 
 
-def stream_card_bursts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_card_bursts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Detect bursts of rapid use of one card, even when a burst spans files."""
     data = Dataset(spark, data_dir)
     arrivals = replay.as_stream(data.read(DROP_TRANSACTIONS), batches)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.analytics import feeds
 from cardsentry.operators import facts
-from cardsentry.plans import loads, maintenance
+from cardsentry.plans import loads, maintenance, status
 from cardsentry.queries import sql_terms as terms
 from cardsentry.queries.dataset import NEXT_NIGHT, Dataset
 from cardsentry.schemas import DROP_TRANSACTIONS, FACT_TRANSACTIONS
@@ -43,6 +43,36 @@ def append_transactions_catch_up(spark: SparkSession, data_dir: str) -> DataFram
 APPEND_TRANSACTIONS_CATCH_UP_SQL = f"with {terms.APPENDED} from appended"
 
 
+def unblock_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill an empty fact with all nights, moving out the first night's null ids on the way.
+
+    Left in, these would block every later night. Tells per night the rows loaded and moved out.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = data.new_warehouse()
+    with warehouse.publishing() as update:
+        nights = loads.stage(update, DROP_TRANSACTIONS, data.read(DROP_TRANSACTIONS))
+        loads.append_transactions(update, nights[:1], facts.new_in_night)
+    removed = maintenance.unblock_transactions(warehouse)
+    with warehouse.publishing() as update:
+        loads.append_transactions(update, nights[1:])
+    stored = {"loaded_rows": update.read(FACT_TRANSACTIONS), "removed_rows": removed}
+    return status.tally("load_dt", {name: rows.select("load_dt") for name, rows in stored.items()})
+
+
+UNBLOCK_FIRST_LOAD_SQL = f"""
+with {terms.TYPED},
+admitted as (
+    from typed
+    qualify file_dt = if(trans_id is null, (select min(file_dt) from drop_transactions),
+                         min(file_dt) over (partition by trans_id))
+)
+select file_dt as load_dt, count(trans_id) as loaded_rows,
+    count(*) - count(trans_id) as removed_rows
+from admitted group by file_dt
+"""
+
+
 def deduplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the fact with one row per id, without the repeats that come within a single file."""
     warehouse = Dataset(spark, data_dir).new_warehouse(FACT_TRANSACTIONS)

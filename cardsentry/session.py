@@ -15,6 +15,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2000 shuffle partitions Spark reports average block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A night generates more classes than the default hundred, and a stream runs many nights.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

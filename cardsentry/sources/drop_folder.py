@@ -134,7 +134,7 @@ class DropFolder:
     def _parse(self, feed: Feed, reader: DataFrameReader, locations: list[str]) -> DataFrame:
         if feed is DROP_TRANSACTIONS:
             return transaction_files.parse_lines(transaction_files.lines_of_files(reader, locations))
-        return materialize(WORKBOOK_READERS[feed](reader.format("binaryFile").load(locations)))
+        return materialize(parse_contents(reader.format("binaryFile").load(locations), feed))
 
     def _relative(self, path: Column) -> Column:
         root = re.sub(SCHEME_AND_HOST, "", self.folder)
@@ -147,6 +147,13 @@ def _drop_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return files.where(wanted).withColumn("file_dt", file_date(path))
 
 
+def parse_contents(files: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of the feed's files among rows of ``path`` and ``content``, each with its ``problem``."""
+    if feed is DROP_TRANSACTIONS:
+        return transaction_files.parse_lines(transaction_files.lines_of_contents(files))
+    return WORKBOOK_READERS[feed](files)
+
+
 def inventory(files: DataFrame) -> DataFrame:
     """Per office folder and night: which of the three files have come, their size and last arrival.
 

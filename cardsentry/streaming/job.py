@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.operators import validation
 from cardsentry.operators.joins import rows_not_in
+from cardsentry.plans import loads
 from cardsentry.schemas import DROP_TRANSACTIONS, Feed, Table
 from cardsentry.storage.warehouse import Part, Update, Warehouse
 
@@ -61,7 +62,7 @@ class StreamJob:
 
 def stage_batch(update: Update, feed: Feed, batch: DataFrame) -> DataFrame:
     """Add the batch's malformed rows to the quarantine, and return the others."""
-    update.discard(feed.staging)
+    loads.clear_staging(update, feed)
     update.sort_out(feed, validation.check(batch, feed), whole_days=False)
     return update.read(feed.staging)
 

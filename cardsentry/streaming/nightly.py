@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.functions.times import date_literal
 from cardsentry.operators import validation
 from cardsentry.plans import loads
 from cardsentry.plans.nightly import mark_latest_processed, note_latest
-from cardsentry.schemas import LOADED_FILES, UNREADABLE_INPUT
+from cardsentry.schemas import DROP_FEEDS, LOADED_FILES, UNREADABLE_INPUT
 from cardsentry.session import together
 from cardsentry.sources.drop_folder import DropFolder
 from cardsentry.sources.drops import FeedSource
@@ -30,14 +31,17 @@ def follow_folder(
     """Keep the warehouse as if all files so far had been there on time.
 
     Staging keeps every night's rows here, because a late file changes its own night and all later
-    ones: these are loaded again from staging, and replaced together. The bank's tables are merged
-    whenever ``run_time`` gives a new value.
+    ones: these are loaded again from staging, and replaced together. Files of nights that the batch
+    job has closed stay in the folder. The bank's tables are merged whenever ``run_time`` changes.
     """
 
     def load_files(update: Update, batch: DataFrame) -> None:
+        _forget_unpublished_nights(update)
+        closed_through = update.marks.get(loads.CLOSED_THROUGH, date.min.isoformat())
+        is_open = F.col("file_dt") > date_literal(date.fromisoformat(closed_through))
         # An empty file still names a night, but Spark's file source does not hand it over.
-        empty_files = folder.waiting_files().where(F.col("size_bytes") == 0)
-        delivery = folder.read_arrivals(batch, empty_files)
+        empty_files = folder.waiting_files().where(is_open & (F.col("size_bytes") == 0))
+        delivery = folder.read_arrivals(batch.where(is_open), empty_files)
         loaded, *_ = together(
             update.spark,
             partial(update.append, LOADED_FILES, delivery.notes[LOADED_FILES]),
@@ -62,3 +66,10 @@ def follow_folder(
         load_files,
         lambda batch_id: mark_latest_processed(warehouse, folder),
     )
+
+
+def _forget_unpublished_nights(update: Update) -> None:
+    """Drop what the batch job staged of nights it refused; their files are about to be read again."""
+    staged = [table for feed in DROP_FEEDS for table in (feed.staging, feed.rejects)]
+    for table in (*staged, UNREADABLE_INPUT):
+        update.discard(table, set(update.days(table)) - update.nights)
