@@ -1,0 +1,51 @@
+"""Every query that has a definition in SQL returns exactly the rows, names and types it defines."""
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from cardsentry import queries
+from tests.support import bag, run_sql
+
+MODULES = [
+    importlib.import_module(found.name)
+    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+]
+DEFINED = {
+    name.removesuffix("_SQL").lower(): (getattr(module, name.removesuffix("_SQL").lower()), sql)
+    for module in MODULES
+    for name, sql in vars(module).items()
+    if name.endswith("_SQL")
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, shuffling_spark, folder_of):
+    """The selected queries, running side by side: on small tables each is mostly waiting."""
+
+    def run(name: str, tables: str, folder: str):
+        session = shuffling_spark if tables.startswith("awkward") else spark
+        return DEFINED[name][0](session, folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    batch_pool, stream_pool = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+    yield {
+        (case["name"], case["tables"]): (
+            stream_pool if case["name"].startswith("stream") else batch_pool
+        ).submit(run, case["name"], case["tables"], folder_of(case["tables"]))
+        for case in selected
+    }
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(results, name, tables, data_dir):
+    actual, expected = results[name, tables].result(), run_sql(data_dir, DEFINED[name][1])
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert bag(actual) == bag(expected)
