@@ -10,37 +10,57 @@ from pyspark.sql import functions as F
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import date_literal
 from cardsentry.operators import facts, rules
+from cardsentry.operators.frames import union_all
 from cardsentry.operators.holders import PASSPORT_DATES, HolderTables, earliest_dates, holder_chains
-from cardsentry.operators.joins import Lookup, union_all
+from cardsentry.operators.joins import Lookup
 from cardsentry.operators.rules import BAD_PASSPORT, EXPIRED_CONTRACT
 from cardsentry.schemas import DATE, SUCCESS, TOTAL
 
 
-def _with_day(fact: DataFrame) -> DataFrame:
-    return fact.withColumn("event_day", F.col("trans_date").cast(DATE))
+def _uses(fact: DataFrame, *columns: str) -> DataFrame:
+    """The card, time and ``event_day`` of each transaction, and the given columns."""
+    day = F.col("trans_date").cast(DATE).alias("event_day")
+    return fact.select("card_num", "trans_date", day, *columns)
+
+
+def report_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """The alerts that two reports hold a different number of times, with both numbers.
+
+    Each report repeats all earlier alerts, so this is what is actually news in the later one.
+    """
+    both = union_all([previous, current.withColumn("is_current", F.lit(True))])
+    return (
+        both.groupBy("event_dt", *rules.CLIENT_DETAILS, "event_type")
+        .agg(
+            F.count_if(F.col("is_current").isNull()).alias("previous_rows"),
+            F.count("is_current").alias("current_rows"),
+        )
+        .where(F.col("previous_rows") != F.col("current_rows"))
+    )
 
 
 def first_alerts(fact: DataFrame, tables: HolderTables, report_dt: date) -> DataFrame:
     """Every alert due by ``report_dt`` once, with the first day on which a report would show it."""
-    dated = _with_day(fact).where(F.col("event_day") <= date_literal(report_dt))
-    passport_turns_bad = F.when(F.col("event_type") == BAD_PASSPORT, rules.passport_bad_from())
+    uses = _uses(fact, "trans_id").where(F.col("event_day") <= date_literal(report_dt))
     return (
-        rules.alerts(dated, earliest_dates(tables, by=["passport"]), report_dt)
+        rules.alerts(uses, earliest_dates(tables, by=["passport"]), report_dt)
         .groupBy("trans_id", F.col("trans_date").alias("event_dt"), "passport", "event_type")
-        .agg(F.min(F.greatest("event_day", passport_turns_bad)).alias("first_report_dt"))
+        .agg(F.min(rules.first_due(F.col("event_day"))).alias("first_report_dt"))
     )
 
 
 def bad_passport_when_used(fact: DataFrame, tables: HolderTables) -> DataFrame:
     """The transactions made when the passport was already expired or barred, one row per chain."""
-    dated, day = _with_day(fact.withColumn("card_num", card_key())), F.col("event_day")
+    uses, day = _uses(fact, "trans_id", "amt"), F.col("event_day")
     chains = holder_chains(tables).select("card_num", "client_id", "passport", *PASSPORT_DATES)
-    suspects = chains.where(rules.passport_bad_from() <= dated.agg(F.max(day)).scalar())
+    suspects = chains.where(F.col("client_id").isNotNull()).where(
+        rules.passport_bad_from() <= uses.agg(F.max(day)).scalar()
+    )
     expired, barred = F.col("passport_valid_to") < day, F.col("blacklisted_from") <= day
     reason = F.when(expired & barred, "both").when(expired, "expired").otherwise("barred")
     return (
         Lookup(suspects, ["card_num"])
-        .join(dated)
+        .join(uses.withColumn("card_num", card_key()))
         .where(expired | barred)
         .withColumnRenamed("trans_date", "event_dt")
         .select("trans_id", "event_dt", "amt", "client_id", "passport", reason.alias("reason"))
@@ -52,10 +72,12 @@ def source_drift(
 ) -> DataFrame:
     """The alerts that the ``live`` tables would raise or clear, compared with the ``held`` ones."""
     holders = union_all(
-        earliest_dates(tables).withColumn("is_live", F.lit(tables is live)) for tables in (held, live)
+        earliest_dates(tables).withColumn("is_live", F.lit(is_live))
+        for tables, is_live in ((held, False), (live, True))
     )
+    uses = _uses(fact, "trans_id").where(F.col("trans_id").isNotNull())
     return (
-        rules.alerts(fact.dropna(subset="trans_id"), holders, report_dt)
+        rules.alerts(uses, holders, report_dt)
         .groupBy("trans_id", "event_type")
         .agg(F.when(F.min("is_live"), "raised").when(~F.max("is_live"), "cleared").alias("drift"))
         .where(F.col("drift").isNotNull())
@@ -69,7 +91,7 @@ def daily_summary(fact: DataFrame, tables: HolderTables, report_dt: date) -> Dat
     """
     chains = holder_chains(tables).select("card_num", "passport", "valid_to", *PASSPORT_DATES)
     found = (
-        rules.alerts(_with_day(fact), chains.groupBy(chains.columns).count(), report_dt)
+        rules.alerts(_uses(fact, "amt"), chains.groupBy(chains.columns).count(), report_dt)
         .groupBy("event_day", "event_type")
         .agg(
             F.sum("count").alias("alerts"),
@@ -77,17 +99,17 @@ def daily_summary(fact: DataFrame, tables: HolderTables, report_dt: date) -> Dat
             F.sum(F.col("amt") * F.col("count")).cast(TOTAL).alias("total_amt"),
         )
     )
-    traffic = _with_day(fact).groupBy("event_day").count().toDF("day", "day_transactions")
+    traffic = _uses(fact).groupBy("event_day").count().toDF("day", "day_transactions")
     return found.join(traffic, F.col("event_day").eqNullSafe(F.col("day"))).drop("day")
 
 
 def client_cases(fact: DataFrame, tables: HolderTables, report_dt: date) -> DataFrame:
-    """One case per client with alerts. A transaction counts once, however many chains lead there."""
-    holders = earliest_dates(tables, by=["client_id"]).dropna(subset="client_id")
+    """One case per client with alerts. A transaction counts once, however many chains it has."""
+    holders = earliest_dates(tables, by=["client_id"]).where(F.col("client_id").isNotNull())
     day = date_literal(report_dt)
     paid = F.when(F.col("oper_result") == SUCCESS, F.col("amt"))
     return (
-        rules.with_suspects(fact, holders, report_dt)
+        rules.with_suspects(_uses(fact, "amt", "oper_result"), holders, report_dt)
         .where(rules.is_any_met(day))
         .groupBy("client_id")
         .agg(
@@ -105,10 +127,10 @@ def client_cases(fact: DataFrame, tables: HolderTables, report_dt: date) -> Data
 def top_terminals(
     fact: DataFrame, tables: HolderTables, cities: DataFrame, report_dt: date, per_city: int = 5
 ) -> DataFrame:
-    """The terminals of each city that saw the most alerting transactions; ties go to the lesser id."""
+    """Each city's terminals with the most alerting transactions; ties go to the lesser id."""
     ranking = Window.partitionBy("city").orderBy(F.desc("alerting"), "terminal")
     return (
-        rules.with_suspects(fact, earliest_dates(tables), report_dt, how="left")
+        rules.with_suspects(_uses(fact, "terminal"), earliest_dates(tables), report_dt, how="left")
         .groupBy("terminal")
         .agg(
             F.count_if(rules.is_any_met(date_literal(report_dt))).alias("alerting"),
@@ -130,25 +152,25 @@ def audit_sample(
     Those with the least SHA-256 are drawn, so anyone can draw the same sample again. Every task
     keeps only its own least ids, so a busy day is never sorted in one place.
     """
-    stratum = ["event_day", "event_type"]
-    identified = _with_day(fact.dropna(subset=["trans_id", "trans_date"]))
-    found = rules.alerts(identified, earliest_dates(tables), report_dt)
+    stratum, size = ["event_day", "event_type"], F.col("stratum_size")
+    uses = _uses(fact, "trans_id").dropna(subset=["trans_id", "trans_date"])
+    found = rules.alerts(uses, earliest_dates(tables), report_dt)
     members = found.select(*stratum, "trans_id").distinct()
     sizes = members.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
-    size = F.col("stratum_size")
     return (
         members.withColumn("digest", F.sha2("trans_id", 256))
         .withColumn("place", F.row_number().over(Window.partitionBy(stratum).orderBy("digest")))
         .where(F.col("place") <= per_stratum)
         .join(sizes, stratum)
-        .select(*stratum, "trans_id", size, (size / F.least(size, F.lit(per_stratum))).alias("weight"))
+        .withColumn("weight", size / F.least(size, F.lit(per_stratum)))
+        .select(*stratum, "trans_id", "stratum_size", "weight")
     )
 
 
 def expiry_watchlist(
     fact: DataFrame, tables: HolderTables, day: date, days_ahead: int = 30, days_back: int = 14
 ) -> DataFrame:
-    """Cards used in the ``days_back`` days up to ``day`` whose contract or passport is about to end."""
+    """Cards used in the ``days_back`` days up to ``day`` whose contract or passport ends soon."""
 
     def only_soon(rows: DataFrame, column: str) -> DataFrame:
         days_left = F.datediff(column, date_literal(day))
@@ -161,7 +183,7 @@ def expiry_watchlist(
     kinds = [F.col("valid_to").alias("contract"), F.col("passport_valid_to").alias("passport")]
     endings = earliest_dates(soon).unpivot("card_num", kinds, "kind", "expires_on").dropna()
     first_day = date_literal(day - timedelta(days=days_back - 1))
-    recent = _with_day(fact).where(F.col("event_day").between(first_day, date_literal(day)))
+    recent = fact.where(F.col("trans_date").cast(DATE).between(first_day, date_literal(day)))
     use = facts.card_totals(recent).select(
         "card_num",
         F.col("transactions").alias("recent_transactions"),

@@ -39,7 +39,8 @@ class Habits:
     def learn(cls, history: DataFrame, terminal_cities: DataFrame) -> Habits:
         """Sum the history up, in one pass."""
         cities = Lookup(terminal_cities, ["terminal"])
-        uses = _with_traits(history.dropna(subset="card_num"), cities)
+        history = history.select("card_num", "terminal", "trans_date", "amt")
+        uses = _with_traits(history.where(F.col("card_num").isNotNull()), cities)
         per_place = uses.groupBy("card_num", "city").agg(
             F.count("log_amt").alias("amounts"),
             F.sum("log_amt").alias("log_sum"),
@@ -54,7 +55,7 @@ class Habits:
         return cls(cities, cards, Lookup(visits, ["card_num", "city"]), overall)
 
     def score(self, transactions: DataFrame) -> DataFrame:
-        """Add ``city``, the ``SURPRISES`` and their sum, ``score``. What is unknown is no surprise."""
+        """Add ``city``, the ``SURPRISES`` and their sum, ``score``. A null is no surprise."""
         rows = self.cards.join(_with_traits(transactions, self.cities), "left")
         rows = self.places.join(rows, "left").fillna(0, subset=[*TOTALS, "visits"])
         surprises = (self._amount_surprise(), self._hour_surprise(), _place_surprise())
@@ -65,7 +66,7 @@ class Habits:
         )
 
     def _amount_surprise(self) -> Column:
-        """Half the squared distance from the card's usual amount, in standard deviations of logs."""
+        """Half the squared distance from the card's usual log amount, in standard deviations."""
 
         def blended_mean(total: str) -> Column:
             overall_mean = (self.overall[total] or 0.0) / (self.overall["amounts"] or 1)
@@ -79,8 +80,8 @@ class Habits:
     def _hour_surprise(self) -> Column:
         """How much rarer this time of day is for the card than its usual one."""
         overall = [(self.overall[name] or 0) + 1 for name in BANDS]
-        shares = [count / sum(overall) for count in overall]
-        blended = F.array(*(F.col(name) + PRIOR_WEIGHT * share for name, share in zip(BANDS, shares)))
+        priors = [PRIOR_WEIGHT * count / sum(overall) for count in overall]
+        blended = F.array(*(F.col(name) + prior for name, prior in zip(BANDS, priors)))
         return F.log(F.array_max(blended) / F.get(blended, "band"))
 
 

@@ -7,17 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.functions.text import bare_number
 from cardsentry.functions.times import date_literal
 from cardsentry.operators.bloom import BloomFilter
+from cardsentry.operators.frames import union_all
 from cardsentry.operators.holders import barred_on
-from cardsentry.operators.joins import splittable_join, union_all
+from cardsentry.operators.joins import skew_join
 from cardsentry.storage.scratch import materialize_counting
 
 PASSPORT = ["passport_num"]
 
 
 def register(blacklist: DataFrame, clients: DataFrame, day: date) -> DataFrame:
-    """One row per listed passport: its entries, whether it is barred on ``day``, and its holders."""
+    """One row per listed passport: its entries, whether it is barred on ``day``, its holders."""
     passports = (
         blacklist.dropna(subset=PASSPORT)
         .groupBy(PASSPORT)
@@ -50,36 +52,54 @@ def lost_entries(listed: DataFrame, blacklist: DataFrame, clients: DataFrame) ->
 
 def _with_holders(passports: DataFrame, clients: DataFrame) -> DataFrame:
     holders = clients.groupBy(PASSPORT).agg(F.count_distinct("client_id").alias("holders"))
-    joined = splittable_join(passports, holders, PASSPORT, "left")
+    joined = skew_join(passports, holders, PASSPORT, "left")
     return joined.withColumn("holders", F.zeroifnull("holders"))
 
 
 def evasions(held: DataFrame, offered: DataFrame, blacklist: DataFrame, day: date) -> DataFrame:
     """Clients with a barred passport in the dimension and a clean one, or none, in the bank."""
     barred = barred_on(blacklist, day)
-    old = splittable_join(held, barred, PASSPORT).select(
+    old = skew_join(held, barred, PASSPORT).select(
         "client_id",
         F.col("passport_num").alias("old_passport"),
         F.col("blacklisted_from").alias("barred_from"),
     )
     new = (
-        splittable_join(offered, barred, PASSPORT, "left_anti")
+        skew_join(offered, barred, PASSPORT, "left_anti")
         .groupBy("client_id", F.col("passport_num").alias("new_passport"))
         .agg(F.max("update_dt").alias("changed_at"))
     )
-    return splittable_join(new, old.distinct(), ["client_id"]).select(
+    return skew_join(new, old.distinct(), ["client_id"]).select(
         "client_id", "old_passport", "new_passport", "barred_from", "changed_at"
     )
 
 
+def misspelt_entries(blacklist: DataFrame, clients: DataFrame, day: date) -> DataFrame:
+    """Clients who escape the blacklist only because it spells their passport differently.
+
+    The rule compares exactly, but a number typed without its blank, or into a numeric cell that
+    drops its leading zeros, is still that passport. ``listed_as`` is the least such spelling.
+    """
+    barred, number = barred_on(blacklist, day), bare_number("passport_num").alias("number")
+    spellings = barred.groupBy(number).agg(
+        F.min("passport_num").alias("listed_as"), F.min("blacklisted_from").alias("barred_from")
+    )
+    holders = clients.select("client_id", "passport_num", number).dropna()
+    alike = skew_join(holders, spellings, ["number"]).drop("number").distinct()
+    return skew_join(alike, barred, PASSPORT, "left_anti").select(alike.columns)
+
+
 def write_summary(blacklist: DataFrame, day: date, folder: str) -> BloomFilter:
-    """Store the passports barred on ``day`` as a filter that is small and reveals no number."""
-    return BloomFilter.write(*materialize_counting(barred_on(blacklist, day).select(PASSPORT)), folder)
+    """Store the passports barred on ``day`` in a new folder, as a filter that offices can hold."""
+    passports, count = materialize_counting(barred_on(blacklist, day).select(PASSPORT))
+    return BloomFilter.write(passports, count, folder)
 
 
-def prescreen(clients: DataFrame, summary: BloomFilter, blacklist: DataFrame, day: date) -> DataFrame:
+def prescreen(
+    clients: DataFrame, summary: BloomFilter, blacklist: DataFrame, day: date
+) -> DataFrame:
     """The clients whose passport the summary flags, each ``confirmed`` or not by the full list."""
     flagged = summary.screen(clients.select("client_id", *PASSPORT).dropna(), *PASSPORT).distinct()
-    return splittable_join(flagged, barred_on(blacklist, day), PASSPORT, "left").select(
+    return skew_join(flagged, barred_on(blacklist, day), PASSPORT, "left").select(
         "client_id", *PASSPORT, F.col("blacklisted_from").isNotNull().alias("confirmed")
     )

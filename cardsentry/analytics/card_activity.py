@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, span_start
-from cardsentry.operators.joins import Lookup, splittable_join, union_all
+from cardsentry.operators.frames import union_all
+from cardsentry.operators.joins import Lookup, skew_join
 from cardsentry.operators.sequences import consecutive_matches, with_overlapping_spans
 from cardsentry.schemas import REJECT, SUCCESS, TOTAL
 
@@ -32,7 +33,7 @@ def _with_micros(rows: DataFrame) -> DataFrame:
 
 
 def velocity(fact: DataFrame) -> DataFrame:
-    """At each moment a card was used: its activity in the hour and day up to then, and its last use.
+    """At each moment a card was used: its activity in the last hour and day, and its last use.
 
     A trailing total is the difference of two running totals. A sliding frame would add its rows up
     anew for every row, which is quadratic for a card that is used every second.
@@ -68,7 +69,7 @@ def velocity(fact: DataFrame) -> DataFrame:
 
 
 def _handed_on(uses: DataFrame) -> DataFrame:
-    """The last use in each of a card's spans, placed in its next span, however much later that is."""
+    """The last use in each of a card's spans, placed in its next span, however much later."""
     span = span_start(epoch_micros(F.col("trans_date")), VELOCITY_SPAN).alias("span")
     last_uses = uses.groupBy("card_num", span).agg(F.max("trans_date").alias("trans_date"))
     next_span = F.lead("span").over(Window.partitionBy("card_num").orderBy("span"))
@@ -76,9 +77,10 @@ def _handed_on(uses: DataFrame) -> DataFrame:
 
 
 def city_hops(fact: DataFrame, cities: DataFrame) -> DataFrame:
-    """Transactions made up to an hour after, or together with, a use of the card in another city."""
+    """Transactions made with, or up to an hour after, a use of the card in another city."""
     visit = ["card_num", "trans_date", "city"]
-    located = Lookup(cities, ["terminal"]).join(_card_uses(fact)).select("trans_id", *visit)
+    uses = _card_uses(fact).select("trans_id", "card_num", "trans_date", "terminal")
+    located = Lookup(cities, ["terminal"]).join(uses).drop("terminal")
     visits = _with_micros(located.select(visit).distinct())
     in_span = Window.partitionBy("card_num", "span").orderBy("micros", "city")
     so_far = in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -93,7 +95,7 @@ def city_hops(fact: DataFrame, cities: DataFrame) -> DataFrame:
         .where(F.col("is_own") & F.col("is_hop"))
     )
     return (
-        splittable_join(located, hops, visit, "left_semi")
+        skew_join(located, hops, visit, "left_semi")
         .select("trans_id", "card_num", F.col("trans_date").alias("event_dt"), "city")
         .distinct()
     )
@@ -102,7 +104,7 @@ def city_hops(fact: DataFrame, cities: DataFrame) -> DataFrame:
 def amount_probing(
     fact: DataFrame, rejections: int = 3, within: timedelta = timedelta(minutes=20)
 ) -> DataFrame:
-    """Successes that directly follow quick rejections of ever smaller amounts: feeling for a limit."""
+    """Successes right after quick rejections of ever smaller amounts: feeling for a limit."""
 
     def is_probing(tries: list[Column]) -> Column:
         conditions = [
@@ -117,9 +119,9 @@ def amount_probing(
         _card_uses(fact)
         .dropna(subset=["trans_id", "amt"])
         .select("card_num", "trans_date", "trans_id", "amt", "oper_result")
-        .distinct()
     )
-    return consecutive_matches(attempts, "card_num", rejections + 1, is_probing).select(
+    suspects = _around_rejections(attempts, rejections, within).distinct()
+    return consecutive_matches(suspects, "card_num", rejections + 1, is_probing).select(
         "last.trans_id",
         "last.card_num",
         F.col("last.trans_date").alias("event_dt"),
@@ -127,3 +129,23 @@ def amount_probing(
         F.col("first.trans_date").alias("first_try_dt"),
         F.col("first.amt").alias("first_try_amt"),
     )
+
+
+def _around_rejections(attempts: DataFrame, rejections: int, within: timedelta) -> DataFrame:
+    """Only the attempts near enough rejections to be part of a run, so that few have to be sorted.
+
+    A run lies within two neighbouring slots of time as long as ``within``. Such pairs of slots are
+    kept whole, so leaving the others out neither breaks a run nor closes a gap in one.
+    """
+    length = max(1, within // timedelta(microseconds=1))
+    slotted = attempts.withColumn("slot", span_start(epoch_micros(F.col("trans_date")), length))
+    slot, pair_start = F.col("slot"), F.col("pair_start")
+    crowded = (
+        slotted.where(F.col("oper_result") == REJECT)
+        .select("card_num", F.explode(F.array(slot - length, slot)).alias("pair_start"))
+        .groupBy("card_num", "pair_start")
+        .count()
+        .where(F.col("count") >= rejections)
+        .select("card_num", F.explode(F.array(pair_start, pair_start + length)).alias("slot"))
+    )
+    return Lookup(crowded, ["card_num", "slot"]).join(slotted, "left_semi").select(attempts.columns)

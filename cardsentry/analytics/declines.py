@@ -9,8 +9,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.operators.joins import union_all
-from cardsentry.schemas import REJECT
+from cardsentry.operators.frames import union_all
+from cardsentry.schemas import AMOUNT_LIMIT, REJECT
 from cardsentry.storage.scratch import materialize
 
 # Payments are the baseline; these types get a feature each.
@@ -21,12 +21,19 @@ AMOUNT_KNOTS = (0, 4, 6, 8, 10)
 STEPS_PER_LOG_UNIT = 8
 HOURS_PER_BAND = 6
 
+# Pure noise lowers the deviance of eleven features by this much once in a thousand histories.
+SIGNIFICANT_GAIN = 31.3
+# Penalties on the weights: the usual one, and one that leaves nothing but the overall rate.
+PENALTY, FLAT_PENALTY = 0.02, 1e12
+
+# Of cases that the model cannot tell apart, the one with the greater amount scores a little higher.
+AMOUNT_TIE_BREAK = 1e-4
 # Scores keep this far from 0 and 1.
 SCORE_MARGIN = 1e-6
 
 
 def cases(transactions: DataFrame) -> DataFrame:
-    """One row per transaction id that has a time: when it ``started``, its traits, and ``rejected``."""
+    """One row per transaction id with a time: when it ``started``, its traits, ``rejected``."""
     kind = F.upper("oper_type")
     return (
         transactions.where(F.col("trans_id").isNotNull())
@@ -34,7 +41,8 @@ def cases(transactions: DataFrame) -> DataFrame:
         .agg(
             F.min("trans_date").alias("started"),
             F.max(F.col("oper_result").eqNullSafe(REJECT)).alias("rejected"),
-            F.log1p(F.max(F.abs("amt"))).alias("log_amt"),
+            F.max("amt").alias("amt"),
+            F.log1p(F.abs(F.max("amt"))).alias("log_amt"),
             F.floor(F.hour(F.min("trans_date")) / HOURS_PER_BAND).alias("band"),
             *(F.max(kind == name).alias(name) for name in OPERATION_TYPES),
         )
@@ -54,7 +62,7 @@ def _features() -> list[Column]:
 
 @dataclass(frozen=True)
 class DeclineModel:
-    """A logistic regression on amount, time of day and type. It never looks at a scored outcome."""
+    """A logistic regression on amount, time of day and type. It never sees a scored outcome."""
 
     regression: GeneralizedLinearRegressionModel
 
@@ -63,14 +71,16 @@ class DeclineModel:
         """Learn from ``cases``.
 
         They are first counted per combination of traits, of which there are a few thousand at most.
-        The history is thus read once, not once per step of the optimiser, and the fit repeats exactly.
+        The history is thus read once, not in every step of the optimiser, and the counts fit into
+        one partition, in which the fit repeats exactly. A history too short or too random to show
+        a pattern gives every case the overall rate, rather than a ranking learnt from noise.
         """
         stepped = F.round(F.col("log_amt") * STEPS_PER_LOG_UNIT) / STEPS_PER_LOG_UNIT
         traits = [stepped.alias("log_amt"), "band", *OPERATION_TYPES]
         counted = history.groupBy("rejected", *traits).agg(F.count("*").alias("weight"))
         # Half a case of each outcome keeps the fit finite when the history lacks one, or is empty.
         prior = history.sparkSession.sql("select explode(array(true, false)) rejected, 0.5d weight")
-        examples = (
+        examples = materialize(
             union_all([counted, prior])
             .repartition(1)
             .sortWithinPartitions(counted.columns)
@@ -80,11 +90,17 @@ class DeclineModel:
                 "weight",
             )
         )
-        logistic = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.02, tol=1e-3)
-        return cls(logistic.fit(materialize(examples)))
+        logistic = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", regParam=PENALTY, tol=1e-3
+        )
+        fitted = logistic.fit(examples)
+        if fitted.summary.nullDeviance - fitted.summary.deviance < SIGNIFICANT_GAIN:
+            fitted = logistic.fit(examples, {logistic.regParam: FLAT_PENALTY})
+        return cls(fitted)
 
     @classmethod
     def load(cls, folder: str) -> DeclineModel:
+        """A model that ``save`` has stored."""
         return cls(GeneralizedLinearRegressionModel.load(folder))
 
     def save(self, folder: str) -> None:
@@ -95,5 +111,6 @@ class DeclineModel:
         """Add ``score``, the probability of rejection, as a plain expression without vectors."""
         weights = self.regression.coefficients.toArray().tolist()
         terms = (weight * feature for weight, feature in zip(weights, _features(), strict=True))
-        probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.regression.intercept))))
+        tie_break = AMOUNT_TIE_BREAK * F.asinh(F.coalesce("amt", F.lit(-AMOUNT_LIMIT)))
+        probability = 1 / (1 + F.exp(-sum(terms, self.regression.intercept + tie_break)))
         return new_cases.withColumn("score", SCORE_MARGIN + (1 - 2 * SCORE_MARGIN) * probability)

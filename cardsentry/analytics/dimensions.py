@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.functions.text import bare_number, card_key
 from cardsentry.operators import facts
 from cardsentry.operators.dimensions import Dimension, compare, conform
+from cardsentry.operators.frames import union_all
 from cardsentry.operators.holders import HolderTables
-from cardsentry.operators.joins import splittable_join, union_all
+from cardsentry.operators.joins import skew_join
 from cardsentry.schemas import STAMPS, TEXT
 
 STATUSES = ("new", "changed", "unchanged", "missing")
@@ -20,7 +22,7 @@ def _named(rows: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:
 
 
 def change_summary(held: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row that previews a merge: the keys of each status, and the source rows without a key."""
+    """One row that previews a merge: the keys of each status, and source rows without a key."""
     keyless = conform(offered).where(F.col(dimension.key).isNull()).select(dimension.key)
     return union_all([compare(held, offered, dimension), keyless]).agg(
         F.lit(dimension.name).alias("dimension"),
@@ -42,12 +44,10 @@ def field_changes(held: DataFrame, offered: DataFrame, dimension: Dimension) ->
 
     def values(rows: DataFrame, name: str) -> DataFrame:
         as_text = [F.col(column).cast(TEXT).alias(column) for column in dimension.tracked]
-        narrowed = splittable_join(conform(rows), changed, [key], "left_semi")
+        narrowed = skew_join(conform(rows), changed, [key], "left_semi")
         return narrowed.unpivot(key, as_text, "column_name", name).distinct()
 
-    pairs = splittable_join(
-        values(held, "old_value"), values(offered, "new_value"), [key, "column_name"]
-    )
+    pairs = skew_join(values(held, "old_value"), values(offered, "new_value"), [key, "column_name"])
     return pairs.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
@@ -91,12 +91,12 @@ def broken_chains(fact: DataFrame, tables: HolderTables) -> DataFrame:
     """The cards in use that lead to no client: where their best chain breaks, and their traffic."""
     clients = tables.clients.select(F.col("client_id").alias("client"), F.lit(True).alias("found"))
     accounts = (
-        splittable_join(tables.accounts, clients.distinct(), ["client"], "left")
+        skew_join(tables.accounts, clients.distinct(), ["client"], "left")
         .groupBy("account_num")
         .agg((F.count("found") > 0).alias("has_client"))
     )
     cards = (
-        splittable_join(conform(tables.cards), accounts, ["account_num"], "left")
+        skew_join(conform(tables.cards), accounts, ["account_num"], "left")
         .groupBy("card_num")
         .agg(F.max("has_client").alias("has_client"), F.lit(True).alias("is_known"))
     )
@@ -105,9 +105,36 @@ def broken_chains(fact: DataFrame, tables: HolderTables) -> DataFrame:
         .when(F.col("has_client").isNull(), "account")
         .when(~F.col("has_client"), "client")
     )
+    totals = facts.card_totals(fact)
     return (
-        facts.card_totals(fact)
-        .join(cards, "card_num", "left")
-        .select("card_num", broken_at.alias("broken_at"), "transactions", "total_amt", "last_trans_date")
+        totals.join(cards, "card_num", "left")
+        .select("card_num", broken_at.alias("broken_at"), *totals.columns[1:])
         .where(F.col("broken_at").isNotNull())
     )
+
+
+def misspelt_cards(fact: DataFrame, cards: DataFrame) -> DataFrame:
+    """Card numbers in use that are unknown only by their spelling, so that no rule judges them.
+
+    ``known_as`` is the least card of the dimension with the same digits.
+    """
+    known, number = cards.select(card_key()).distinct(), bare_number("card_num").alias("number")
+    spellings = known.groupBy(number).agg(F.min("card_num").alias("known_as"))
+    unknown = facts.card_totals(fact).join(known, "card_num", "left_anti")
+    matched = skew_join(unknown.select("*", number), spellings, ["number"])
+    return matched.select("card_num", "known_as", *unknown.columns[1:])
+
+
+def unlisted_terminals(fact: DataFrame, lists: DataFrame) -> DataFrame:
+    """The traffic of terminals that none of the lists names, a null terminal being one of them."""
+    listed = lists.select(F.col("terminal_id").alias("terminal")).distinct()
+    return (
+        fact.groupBy("terminal")
+        .agg(
+            F.count("*").alias("transactions"),
+            F.sum("amt").alias("total_amt"),
+            F.min("trans_date").alias("first_trans_date"),
+            F.max("trans_date").alias("last_trans_date"),
+        )
+        .join(listed, "terminal", "left_anti")
+    )

@@ -11,7 +11,8 @@ from cardsentry.functions.sketches import distinct_estimate, distinct_sketch
 from cardsentry.functions.text import card_key, full_name, stored_length
 from cardsentry.functions.times import date_literal
 from cardsentry.operators import facts, validation
-from cardsentry.operators.joins import splittable_join, union_all
+from cardsentry.operators.frames import union_all
+from cardsentry.operators.joins import Lookup, skew_join
 from cardsentry.schemas import (
     BANK_CLIENTS,
     DATE,
@@ -44,7 +45,7 @@ def width_violations(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def column_profile(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Per night and text column of a drop: rows, nulls, lengths and about how many distinct values."""
+    """Per night and text column of a drop: rows, nulls, lengths and about how many values."""
     measures = {
         name: {
             "row_count": F.count("*"),
@@ -85,13 +86,13 @@ def late_arrivals(typed: DataFrame) -> DataFrame:
 
 def reconciliation(delivered: DataFrame, fact: DataFrame) -> DataFrame:
     """Per night, how many raw transaction rows were malformed, without id, known, resent or new."""
-    is_malformed, rows = F.col("is_malformed"), F.col("rows")
+    is_malformed = F.col("is_malformed")
     checked = delivered.withColumn("is_malformed", validation.is_malformed(DROP_TRANSACTIONS))
     claims = validation.type_transactions(checked).select(
         F.when(~is_malformed, F.col("trans_id")).alias("trans_id"), "file_dt", is_malformed, "amt"
     )
     known = facts.rows_near(fact, delivered).select("trans_id")
-    # Summed up like this, an id has one row per night at most, and one without a night if it is known.
+    # Summed up like this, an id has at most one row per night, and an undated one if it is known.
     per_id = (
         union_all([claims, known])
         .groupBy("trans_id", "file_dt", is_malformed)
@@ -105,15 +106,17 @@ def reconciliation(delivered: DataFrame, fact: DataFrame) -> DataFrame:
         "resent": F.col("first_dt") < F.col("file_dt"),
         "new": F.lit(True),
     }
+    fate = F.coalesce(*(F.when(applies, name) for name, applies in fates.items()))
+    rows_of = {name: F.when(F.col("fate") == name, F.col("rows")).otherwise(0) for name in fates}
     is_new = F.col("fate") == "new"
     return (
         per_id.withColumn("first_dt", first_dt)
         .where(F.col("file_dt").isNotNull())
-        .withColumn("fate", F.coalesce(*(F.when(applies, fate) for fate, applies in fates.items())))
+        .withColumn("fate", fate)
         .groupBy("file_dt")
         .agg(
-            F.sum(rows).alias("total_rows"),
-            *(F.sum(F.when(F.col("fate") == f, rows).otherwise(0)).alias(f"{f}_rows") for f in fates),
+            F.sum("rows").alias("total_rows"),
+            *(F.sum(rows).alias(f"{name}_rows") for name, rows in rows_of.items()),
             F.count_if(is_new).alias("new_ids"),
             F.zeroifnull(F.sum(F.when(is_new, F.col("amt")))).cast(TOTAL).alias("new_amt"),
         )
@@ -121,14 +124,14 @@ def reconciliation(delivered: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def id_check_dry_run(typed: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per night, as if it were the only one to load: the rows offered, and those that would pass."""
+    """Per night, as if it were the only one to load: the rows offered, and those that pass."""
     if fact.isEmpty():
         judged = typed.withColumn("passes", F.lit(True))
     elif facts.is_blocked(fact):
         judged = typed.withColumn("passes", F.lit(False))
     else:
         known = facts.rows_near(fact, typed).select("trans_id", F.lit(True).alias("is_known"))
-        judged = splittable_join(typed, known.distinct(), ["trans_id"], "left").withColumn(
+        judged = skew_join(typed, known.distinct(), ["trans_id"], "left").withColumn(
             "passes", F.col("trans_id").isNotNull() & F.col("is_known").isNull()
         )
     return judged.groupBy("file_dt").agg(
@@ -141,9 +144,9 @@ def conflicting_resends(typed: DataFrame, fact: DataFrame) -> DataFrame:
 
     A version of a transaction conflicts exactly if it was first seen later than its id was.
     """
-    loaded = facts.as_delivered_before(facts.rows_near(fact, typed)).withColumn("card_num", card_key())
-    resent = facts.resent_ids(typed, loaded)
-    deliveries = splittable_join(union_all([typed, loaded]), resent, ["trans_id"])
+    loaded = facts.as_delivered_before(facts.rows_near(fact, typed))
+    resent = Lookup(facts.resent_ids(typed, loaded), ["trans_id"])
+    deliveries = resent.join(union_all([typed, loaded.withColumn("card_num", card_key())]))
     from_fact = F.col("first_dt") == date_literal(facts.BEFORE_ANY_NIGHT)
     return (
         deliveries.groupBy(*TRANSACTION_COLUMNS, "first_dt")

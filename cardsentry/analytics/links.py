@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import date_literal
 from cardsentry.operators import graphs
+from cardsentry.operators.frames import union_all
 from cardsentry.operators.holders import HolderTables, barred_on, earliest_dates
-from cardsentry.operators.joins import Lookup, SaltedRows, splittable_join, union_all
+from cardsentry.operators.joins import Lookup, SaltedRows, skew_join
 from cardsentry.operators.similarity import near_pairs
 from cardsentry.storage.scratch import materialize
 
@@ -25,7 +26,7 @@ CLIENT, PASSPORT, PHONE = "c", "p", "t"
 # The weight of a link between two clients. The way through a shared value is two halves of it.
 LINK_WEIGHT = 2
 
-# In risk propagation: the part of a card's score that is its own, and how often scores are written.
+# In risk propagation: the part of a card's score that is its own, and when scores are written.
 BASE_SHARE = 0.15
 ITERATIONS_PER_WRITE = 5
 
@@ -58,7 +59,7 @@ def link_edges(clients: DataFrame) -> DataFrame:
     )
     is_pair = F.col("holders") == 2
     return (
-        splittable_join(held, shared, ["value"])
+        skew_join(held, shared, ["value"])
         .select(
             "a",
             F.when(is_pair, F.col("last_holder")).otherwise(F.col("value")).alias("b"),
@@ -80,7 +81,8 @@ def identity_groups(clients: DataFrame) -> DataFrame:
         F.min("client_id").alias("group_id"), F.count("*").alias("group_size")
     )
     everyone = clients.select("client_id").dropna().distinct()
-    return everyone.join(splittable_join(members, groups, ["component"]), "client_id", "left").select(
+    linked = skew_join(members, groups, ["component"])
+    return everyone.join(linked, "client_id", "left").select(
         "client_id",
         F.coalesce("group_id", "client_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -88,8 +90,8 @@ def identity_groups(clients: DataFrame) -> DataFrame:
 
 
 def distance_to_barred(clients: DataFrame, blacklist: DataFrame, day: date) -> DataFrame:
-    """How many links lead from each client to the nearest one who is barred on ``day``, if any do."""
-    barred = splittable_join(clients, barred_on(blacklist, day), ["passport_num"], "left_semi")
+    """How many links lead from a client to the nearest one who is barred on ``day``, if any do."""
+    barred = skew_join(clients, barred_on(blacklist, day), ["passport_num"], "left_semi")
     sources = barred.select(_node(CLIENT, "client_id").alias("node")).dropna()
     return (
         graphs.nearest_sources(link_edges(clients), sources)
@@ -113,16 +115,21 @@ def name_matches(clients: DataFrame, max_edits: int = 2) -> DataFrame:
     names = materialize(near_pairs(people.select("block", "text").distinct(), max_edits))
 
     def bearers(*also_equal: str) -> DataFrame:
+        """The clients behind each pair of names, as far as they agree in the given columns too."""
         rows = people.select("block", "text", "client_id", *also_equal).distinct()
         one, other = (rows.toDF("block", f"text_{s}", f"id_{s}", *also_equal) for s in "ab")
-        first = splittable_join(one, names, ["block", "text_a"])
-        return splittable_join(first, other, ["block", "text_b", *also_equal])
+        first = skew_join(one, names, ["block", "text_a"])
+        return skew_join(first, other, ["block", "text_b", *also_equal])
 
+    pair = F.least("id_a", "id_b").alias("client_a"), F.greatest("id_a", "id_b").alias("client_b")
     return (
         union_all([bearers(), bearers("passport_num")])
         .where(F.col("id_a") != F.col("id_b"))
-        .groupBy(F.least("id_a", "id_b").alias("client_a"), F.greatest("id_a", "id_b").alias("client_b"))
-        .agg(F.min("distance").alias("distance"), (F.count("passport_num") > 0).alias("same_passport"))
+        .groupBy(*pair)
+        .agg(
+            F.min("distance").alias("distance"),
+            (F.count("passport_num") > 0).alias("same_passport"),
+        )
     )
 
 
@@ -162,7 +169,7 @@ def _card_score(mean_risk: Column) -> Column:
 
 
 def _by_broadcast(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """For terminals few enough to broadcast. No card has more edges than that, so none is too hot."""
+    """For terminals few enough to broadcast. No card has more edges than that, so none is hot."""
     by_card = edges.repartition("card_num").sortWithinPartitions("card_num")
     score = _card_score(F.avg("risk").over(Window.partitionBy("card_num")))
     return lambda risks: by_card.join(F.broadcast(risks), "terminal").withColumn("score", score)

@@ -48,7 +48,7 @@ def segment(behaviour: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame
     if scales[0][0] is None:
         return cards.withColumn("segment", F.lit(0))
     position = F.array(*(_standardised(name, *scales[name]) for name in MEASURES))
-    # K-means draws its start from the rows as they lie, so they are laid out the same way each time.
+    # K-means draws its start from the rows as they lie, so they are laid out alike each time.
     points = (
         cards.repartition(task_count(cards.sparkSession), "card_num")
         .sortWithinPartitions("card_num")

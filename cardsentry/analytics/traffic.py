@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.sketches import distinct_estimate, distinct_sketch
 from cardsentry.functions.text import card_key
 from cardsentry.operators.terminals import with_city_of_day
-from cardsentry.schemas import COUNT, DATE, SUCCESS, TOTAL, TRANSACTION_COLUMNS, Table
-
-CARD_SKETCHES = Table("daily_card_sketches", {"day": DATE, "transactions": COUNT, "cards": "binary"})
+from cardsentry.schemas import DATE, SUCCESS, TOTAL, TRANSACTION_COLUMNS
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -19,7 +17,7 @@ SKETCH_GROUPS = 256
 
 
 def city_turnover(typed: DataFrame, lists: DataFrame) -> DataFrame:
-    """Distinct successful transactions by day, type and the city their terminal stood in that day."""
+    """Distinct successful transactions by day, type and their terminal's city on that day."""
     per_terminal = (
         typed.where((F.col("oper_result") == SUCCESS) & F.col("trans_date").isNotNull())
         .select(*TRANSACTION_COLUMNS)
@@ -38,11 +36,11 @@ def city_turnover(typed: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def card_sketches(transactions: DataFrame) -> DataFrame:
-    """Per day, the number of transactions and a sketch of their cards: rows for ``CARD_SKETCHES``."""
+    """Per ``load_dt`` and ``day``, the number of transactions and a sketch of their cards."""
     return (
         transactions.dropna(subset=["card_num", "trans_date"])
-        .select(card_key(), F.col("trans_date").cast(DATE).alias("day"))
-        .groupBy("day")
+        .select("load_dt", card_key(), F.col("trans_date").cast(DATE).alias("day"))
+        .groupBy("load_dt", "day")
         .agg(F.count("*").alias("transactions"), distinct_sketch(F.col("card_num")).alias("cards"))
     )
 
@@ -85,16 +83,19 @@ def heavy_hitters(fact: DataFrame, one_in: int = 1000) -> DataFrame:
     Only sketches are shuffled. They never count too few, and too many by less than half that share,
     so none of these items is missed and none with less than half the share is reported.
     """
-    kinds, tracked = {"card": "rtrim(card_num)", "terminal": "terminal"}, 10 * one_in
-    partial = fact.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
-        F.count("*").alias("rows"),
-        *(F.expr(f"approx_top_k_accumulate({item}, {tracked}) as {k}") for k, item in kinds.items()),
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("total_rows"),
-        *(F.expr(f"approx_top_k_combine({kind}, {tracked}) as {kind}") for kind in kinds),
+    kinds, tracked = {"card": F.rtrim("card_num"), "terminal": F.col("terminal")}, 10 * one_in
+
+    def per_kind(function: str, size: int) -> list[Column]:
+        return [F.call_function(function, kind, F.lit(size)).alias(kind) for kind in kinds]
+
+    merged = (
+        fact.withColumns(kinds)
+        .groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+        .agg(F.count("*").alias("rows"), *per_kind("approx_top_k_accumulate", tracked))
+        .agg(F.sum("rows").alias("total_rows"), *per_kind("approx_top_k_combine", tracked))
     )
-    commonest = [F.expr(f"approx_top_k_estimate({k}, {2 * one_in + 1})").alias(k) for k in kinds]
+    # No more items can have half the share, and null may be among them.
+    commonest = per_kind("approx_top_k_estimate", 2 * one_in + 1)
     return (
         merged.where(F.col("total_rows") > 0)
         .select("total_rows", *commonest)

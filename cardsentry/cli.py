@@ -3,184 +3,308 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
-import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from cardsentry import queries
 from cardsentry.plans import history, maintenance, status
 from cardsentry.plans.nightly import NightlyJob
+from cardsentry.queries.dataset import Dataset
+from cardsentry.schemas import DROP_BLACKLIST, DROP_TERMINALS, DROP_TRANSACTIONS
 from cardsentry.session import build_session
-from cardsentry.sources.database import BankDatabase
+from cardsentry.sources import parquet_tables
+from cardsentry.sources.database import Database
 from cardsentry.sources.drop_folder import DropFolder
-from cardsentry.sources.drops import DropTables, FeedSource
+from cardsentry.sources.drops import DropTables, TableSource
 from cardsentry.sources.parquet_tables import ParquetTables
+from cardsentry.storage.scratch import scratch_scope
 from cardsentry.storage.warehouse import Warehouse
+from cardsentry.streaming import alerts, bursts, terminals, transactions
 from cardsentry.streaming.nightly import follow_folder
 
 log = logging.getLogger(__name__)
 
 EXIT_NIGHT_REFUSED = 3
+EXIT_TOTALS_DIFFER = 4
 
+# Each stream's feed, its job, and the standing tables that the job takes besides.
+STREAMS = {
+    "transactions": (DROP_TRANSACTIONS, transactions.from_rows, ()),
+    "alerts": (DROP_TRANSACTIONS, alerts.live_alerts, (Dataset.holders,)),
+    "bursts": (DROP_TRANSACTIONS, bursts.card_bursts, ()),
+    "terminal-hourly": (DROP_TRANSACTIONS, terminals.hourly_totals, ()),
+    "terminals": (DROP_TERMINALS, terminals.current_terminals, ()),
+    "blacklist-cases": (DROP_BLACKLIST, alerts.blacklist_cases, (Dataset.holders, Dataset.fact)),
+}
 
-def set_up(spark: SparkSession, args: argparse.Namespace) -> None:
+
+class UsageError(ValueError):
+    """The arguments parse, but do not go together."""
+
+
+def set_up(args: argparse.Namespace) -> None:
     """Create the warehouse's tables, leaving existing data alone."""
-    Warehouse(spark, args.warehouse).set_up()
+    _warehouse(args).set_up()
 
 
-def take_over(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take over the dimensions and facts of an existing warehouse."""
-    warehouse, source = Warehouse(spark, args.warehouse), ParquetTables(spark, args.tables)
+def take_over(args: argparse.Namespace) -> int:
+    """Take over the dimensions and facts of an existing warehouse, and check the totals."""
+    if args.in_place and not args.source_tables:
+        raise UsageError("only Parquet tables can be used in place")
+    warehouse = _warehouse(args)
+    source = _source(warehouse.spark, args.source_tables, args.source_db)
     if args.in_place:
         history.attach_history(warehouse, source)
-    else:
-        history.import_history(warehouse, source.read)
-    totals = history.control_totals(warehouse.snapshot().read)
-    totals.orderBy("table_name", "day").show(args.rows, truncate=False)
+        return 0
+    history.import_history(warehouse, source)
+    differences = history.total_differences(source, warehouse.snapshot()).take(args.rows)
+    for difference in differences:
+        log.error("The copy differs from its source: %s", difference)
+    return EXIT_TOTALS_DIFFER if differences else 0
 
 
-def run(spark: SparkSession, args: argparse.Namespace) -> int:
+def run(args: argparse.Namespace) -> int:
     """Load one night: the given one, or the earliest that is waiting."""
-    job = _nightly_job(spark, args)
-    night = args.night or job.next_night()
-    if night is None:
+    job = _nightly_job(args)
+    nights = [args.night] if args.night else job.unfinished_nights()
+    if not nights:
         log.info("No night is waiting.")
         return 0
-    return 0 if job.run_night(night, args.run_time) else EXIT_NIGHT_REFUSED
+    return 0 if job.run_night(nights[0], args.run_time) else EXIT_NIGHT_REFUSED
 
 
-def catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
+def catch_up(args: argparse.Namespace) -> int:
     """Load all waiting nights in date order."""
-    published = _nightly_job(spark, args).catch_up(args.run_time)
+    published = _nightly_job(args).catch_up(args.run_time)
     return 0 if all(published.values()) else EXIT_NIGHT_REFUSED
 
 
-def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+def watch(args: argparse.Namespace) -> None:
     """Follow the drop folder as a stream, merging the bank's tables once a day."""
+    warehouse = _warehouse(args)
     job = follow_folder(
-        Warehouse(spark, args.warehouse),
-        DropFolder(spark, args.drop_folder),
-        _bank(spark, args),
+        warehouse,
+        DropFolder(warehouse.spark, args.drop_folder),
+        _source(warehouse.spark, args.bank_tables, args.bank_db),
         run_time=lambda: datetime.combine(date.today(), time.min),
         files_per_batch=args.files_per_batch,
     )
     job.start(args.every).awaitTermination()
 
 
-def report(spark: SparkSession, args: argparse.Namespace) -> None:
+def stream(args: argparse.Namespace) -> None:
+    """Run one stream over rows that arrive as Parquet files, into a warehouse of its own."""
+    feed, make_job, standing = STREAMS[args.name]
+    if standing and not args.tables:
+        raise UsageError(f"the stream {args.name} needs --tables")
+    warehouse = _warehouse(args)
+    arrivals = parquet_tables.watch(warehouse.spark, feed, args.arrivals, args.files_per_batch)
+    tables = [read(Dataset(warehouse.spark, args.tables)) for read in standing]
+    make_job(warehouse, arrivals, *tables).start(args.every).awaitTermination()
+
+
+def report(args: argparse.Namespace) -> None:
     """Write the fraud report of one date again."""
-    maintenance.report(Warehouse(spark, args.warehouse), args.date)
+    maintenance.report(_warehouse(args), args.date)
 
 
-def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+def backfill(args: argparse.Namespace) -> None:
     """Rebuild the reports of the days up to a date from the present warehouse."""
     dates = [args.date - timedelta(days=back) for back in range(args.days)]
-    maintenance.backfill_reports(Warehouse(spark, args.warehouse), dates)
+    maintenance.backfill_reports(_warehouse(args), dates)
 
 
-def unblock(spark: SparkSession, args: argparse.Namespace) -> None:
+def unblock(args: argparse.Namespace) -> None:
     """Move transactions without an id out of the fact, so that new ones load again."""
-    maintenance.unblock_transactions(Warehouse(spark, args.warehouse))
+    maintenance.unblock_transactions(_warehouse(args))
+
+
+def deduplicate(args: argparse.Namespace) -> None:
+    """Write a copy of the transaction fact with one row per id."""
+    maintenance.deduplicate_transactions(_warehouse(args))
+
+
+def sketch(args: argparse.Namespace) -> None:
+    """Bring the daily sketches of active cards up to date."""
+    maintenance.refresh_card_sketches(_warehouse(args))
 
 
-def show_status(spark: SparkSession, args: argparse.Namespace) -> None:
+def show_status(args: argparse.Namespace) -> None:
     """Show the size of each table and how the latest nights went."""
-    state = Warehouse(spark, args.warehouse).snapshot()
+    state = _warehouse(args).snapshot()
     status.row_counts({"row_count": state}).orderBy("table_name").show()
     status.night_outcomes(state).orderBy("file_dt", ascending=False).show(args.rows)
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a query, such as alerts.client_case_list, on a folder of Parquet tables."""
-    result = args.name(spark, args.tables)
+def run_sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the published tables."""
+    warehouse = _warehouse(args)
+    warehouse.snapshot().create_views()
+    _deliver(warehouse.spark.sql(args.statement), args)
+
+
+def list_queries(args: argparse.Namespace) -> None:
+    """List the queries."""
+    for name, function in sorted(queries.catalog().items()):
+        print(f"{name:36}{function.__doc__.splitlines()[0]}")
+
+
+def run_query(args: argparse.Namespace) -> None:
+    """Run a query on a warehouse or a folder of Parquet tables."""
+    function = queries.catalog().get(args.name)
+    if function is None:
+        raise UsageError(f"there is no query {args.name}")
+    settings = dict(_setting(function, assignment) for assignment in args.set)
+    spark = build_session()
+    with scratch_scope(spark):
+        _deliver(function(spark, args.tables, **settings), args)
+
+
+def _setting(function: Callable, assignment: str) -> tuple[str, Any]:
+    """``NAME=VALUE`` as an argument of the query, with the type of its default."""
+    name, _, text = assignment.partition("=")
+    parameters = inspect.signature(function).parameters.values()
+    kinds = {each.name: type(each.default) for each in parameters if each.default is not each.empty}
+    if name not in kinds:
+        raise UsageError(f"{function.__name__} has the settings {sorted(kinds)}, but not {name}")
+    try:
+        return name, getattr(kinds[name], "fromisoformat", kinds[name])(text)
+    except ValueError as unreadable:
+        raise UsageError(f"{name}: {unreadable}") from unreadable
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 
 
-def _nightly_job(spark: SparkSession, args: argparse.Namespace) -> NightlyJob:
-    warehouse = Warehouse(spark, args.warehouse)
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), args.warehouse)
+
+
+def _nightly_job(args: argparse.Namespace) -> NightlyJob:
+    warehouse = _warehouse(args)
+    spark = warehouse.spark
     if args.drop_folder:
         drops = DropFolder(spark, args.drop_folder)
     else:
         drops = DropTables(ParquetTables(spark, args.drop_tables), f"{warehouse.root}/receipts")
-    return NightlyJob(warehouse, drops, _bank(spark, args), args.strict)
+    return NightlyJob(warehouse, drops, _source(spark, args.bank_tables, args.bank_db), args.strict)
 
 
-def _bank(spark: SparkSession, args: argparse.Namespace) -> FeedSource | None:
-    if args.bank_url:
-        properties = json.loads(args.bank_properties.read_text()) if args.bank_properties else {}
-        return BankDatabase(spark, args.bank_url, args.bank_schema, properties, args.connections)
-    return ParquetTables(spark, args.bank_tables) if args.bank_tables else None
+def _source(spark: SparkSession, folder: str | None, database: Path | None) -> TableSource | None:
+    if database:
+        return Database(spark, **json.loads(database.read_text()))
+    return ParquetTables(spark, folder) if folder else None
 
 
-def _find_query(name: str):
-    try:
-        found = pkgutil.resolve_name(f"cardsentry.queries.{name}")
-    except (AttributeError, ValueError):
-        found = None
-    if not callable(found):
-        raise argparse.ArgumentTypeError(f"there is no query {name}")
-    return found
+def _add_source(parser: argparse.ArgumentParser, name: str, required: bool = False) -> None:
+    either = parser.add_mutually_exclusive_group(required=required)
+    either.add_argument(f"--{name}-db", type=Path, help="JSON file with the JDBC url and settings")
+    either.add_argument(f"--{name}-tables", help="folder with the tables as Parquet")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    warehouse, bank, load, shown, dated = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-    shown.add_argument("--rows", type=int, default=50, help="how many rows to print")
-    dated.add_argument("--date", type=date.fromisoformat, required=True)
-
-    bank_source = bank.add_mutually_exclusive_group()
-    bank_source.add_argument("--bank-url", help="JDBC URL of the operational database")
-    bank_source.add_argument("--bank-tables", help="folder with Parquet exports of its tables")
-    bank.add_argument("--bank-schema", help="schema that holds clients, accounts and cards")
-    bank.add_argument("--bank-properties", type=Path, help="JSON file with user, password and such")
-    bank.add_argument("--connections", type=int, default=8, help="parallel reads per table")
-
-    drop_source = load.add_mutually_exclusive_group(required=True)
-    drop_source.add_argument("--drop-folder", help="folder that the offices deliver files to")
-    drop_source.add_argument("--drop-tables", help="folder with the drops as Parquet tables")
-    load.add_argument("--strict", action="store_true", help="refuse a night with any bad row")
-    load.add_argument(
-        "--run-time", type=datetime.fromisoformat, default=datetime.now().replace(microsecond=0)
+def _add_load(parser: argparse.ArgumentParser) -> None:
+    _add_source(parser, "bank")
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--drop-folder", help="folder that the offices deliver files to")
+    either.add_argument("--drop-tables", help="folder with the drops as Parquet tables")
+    parser.add_argument("--strict", action="store_true", help="refuse a night with any bad row")
+    parser.add_argument(
+        "--run-time",
+        type=datetime.fromisoformat,
+        default=datetime.now().replace(microsecond=0),
+        help="stamps changed cards; the bank's tables are merged once per run time (default: now)",
     )
 
-    parser = argparse.ArgumentParser(prog="cardsentry", description=__doc__)
+
+def _add_trigger(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--every", help='such as "10 minutes"; without it, stop when up to date')
+    parser.add_argument("--files-per-batch", type=int, default=10_000)
+
+
+def _add_result(parser: argparse.ArgumentParser, can_write: bool = True) -> None:
+    parser.add_argument("--rows", type=int, default=50, help="how many rows to print")
+    if can_write:
+        parser.add_argument("--output", help="new folder to write all rows to, as Parquet")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cardsentry", description="A card-fraud warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=action.__doc__)
+    def command(name: str, action: Callable, warehouse: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
+        if warehouse:
+            added.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         return added
 
-    command("set-up", set_up, warehouse)
-    importer = command("import", take_over, warehouse, shown)
-    importer.add_argument("--tables", required=True, help="folder with the Parquet tables")
-    importer.add_argument("--in-place", action="store_true", help="use them without copying")
-    command("run", run, warehouse, load, bank).add_argument("--night", type=date.fromisoformat)
-    command("catch-up", catch_up, warehouse, load, bank)
-    watcher = command("watch", watch, warehouse, bank)
-    watcher.add_argument("--drop-folder", required=True)
-    watcher.add_argument("--every", help='such as "10 minutes"; without it, stop when up to date')
-    watcher.add_argument("--files-per-batch", type=int, default=10_000)
-    command("report", report, warehouse, dated)
-    command("backfill", backfill, warehouse, dated).add_argument("--days", type=int, default=7)
-    command("unblock", unblock, warehouse)
-    command("status", show_status, warehouse, shown)
-    runner = command("query", query, shown)
-    runner.add_argument("name", type=_find_query)
-    runner.add_argument("--tables", required=True, help="folder with the Parquet tables")
-    runner.add_argument("--output", help="new folder to write the result to, as Parquet")
+    command("set-up", set_up)
+
+    added = command("import", take_over)
+    _add_source(added, "source", required=True)
+    _add_result(added, can_write=False)
+    added.add_argument("--in-place", action="store_true", help="use the tables without copying")
+
+    added = command("run", run)
+    _add_load(added)
+    added.add_argument("--night", type=date.fromisoformat)
+
+    _add_load(command("catch-up", catch_up))
+
+    added = command("watch", watch)
+    added.add_argument("--drop-folder", required=True, help="folder that the offices deliver to")
+    _add_source(added, "bank")
+    _add_trigger(added)
+
+    added = command("stream", stream)
+    added.add_argument("name", choices=STREAMS)
+    added.add_argument("--arrivals", required=True, help="folder in which the rows arrive")
+    added.add_argument("--tables", help="warehouse or folder with the dimensions and facts")
+    _add_trigger(added)
+
+    command("report", report).add_argument("--date", type=date.fromisoformat, required=True)
+
+    added = command("backfill", backfill)
+    added.add_argument("--date", type=date.fromisoformat, required=True)
+    added.add_argument("--days", type=int, default=7)
+
+    command("unblock", unblock)
+    command("deduplicate", deduplicate)
+    command("sketch", sketch)
+    _add_result(command("status", show_status), can_write=False)
+
+    added = command("sql", run_sql)
+    added.add_argument("statement")
+    _add_result(added)
+
+    command("queries", list_queries, warehouse=False)
+
+    added = command("query", run_query, warehouse=False)
+    added.add_argument("name")
+    added.add_argument("--tables", required=True, help="warehouse or folder of Parquet tables")
+    added.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
+    _add_result(added)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
+    """Run one command, and return its exit code."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardsentry").setLevel(logging.INFO)
-    return args.action(build_session(), args) or 0
+    try:
+        return args.action(args) or 0
+    except UsageError as error:
+        parser.error(str(error))

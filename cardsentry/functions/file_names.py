@@ -8,8 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsentry.functions.parsing import iso_day
-from cardsentry.schemas import DROP_BLACKLIST, DROP_TERMINALS, DROP_TRANSACTIONS, Feed
+from cardsentry.schemas import DATE, DROP_BLACKLIST, DROP_TERMINALS, DROP_TRANSACTIONS, Feed
 
 # Stem and extension of each feed's files.
 FILE_NAMES = {
@@ -17,18 +16,20 @@ FILE_NAMES = {
     DROP_TERMINALS: ("terminals", "xlsx"),
     DROP_BLACKLIST: ("passport_blacklist", "xlsx"),
 }
-
-
-def file_date(path: Column) -> Column:
-    """The night that a drop file is named after; null if the digits are no real date."""
-    digits = F.regexp_extract(path, r"_([0-9]{8})\.[a-z]+\z", 1)
-    return iso_day(F.regexp_replace(digits, "(..)(..)(....)", "$3-$2-$1"))
+DATE_DIGITS = "[0-9]{4}(?!0000)[0-9]{4}"
 
 
 def is_drop_file(path: Column, *feeds: Feed) -> Column:
     """True if the name is exactly that of a file of one of the feeds, with a real date."""
-    names = "|".join(r"{}_[0-9]{{8}}\.{}".format(*FILE_NAMES[feed]) for feed in feeds)
-    return path.rlike(rf"(?:\A|/)(?:{names})\z") & file_date(path).isNotNull()
+    names = (rf"{stem}_{DATE_DIGITS}\.{ending}" for stem, ending in map(FILE_NAMES.get, feeds))
+    return path.rlike(rf"(?:\A|/)(?:{'|'.join(names)})\z") & file_date(path).isNotNull()
+
+
+def file_date(path: Column) -> Column:
+    """The night that a drop file is named after. Runs once per line, so it uses no pattern."""
+    digits = F.substring_index(path, "_", -1)
+    day, month, year = digits.substr(1, 2), digits.substr(3, 2), digits.substr(5, 4)
+    return F.concat_ws("-", year, month, day).try_cast(DATE)
 
 
 def name_glob(feed: Feed, nights: Iterable[date] | None = None) -> str:

@@ -10,7 +10,7 @@ REGISTER_BITS = 14
 
 
 def distinct_sketch(value: Column) -> Column:
-    """Aggregate non-null values into a sketch. They are hashed first, or empty text would not count."""
+    """Aggregate non-null values into a sketch. Unless hashed first, empty text would not count."""
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), REGISTER_BITS)
 
 

@@ -21,6 +21,12 @@ def card_key() -> Column:
     return F.rtrim("card_num").alias("card_num")
 
 
+def bare_number(text: Column | str) -> Column:
+    """A card or passport number without blanks and leading zeros, as a spreadsheet keeps it."""
+    digits = F.ltrim(F.replace(text, F.lit(" ")), F.lit("0"))
+    return F.nullif(digits, F.lit(""))
+
+
 def full_name() -> Column:
     """A client's three names joined by blanks; null if any of them is."""
     blank = F.lit(" ")

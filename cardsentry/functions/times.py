@@ -17,17 +17,19 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def date_literal(day: date) -> Column:
+    """The date as it is written. ``F.lit`` would pass it through the machine's time zone."""
     return F.expr(f"date'{day.isoformat()}'")
 
 
 def time_literal(moment: datetime) -> Column:
+    """The time as it is written, without a zone."""
     return F.expr(f"timestamp_ntz'{moment.replace(tzinfo=None).isoformat(' ')}'")
 
 
 def epoch_micros(moment: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00."""
-    seconds = (moment - time_literal(datetime(1970, 1, 1))).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    elapsed = moment - time_literal(datetime(1970, 1, 1))
+    return F.call_function("div", elapsed, F.expr("interval 1 microsecond"))
 
 
 def whole_seconds(moment: Column) -> Column:
@@ -37,6 +39,7 @@ def whole_seconds(moment: Column) -> Column:
 
 
 def hour_start(moment: Column) -> Column:
+    """The start of the clock hour."""
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 

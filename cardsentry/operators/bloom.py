@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.operators.joins import splittable_join
+from cardsentry.operators.joins import skew_join
 from cardsentry.storage import paths
 
 # Sixteen bits a key, of which it sets six, let about 0.4% of other keys through.
@@ -54,7 +54,7 @@ class BloomFilter:
         key = F.col(column)
         placed = rows.withColumn("word", _word(key, self.word_count))
         return (
-            splittable_join(placed, self.words, ["word"])
+            skew_join(placed, self.words, ["word"])
             .where(F.bitwise_not("bits").bitwiseAND(_bits(key)) == 0)
             .select(rows.columns)
         )

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cardsentry import schemas
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import time_literal, whole_seconds
-from cardsentry.operators.joins import splittable_join, union_all
+from cardsentry.operators.frames import union_all
+from cardsentry.operators.joins import skew_join
 from cardsentry.schemas import STAMPS, Feed, Table
 
 
@@ -109,7 +110,7 @@ def merge(held: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFram
     is_new, has_winner = F.col("status") == "new", F.col("winner").isNotNull()
     verdicts = compare(held, offered, dimension).where(is_new | has_winner)
     return (
-        splittable_join(_both_sides(held, offered), verdicts, [dimension.key], "left")
+        skew_join(_both_sides(held, offered), verdicts, [dimension.key], "left")
         .where(F.col("is_held") | is_new | F.col(dimension.key).isNull())
         .withColumns(
             {

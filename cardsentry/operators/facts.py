@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import date_literal
-from cardsentry.operators.joins import Lookup, broadcast_limit, splittable_join
+from cardsentry.operators.joins import Lookup, broadcast_limit, skew_join
 from cardsentry.schemas import TRANSACTION_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def without_resends(offered: DataFrame, delivered: DataFrame) -> DataFrame:
     """The offered rows with an id that no earlier night has, among them or in ``delivered``."""
     identified = offered.where(F.col("trans_id").isNotNull())
     return (
-        splittable_join(identified, resent_ids(offered, delivered), ["trans_id"], "left")
+        skew_join(identified, resent_ids(offered, delivered), ["trans_id"], "left")
         .where(F.col("first_dt").isNull() | (F.col("first_dt") == F.col("file_dt")))
         .select(offered.columns)
     )
@@ -97,7 +97,7 @@ def new_in_night(offered: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def barred_that_night(listed: DataFrame) -> DataFrame:
-    """The blacklist rows that load: lists repeat old entries, so only those dated like their file."""
+    """The blacklist rows that load: those dated like their file, as lists repeat old entries."""
     return listed.where(F.col("entry_dt") == F.col("file_dt")).select("passport_num", "entry_dt")
 
 
@@ -132,5 +132,5 @@ def one_row_per_id(fact: DataFrame) -> DataFrame:
         )
         .select("trans_id", *(f"least.{name}" for name in values), "copies", "versions")
     )
-    single = repeated.join(rows, "left_anti").withColumns({"copies": F.lit(1), "versions": F.lit(1)})
-    return chosen.union(single.select(chosen.columns))
+    single = repeated.join(rows, "left_anti").select(*TRANSACTION_COLUMNS, F.lit(1), F.lit(1))
+    return chosen.union(single)

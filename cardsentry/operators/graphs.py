@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.operators.joins import splittable_join, union_all
-from cardsentry.session import together
+from cardsentry.operators.frames import union_all
+from cardsentry.operators.joins import skew_join
+from cardsentry.session import run_parallel
 from cardsentry.storage.scratch import materialize, materialize_counting, materialize_measuring
 
 
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame, finish_below: int = 100_000) -> DataF
         lowest = F.min(F.least(*ranks))["node"].alias("component")
         moves.append(materialize(_arcs(edges).groupBy("node").agg(lowest)))
         for end in ("a", "b"):
-            edges = splittable_join(edges, moves[-1].toDF(end, f"moved_{end}"), [end])
+            edges = skew_join(edges, moves[-1].toDF(end, f"moved_{end}"), [end])
         ends = F.least("moved_a", "moved_b").alias("a"), F.greatest("moved_a", "moved_b").alias("b")
         edges, remaining = materialize_counting(edges.select(*ends).where("a != b").distinct())
         if remaining < max(finish_below, 1):
@@ -47,7 +48,7 @@ def connected_components(edges: DataFrame, finish_below: int = 100_000) -> DataF
 
     components = _finish(edges)
     for move in reversed(moves):
-        joined = splittable_join(move, components.toDF("component", "final"), ["component"], "left")
+        joined = skew_join(move, components.toDF("component", "final"), ["component"], "left")
         components = joined.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
@@ -79,7 +80,7 @@ def _hashed(node: Column, seed: int) -> Column:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``node`` that a source reaches: the ``distance`` to the nearest, and that ``source``.
+    """For each ``node`` that a source reaches: the nearest ``source`` and the ``distance`` to it.
 
     Edges are distinct and have a positive ``weight``; of equally near sources the least counts.
     Distances spread until they no longer change. Along unbranched chains they also take shortcuts
@@ -97,7 +98,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         steps = [partial(_spread, best, union_all([arcs, shortcuts]))]
         if doublings_left:
             steps.append(partial(_double, shortcuts))
-        (best, improved), *doubled = together(spark, *steps)
+        (best, improved), *doubled = run_parallel(spark, *steps)
         if doubled:
             shortcuts, grown = doubled[0]
             doublings_left = doublings_left - 1 if grown else 0
@@ -110,13 +111,13 @@ def _label(distance: Column, source: Column) -> Column:
 
 def _with_degree(arcs: DataFrame) -> DataFrame:
     degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
-    return splittable_join(arcs, degrees, ["node"]).withColumn("weight", F.col("weight").cast("bigint"))
+    return skew_join(arcs, degrees, ["node"]).withColumn("weight", F.col("weight").cast("bigint"))
 
 
 def _spread(best: DataFrame, arcs: DataFrame) -> tuple[DataFrame, bool]:
     """Offer every node's label to its targets, and tell whether any of them gained by it."""
     offer = _label(F.col("label.distance") + F.col("weight"), F.col("label.source"))
-    offers = splittable_join(arcs, best, ["node"]).select(
+    offers = skew_join(arcs, best, ["node"]).select(
         F.col("target").alias("node"), offer.alias("label")
     )
     merged = (
@@ -138,7 +139,7 @@ def _double(shortcuts: DataFrame) -> tuple[DataFrame, bool]:
     both_ways = onward.groupBy("target").agg(F.min("way").alias("one"), F.max("way").alias("other"))
     leads_back = F.col("one.first_hop") == F.col("last_hop")
     doubled = (
-        splittable_join(shortcuts, both_ways, ["target"], "left")
+        skew_join(shortcuts, both_ways, ["target"], "left")
         .withColumn("way", F.when(leads_back, F.col("other")).otherwise(F.col("one")))
         .select(
             "node",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key, full_name
 from cardsentry.functions.times import date_literal
-from cardsentry.operators.joins import splittable_join
+from cardsentry.operators.joins import skew_join
 from cardsentry.schemas import DIM_ACCOUNTS, DIM_CARDS, DIM_CLIENTS, FACT_BLACKLIST, Table
 
 PASSPORT_DATES = ("passport_valid_to", "blacklisted_from")
@@ -27,6 +27,7 @@ class HolderTables(NamedTuple):
 
     @classmethod
     def read_with(cls, read: Callable[[Table], DataFrame], blacklist: bool = True) -> HolderTables:
+        """The tables as a function reads them, such as ``Snapshot.read``."""
         dimensions = map(read, (DIM_CARDS, DIM_ACCOUNTS, DIM_CLIENTS))
         return cls(*dimensions, read(FACT_BLACKLIST) if blacklist else None)
 
@@ -52,9 +53,9 @@ def holder_chains(tables: HolderTables) -> DataFrame:
     alerts in the report; repeated blacklist entries do not.
     """
     accounts = tables.accounts.select("account_num", "valid_to", "client")
-    owned = splittable_join(accounts, _clients(tables), ["client"], "left")
+    owned = skew_join(accounts, _clients(tables), ["client"], "left")
     cards = tables.cards.select(card_key(), "account_num")
-    return splittable_join(cards, owned, ["account_num"], "left").select(
+    return skew_join(cards, owned, ["account_num"], "left").select(
         "card_num",
         "account_num",
         "valid_to",
@@ -81,10 +82,10 @@ def earliest_dates(tables: HolderTables, by: Sequence[str] = ()) -> DataFrame:
     all_dates = ["valid_to", *PASSPORT_DATES]
     clients = earliest(_clients(tables), ["client", *by], PASSPORT_DATES)
     accounts = earliest(tables.accounts, ["account_num", "client"], ["valid_to"])
-    owned = splittable_join(accounts, clients, ["client"], "left")
+    owned = skew_join(accounts, clients, ["client"], "left")
     owned = earliest(owned, ["account_num", *by], all_dates)
     cards = tables.cards.select(card_key(), "account_num").dropna().distinct()
-    return earliest(splittable_join(cards, owned, ["account_num"]), ["card_num", *by], all_dates)
+    return earliest(skew_join(cards, owned, ["account_num"]), ["card_num", *by], all_dates)
 
 
 def _clients(tables: HolderTables) -> DataFrame:
@@ -92,7 +93,7 @@ def _clients(tables: HolderTables) -> DataFrame:
         clients = tables.clients.withColumn("blacklisted_from", F.lit(None).cast("date"))
     else:
         listed = first_entries(tables.blacklist)
-        clients = splittable_join(tables.clients, listed, ["passport_num"], "left")
+        clients = skew_join(tables.clients, listed, ["passport_num"], "left")
     return clients.select(
         F.col("client_id").alias("client"),
         "client_id",

@@ -1,13 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-In all of them the left side is the one that may be skewed, and ``how`` is inner, left, semi or anti.
+Use ``Lookup`` to join facts with a much smaller table, and ``skew_join`` between tables of like
+size. In both, the left side is the one that may be skewed; ``how`` is inner, left, semi or anti.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +20,14 @@ HOT_KEY_MIN_SAMPLED = 20
 # Further hot keys are joined as usual, and left to adaptive execution to split.
 MAX_SALTED_KEYS = 64
 
+# What a row takes in a broadcast hash table, besides the bytes of its texts.
 ROW_OVERHEAD_BYTES = 32
 FIELD_OVERHEAD_BYTES = 12
+# Spark holds its broadcast threshold against compressed files, which unpack to about this much.
+UNPACKED_BYTES_PER_STORED = 6
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
-
-
-def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``other`` in all its columns, null being equal to null."""
-    equal = [F.col(f"mine.{name}").eqNullSafe(F.col(f"theirs.{name}")) for name in other.columns]
-    return rows.alias("mine").join(other.alias("theirs"), equal, "left_anti")
-
-
-def splittable_join(
+def skew_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A join in which adaptive execution is always free to split an oversized partition.
@@ -44,35 +36,40 @@ def splittable_join(
     their partitioning, which fails as soon as a neighbouring step groups by the join key. Joining
     on the key's hash as well gives the join a partitioning of its own, and a cheap first sort key.
     """
-    tag = F.hash(*on).alias("key_hash")
-    return rows.select(tag, "*").join(other.select(tag, "*"), ["key_hash", *on], how).drop("key_hash")
+    left, right = (side.select(F.hash(*on).alias("key_hash"), "*") for side in (rows, other))
+    return left.join(right, ["key_hash", *on], how).drop("key_hash")
 
 
 class SaltedRows:
     """Rows whose hot keys are spread over all tasks, ready to be joined any number of times.
 
     A sample only decides which keys count as hot; the result is the same for any choice. The salt
-    is a hash of the row, so a retried task sends each row where the first attempt did.
+    is a hash of the row and, to spread plain copies too, of the partition it is read in. A retried
+    task thus sends each row where the first attempt did. As the hash reads every column, pass only
+    the columns that are needed.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        tasks = task_count(rows.sparkSession)
-        key = F.xxhash64(*on)
+        tasks, key = task_count(rows.sparkSession), F.xxhash64(*on)
+        # The rollup's grand total sorts first.
         commonest = (
-            rows.sample(HOT_KEY_SAMPLE, seed=0)
-            .rollup(key.alias("key"))
+            rows.select(key.alias("key"))
+            .sample(HOT_KEY_SAMPLE, seed=0)
+            .rollup("key")
             .count()
             .orderBy(F.desc("count"), "key")
             .take(MAX_SALTED_KEYS + 1)
         )
-        sampled = commonest[0]["count"] if commonest else 0
-        enough = max(HOT_KEY_MIN_SAMPLED, sampled / tasks / 4)
+        sampled_per_task = (commonest[0]["count"] if commonest else 0) / tasks
+        enough = max(HOT_KEY_MIN_SAMPLED, sampled_per_task / 4)
         self.hot_keys = [row["key"] for row in commonest[1:] if row["count"] >= enough]
         self._on = [*on, "salt"]
         self._slices = F.when(key.isin(self.hot_keys), tasks).otherwise(1)
-        self.rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), self._slices))
+        spread = F.hash(F.spark_partition_id(), *rows.columns)
+        self.rows = rows.withColumn("salt", F.pmod(spread, self._slices))
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with a table whose rows of the hot keys are repeated for every salt."""
         copies = other.withColumn("salt", F.explode(F.sequence(F.lit(0), self._slices - 1)))
         return self.rows.join(copies, self._on, how).drop("salt")
 
@@ -80,8 +77,8 @@ class SaltedRows:
 class Lookup:
     """A table that facts are joined with, computed once and measured.
 
-    If it is within the session's broadcast threshold the facts are not shuffled at all. Otherwise
-    both sides are, with the facts' hot keys salted.
+    If it is within ``broadcast_limit`` the facts are not shuffled at all. Otherwise both sides are,
+    with the facts' hot keys salted.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
@@ -94,13 +91,15 @@ class Lookup:
         self.is_small = (size or 0) <= broadcast_limit(rows.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the facts, on the left, with this table."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self._on, how)
         return SaltedRows(facts, self._on).join(self.rows, how)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is turned off."""
+    """The most bytes in memory that may be broadcast; negative if the session turns that off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    threshold = int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    return threshold * UNPACKED_BYTES_PER_STORED

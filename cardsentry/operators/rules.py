@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import date_literal
 from cardsentry.operators.joins import Lookup
-from cardsentry.schemas import REP_FRAUD, TIME
+from cardsentry.schemas import DATE, REP_FRAUD, TIME
 
 # Values of event_type.
 BAD_PASSPORT = "1"
@@ -48,9 +48,15 @@ def is_met(rule: str, report_dt: Column, moment: Column | None = None) -> Column
 def is_any_met(
     report_dt: Column, rules: Sequence[str] = ALL_RULES, moment: Column | None = None
 ) -> Column:
+    """Whether a transaction alerts by at least one of the rules. Null means no."""
     return reduce(or_, (is_met(rule, report_dt, moment) for rule in rules))
 
 
+def has_an_end() -> Column:
+    """Whether the holder's contract or passport ever ends; if neither does, nothing can alert."""
+    return F.col("valid_to").isNotNull() | passport_bad_from().isNotNull()
+
+
 def with_suspects(
     transactions: DataFrame,
     holders: DataFrame,
@@ -64,7 +70,8 @@ def with_suspects(
     them the lookup is a fraction of the dimensions, and is broadcast for a much larger bank.
     """
     latest = transactions.agg(F.max("trans_date")).scalar()
-    suspects = holders.where(is_any_met(date_literal(report_dt), rules, latest))
+    # Implied by the second condition, but it lets Spark apply that before the cards are joined.
+    suspects = holders.where(has_an_end() & is_any_met(date_literal(report_dt), rules, latest))
     return Lookup(suspects, ["card_num"]).join(transactions.withColumn("card_num", card_key()), how)
 
 
@@ -96,14 +103,18 @@ def reports(
     A report covers the transactions whose ``known_from`` day is null or not after its date. Alerts
     never end, so those of the last date are found first and only they are repeated per date.
     """
-    found = alerts(transactions, chains.drop("account_num", "client_id"), max(report_dates), rules)
-    report_dt = F.col("report_dt")
-    is_due = (F.col("event_type") == EXPIRED_CONTRACT) | is_met(BAD_PASSPORT, report_dt)
-    if known_from is not None:
-        is_due &= known_from.isNull() | (known_from <= report_dt)
+    known_from = F.lit(None) if known_from is None else known_from
+    uses = transactions.select("card_num", "trans_date", known_from.cast(DATE).alias("known_from"))
+    found = alerts(uses, chains.drop("account_num", "client_id"), max(report_dates), rules)
     return (
-        found.withColumn("report_dt", F.explode(F.array(*map(date_literal, report_dates))))
-        .where(is_due)
+        found.withColumn("due_from", first_due(F.col("known_from")))
+        .withColumn("report_dt", F.explode(F.array(*map(date_literal, sorted({*report_dates})))))
+        .where(F.col("due_from").isNull() | (F.col("due_from") <= F.col("report_dt")))
         .withColumnRenamed("trans_date", "event_dt")
         .select(*REP_FRAUD.columns)
     )
+
+
+def first_due(known_from: Column) -> Column:
+    """The first report date that shows an alert, given the day its transaction became known."""
+    return F.greatest(known_from, F.when(F.col("event_type") == BAD_PASSPORT, passport_bad_from()))

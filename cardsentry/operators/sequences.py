@@ -28,7 +28,7 @@ def with_overlapping_spans(moments: DataFrame, span: int, look_back: int) -> Dat
 def runs_of_events(
     events: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta
 ) -> DataFrame:
-    """Each key's runs of events no more than ``max_gap`` apart: ``run_start``, ``run_end``, ``events``.
+    """Each key's runs of events at most ``max_gap`` apart: ``run_start``, ``run_end``, ``events``.
 
     Events in one slot as long as the gap are surely in one run, so they are counted before anything
     is sorted. A key then has no more rows than the clock has slots.

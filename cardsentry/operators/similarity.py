@@ -8,10 +8,11 @@ k edits, so it is cut in turn until the buckets are small. No pair is ever given
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.operators.joins import splittable_join, union_all
+from cardsentry.operators.frames import union_all
+from cardsentry.operators.joins import skew_join
 from cardsentry.storage.scratch import materialize, materialize_counting
 
 # A cut: how much shorter the text looked for is, which of its pieces, and how far that has moved.
@@ -24,63 +25,68 @@ def near_pairs(texts: DataFrame, max_edits: int, max_bucket: int = 32) -> DataFr
     ``texts`` are distinct rows of ``block`` and ``text``. The result has ``block``, ``text_a`` <=
     ``text_b`` and ``distance``, and includes each text paired with itself.
     """
-    pieces = range(max_edits + 1)
-    own_cuts = [(0, piece, 0) for piece in pieces]
-    probe_cuts = [
-        (shorter, piece, shift)
-        for shorter in pieces
-        for piece in pieces
-        for shift in range(-piece, piece + 1)
-        if abs(shorter - shift) <= max_edits - piece
-    ]
+    piece_count = max_edits + 1
+    own_cuts = [(0, piece, 0) for piece in range(piece_count)]
     entries = probes = texts.withColumns({"bucket": F.lit(0), "rest": F.col("text")})
     on, candidates = ["bucket", "block"], []
     while True:
-        entries, probes = _cut(entries, own_cuts, len(pieces)), _cut(probes, probe_cuts, len(pieces))
+        entries = _cut(entries, own_cuts, piece_count)
+        probes = _cut(probes, _probe_cuts(max_edits), piece_count)
         # A rest too short to cut has so few spellings that its bucket cannot grow.
-        sizes = entries.where(F.length("rest") >= len(pieces)).groupBy(on).count()
+        sizes = entries.where(F.length("rest") >= piece_count).groupBy(on).count()
         crowded, any_crowded = materialize_counting(sizes.where(F.col("count") > max_bucket))
-        uncrowded = splittable_join(entries, crowded, on, "left_anti") if any_crowded else entries
-        found = splittable_join(probes, uncrowded.select(*on, F.col("text").alias("other")), on)
+        uncrowded = skew_join(entries, crowded, on, "left_anti") if any_crowded else entries
+        found = skew_join(probes, uncrowded.select(*on, F.col("text").alias("other")), on)
         candidates.append(found.select("block", "text", "other"))
         if not any_crowded:
             break
         entries, probes = (
-            materialize(splittable_join(side, crowded, on, "left_semi").distinct())
+            materialize(skew_join(side, crowded, on, "left_semi").distinct())
             for side in (entries, probes)
         )
-    return (
+    # Texts of equal length find each other, so only one of the two ways is checked.
+    text, other = F.col("text"), F.col("other")
+    is_first_way = (F.length(text) > F.length(other)) | (text > other)
+    pairs = (
         union_all(candidates)
+        .where(is_first_way)
         .select(
             "block",
-            F.least("text", "other").alias("text_a"),
-            F.greatest("text", "other").alias("text_b"),
-            F.levenshtein("text", "other", max_edits).alias("distance"),
+            F.least(text, other).alias("text_a"),
+            F.greatest(text, other).alias("text_b"),
+            F.levenshtein(text, other, max_edits).alias("distance"),
         )
         .where(F.col("distance") >= 0)
         .distinct()
     )
+    return pairs.union(texts.select("block", text, text, F.lit(0)))
+
+
+def _probe_cuts(max_edits: int) -> list[Cut]:
+    """The places where a text can hold an intact piece of one that is no longer than itself."""
+    return [
+        (shorter, piece, shift)
+        for shorter in range(max_edits + 1)
+        for piece in range(max_edits + 1)
+        for shift in range(-piece, piece + 1)
+        if abs(shorter - shift) <= max_edits - piece
+    ]
 
 
 def _cut(rows: DataFrame, cuts: list[Cut], piece_count: int) -> DataFrame:
     """One row per cut, with the piece hashed into its ``bucket`` and taken out of its ``rest``."""
     listed = ", ".join(f"struct({shorter}, {piece}, {shift})" for shorter, piece, shift in cuts)
-    sought, piece, start, end = map(F.col, ("sought", "piece", "start", "end"))
-    rest = F.col("rest")
+    rest, sought, piece, start, end = map(F.col, ("rest", "sought", "piece", "start", "end"))
+    bucket = F.xxhash64("bucket", sought, piece, F.substr(rest, start + 1, end - start))
+    remainder = F.concat(F.left(rest, start), F.substr(rest, end + 1))
+
+    def boundary(pieces_before: Column) -> Column:
+        return F.floor(pieces_before * sought / piece_count).cast("int") + F.col("shift")
+
     return (
         rows.selectExpr("*", f"inline(array({listed})) as (shorter, piece, shift)")
         .withColumn("sought", F.length(rest) - F.col("shorter"))
-        .withColumns(
-            {
-                name: F.floor((piece + step) * sought / piece_count).cast("int") + F.col("shift")
-                for step, name in enumerate(("start", "end"))
-            }
-        )
+        .withColumns({"start": boundary(piece), "end": boundary(piece + 1)})
         .where((sought >= 0) & (start >= 0) & (end <= F.length(rest)))
-        .select(
-            "block",
-            "text",
-            F.xxhash64("bucket", sought, piece, F.substr(rest, start + 1, end - start)).alias("bucket"),
-            F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
-        )
+        .select("block", "text", bucket.alias("bucket"), remainder.alias("rest"))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.times import date_literal
-from cardsentry.operators.joins import splittable_join, union_all
+from cardsentry.operators.frames import union_all
+from cardsentry.operators.joins import skew_join
 from cardsentry.schemas import TIME
 
 TRACKED = ("terminal_type", "terminal_city", "terminal_address")
@@ -35,7 +36,7 @@ def merge_lists(held: DataFrame, lists: DataFrame, as_of: Sequence[date]) -> Dat
 
     start = _state(F.col("values"), first["second"].isNotNull(), F.col("update_dt"))
     return (
-        splittable_join(rows, _timelines(rows), ["terminal_id"], "left")
+        skew_join(rows, _timelines(rows), ["terminal_id"], "left")
         .where(night.isNull() | F.col("terminal_id").isNull() | (night == first["file_dt"]))
         .withColumn("as_of", F.explode(F.array(*map(date_literal, as_of))))
         .where(night.isNull() | (night <= F.col("as_of")))
@@ -53,6 +54,7 @@ def _state(values: Column, has_rivals: Column, update_dt: Column) -> Column:
 def _timelines(rows: DataFrame) -> DataFrame:
     """Per id, one entry per night in date order; what the dimension holds comes first, undated."""
     best_first = Window.partitionBy("terminal_id", "file_dt").orderBy(F.desc("values"))
+    entry = F.struct("file_dt", "greatest", "second")
     return (
         rows.where(F.col("terminal_id").isNotNull())
         .select("terminal_id", "file_dt", "values")
@@ -65,9 +67,7 @@ def _timelines(rows: DataFrame) -> DataFrame:
             F.when(F.count("*") == 2, F.min("values")).alias("second"),
         )
         .groupBy("terminal_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("file_dt", "greatest", "second"))).alias("timeline")
-        )
+        .agg(F.sort_array(F.collect_list(entry)).alias("timeline"))
     )
 
 
@@ -121,11 +121,13 @@ def with_city_of_day(totals: DataFrame, lists: DataFrame) -> DataFrame:
 
     Listings and rows are sorted into one sequence per terminal, so sum facts up by day first.
     """
-    listings = lists.dropna(subset="terminal_id").groupBy(
-        F.col("terminal_id").alias("terminal"), F.col("file_dt").alias("day")
-    )
     # In a struct, a listing without a city is still a listing and hides the earlier ones.
-    listings = listings.agg(F.struct(F.lower(F.max("terminal_city")).alias("city")).alias("listing"))
+    listing = F.struct(F.lower(F.max("terminal_city")).alias("city"))
+    listings = (
+        lists.dropna(subset="terminal_id")
+        .groupBy(F.col("terminal_id").alias("terminal"), F.col("file_dt").alias("day"))
+        .agg(listing.alias("listing"))
+    )
     so_far = Window.partitionBy("terminal").orderBy("day")
     return (
         union_all([totals, listings])

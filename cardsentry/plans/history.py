@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.operators.joins import union_all
+from cardsentry.operators.frames import union_all
 from cardsentry.schemas import DATE, FACT_BLACKLIST, FACT_TRANSACTIONS, HISTORY_TABLES, TOTAL, Table
-from cardsentry.session import together
+from cardsentry.session import run_parallel
+from cardsentry.sources.drops import TableSource
 from cardsentry.sources.parquet_tables import ParquetTables
-from cardsentry.storage.warehouse import Warehouse
+from cardsentry.storage.warehouse import Update, Warehouse
 
 BUSINESS_TIME = {FACT_TRANSACTIONS: "trans_date", FACT_BLACKLIST: "entry_dt"}
 
@@ -22,38 +23,37 @@ def business_day(table: Table) -> Column | None:
     return F.col(BUSINESS_TIME[table]).cast(DATE) if table in BUSINESS_TIME else None
 
 
-def attach_history(
-    warehouse: Warehouse, source: ParquetTables, tables: Iterable[Table] = HISTORY_TABLES
-) -> None:
+def attach_history(warehouse: Warehouse, source: ParquetTables) -> None:
     """Build on the tables where they lie. Nothing is copied, so they must stay as they are."""
     with warehouse.publishing() as update:
-        for table in tables:
-            update.attach(table, source.path(table))
+        for table in HISTORY_TABLES:
+            _make_room(update, table)
+            update.add(table, source.parts_of(table))
 
 
-def import_history(warehouse: Warehouse, read: Callable[[Table], DataFrame]) -> None:
+def import_history(warehouse: Warehouse, source: TableSource) -> None:
     """Copy the tables unchanged, the facts by day. Importing again replaces the earlier copy."""
-    update = warehouse.update()
 
-    def copy(table: Table) -> None:
-        rows, day = read(table), business_day(table)
+    def copy(update: Update, table: Table) -> None:
+        rows, day = _read(source, table).withColumn("load_dt", F.lit(None)), business_day(table)
         if day is not None:
-            # Gives each day few files of even size, and splits a day that is too large for one task.
+            # Gives each day few files of even size, and splits a day too large for one task.
             rows = rows.withColumn("day", day).hint("rebalance", "day")
-        update.replace_history(table, rows, day)
+        _make_room(update, table)
+        update.append_history(table, rows, day)
 
-    together(warehouse.spark, *(partial(copy, table) for table in HISTORY_TABLES))
-    update.publish()
+    with warehouse.publishing() as update:
+        run_parallel(update.spark, *(partial(copy, update, table) for table in HISTORY_TABLES))
 
 
-def control_totals(read: Callable[[Table], DataFrame]) -> DataFrame:
+def control_totals(source: TableSource) -> DataFrame:
     """Rows and amounts per table and day. A copy is proved by having the totals of its source."""
 
     def totals(table: Table) -> DataFrame:
         day = business_day(table)
         amount = F.sum("amt") if "amt" in table.columns else F.lit(None)
         return (
-            read(table)
+            _read(source, table)
             .groupBy(
                 F.lit(table.name).alias("table_name"),
                 (F.lit(None) if day is None else day).cast(DATE).alias("day"),
@@ -62,3 +62,30 @@ def control_totals(read: Callable[[Table], DataFrame]) -> DataFrame:
         )
 
     return union_all(map(totals, HISTORY_TABLES))
+
+
+def total_differences(source: TableSource, copy: TableSource) -> DataFrame:
+    """The control totals that only one ``side`` has. There are none if the copy is faithful."""
+    totals = union_all(
+        control_totals(tables).withColumn("side", F.lit(side))
+        for side, tables in (("source", source), ("copy", copy))
+    )
+    return (
+        totals.groupBy(totals.drop("side").columns)
+        .agg(F.when(F.count("*") == 1, F.min("side")).alias("side"))
+        .where(F.col("side").isNotNull())
+    )
+
+
+def _read(source: TableSource, table: Table) -> DataFrame:
+    """A table as a predecessor has it, which is without load dates."""
+    columns = {name: kind for name, kind in table.columns.items() if name != "load_dt"}
+    return source.read(replace(table, columns=columns))
+
+
+def _make_room(update: Update, table: Table) -> None:
+    """A fact keeps the nights that were loaded since; a dimension is replaced as a whole."""
+    if table in BUSINESS_TIME:
+        update.discard_history(table)
+    else:
+        update.discard(table)

@@ -6,15 +6,17 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsentry.operators import dimensions, facts, rules, terminals, validation
 from cardsentry.operators.dimensions import DIMENSIONS, Dimension
 from cardsentry.operators.holders import HolderTables, holder_chains
+from cardsentry.plans import staging
 from cardsentry.schemas import (
+    DATE,
     DIM_TERMINALS,
     DROP_BLACKLIST,
-    DROP_FEEDS,
     DROP_TERMINALS,
     DROP_TRANSACTIONS,
     FACT_BLACKLIST,
@@ -22,62 +24,41 @@ from cardsentry.schemas import (
     REP_FRAUD,
     Feed,
 )
-from cardsentry.session import together
-from cardsentry.sources.drops import FeedSource, distinct_days
+from cardsentry.session import run_parallel
+from cardsentry.sources.drops import TableSource
 from cardsentry.storage.warehouse import Update
 
-# Progress marks: the run time of the last merge, and the last night that staging no longer holds.
+# Progress mark: the run time for which the bank's tables were last merged.
 MERGED_EXTRACT = "merged_bank_extract"
-CLOSED_THROUGH = "closed_through"
 
 # Picks the offered transactions that join the fact, given the fact.
 IdCheck = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def clear_staging(update: Update, feed: Feed) -> None:
-    """Empty the feed's staging. The nights finished so far can then no longer be loaded again."""
-    update.discard(feed.staging)
-    if feed in DROP_FEEDS and update.nights:
-        update.marks[CLOSED_THROUGH] = max(update.nights).isoformat()
-
-
-def stage(update: Update, feed: Feed, rows: DataFrame) -> list[date]:
-    """Replace the feed's staging with the well-formed rows and quarantine the others.
-
-    The source is read once, so a database or folder that changes meanwhile cannot put a row into
-    both tables or neither. Returns the nights that the rows were of.
-    """
-    clear_staging(update, feed)
-    return update.sort_out(feed, validation.check(rows, feed), whole_days=True)
-
-
-def quarantine(update: Update, feed: Feed, rows: DataFrame) -> None:
-    """Only replace the rejects of the nights that a drop's rows are of, staging nothing."""
-    malformed = validation.check(rows.where(validation.is_malformed(feed)), feed)
-    update.replace(feed.rejects, malformed, distinct_days(rows))
-
-
-def extract(update: Update, bank: FeedSource, feed: Feed, run_time: datetime) -> DataFrame:
+def extract(update: Update, bank: TableSource, feed: Feed, run_time: datetime) -> DataFrame:
     """Stage a table of the bank, and return it the way its dimension wants it."""
-    stage(update, feed, bank.read(feed))
+    staging.stage(update, feed, bank.read(feed))
     return dimensions.as_extracted(update.read(feed.staging), run_time)
 
 
 def merge_dimension(
-    update: Update, bank: FeedSource, dimension: Dimension, run_time: datetime
+    update: Update, bank: TableSource, dimension: Dimension, run_time: datetime
 ) -> None:
+    """Extract the dimension's table from the bank, and write the dimension with it merged in."""
     offered = extract(update, bank, dimension.feed, run_time)
-    update.replace(dimension.table, dimensions.merge(update.read(dimension.table), offered, dimension))
+    merged = dimensions.merge(update.read(dimension.table), offered, dimension)
+    update.replace(dimension.table, merged)
 
 
-def merge_bank(update: Update, bank: FeedSource | None, run_time: datetime) -> None:
+def merge_bank(update: Update, bank: TableSource | None, run_time: datetime) -> None:
     """Merge cards, accounts and clients, once per run time.
 
     Merging one extract twice is not harmless: its null keys would be inserted again.
     """
     if bank is None or update.marks.get(MERGED_EXTRACT) == run_time.isoformat():
         return
-    together(update.spark, *(partial(merge_dimension, update, bank, d, run_time) for d in DIMENSIONS))
+    merges = (partial(merge_dimension, update, bank, each, run_time) for each in DIMENSIONS)
+    run_parallel(update.spark, *merges)
     update.marks[MERGED_EXTRACT] = run_time.isoformat()
 
 
@@ -86,7 +67,7 @@ def merge_terminals(update: Update, nights: Sequence[date], keep_each: bool = Tr
     if not nights:
         return
     update.discard(DIM_TERMINALS, nights)
-    held = update.through(min(nights)).read(DIM_TERMINALS)
+    held = update.read(DIM_TERMINALS, through=min(nights))
     lists = update.read_days(DROP_TERMINALS.staging, nights)
     as_of = nights if keep_each else [max(nights)]
     update.append(DIM_TERMINALS, terminals.merge_lists(held, lists, as_of))
@@ -111,42 +92,41 @@ def append_transactions(
 def write_reports(
     update: Update,
     report_dates: Sequence[date],
-    known_from: Column | None = None,
-    only: Column | None = None,
     rule_set: Sequence[str] = rules.ALL_RULES,
+    by_transaction_day: bool = False,
 ) -> None:
-    """Write the fraud reports of the given dates over the facts loaded up to them.
+    """Write the fraud reports of the given dates, each over the facts loaded up to it.
 
-    A rerun replaces the alerts of these dates and rules, and leaves all others alone.
+    With ``by_transaction_day`` a report covers the transactions made up to its date instead,
+    whenever they were loaded. A rerun replaces the alerts of these dates and rules, and leaves all
+    others alone.
     """
-    state = update.through(max(report_dates))
-    fact = state.read(FACT_TRANSACTIONS)
-    tables = HolderTables.read_with(state.read, blacklist=rules.BAD_PASSPORT in rule_set)
-    found = rules.reports(
-        fact if only is None else fact.where(only),
-        holder_chains(tables),
-        report_dates,
-        rule_set,
-        fact["load_dt"] if known_from is None else known_from,
-    )
+    if by_transaction_day:
+        known_from = F.col("trans_date").cast(DATE)
+        fact = update.read(FACT_TRANSACTIONS).where(F.col("trans_date").isNotNull())
+    else:
+        known_from = F.col("load_dt")
+        fact = update.read(FACT_TRANSACTIONS, through=max(report_dates))
+    tables = HolderTables.read_with(update.read, blacklist=rules.BAD_PASSPORT in rule_set)
+    found = rules.reports(fact, holder_chains(tables), report_dates, rule_set, known_from)
     if set(rule_set) != set(rules.ALL_RULES):
         earlier = update.read_days(REP_FRAUD, report_dates)
-        found = found.union(earlier.where(~earlier["event_type"].isin(*rule_set)))
+        found = found.union(earlier.where(~F.col("event_type").isin(*rule_set)))
     update.replace(REP_FRAUD, found, report_dates)
 
 
 def load_nights(
     update: Update,
     nights: Sequence[date],
-    bank: FeedSource | None,
+    bank: TableSource | None,
     run_time: datetime,
     id_check: IdCheck = facts.new_in_backlog,
 ) -> None:
     """From the staged drops of consecutive nights to their dimensions, facts and reports.
 
-    However many nights there are, the fact is joined once for the id check and once for the reports.
+    However many nights there are, the fact is joined once to check ids and once to report.
     """
-    together(
+    run_parallel(
         update.spark,
         partial(merge_bank, update, bank, run_time),
         partial(merge_terminals, update, nights),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -9,42 +11,51 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.analytics import traffic
 from cardsentry.operators import facts, rules
+from cardsentry.operators.frames import distinct_days
 from cardsentry.plans import history, loads
 from cardsentry.schemas import COUNT, DATE, FACT_TRANSACTIONS, REP_FRAUD, TRANSACTION_COLUMNS, Table
-from cardsentry.session import together
-from cardsentry.sources.drops import distinct_days
-from cardsentry.storage.warehouse import Warehouse
+from cardsentry.session import run_parallel
+from cardsentry.storage.scratch import scratch_scope
+from cardsentry.storage.warehouse import Warehouse, read_parts
 
 CLEAN_TRANSACTIONS = Table(
     "fact_transactions_clean", {**TRANSACTION_COLUMNS, "copies": COUNT, "versions": COUNT}
 )
 UNIDENTIFIED_TRANSACTIONS = Table("rej_transactions_without_id", FACT_TRANSACTIONS.columns)
 REMOVED_TRANSACTIONS = Table("removed_transactions", FACT_TRANSACTIONS.columns)
+CARD_SKETCHES = Table(
+    "daily_card_sketches",
+    {"load_dt": DATE, "day": DATE, "transactions": COUNT, "cards": "binary"},
+    day_column="load_dt",
+)
+
+# Progress mark: a digest of the fact's folders for each night that has been sketched.
+SKETCHED_LOADS = "sketched_loads"
 
 
 def report(
     warehouse: Warehouse, report_dt: date, rule_set: Sequence[str] = rules.ALL_RULES
 ) -> DataFrame:
     """Write, or write again, the fraud report of one date, and return it as stored."""
-    with warehouse.publishing() as update:
-        loads.write_reports(update, [report_dt], rule_set=rule_set)
+    with scratch_scope(warehouse.spark), warehouse.publishing() as update:
+        loads.write_reports(update, [report_dt], rule_set)
     return update.read_days(REP_FRAUD, [report_dt])
 
 
 def backfill_reports(warehouse: Warehouse, report_dates: Sequence[date]) -> DataFrame:
     """Rebuild past reports from today's dimensions, each over the transactions made by its date."""
-    day = F.col("trans_date").cast(DATE)
-    with warehouse.publishing() as update:
-        loads.write_reports(update, report_dates, known_from=day, only=day.isNotNull())
+    with scratch_scope(warehouse.spark), warehouse.publishing() as update:
+        loads.write_reports(update, report_dates, by_transaction_day=True)
     return update.read_days(REP_FRAUD, report_dates)
 
 
 def deduplicate_transactions(warehouse: Warehouse) -> DataFrame:
     """Write a copy of the fact with one row per id, setting the rows without an id aside."""
-    with warehouse.publishing() as update:
+    with scratch_scope(warehouse.spark), warehouse.publishing() as update:
         fact = update.read(FACT_TRANSACTIONS)
-        together(
+        run_parallel(
             warehouse.spark,
             partial(update.replace, CLEAN_TRANSACTIONS, facts.one_row_per_id(fact)),
             partial(update.replace, UNIDENTIFIED_TRANSACTIONS, fact.where("trans_id is null")),
@@ -61,7 +72,7 @@ def unblock_transactions(warehouse: Warehouse) -> DataFrame:
     has_id, day = F.col("trans_id").isNotNull(), history.business_day(FACT_TRANSACTIONS)
     with warehouse.publishing() as update:
         moved = update.append(REMOVED_TRANSACTIONS, update.read(FACT_TRANSACTIONS).where(~has_id))
-        rows = update.read_parts(REMOVED_TRANSACTIONS, moved)
+        rows = read_parts(update.spark, REMOVED_TRANSACTIONS, moved)
         nights = distinct_days(rows, "load_dt")
         kept = update.read_days(FACT_TRANSACTIONS, nights).where(has_id)
         update.replace(FACT_TRANSACTIONS, kept, nights)
@@ -69,5 +80,29 @@ def unblock_transactions(warehouse: Warehouse) -> DataFrame:
         if not from_history.isEmpty():
             days = [None, *distinct_days(from_history, "day")]
             kept = update.read_history(FACT_TRANSACTIONS, days).where(has_id)
-            update.replace_history(FACT_TRANSACTIONS, kept, day, days)
+            update.discard_history(FACT_TRANSACTIONS, days)
+            update.append_history(FACT_TRANSACTIONS, kept, day)
     return update.read(REMOVED_TRANSACTIONS)
+
+
+def refresh_card_sketches(warehouse: Warehouse) -> DataFrame:
+    """Bring the daily sketches of active cards up to date, and return them all.
+
+    They are kept per night of loading, the history counting as one. Only the nights that are new or
+    were loaded again since the last refresh are read.
+    """
+    with warehouse.publishing() as update:
+        folders = defaultdict(list)
+        for part in update.parts_of(FACT_TRANSACTIONS):
+            folders[None if part.is_history else part.day].append(part)
+        digests = {
+            night: hashlib.sha256(" ".join(part.path for part in parts).encode()).hexdigest()
+            for night, parts in folders.items()
+        }
+        sketched = set(update.marks.get(SKETCHED_LOADS, ()))
+        current = {night for night, digest in digests.items() if digest in sketched}
+        stale = [part for night in folders.keys() - current for part in folders[night]]
+        sketches = traffic.card_sketches(read_parts(update.spark, FACT_TRANSACTIONS, stale))
+        update.replace(CARD_SKETCHES, sketches, {None, *update.days(CARD_SKETCHES)} - current)
+        update.marks[SKETCHED_LOADS] = sorted(digests.values())
+    return update.read(CARD_SKETCHES)

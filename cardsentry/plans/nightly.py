@@ -1,4 +1,4 @@
-"""The nightly job: stage, merge, append, report, publish, and only then mark the drops processed."""
+"""The nightly job: stage, merge, append, report, publish, and only then mark drops as processed."""
 
 from __future__ import annotations
 
@@ -14,15 +14,16 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from cardsentry.operators import facts
-from cardsentry.operators.joins import union_all
-from cardsentry.plans import loads
+from cardsentry.operators.frames import union_all
+from cardsentry.plans import loads, staging
 from cardsentry.schemas import DROP_FEEDS, LOADED_FILES, REFUSED_NIGHTS, UNREADABLE_INPUT
-from cardsentry.session import together
-from cardsentry.sources.drops import DropSource, FeedSource
-from cardsentry.storage.warehouse import Update, Warehouse
+from cardsentry.sources.drops import DropSource, TableSource
+from cardsentry.storage.scratch import scratch_scope
+from cardsentry.storage.warehouse import Update, Warehouse, days_of
 
 log = logging.getLogger(__name__)
 
+# Progress mark: the nights whose drops are to be marked as processed after this publication.
 LATEST_NIGHTS = "latest_nights"
 
 
@@ -43,14 +44,20 @@ def log_step(night: date, step: Step) -> None:
 class NightlyJob:
     """Loads nights of drops into a warehouse. It can be stopped anywhere and started again.
 
-    Without a ``bank``, cards, accounts and clients stay as they are. In ``strict`` mode one bad row
-    or file refuses its whole night, which then keeps waiting; otherwise it is only quarantined. A
-    backlog is computed ``nights_per_pass`` nights at a time, and published night by night.
+    Attributes:
+        warehouse: Where the nights go. It is set up if it is new.
+        drops: Where the nights wait.
+        bank: The source of cards, accounts and clients. Without one they stay as they are.
+        strict: Whether one bad row or file refuses its whole night, which then keeps waiting.
+            Otherwise it is only quarantined.
+        nights_per_pass: How many nights of a backlog share one pass over the fact. They are still
+            published one by one.
+        on_step: Told of each night's progress.
     """
 
     warehouse: Warehouse
     drops: DropSource
-    bank: FeedSource | None = None
+    bank: TableSource | None = None
     strict: bool = False
     nights_per_pass: int = 14
     on_step: Callable[[date, Step], None] = log_step
@@ -61,19 +68,21 @@ class NightlyJob:
             return True
         return bool(self._load([night], run_time, facts.new_in_night))
 
-    def next_night(self) -> date | None:
-        """The earliest night that is waiting and not loaded yet."""
-        return min(set(self.drops.waiting_nights()) - self._resume(), default=None)
-
     def catch_up(self, run_time: datetime) -> dict[date, bool]:
         """Load all waiting nights in date order, and tell for each whether it was published."""
-        finished = self._resume()
-        waiting = [night for night in self.drops.waiting_nights() if night not in finished]
-        published = []
-        for nights in passes(waiting, finished, self.nights_per_pass):
+        waiting, published = self.unfinished_nights(), []
+        for nights in passes(waiting, self.warehouse.snapshot().nights, self.nights_per_pass):
             published += self._load(nights, run_time, facts.new_in_backlog)
         return {night: night in published for night in waiting}
 
+    def unfinished_nights(self) -> list[date]:
+        """The nights that are waiting and not loaded yet, in order."""
+        finished = self._resume()
+        waiting = self.drops.waiting_nights()
+        for night in sorted(finished.intersection(waiting)):
+            log.warning("Drops for %s came after the night was published; they stay.", night)
+        return [night for night in waiting if night not in finished]
+
     def _resume(self) -> set[date]:
         """Do what a stopped run may have left undone, and return the finished nights."""
         self.warehouse.set_up()
@@ -81,21 +90,16 @@ class NightlyJob:
         return self.warehouse.snapshot().nights
 
     def _load(self, nights: list[date], run_time: datetime, id_check: loads.IdCheck) -> list[date]:
+        """One pass over consecutive nights. Returns those that it published."""
         update = self.warehouse.update()
-        self._stage(update, nights)
-        refused = record_refusals(update, nights) if self.strict else []
-        accepted = [night for night in nights if night not in refused]
-        update.discard(LOADED_FILES, refused)
-        if accepted:
-            loads.load_nights(update, accepted, self.bank, run_time, id_check)
+        with scratch_scope(update.spark):
+            self._stage(update, nights)
+            refused = record_refusals(update, nights) if self.strict else []
+            accepted = [night for night in nights if night not in refused]
+            if accepted:
+                loads.load_nights(update, accepted, self.bank, run_time, id_check)
         for night in accepted:
-            self.on_step(night, Step.WRITTEN)
-            update.nights.add(night)
-            note_latest(update, [night])
-            update.publish(through=night)
-            self.on_step(night, Step.PUBLISHED)
-            self.drops.mark_processed([night], update)
-            self.on_step(night, Step.MARKED)
+            self._publish(update, night)
         if refused:
             update.publish()
         for night in refused:
@@ -103,14 +107,21 @@ class NightlyJob:
         return accepted
 
     def _stage(self, update: Update, nights: Sequence[date]) -> None:
-        for table in (REFUSED_NIGHTS, *(feed.rejects for feed in DROP_FEEDS)):
+        """Replace the staged drops, and whatever an earlier try of these nights has noted."""
+        for feed in DROP_FEEDS:
+            staging.clear(update, feed)
+        for table in (REFUSED_NIGHTS, UNREADABLE_INPUT, *(feed.rejects for feed in DROP_FEEDS)):
             update.discard(table, nights)
-        delivery = self.drops.read(nights)
-        together(
-            update.spark,
-            *(partial(loads.stage, update, feed, rows) for feed, rows in delivery.rows.items()),
-            *(partial(update.replace, table, rows, nights) for table, rows in delivery.notes.items()),
-        )
+        staging.stage_delivery(update, self.drops.read(nights))
+
+    def _publish(self, update: Update, night: date) -> None:
+        self.on_step(night, Step.WRITTEN)
+        update.nights.add(night)
+        note_latest(update, [night])
+        update.publish(through=night)
+        self.on_step(night, Step.PUBLISHED)
+        self.drops.mark_processed([night], update)
+        self.on_step(night, Step.MARKED)
 
 
 def passes(waiting: Sequence[date], finished: Collection[date], size: int) -> Iterator[list[date]]:
@@ -122,7 +133,7 @@ def passes(waiting: Sequence[date], finished: Collection[date], size: int) -> It
 
 
 def record_refusals(update: Update, nights: Sequence[date]) -> list[date]:
-    """Note which of the staged nights have anything in quarantine, and why. Returns these nights."""
+    """Refuse the staged nights that have anything in quarantine, noting why. Returns them."""
     quarantines = [(feed.name, feed.rejects, "bad_columns") for feed in DROP_FEEDS]
     quarantines.append(("files", UNREADABLE_INPUT, "problem"))
     faults = union_all(
@@ -132,7 +143,9 @@ def record_refusals(update: Update, nights: Sequence[date]) -> list[date]:
         for name, table, reason in quarantines
     )
     reasons = faults.groupBy(faults.columns).agg(F.count("*").alias("row_count"))
-    return [part.day for part in update.append(REFUSED_NIGHTS, reasons)]
+    refused = days_of(update.append(REFUSED_NIGHTS, reasons))
+    update.discard(LOADED_FILES, refused)
+    return refused
 
 
 def note_latest(update: Update, nights: Collection[date]) -> None:
@@ -141,6 +154,7 @@ def note_latest(update: Update, nights: Collection[date]) -> None:
 
 
 def mark_latest_processed(warehouse: Warehouse, drops: DropSource) -> None:
+    """Mark the drops that the last publication has noted, which a stop may have prevented."""
     published = warehouse.snapshot()
     if nights := published.marks.get(LATEST_NIGHTS):
         drops.mark_processed([date.fromisoformat(night) for night in nights], published)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions.times import date_literal
-from cardsentry.operators.joins import union_all
+from cardsentry.operators.frames import union_all
 from cardsentry.schemas import (
     DATE,
     DROP_BLACKLIST,
@@ -36,7 +36,7 @@ def row_counts(states: Mapping[str, Snapshot]) -> DataFrame:
 
 
 def night_outcomes(state: Snapshot) -> DataFrame:
-    """Per night that was tried: its malformed rows, whether it was published, and what it appended."""
+    """Per night tried: its malformed rows, whether it was published, and what it appended."""
     tallied = {
         "bad_transactions": state.read(DROP_TRANSACTIONS.rejects).select("file_dt"),
         "bad_terminals": state.read(DROP_TERMINALS.rejects).select("file_dt"),

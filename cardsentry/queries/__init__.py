@@ -1,8 +1,29 @@
-"""Every job and analysis, ready to run on a folder of Parquet tables: ``query(spark, data_dir)``.
+"""Every job and analysis, ready to run as ``query(spark, data_dir)``.
 
-The folder is only read. A query that loads or stores anything does so in a new warehouse under
-``spark.checkpoint.dir``, and returns what it reads back from there.
+``data_dir`` is a folder of Parquet tables or the root of a warehouse, and is only read. A query
+that loads or stores anything does so in a new warehouse under ``spark.checkpoint.dir``, and returns
+what it reads back from there.
 
 Beside most queries stands a constant with their meaning in plain DuckDB SQL, written for clarity
 and not for speed. The tests hold each query to it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """All queries of this package by name, for the command line and the tests."""
+    found = pkgutil.iter_modules(__path__, f"{__name__}.")
+    return {
+        name: function
+        for module in (importlib.import_module(entry.name) for entry in found)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

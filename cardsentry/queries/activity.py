@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.analytics import card_activity, traffic
+from cardsentry.analytics.dimensions import unlisted_terminals
+from cardsentry.plans import maintenance
 from cardsentry.queries import sql_terms as terms
 from cardsentry.queries.dataset import Dataset
-from cardsentry.schemas import DROP_TERMINALS
+from cardsentry.schemas import DROP_TERMINALS, FACT_TRANSACTIONS
 
 
 def fraud_city_hop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +20,13 @@ def fraud_city_hop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FRAUD_CITY_HOP_SQL = f"""
 with {terms.FACT}, {terms.CITIES},
-located as (select *, date_trunc('hour', trans_date) as clock_hour from fact join cities using (terminal)),
-nearby as (from located union all select * replace (clock_hour + interval 1 hour as clock_hour) from located)
+located as (
+    select *, date_trunc('hour', trans_date) as clock_hour from fact join cities using (terminal)
+),
+nearby as (
+    from located union all
+    select * replace (clock_hour + interval 1 hour as clock_hour) from located
+)
 select distinct here.trans_id, card_num, here.trans_date as event_dt, here.city
 from located here join nearby there using (card_num, clock_hour)
 where there.city <> here.city
@@ -36,7 +43,8 @@ FRAUD_AMOUNT_PROBING_SQL = f"""
 with {terms.FACT},
 attempts as (
     select distinct trans_id, card_num, trans_date, amt, oper_result from fact
-    where trans_id is not null and card_num is not null and trans_date is not null and amt is not null
+    where trans_id is not null and card_num is not null and trans_date is not null
+        and amt is not null
 )
 select trans_id, card_num, trans_date as event_dt, amt,
     lag(trans_date, 3) over card as first_try_dt, lag(amt, 3) over card as first_try_amt
@@ -91,12 +99,25 @@ from placed group by all
 """
 
 
+def unlisted_terminal_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions at terminals that no list names, and that therefore have no city."""
+    data = Dataset(spark, data_dir)
+    return unlisted_terminals(data.fact(), data.well_formed(DROP_TERMINALS))
+
+
+UNLISTED_TERMINAL_TRAFFIC_SQL = f"""
+with {terms.LISTS}
+select terminal, count(*) as transactions, sum(amt)::decimal(18, 3) as total_amt,
+    min(trans_date) as first_trans_date, max(trans_date) as last_trans_date
+from fact_transactions anti join lists on terminal = terminal_id
+group by terminal
+"""
+
+
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the cards active per day and trailing week, from stored daily sketches."""
-    data = Dataset(spark, data_dir)
-    with data.new_warehouse().publishing() as update:
-        update.append(traffic.CARD_SKETCHES, traffic.card_sketches(data.fact()))
-    return traffic.active_cards(update.read(traffic.CARD_SKETCHES))
+    warehouse = Dataset(spark, data_dir).new_warehouse(FACT_TRANSACTIONS)
+    return traffic.active_cards(maintenance.refresh_card_sketches(warehouse))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,9 @@ select *, 'cleared' from (from held except from live)
 """
 
 
-def alert_summary(spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH) -> DataFrame:
+def alert_summary(
+    spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH
+) -> DataFrame:
     """The fraud report by transaction day and alert type, against each day's whole traffic."""
     data = Dataset(spark, data_dir)
     return alerts.daily_summary(data.fact(), data.holders(), report_dt)
@@ -115,7 +117,8 @@ per_row as (
 )
 select client_id, count(*) filter (by_contract) as contract_alerts,
     count(*) filter (by_passport) as passport_alerts, count(*) as transactions,
-    count(distinct card_num) as cards, min(trans_date) as first_event, max(trans_date) as last_event,
+    count(distinct card_num) as cards,
+    min(trans_date) as first_event, max(trans_date) as last_event,
     coalesce(sum(amt) filter (oper_result = 'SUCCESS'), 0)::decimal(18, 3) as amt_at_stake
 from per_row group by client_id
 """
@@ -133,10 +136,12 @@ TOP_ALERT_TERMINALS_SQL = f"""
 with {terms.ALERTS}, {terms.CITIES},
 counted as (
     select city, terminal as terminal_id,
-        count(*) filter (row_no in (select row_no from alerts)) as alerting, count(*) as transactions
+        count(*) filter (row_no in (select row_no from alerts)) as alerting,
+        count(*) as transactions
     from numbered join cities using (terminal) where city is not null group by city, terminal
 )
-select city, (row_number() over (partition by city order by alerting desc, terminal_id))::int as place,
+select city,
+    (row_number() over (partition by city order by alerting desc, terminal_id))::int as place,
     terminal_id, alerting, transactions
 from counted where alerting > 0 qualify place <= 5
 """

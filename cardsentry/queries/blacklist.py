@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.analytics import blacklist
-from cardsentry.plans import loads
+from cardsentry.plans import loads, staging
 from cardsentry.queries import sql_terms as terms
 from cardsentry.queries.dataset import LOADED_THROUGH, Dataset
 from cardsentry.schemas import BANK_CLIENTS, DIM_CLIENTS, DROP_BLACKLIST, FACT_BLACKLIST
@@ -18,7 +18,8 @@ def append_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blacklist fact after every night has appended the entries dated that very night."""
     data = Dataset(spark, data_dir)
     with data.new_warehouse(FACT_BLACKLIST).publishing() as update:
-        loads.append_blacklist(update, loads.stage(update, DROP_BLACKLIST, data.read(DROP_BLACKLIST)))
+        nights = staging.stage(update, DROP_BLACKLIST, data.read(DROP_BLACKLIST))
+        loads.append_blacklist(update, nights)
     return update.read(FACT_BLACKLIST)
 
 
@@ -30,7 +31,9 @@ loaded_blacklist as (
 )"""
 APPEND_BLACKLIST_SQL = f"with {LOADED_BLACKLIST} from loaded_blacklist"
 
-_HOLDERS = "(select count(distinct client_id) from dim_clients k where k.passport_num = e.passport_num)"
+_HOLDERS = """(
+    select count(distinct client_id) from dim_clients k where k.passport_num = e.passport_num
+)"""
 
 
 def blacklist_register(spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH) -> DataFrame:
@@ -63,8 +66,9 @@ lost as (
     where passport_num is not null and file_dt > entry_dt group by all
 )
 select *,
-    exists (from loaded_blacklist b where b.passport_num = e.passport_num and b.entry_dt <> e.entry_dt)
-        as otherwise_listed,
+    exists (
+        from loaded_blacklist b where b.passport_num = e.passport_num and b.entry_dt <> e.entry_dt
+    ) as otherwise_listed,
     {_HOLDERS} as holders
 from lost e
 """
@@ -81,7 +85,7 @@ def blacklist_evasion(spark: SparkSession, data_dir: str, day: date = LOADED_THR
 BLACKLIST_EVASION_SQL = f"""
 with {terms.OFFERED_CLIENTS}
 select client_id, d.passport_num as old_passport, s.passport_num as new_passport,
-    (select min(entry_dt) from fact_blacklist e where e.passport_num = d.passport_num) as barred_from,
+    (select min(entry_dt) from fact_blacklist where passport_num = d.passport_num) as barred_from,
     max(s.update_dt) as changed_at
 from dim_clients d join offered_clients s using (client_id)
 where {terms.is_barred(terms.REPORT_DT, passport="d.passport_num")}
@@ -90,9 +94,32 @@ group by client_id, d.passport_num, s.passport_num
 """
 
 
-def blacklist_prescreen(spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH) -> DataFrame:
-    """Screen the bank's clients with a compact summary of the blacklist that misses no passport."""
+def misspelt_blacklist_entries(
+    spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH
+) -> DataFrame:
+    """Clients who raise no alert because the blacklist has their passport in another spelling."""
+    data = Dataset(spark, data_dir)
+    return blacklist.misspelt_entries(data.read(FACT_BLACKLIST), data.read(DIM_CLIENTS), day)
+
+
+MISSPELT_BLACKLIST_ENTRIES_SQL = f"""
+select client_id, k.passport_num, min(e.passport_num) as listed_as, min(entry_dt) as barred_from
+from dim_clients k
+join fact_blacklist e on {terms.bare("e.passport_num")} = {terms.bare("k.passport_num")}
+where client_id is not null and entry_dt <= {terms.REPORT_DT}
+    and not {terms.is_barred(terms.REPORT_DT, passport="k.passport_num")}
+group by client_id, k.passport_num
+"""
+
+
+def blacklist_prescreen(
+    spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH, summary_dir: str = ""
+) -> DataFrame:
+    """Screen the bank's clients with a compact summary of the blacklist that misses no passport.
+
+    The summary is written to ``summary_dir``, which must be new, or else to the scratch space.
+    """
     data = Dataset(spark, data_dir)
     entries = data.read(FACT_BLACKLIST)
-    summary = blacklist.write_summary(entries, day, new_folder(spark, "blacklist-summary"))
+    summary = blacklist.write_summary(entries, day, summary_dir or new_folder(spark, "summary"))
     return blacklist.prescreen(data.read(BANK_CLIENTS), summary, entries, day)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.operators import terminals, validation
 from cardsentry.operators.holders import HolderTables
-from cardsentry.plans.history import attach_history
 from cardsentry.schemas import DROP_TERMINALS, DROP_TRANSACTIONS, FACT_TRANSACTIONS, Feed, Table
+from cardsentry.session import tune
+from cardsentry.sources import replay
 from cardsentry.sources.parquet_tables import ParquetTables
 from cardsentry.storage.scratch import new_folder
-from cardsentry.storage.warehouse import Warehouse
+from cardsentry.storage.warehouse import Part, Warehouse, read_parts
 
 # The last night that the warehouse tables hold, and the first that is waiting.
 LOADED_THROUGH = date(2024, 2, 25)
@@ -29,8 +30,25 @@ def run_time_of(night: date) -> datetime:
 RUN_TIME = run_time_of(NEXT_NIGHT)
 
 
-class Dataset(ParquetTables):
-    """A folder of tables, with the views of them that many queries start from."""
+class Dataset:
+    """What a query reads: a folder of Parquet tables, or the root of a warehouse.
+
+    In a warehouse, a feed stands for its latest delivery: what is staged, and the rejects of the
+    same nights.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        tune(spark)
+        self.spark = spark
+        self._plain = ParquetTables(spark, folder)
+        self._published = Warehouse(spark, folder).snapshot()
+
+    def read(self, table: Table) -> DataFrame:
+        return read_parts(self.spark, table, self._parts_of(table))
+
+    def stream(self, feed: Feed, batches: int) -> DataFrame:
+        """A drop table, replayed as a stream of about so many batches."""
+        return replay.as_stream(self.spark, feed, self._parts_of(feed), batches)
 
     def well_formed(self, feed: Feed) -> DataFrame:
         return validation.well_formed(self.read(feed), feed)
@@ -47,9 +65,21 @@ class Dataset(ParquetTables):
     def terminal_cities(self) -> DataFrame:
         return terminals.current_cities(self.well_formed(DROP_TERMINALS))
 
-    def new_warehouse(self, *history: Table) -> Warehouse:
-        """A new warehouse that starts out holding the given tables of this folder."""
+    def new_warehouse(self, *tables: Table) -> Warehouse:
+        """A new warehouse that starts out with the given tables, which it uses where they lie."""
         warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"))
-        if history:
-            attach_history(warehouse, self, history)
+        if tables:
+            with warehouse.publishing() as update:
+                for table in tables:
+                    update.add(table, self._parts_of(table))
         return warehouse
+
+    def _parts_of(self, table: Table) -> list[Part]:
+        state = self._published
+        if not state.version:
+            return self._plain.parts_of(table)
+        if not isinstance(table, Feed):
+            return state.parts_of(table)
+        staged = state.parts_of(table.staging)
+        nights = {part.day for part in staged}
+        return staged + [part for part in state.parts_of(table.rejects) if part.day in nights]

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsentry.analytics import dimensions as audits
 from cardsentry.operators import terminals
 from cardsentry.operators.dimensions import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, Dimension
-from cardsentry.operators.joins import union_all
-from cardsentry.plans import loads
+from cardsentry.operators.frames import union_all
+from cardsentry.plans import loads, staging
 from cardsentry.queries import sql_terms as terms
 from cardsentry.queries.dataset import RUN_TIME, Dataset
 from cardsentry.schemas import BANK_CLIENTS, DIM_CLIENTS, DIM_TERMINALS, DROP_TERMINALS
@@ -20,7 +20,7 @@ def merge_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminal dimension, built up from empty by merging each night's list in turn."""
     data = Dataset(spark, data_dir)
     with data.new_warehouse().publishing() as update:
-        nights = loads.stage(update, DROP_TERMINALS, data.read(DROP_TERMINALS))
+        nights = staging.stage(update, DROP_TERMINALS, data.read(DROP_TERMINALS))
         loads.merge_terminals(update, nights, keep_each=False)
     return update.read(DIM_TERMINALS)
 
@@ -48,10 +48,12 @@ merged(terminal_id, step, held, update_dt) as (
 ),
 overwritten as (
     select terminal_id, update_dt, [if(marked = '', null, marked[2:]) for marked in held[1]] as kept
-    from merged where update_dt is not null qualify step = max(step) over (partition by terminal_id)
+    from merged where update_dt is not null
+    qualify step = max(step) over (partition by terminal_id)
 ),
 inserted as (
-    from lists qualify terminal_id is null or file_dt = min(file_dt) over (partition by terminal_id)
+    from lists
+    qualify terminal_id is null or file_dt = min(file_dt) over (partition by terminal_id)
 )
 select terminal_id,
     if(kept is null, terminal_type, kept[1]) as terminal_type,
@@ -68,7 +70,7 @@ def merge_cards(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
 
 
 def merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account dimension with new accounts inserted, and contract end and owner brought up to date."""
+    """The account dimension with new accounts inserted and changed ends and owners overwritten."""
     return _merge(Dataset(spark, data_dir), ACCOUNTS, RUN_TIME)
 
 
@@ -115,7 +117,7 @@ MERGE_CLIENTS_SQL = f"with {MERGED_DIMENSIONS} from merged_clients"
 
 
 def dimension_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of tonight's merges: the new, changed, unchanged and missing keys per dimension."""
+    """A preview of tonight's merges: new, changed, unchanged and missing keys per dimension."""
     data = Dataset(spark, data_dir)
     return union_all(
         audits.change_summary(data.read(d.table), data.well_formed(d.feed), d) for d in DIMENSIONS
@@ -131,7 +133,8 @@ DIMENSION_CHANGE_SUMMARY_SQL = f"with {terms.OFFERED}, {terms.HELD}" + " union a
         count(held) filter (offered is null) as missing_keys,
         (select count(*) from offered_{name} where {key} is null) as null_key_rows
     from (
-        select s.{key} as offered, d.{key} as held, bool_or{terms.differ("s", "d", tracked)} as differs
+        select s.{key} as offered, d.{key} as held,
+            bool_or{terms.differ("s", "d", tracked)} as differs
         from offered_{name} s full join held_{name} d on s.{key} = d.{key} group by all
     )
     """
@@ -140,7 +143,7 @@ DIMENSION_CHANGE_SUMMARY_SQL = f"with {terms.OFFERED}, {terms.HELD}" + " union a
 
 
 def dimension_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards, accounts and clients that tonight's merges will insert or overwrite, key by key."""
+    """The cards, accounts and clients that tonight's merges insert or overwrite, key by key."""
     data = Dataset(spark, data_dir)
     return union_all(
         audits.key_changes(data.read(d.table), data.well_formed(d.feed), d) for d in DIMENSIONS
@@ -149,7 +152,8 @@ def dimension_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DIMENSION_KEY_CHANGES_SQL = f"with {terms.OFFERED}, {terms.HELD}" + " union ".join(
     f"""
-    select '{name}' as dimension, s.{key} as key_value, if(d.{key} is null, 'new', 'changed') as kind
+    select '{name}' as dimension, s.{key} as key_value,
+        if(d.{key} is null, 'new', 'changed') as kind
     from offered_{name} s left join held_{name} d on s.{key} = d.{key}
     where s.{key} is not null and (d.{key} is null or {terms.differ("s", "d", tracked)})
     """
@@ -183,9 +187,11 @@ def incremental_extract_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-INCREMENTAL_EXTRACT_MISSES_SQL = f"with {terms.OFFERED_ACCOUNTS}, {terms.OFFERED_CLIENTS}" + " union ".join(
+_STAMPED_TABLES = f"{terms.OFFERED_ACCOUNTS}, {terms.OFFERED_CLIENTS}"
+INCREMENTAL_EXTRACT_MISSES_SQL = f"with {_STAMPED_TABLES}" + " union ".join(
     f"""
-    select '{name}' as dimension, s.{key} as key_value, if(d.{key} is null, 'new', 'changed') as kind
+    select '{name}' as dimension, s.{key} as key_value,
+        if(d.{key} is null, 'new', 'changed') as kind
     from offered_{name} s left join dim_{name} d on s.{key} = d.{key}
     where s.{key} is not null and (d.{key} is null or {terms.differ("s", "d", tracked)})
         and coalesce(s.update_dt, s.create_dt, '-infinity')
@@ -199,7 +205,9 @@ INCREMENTAL_EXTRACT_MISSES_SQL = f"with {terms.OFFERED_ACCOUNTS}, {terms.OFFERED
 def vanished_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards, accounts and clients that the bank no longer has but the warehouse still uses."""
     data = Dataset(spark, data_dir)
-    return union_all(audits.vanished_keys(data.read(d.table), data.read(d.feed), d) for d in DIMENSIONS)
+    return union_all(
+        audits.vanished_keys(data.read(d.table), data.read(d.feed), d) for d in DIMENSIONS
+    )
 
 
 VANISHED_DIMENSION_KEYS_SQL = f"with {terms.HELD}" + " union all ".join(
@@ -244,7 +252,8 @@ with {terms.LISTS},
 nightly as (
     select *, struct_pack(terminal_type, terminal_city, terminal_address) as listing
     from lists where terminal_id is not null
-    qualify row_number() over (partition by terminal_id, file_dt order by {terms.GREATEST_LISTING}) = 1
+    qualify row_number() over (
+        partition by terminal_id, file_dt order by {terms.GREATEST_LISTING}) = 1
 ),
 starts as (
     from nightly

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.analytics import deliveries
 from cardsentry.functions.file_names import backup_path, file_date, is_drop_file
-from cardsentry.operators.joins import union_all
+from cardsentry.operators.frames import of_nights, union_all
 from cardsentry.queries.dataset import Dataset
 from cardsentry.schemas import (
     DROP_BLACKLIST,
@@ -16,21 +17,21 @@ from cardsentry.schemas import (
     DROP_TERMINALS,
     DROP_TRANSACTIONS,
     INBOX_FILES,
+    TEXT,
     UNREADABLE_INPUT,
     Feed,
+    Table,
 )
 from cardsentry.sources import drop_folder, replay
-from cardsentry.sources.drops import of_nights
 from cardsentry.storage import file_tree
-from cardsentry.storage.scratch import materialize
 
 FIRST_INBOX_NIGHT = date(2024, 3, 4)
 
 
 def drop_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which nights wait in each office's folder, and whether all three of their files have come."""
+    """Which nights wait in each office's folder, and whether all three files have come."""
     files = Dataset(spark, data_dir).read(INBOX_FILES)
-    return drop_folder.inventory(files.withColumn("size_bytes", F.length("content")))
+    return deliveries.inventory(files.withColumn("size_bytes", F.length("content")))
 
 
 DROP_FOLDER_INVENTORY_SQL = """
@@ -68,12 +69,14 @@ def read_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readable_rows(data: Dataset, feed: Feed) -> DataFrame:
-    parsed = materialize(drop_folder.parse_contents(data.read(INBOX_FILES), feed))
-    has_problem = F.col("problem").isNotNull()
+    raw = Table(f"raw_{feed.name}", {"path": TEXT, **feed.columns}, feed.day_column)
+    routes = {UNREADABLE_INPUT: F.col("problem").isNotNull(), raw: F.lit(True)}
+    parsed = drop_folder.parse_contents(data.read(INBOX_FILES), feed)
     with data.new_warehouse().publishing() as update:
-        update.replace(UNREADABLE_INPUT, parsed.where(has_problem))
+        for table, parts in update.write_routed(feed.name, parsed, routes).items():
+            update.add(table, parts)
     values = [name for name in feed.columns if name != "file_dt"]
-    return parsed.where(~has_problem).select("path", F.col("file_dt").alias("report_dt"), *values)
+    return update.read(raw).select("path", F.col("file_dt").alias("report_dt"), *values)
 
 
 def unreadable_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +89,23 @@ def unreadable_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def office_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each office's files are well-formed, malformed and unreadable."""
+    files = Dataset(spark, data_dir).read(INBOX_FILES)
+    return union_all(
+        deliveries.office_quality(drop_folder.parse_contents(files, feed), feed)
+        for feed in DROP_FEEDS
+    )
+
+
 def archive_processed_drops(
     spark: SparkSession, data_dir: str, night: date = FIRST_INBOX_NIGHT
 ) -> DataFrame:
-    """Archive a published night in a working copy of the folder, and tell where each file ends up."""
+    """Archive a published night in a working copy of the folder; tell where each file ends up."""
     captured, path = Dataset(spark, data_dir).read(INBOX_FILES), F.col("path")
     folder = replay.restore_folder(captured)
-    drops = captured.select(path, file_date(path).alias("file_dt")).where(is_drop_file(path, *DROP_FEEDS))
-    processed = of_nights(drops, [night])
+    drops = captured.where(is_drop_file(path, *DROP_FEEDS))
+    processed = of_nights(drops.select(path, file_date(path).alias("file_dt")), [night])
     folder.archive(processed)
 
     # The account is taken from the folder itself, so that a lost or doubled file would show.

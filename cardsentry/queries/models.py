@@ -18,13 +18,17 @@ HELD_OUT_FROM = datetime(2024, 2, 19)
 
 
 def decline_risk_model(
-    spark: SparkSession, data_dir: str, score_from: datetime = HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, score_from: datetime = HELD_OUT_FROM, model_dir: str = ""
 ) -> DataFrame:
-    """Learn from earlier transactions, save the model, and give later ones their risk of rejection."""
+    """Learn from earlier transactions, and give the later ones their risk of rejection.
+
+    The model is saved to ``model_dir``, which must be new, or else to the scratch space.
+    ``DeclineModel.load`` reads it back, to score further nights without training.
+    """
     cases = materialize(declines.cases(Dataset(spark, data_dir).fact()))
     is_past = F.col("started") < time_literal(score_from)
     model = declines.DeclineModel.train(cases.where(is_past))
-    model.save(new_folder(spark, "decline-model"))
+    model.save(model_dir or new_folder(spark, "decline-model"))
     return model.score(cases.where(~is_past)).select("trans_id", "rejected", "score")
 
 
@@ -34,7 +38,8 @@ def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newly delivered transactions, scored by how unusual amount, hour and city are for the card."""
+    """The new transactions, scored by how unusual their amount, hour and city are for the card."""
     data = Dataset(spark, data_dir)
     habits = anomalies.Habits.learn(data.fact(), data.terminal_cities())
-    return habits.score(materialize(facts.first_deliveries(data.typed_transactions(), data.fact())))
+    delivered = materialize(data.typed_transactions())
+    return habits.score(facts.first_deliveries(delivered, data.fact()))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsentry.plans import drills, history, status
+from cardsentry.analytics.alerts import report_changes
+from cardsentry.plans import drills, history, maintenance, status
 from cardsentry.plans.nightly import NightlyJob, Step
 from cardsentry.queries import sql_terms as terms
 from cardsentry.queries.blacklist import LOADED_BLACKLIST
 from cardsentry.queries.dataset import NEXT_NIGHT, RUN_TIME, Dataset, run_time_of
 from cardsentry.queries.dimensions import MERGED_DIMENSIONS
+from cardsentry.queries.reports import FRAUD_REPORT_SQL
 from cardsentry.schemas import FACT_TRANSACTIONS, HISTORY_TABLES, INBOX_FILES, REP_FRAUD
 from cardsentry.sources import replay
 from cardsentry.sources.drops import DropTables
@@ -39,10 +41,11 @@ loaded as (
 ),
 barred as (
     select passport_num, entry_dt from fact_blacklist union all
-    select passport_num, entry_dt from listed where file_dt = date '{NEXT_NIGHT}' and entry_dt = file_dt
+    select passport_num, entry_dt from listed
+    where file_dt = date '{NEXT_NIGHT}' and entry_dt = file_dt
 ),
 report as (
-    select trans_date as event_dt, passport, fio, phone, event_type, date '{NEXT_NIGHT}' as report_dt
+    select {terms.ALERT}, date '{NEXT_NIGHT}' as report_dt
     from {terms.judged("loaded join chains using (card_num)", f"date '{NEXT_NIGHT}'", "barred")}
 )"""
 NIGHTLY_RUN_SQL = f"with {_ONE_NIGHT} from report"
@@ -53,12 +56,34 @@ def nightly_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(*HISTORY_TABLES)
     job = NightlyJob(warehouse, replay.restore_folder(data.read(INBOX_FILES)), data)
-    if night := job.next_night():
-        job.run_night(night, run_time_of(night))
+    if waiting := job.unfinished_nights():
+        job.run_night(waiting[0], run_time_of(waiting[0]))
     return warehouse.read(REP_FRAUD)
 
 
-def nightly_catch_up(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def nightly_report_changes(
+    spark: SparkSession, data_dir: str, night: date = NEXT_NIGHT
+) -> DataFrame:
+    """Load one night, and return only what its report adds to or drops from the day before's."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.new_warehouse(*HISTORY_TABLES)
+    previous = maintenance.report(warehouse, night - timedelta(days=1))
+    NightlyJob(warehouse, _drops(data, warehouse), data).run_night(night, run_time_of(night))
+    return report_changes(previous, warehouse.snapshot().read_days(REP_FRAUD, [night]))
+
+
+NIGHTLY_REPORT_CHANGES_SQL = f"""
+with reports as (({FRAUD_REPORT_SQL}) union all ({NIGHTLY_RUN_SQL}))
+select * exclude report_dt,
+    count(*) filter (report_dt < date '{NEXT_NIGHT}') as previous_rows,
+    count(*) filter (report_dt = date '{NEXT_NIGHT}') as current_rows
+from reports group by all having previous_rows <> current_rows
+"""
+
+
+def nightly_catch_up(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Work off every waiting night in date order after an outage, and return all their reports."""
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(*HISTORY_TABLES)
@@ -73,7 +98,7 @@ loaded as (from appended union all by name from fact),
 covered as (
     from loaded join chains using (card_num) join nights on load_dt is null or load_dt <= file_dt
 )
-select trans_date as event_dt, passport, fio, phone, event_type, file_dt as report_dt
+select {terms.ALERT}, file_dt as report_dt
 from {terms.judged("covered", "file_dt", "loaded_blacklist")}
 """
 
@@ -127,11 +152,14 @@ def first_load(spark: SparkSession, data_dir: str, night: date = NEXT_NIGHT) ->
 
 
 _EMPTY_HISTORY = ", ".join(f"{t.name} as (from main.{t.name} where false)" for t in HISTORY_TABLES)
-FIRST_LOAD_SQL = f"with {_EMPTY_HISTORY}, {_COUNTS} select table_name, rows_after as row_count from counts"
+FIRST_LOAD_SQL = f"""
+with {_EMPTY_HISTORY}, {_COUNTS}
+select table_name, rows_after as row_count from counts
+"""
 
 
 def strict_night_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all nights in strict mode, where one malformed row refuses its night; tell how each went."""
+    """Load all nights strictly, one malformed row refusing its night, and tell how each went."""
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(FACT_TRANSACTIONS)
     NightlyJob(warehouse, _drops(data, warehouse), strict=True).catch_up(RUN_TIME)
@@ -150,14 +178,17 @@ verdicts as (
          where b.file_dt = n.file_dt and not ({terms.fits(passport_num=11)})) as bad_blacklist
     from nights n
 ),
-gated as (select *, bad_transactions + bad_terminals + bad_blacklist = 0 as published from verdicts),
+gated as (
+    select *, bad_transactions + bad_terminals + bad_blacklist = 0 as published from verdicts
+),
 appended as (
     select file_dt from typed join gated using (file_dt)
     where published and trans_id is not null
         and trans_id not in (select trans_id from fact_transactions)
     qualify file_dt = min(file_dt) over (partition by trans_id)
 )
-select *, (select count(*) from appended a where a.file_dt = g.file_dt) as appended_rows from gated g
+select *, (select count(*) from appended a where a.file_dt = g.file_dt) as appended_rows
+from gated g
 """
 
 
@@ -165,8 +196,8 @@ def import_warehouse_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the existing tables into a warehouse, the facts by day, and total up the copy."""
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse()
-    history.import_history(warehouse, data.read)
-    return history.control_totals(warehouse.snapshot().read)
+    history.import_history(warehouse, data)
+    return history.control_totals(warehouse.snapshot())
 
 
 IMPORT_WAREHOUSE_HISTORY_SQL = """

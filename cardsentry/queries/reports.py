@@ -6,13 +6,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsentry.analytics.dimensions import broken_chains
+from cardsentry.analytics.dimensions import broken_chains, misspelt_cards
 from cardsentry.operators.holders import holder_chains
 from cardsentry.operators.rules import BAD_PASSPORT, EXPIRED_CONTRACT
 from cardsentry.plans import maintenance
 from cardsentry.queries import sql_terms as terms
 from cardsentry.queries.dataset import LOADED_THROUGH, Dataset
-from cardsentry.schemas import FACT_BLACKLIST, HISTORY_TABLES
+from cardsentry.schemas import DIM_CARDS, FACT_BLACKLIST, HISTORY_TABLES
 
 
 def fraud_report(spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH) -> DataFrame:
@@ -22,8 +22,7 @@ def fraud_report(spark: SparkSession, data_dir: str, report_dt: date = LOADED_TH
 
 FRAUD_REPORT_SQL = f"""
 with {terms.ALERTS}
-select trans_date as event_dt, passport, fio, phone, event_type, {terms.REPORT_DT} as report_dt
-from alerts
+select {terms.ALERT}, {terms.REPORT_DT} as report_dt from alerts
 """
 
 
@@ -39,8 +38,10 @@ def fraud_expired_contract(
 FRAUD_EXPIRED_CONTRACT_SQL = FRAUD_REPORT_SQL + "where event_type = '2'"
 
 
-def fraud_passport(spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH) -> DataFrame:
-    """Report every transaction of a client whose passport is expired or barred on the report date."""
+def fraud_passport(
+    spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH
+) -> DataFrame:
+    """Report every transaction of a client whose passport is expired or barred on that date."""
     warehouse = Dataset(spark, data_dir).new_warehouse(*HISTORY_TABLES)
     return maintenance.report(warehouse, report_dt, [BAD_PASSPORT])
 
@@ -60,8 +61,7 @@ FRAUD_REPORT_BACKFILL_SQL = f"""
 with {terms.FACT}, {terms.chains()},
 dates as (select {terms.REPORT_DT} - back::int as report_dt from range(7) steps(back)),
 covered as (from fact join chains using (card_num) join dates on trans_date::date <= report_dt)
-select trans_date as event_dt, passport, fio, phone, event_type, report_dt
-from {terms.judged("covered", "report_dt")}
+select {terms.ALERT}, report_dt from {terms.judged("covered", "report_dt")}
 """
 
 
@@ -72,7 +72,8 @@ def card_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CARD_HOLDERS_SQL = f"""
 with {terms.chains()}
-select *, (select min(entry_dt) from fact_blacklist where passport_num = passport) as blacklisted_from
+select *,
+    (select min(entry_dt) from fact_blacklist where passport_num = passport) as blacklisted_from
 from chains
 """
 
@@ -96,3 +97,22 @@ from fact f
 where not exists (from chains c where c.card_num = f.card_num and client_id is not null)
 group by card_num
 """
+
+
+def misspelt_card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic that escapes both rules because a known card came in another spelling."""
+    data = Dataset(spark, data_dir)
+    return misspelt_cards(data.fact(), data.read(DIM_CARDS))
+
+
+MISSPELT_CARD_NUMBERS_SQL = f"""
+with {terms.FACT}, {terms.HELD},
+unknown as (
+    select card_num, count(*) as transactions, sum(amt)::decimal(18, 3) as total_amt,
+        max(trans_date) as last_trans_date
+    from fact anti join held_cards using (card_num) group by card_num
+)
+select u.card_num, min(c.card_num) as known_as, transactions, total_amt, last_trans_date
+from unknown u join held_cards c on {terms.bare("c.card_num")} = {terms.bare("u.card_num")}
+group by all
+"""

@@ -5,11 +5,15 @@ from __future__ import annotations
 from cardsentry.queries.dataset import LOADED_THROUGH
 
 REPORT_DT = f"date '{LOADED_THROUGH}'"
+ALERT = "trans_date as event_dt, passport, fio, phone, event_type"
 TRANSACTION = "trans_id, trans_date, amt, card_num, oper_type, oper_result, terminal"
 
 
 def fits(**widths: int) -> str:
-    return " and ".join(f"coalesce(length(rtrim({name}, ' ')), 0) <= {n}" for name, n in widths.items())
+    """The condition that each column is null or within its width."""
+    return " and ".join(
+        f"coalesce(length(rtrim({name}, ' ')), 0) <= {width}" for name, width in widths.items()
+    )
 
 
 # checked: every delivered row with its bad_columns; typed: the well-formed ones, converted.
@@ -21,13 +25,15 @@ parsed as (
                 and trim(trans_date, ' ') not like '0000%'
             then try_strptime(trim(trans_date, ' '), '%Y-%m-%d %H:%M:%S') end as moment,
         case when regexp_full_match(amt, ' *[+-]?[0-9]+([.,][0-9]+)? *')
-            then round(try_cast(replace(trim(amt, ' '), ',', '.') as decimal(38, 12)), 3) end as amount
+            then round(try_cast(replace(trim(amt, ' '), ',', '.') as decimal(38, 12)), 3)
+        end as amount
     from drop_transactions
 ),
 checked as (
     select *, concat_ws(',',
         if({fits(trans_id=50)}, null, 'trans_id'),
-        if({fits(trans_date=25)} and (trans_date is null or moment is not null), null, 'trans_date'),
+        if({fits(trans_date=25)} and (trans_date is null or moment is not null),
+            null, 'trans_date'),
         if({fits(amt=10)} and (amt is null or abs(amount) < 100000), null, 'amt'),
         if({fits(card_num=20)}, null, 'card_num'),
         if({fits(oper_type=25)}, null, 'oper_type'),
@@ -93,7 +99,15 @@ DIMENSION_COLUMNS = {
     "accounts": ("account_num", ["valid_to", "client"]),
     "clients": (
         "client_id",
-        "last_name first_name patronymic date_of_birth passport_num passport_valid_to phone".split(),
+        [
+            "last_name",
+            "first_name",
+            "patronymic",
+            "date_of_birth",
+            "passport_num",
+            "passport_valid_to",
+            "phone",
+        ],
     ),
 }
 
@@ -101,10 +115,17 @@ FACT = "fact as (select * replace (rtrim(card_num, ' ') as card_num) from fact_t
 
 
 def differ(one: str, other: str, columns: list[str]) -> str:
+    """The condition that two rows differ in one of the columns, null differing from any value."""
     return "(" + " or ".join(f"{one}.{c} is distinct from {other}.{c}" for c in columns) + ")"
 
 
+def bare(number: str) -> str:
+    """The number without blanks and leading zeros; null if nothing is left."""
+    return f"nullif(ltrim(replace({number}, ' ', ''), '0'), '')"
+
+
 def to_second(column: str) -> str:
+    """The column rounded to whole seconds, half up."""
     return f"date_trunc('second', {column} + interval 500 millisecond) as {column}"
 
 
@@ -122,6 +143,7 @@ def chains(name: str = "chains", prefix: str = "dim") -> str:
 
 
 def is_barred(day: str, blacklist: str = "fact_blacklist", passport: str = "passport") -> str:
+    """The condition that the passport is on the blacklist by the day."""
     return f"exists (from {blacklist} b where b.passport_num = {passport} and b.entry_dt <= {day})"
 
 

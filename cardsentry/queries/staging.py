@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.analytics import feeds
-from cardsentry.operators.joins import union_all
-from cardsentry.plans import loads
+from cardsentry.operators.frames import union_all
+from cardsentry.plans.staging import quarantine
 from cardsentry.queries import sql_terms as terms
 from cardsentry.queries.dataset import Dataset
-from cardsentry.schemas import BANK_FEEDS, DROP_FEEDS, DROP_TRANSACTIONS
+from cardsentry.schemas import DROP_TRANSACTIONS, FEEDS
 
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +24,8 @@ def reject_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed transaction rows by night, raw, with every column at fault."""
     data = Dataset(spark, data_dir)
     with data.new_warehouse().publishing() as update:
-        loads.quarantine(update, DROP_TRANSACTIONS, data.read(DROP_TRANSACTIONS))
-    return update.read(DROP_TRANSACTIONS.rejects)
+        quarantine(update, DROP_TRANSACTIONS, data.read(DROP_TRANSACTIONS))
+    return update.read(DROP_TRANSACTIONS.rejects).drop("path")
 
 
 REJECT_TRANSACTIONS_SQL = f"""
@@ -37,11 +37,11 @@ select {terms.TRANSACTION}, file_dt, bad_columns from checked where bad_columns
 def width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incoming text column, and the report's full name, against its declared width."""
     data = Dataset(spark, data_dir)
-    return union_all(feeds.width_violations(data.read(f), f) for f in (*DROP_FEEDS, *BANK_FEEDS))
+    return union_all(feeds.width_violations(data.read(feed), feed) for feed in FEEDS)
 
 
 _MEASURED_TEXTS = [
-    *((f.name, name, name, width) for f in (*DROP_FEEDS, *BANK_FEEDS) for name, width in f.widths.items()),
+    *((feed.name, name, name, width) for feed in FEEDS for name, width in feed.widths.items()),
     ("bank_clients", "fio", "last_name || ' ' || first_name || ' ' || patronymic", 75),
 ]
 WIDTH_VIOLATIONS_SQL = " union all ".join(

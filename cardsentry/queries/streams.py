@@ -63,7 +63,7 @@ def stream_append_restart(spark: SparkSession, data_dir: str, batches: int = 3)
     """A drill: stop the transaction stream between storing a batch and noting it, then resume."""
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(FACT_TRANSACTIONS)
-    job = transactions.from_rows(warehouse, replay.as_stream(data.read(DROP_TRANSACTIONS), batches))
+    job = transactions.from_rows(warehouse, data.stream(DROP_TRANSACTIONS, batches))
     drills.drain_until(job, stop_after=(batches - 1) // 2)
     job.drain()
     return (
@@ -88,14 +88,14 @@ from appended group by load_dt
 def stream_fraud_alerts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Raise both kinds of alert on transactions as they arrive."""
     data = Dataset(spark, data_dir)
-    arrivals = replay.as_stream(data.read(DROP_TRANSACTIONS), batches)
+    arrivals = data.stream(DROP_TRANSACTIONS, batches)
     job = alerts.live_alerts(data.new_warehouse(), arrivals, data.holders())
     return _drained(job, alerts.LIVE_ALERTS)
 
 
 STREAM_FRAUD_ALERTS_SQL = f"""
 with {terms.TYPED}, {terms.chains()}
-select distinct trans_id, trans_date as event_dt, passport, fio, phone, event_type, file_dt as report_dt
+select distinct trans_id, {terms.ALERT}, file_dt as report_dt
 from {terms.judged("typed join chains using (card_num)", "file_dt")}
 """
 
@@ -103,7 +103,7 @@ from {terms.judged("typed join chains using (card_num)", "file_dt")}
 def stream_blacklist_recheck(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """When a passport is newly barred, pull up its holders' past transactions at once."""
     data = Dataset(spark, data_dir)
-    arrivals = replay.as_stream(data.read(DROP_BLACKLIST), batches)
+    arrivals = data.stream(DROP_BLACKLIST, batches)
     job = alerts.blacklist_cases(data.new_warehouse(), arrivals, data.holders(), data.fact())
     return _drained(job, alerts.BLACKLIST_CASES)
 
@@ -127,7 +127,7 @@ group by all
 def stream_terminal_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Keep a current terminal table from the stream of nightly lists."""
     data = Dataset(spark, data_dir)
-    arrivals = replay.as_stream(data.read(DROP_TERMINALS), batches)
+    arrivals = data.stream(DROP_TERMINALS, batches)
     job = terminals.current_terminals(data.new_warehouse(), arrivals)
     return _drained(job, terminals.CURRENT_TERMINALS)
 
@@ -145,8 +145,9 @@ qualify row_number() over (
 def stream_terminal_hourly(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Keep hourly traffic and rejection totals per terminal, absorbing late and resent rows."""
     data = Dataset(spark, data_dir)
-    arrivals = replay.as_stream(data.read(DROP_TRANSACTIONS), batches)
-    return _drained(terminals.hourly_totals(data.new_warehouse(), arrivals), terminals.HOURLY_TOTALS)
+    arrivals = data.stream(DROP_TRANSACTIONS, batches)
+    job = terminals.hourly_totals(data.new_warehouse(), arrivals)
+    return _drained(job, terminals.HOURLY_TOTALS)
 
 
 STREAM_TERMINAL_HOURLY_SQL = f"""
@@ -164,7 +165,7 @@ from counted group by all
 def stream_card_bursts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Detect bursts of rapid use of one card, even when a burst spans files."""
     data = Dataset(spark, data_dir)
-    arrivals = replay.as_stream(data.read(DROP_TRANSACTIONS), batches)
+    arrivals = data.stream(DROP_TRANSACTIONS, batches)
     return _drained(bursts.card_bursts(data.new_warehouse(), arrivals), bursts.CARD_BURSTS)
 
 

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.analytics import feeds
 from cardsentry.operators import facts
-from cardsentry.plans import loads, maintenance, status
+from cardsentry.operators.frames import of_nights
+from cardsentry.plans import loads, maintenance, staging, status
 from cardsentry.queries import sql_terms as terms
 from cardsentry.queries.dataset import NEXT_NIGHT, Dataset
 from cardsentry.schemas import DROP_TRANSACTIONS, FACT_TRANSACTIONS
-from cardsentry.sources.drops import of_nights
 
 
 def append_transactions(spark: SparkSession, data_dir: str, night: date = NEXT_NIGHT) -> DataFrame:
     """Append one night's transactions whose ids are not loaded yet, and return them as stored."""
     data = Dataset(spark, data_dir)
     with data.new_warehouse(FACT_TRANSACTIONS).publishing() as update:
-        loads.stage(update, DROP_TRANSACTIONS, of_nights(data.read(DROP_TRANSACTIONS), [night]))
+        staging.stage(update, DROP_TRANSACTIONS, of_nights(data.read(DROP_TRANSACTIONS), [night]))
         loads.append_transactions(update, [night], facts.new_in_night)
     return update.read_days(FACT_TRANSACTIONS, [night]).drop("load_dt")
 
@@ -35,7 +35,7 @@ def append_transactions_catch_up(spark: SparkSession, data_dir: str) -> DataFram
     """Append all waiting nights at once, each id from the first night that delivered it."""
     data = Dataset(spark, data_dir)
     with data.new_warehouse(FACT_TRANSACTIONS).publishing() as update:
-        nights = loads.stage(update, DROP_TRANSACTIONS, data.read(DROP_TRANSACTIONS))
+        nights = staging.stage(update, DROP_TRANSACTIONS, data.read(DROP_TRANSACTIONS))
         loads.append_transactions(update, nights)
     return update.read_days(FACT_TRANSACTIONS, nights)
 
@@ -51,7 +51,7 @@ def unblock_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse()
     with warehouse.publishing() as update:
-        nights = loads.stage(update, DROP_TRANSACTIONS, data.read(DROP_TRANSACTIONS))
+        nights = staging.stage(update, DROP_TRANSACTIONS, data.read(DROP_TRANSACTIONS))
         loads.append_transactions(update, nights[:1], facts.new_in_night)
     removed = maintenance.unblock_transactions(warehouse)
     with warehouse.publishing() as update:
@@ -81,7 +81,8 @@ def deduplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEDUPLICATE_FACTS_SQL = f"""
 with {terms.FACT}
-select *, count(*) over id as copies, count(distinct struct_pack({terms.TRANSACTION})) over id as versions
+select *, count(*) over id as copies,
+    count(distinct struct_pack({terms.TRANSACTION})) over id as versions
 from fact where trans_id is not null
 window id as (partition by trans_id)
 qualify row_number() over (partition by trans_id order by {terms.TRANSACTION}) = 1
@@ -101,7 +102,8 @@ classed as (
         when bad_columns <> '' then 'malformed'
         when trans_id is null then 'null id'
         when exists (from fact_transactions f where f.trans_id = c.trans_id) then 'known'
-        when exists (from typed t where t.trans_id = c.trans_id and t.file_dt < c.file_dt) then 'resent'
+        when exists (from typed t where t.trans_id = c.trans_id and t.file_dt < c.file_dt)
+            then 'resent'
         else 'new' end as fate
     from checked c
 )
@@ -118,7 +120,7 @@ from classed group by file_dt
 
 
 def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resent transactions whose values differ from the first version: corrections that never load."""
+    """Resent transactions that differ from their first version: corrections that never load."""
     data = Dataset(spark, data_dir)
     return feeds.conflicting_resends(data.typed_transactions(), data.fact())
 

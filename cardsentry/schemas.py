@@ -12,6 +12,9 @@ COUNT = "bigint"
 AMOUNT = "decimal(8,3)"
 TOTAL = "decimal(18,3)"
 
+# Every amount that fits its column is smaller than this in size.
+AMOUNT_LIMIT = 100_000
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -44,8 +47,9 @@ class Feed(Table):
 
     @property
     def rejects(self) -> Table:
-        """Where its malformed rows are quarantined, with the columns at fault."""
-        return Table(f"rej_{self.name}", {**self.columns, "bad_columns": TEXT}, self.day_column)
+        """Where its malformed rows are quarantined, with their faults and their file, if any."""
+        columns = {**self.columns, "bad_columns": TEXT, "path": TEXT}
+        return Table(f"rej_{self.name}", columns, self.day_column)
 
 
 def texts(*names: str) -> dict[str, str]:
@@ -127,7 +131,9 @@ BANK_CARDS = Feed(
     "bank_cards", {"card_num": TEXT, "account": TEXT, "create_dt": TIME}, widths=CARD_WIDTHS
 )
 BANK_FEEDS = (BANK_CLIENTS, BANK_ACCOUNTS, BANK_CARDS)
+FEEDS = (*DROP_FEEDS, *BANK_FEEDS)
 
+# A drop folder captured as a table, one row per file.
 INBOX_FILES = Table("inbox_files", {"path": TEXT, "modified_at": TIME, "content": "binary"})
 
 DIM_TERMINALS = Table(

@@ -1,16 +1,17 @@
-"""Starting a Spark session for the jobs, and sharing it between independent steps."""
+"""Starting and tuning the Spark session, and running independent steps on it in parallel."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only make the jobs faster.
-TUNING = {
+# Results never depend on the settings in this module; they only make the jobs faster.
+STARTUP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2000 shuffle partitions Spark reports average block sizes, which would hide skew.
@@ -27,8 +28,24 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A tuned session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("cardsentry").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("cardsentry")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    tune(spark)
+    return spark
+
+
+def tune(spark: SparkSession) -> None:
+    """Suit a running session to many dated files. Settings that the user has chosen are kept."""
+    defaults = {
+        # A task that may keep one file open per day does not have to sort its rows by day first.
+        "spark.sql.maxConcurrentOutputFileWriters": 16,
+        # Spark would list each office's folder in a task that takes longer to start than to run.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark),
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -37,11 +54,14 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def run_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that small jobs fill the cores that large ones leave idle.
 
     All steps have ended when this returns or raises. Results come in the order of the steps.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]

@@ -7,57 +7,43 @@ from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.functions.file_names import (
-    backup_path,
-    file_date,
-    folder_of,
-    is_drop_file,
-    name_glob,
-)
-from cardsentry.operators.joins import union_all
-from cardsentry.schemas import (
-    DROP_BLACKLIST,
-    DROP_FEEDS,
-    DROP_TERMINALS,
-    DROP_TRANSACTIONS,
-    LOADED_FILES,
-    TEXT,
-    UNREADABLE_INPUT,
-    Feed,
-)
-from cardsentry.session import together
+from cardsentry.functions.file_names import backup_path, file_date, is_drop_file, name_glob
+from cardsentry.functions.times import date_literal
+from cardsentry.operators.frames import distinct_days, of_nights
+from cardsentry.schemas import DROP_FEEDS, DROP_TERMINALS, DROP_TRANSACTIONS, LOADED_FILES, Feed
+from cardsentry.session import run_parallel
 from cardsentry.sources import transaction_files, workbooks
-from cardsentry.sources.drops import Delivery, distinct_days, of_nights
+from cardsentry.sources.drops import Delivery
+from cardsentry.sources.parquet_tables import stream_options
 from cardsentry.storage import file_tree, paths
 from cardsentry.storage.scratch import materialize
 from cardsentry.storage.warehouse import Snapshot
 
-WORKBOOK_READERS = {
-    DROP_TERMINALS: workbooks.read_terminals,
-    DROP_BLACKLIST: workbooks.read_blacklist,
-}
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 HIDDEN_FOLDER = r"(^|/)[._]"
 
 
 class DropFolder:
-    """Drops that wait as files. Strays, and folders starting with ``_`` or ``.``, are left alone."""
+    """Drops that wait as files. Strays, and folders starting with ``_`` or ``.``, are left alone.
+
+    All paths in rows are relative to the folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = paths.qualified(spark, folder)
 
-    def waiting_files(self) -> DataFrame:
+    def waiting_files(self, feeds: Sequence[Feed] = DROP_FEEDS) -> DataFrame:
         """``path``, ``size_bytes`` and ``file_dt`` of the drop files that are not archived yet."""
-        return _drop_files(file_tree.list_files(self.spark, self.folder), DROP_FEEDS)
+        return _drop_files(file_tree.list_files(self.spark, self.folder), feeds)
 
     def waiting_nights(self) -> list[date]:
         """The nights for which a list of terminals, the sign that a night is due, has arrived."""
-        return distinct_days(self.waiting_files().where(is_drop_file(F.col("path"), DROP_TERMINALS)))
+        return distinct_days(self.waiting_files([DROP_TERMINALS]))
 
     def read(self, nights: Sequence[date]) -> Delivery:
         """The files of the given nights from all offices.
@@ -66,16 +52,7 @@ class DropFolder:
         left in place, but none is ever archived unread.
         """
         files = materialize(of_nights(self.waiting_files(), nights))
-        scans = {
-            feed: (
-                self.spark.read.options(
-                    recursiveFileLookup=True, pathGlobFilter=name_glob(feed, nights)
-                ),
-                [paths.literal(self.folder)],
-            )
-            for feed in DROP_FEEDS
-        }
-        return self._delivery(files, scans)
+        return self._delivery(files, dict.fromkeys(DROP_FEEDS, [self.folder]), nights)
 
     def mark_processed(self, nights: Collection[date], published: Snapshot) -> None:
         """Archive the files that these nights loaded. One that came too late stays in sight."""
@@ -83,62 +60,68 @@ class DropFolder:
 
     def archive(self, files: DataFrame) -> int:
         """Move the files to their backup names, skipping those that an earlier attempt moved."""
-        return file_tree.move_files(files.withColumn("target", backup_path(F.col("path"))), self.folder)
+        moves = files.withColumn("target", backup_path(F.col("path")))
+        return file_tree.move_files(moves, self.folder)
 
     def watch(self, files_per_batch: int, feeds: Sequence[Feed] = DROP_FEEDS) -> DataFrame:
         """A stream of arriving files, like ``waiting_files``. Their content is not read yet."""
+        names = "{" + ",".join(name_glob(feed) for feed in feeds) + "}"
         arrivals = (
             self.spark.readStream.format("binaryFile")
             .schema(BINARY_FILE_SCHEMA)
-            .options(
-                recursiveFileLookup=True,
-                pathGlobFilter="{" + ",".join(name_glob(feed) for feed in feeds) + "}",
-                maxFilesPerTrigger=files_per_batch,
-                # By default Spark ignores a file that is a week older than the newest one.
-                maxFileAge="36500d",
-            )
+            .options(recursiveFileLookup=True, pathGlobFilter=names)
+            .options(**stream_options(files_per_batch))
             .load(paths.literal(self.folder))
-            .select(self._relative(F.col("path")).alias("path"), F.col("length").alias("size_bytes"))
+            .select("path", F.col("length").alias("size_bytes"))
         )
-        return _drop_files(arrivals, feeds)
-
-    def read_arrivals(self, batch: DataFrame, empty_files: DataFrame | None = None) -> Delivery:
-        """The files of one batch of ``watch``, whose size bounds the names gathered here."""
-        kinds = [is_drop_file(F.col("path"), feed).alias(feed.name) for feed in DROP_FEEDS]
-        arrived = batch.select("path", *kinds).collect()
-        scans = {}
-        for feed in DROP_FEEDS:
-            locations = [f"{self.folder}/{file['path']}" for file in arrived if file[feed.name]]
-            if locations:
-                scans[feed] = (self.spark.read, [paths.literal(path) for path in locations])
-        files = batch if empty_files is None else batch.unionByName(materialize(empty_files))
-        return self._delivery(files, scans)
+        return _drop_files(self._with_relative_paths(arrivals), feeds)
 
-    def _delivery(
-        self, files: DataFrame, scans: Mapping[Feed, tuple[DataFrameReader, list[str]]]
+    def read_arrivals(
+        self, batch: DataFrame, feeds: Sequence[Feed] = DROP_FEEDS, after: date | None = None
     ) -> Delivery:
-        parsed = together(self.spark, *(partial(self._parse, feed, *scans[feed]) for feed in scans))
-        has_problem = F.col("problem").isNotNull()
-        # Spark's readers pass over files without a single byte.
-        empty_workbooks = files.where(
-            (F.col("size_bytes") == 0) & is_drop_file(F.col("path"), *WORKBOOK_READERS)
-        ).withColumns({"problem": F.lit(workbooks.UNREADABLE_WORKBOOK), "line": F.lit(None).cast(TEXT)})
-        problems = [
-            rows.where(has_problem).withColumn("path", self._relative(F.col("path"))) for rows in parsed
-        ]
-        return Delivery(
-            {feed: rows.where(~has_problem).select(*feed.columns) for feed, rows in zip(scans, parsed)},
-            {LOADED_FILES: files, UNREADABLE_INPUT: union_all([empty_workbooks, *problems])},
-        )
+        """The files of one batch of ``watch``, without those of the nights up to ``after``.
+
+        Their names, as many as the batch size allows, are gathered and read again: that lets Spark
+        split a large file over many tasks. Files without a single byte, which the stream never
+        hands over, are picked up from the folder.
+        """
+        empty_files = self.waiting_files(feeds).where(F.col("size_bytes") == 0)
+        files = batch.unionByName(empty_files)
+        files = materialize(files.where(F.col("file_dt") > date_literal(after)) if after else files)
+        kinds = [is_drop_file(F.col("path"), feed).alias(feed.name) for feed in feeds]
+        arrived = files.where(F.col("size_bytes") > 0).select("path", *kinds).collect()
+        locations = {
+            feed: [f"{self.folder}/{file['path']}" for file in arrived if file[feed.name]]
+            for feed in feeds
+        }
+        return self._delivery(files, locations)
 
-    def _parse(self, feed: Feed, reader: DataFrameReader, locations: list[str]) -> DataFrame:
+    def _delivery(
+        self,
+        files: DataFrame,
+        locations: Mapping[Feed, Sequence[str]],
+        nights: Sequence[date] | None = None,
+    ) -> Delivery:
+        scans = (partial(self._scan, feed, files, locations[feed], nights) for feed in locations)
+        return Delivery(dict(zip(locations, run_parallel(self.spark, *scans))), files)
+
+    def _scan(
+        self, feed: Feed, files: DataFrame, locations: Sequence[str], nights: Sequence[date] | None
+    ) -> DataFrame:
+        options = {"recursiveFileLookup": True, "pathGlobFilter": name_glob(feed, nights)}
+        reader, patterns = self.spark.read.options(**options), list(map(paths.literal, locations))
         if feed is DROP_TRANSACTIONS:
-            return transaction_files.parse_lines(transaction_files.lines_of_files(reader, locations))
-        return materialize(parse_contents(reader.format("binaryFile").load(locations), feed))
+            lines = transaction_files.lines_of_files(reader, patterns)
+            return transaction_files.parse_lines(self._with_relative_paths(lines))
+        contents = reader.load(patterns, format="binaryFile").select("path", "content")
+        # Spark's readers pass over files without a single byte, which are damaged workbooks too.
+        empty = files.where(F.col("size_bytes") == 0).select("path", F.lit(b""))
+        return workbooks.read(self._with_relative_paths(contents).union(empty), feed)
 
-    def _relative(self, path: Column) -> Column:
-        root = re.sub(SCHEME_AND_HOST, "", self.folder)
-        return F.substr(F.regexp_replace(path, SCHEME_AND_HOST, ""), F.lit(len(root) + 2))
+    def _with_relative_paths(self, rows: DataFrame) -> DataFrame:
+        root = re.sub(SCHEME_AND_HOST, "", self.folder).rstrip("/")
+        absolute = F.regexp_replace("path", SCHEME_AND_HOST, "")
+        return rows.withColumn("path", F.substr(absolute, F.lit(len(root) + 2)))
 
 
 def _drop_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -148,27 +131,7 @@ def _drop_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def parse_contents(files: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of the feed's files among rows of ``path`` and ``content``, each with its ``problem``."""
+    """The feed's rows, as in a ``Delivery``, from a table of files' ``path`` and ``content``."""
     if feed is DROP_TRANSACTIONS:
         return transaction_files.parse_lines(transaction_files.lines_of_contents(files))
-    return WORKBOOK_READERS[feed](files)
-
-
-def inventory(files: DataFrame) -> DataFrame:
-    """Per office folder and night: which of the three files have come, their size and last arrival.
-
-    ``files`` are rows of ``path``, ``size_bytes`` and ``modified_at``.
-    """
-    path = F.col("path")
-    kinds = dict(zip(("has_transactions", "has_terminals", "has_blacklist"), DROP_FEEDS))
-    present = {name: F.max(is_drop_file(path, feed)) for name, feed in kinds.items()}
-    return (
-        files.where(is_drop_file(path, *DROP_FEEDS))
-        .groupBy(folder_of(path).alias("folder"), file_date(path).alias("report_dt"))
-        .agg(
-            *(value.alias(name) for name, value in present.items()),
-            F.least(*present.values()).alias("complete"),
-            F.sum("size_bytes").alias("total_bytes"),
-            F.max("modified_at").alias("last_arrival"),
-        )
-    )
+    return workbooks.read(files, feed)

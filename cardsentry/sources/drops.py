@@ -1,38 +1,43 @@
-"""Where the nightly drops wait: as files in a folder, or as rows that another system has landed."""
+"""What the nightly job expects of its sources, and drops that wait as rows of tables."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardsentry.functions.times import date_literal
-from cardsentry.operators.joins import union_all
+from cardsentry.operators.frames import distinct_days, of_nights, union_all
 from cardsentry.schemas import DROP_FEEDS, Feed, Table
 from cardsentry.storage import paths
 from cardsentry.storage.warehouse import Snapshot
 
 
-class FeedSource(Protocol):
-    """Anything that can read a feed's table, such as ``BankDatabase`` and ``ParquetTables``."""
+class TableSource(Protocol):
+    """Anything that tables can be read from, such as ``Database`` and ``ParquetTables``."""
 
-    def read(self, feed: Feed) -> DataFrame: ...
+    def read(self, table: Table) -> DataFrame:
+        """All rows of the table, with its declared columns."""
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The feeds' raw rows, and ``notes`` for the audit tables: files read, and what was unreadable."""
+    """The raw rows of the drop feeds, and the ``files`` they are from, if they came as files.
+
+    Rows from files also have their ``path``. What could not be read at all is a row with a
+    ``problem`` and, if it was one line of a file, with that ``line``.
+    """
 
     rows: Mapping[Feed, DataFrame]
-    notes: Mapping[Table, DataFrame] = field(default_factory=dict)
+    files: DataFrame | None = None
 
 
 class DropSource(Protocol):
+    """Where the drops wait: ``DropFolder`` or ``DropTables``."""
+
     def waiting_nights(self) -> list[date]:
         """The nights that have drops not yet marked as processed, in order."""
 
@@ -43,28 +48,19 @@ class DropSource(Protocol):
         """Stop offering these published nights. Doing so again is harmless."""
 
 
-def distinct_days(rows: DataFrame, column: str = "file_dt") -> list[date]:
-    """The dates in a column, in order. There are only as many as the calendar allows."""
-    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
-
-
-def of_nights(rows: DataFrame, nights: Collection[date]) -> DataFrame:
-    return rows.where(F.col("file_dt").isin([date_literal(night) for night in nights]))
-
-
 class DropTables:
-    """Drops that wait as rows dated by ``file_dt``.
+    """Drops that another system has landed as rows dated by ``file_dt``.
 
     The tables are only read; a processed night is noted by a file in the ``receipts`` folder.
     """
 
-    def __init__(self, tables: FeedSource, receipts: str):
+    def __init__(self, tables: TableSource, receipts: str):
         self._rows = {feed: tables.read(feed) for feed in DROP_FEEDS}
         self._spark = self._rows[DROP_FEEDS[0]].sparkSession
         self._receipts = receipts
 
     def processed_nights(self) -> set[date]:
-        return {date.fromisoformat(name) for name in paths.child_names(self._spark, self._receipts)}
+        return set(map(date.fromisoformat, paths.child_names(self._spark, self._receipts)))
 
     def waiting_nights(self) -> list[date]:
         nights = distinct_days(union_all(rows.select("file_dt") for rows in self._rows.values()))

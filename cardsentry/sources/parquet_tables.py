@@ -8,16 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.schemas import Table
 from cardsentry.storage import paths
+from cardsentry.storage.warehouse import Origin, Part, read_parts
 
 
 @dataclass(frozen=True)
 class ParquetTables:
+    """Exports of the bank's tables, landed drops, or the tables of a predecessor warehouse."""
+
     spark: SparkSession
     folder: str
 
-    def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+    def parts_of(self, table: Table) -> list[Part]:
+        """Where the table lies, in the form in which a warehouse can use it in place."""
+        path = paths.qualified(self.spark, f"{self.folder}/{table.name}.parquet")
+        return [Part(path, origin=Origin.ATTACHED)]
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema, which spares Spark a job to infer it."""
-        return self.spark.read.schema(table.ddl).parquet(paths.literal(self.path(table)))
+        return read_parts(self.spark, table, self.parts_of(table))
+
+
+def can_watch(folder: str) -> bool:
+    """False for a path with glob characters, whose files Spark's stream would read twice."""
+    return paths.literal(folder) == folder
+
+
+def watch(spark: SparkSession, table: Table, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the table's rows, from the Parquet files that arrive in a folder."""
+    if not can_watch(folder):
+        raise ValueError(f"cannot watch {folder}: its path has glob characters")
+    reader = spark.readStream.schema(table.ddl).options(**stream_options(files_per_batch))
+    return reader.parquet(folder)
+
+
+def stream_options(files_per_batch: int) -> dict[str, str]:
+    """Options for a file stream. By default Spark ignores a file a week older than the newest."""
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from cardsentry.schemas import Feed
+from cardsentry.sources import parquet_tables
 from cardsentry.sources.drop_folder import DropFolder
-from cardsentry.storage import file_tree, paths
+from cardsentry.storage import file_tree
 from cardsentry.storage.scratch import new_folder
+from cardsentry.storage.warehouse import Part, read_parts
 
 
 def restore_folder(files: DataFrame) -> DropFolder:
@@ -19,16 +21,22 @@ def restore_folder(files: DataFrame) -> DropFolder:
     return DropFolder(files.sparkSession, folder)
 
 
-def as_stream(rows: DataFrame, batches: int) -> DataFrame:
-    """The rows of a drop table as a stream of nightly files, cut into about so many batches."""
-    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "arrivals")
-    rows.withColumn("night", F.col("file_dt")).write.partitionBy("night").parquet(folder)
-    options = {"path": paths.literal(folder), "schema": rows.schema, "recursiveFileLookup": True}
-    files = len(spark.read.load(format="parquet", **options).inputFiles())
-    return spark.readStream.load(
-        format="parquet", maxFilesPerTrigger=batch_size(files, batches), **options
-    )
+def as_stream(spark: SparkSession, feed: Feed, parts: list[Part], batches: int) -> DataFrame:
+    """A stored drop table as a stream of about so many batches.
+
+    One folder with enough files is streamed where it lies. Anything else, such as a single file, is
+    first laid out night by night.
+    """
+    rows = read_parts(spark, feed, parts)
+    is_one_folder = len(parts) == 1 and parquet_tables.can_watch(parts[0].path)
+    if not is_one_folder or len(rows.inputFiles()) < max(batches, 2):
+        parts = [Part(new_folder(spark, "arrivals"))]
+        rows.write.parquet(parts[0].path, partitionBy=feed.day_column)
+        rows = read_parts(spark, feed, parts)
+    files_per_batch = batch_size(len(rows.inputFiles()), batches)
+    return parquet_tables.watch(spark, feed, parts[0].path, files_per_batch)
 
 
 def batch_size(files: int, batches: int) -> int:
+    """How many files to take at a time, to be done in the given number of batches."""
     return max(1, math.ceil(files / batches))

@@ -42,7 +42,7 @@ def lines_of_files(reader: DataFrameReader, locations: list[str]) -> DataFrame:
     The header is the first line of a file's first split, so no task sees more than one split.
     """
     in_split = Window.partitionBy("url", "split_start")
-    is_header = (F.col("split_start") == 0) & (F.col("position") == F.min("position").over(in_split))
+    starts_split = F.col("position") == F.min("position").over(in_split)
     path = F.url_decode(F.replace(F.col("url"), F.lit("+"), F.lit("%2B")))
     return (
         reader.text(locations, lineSep="\n")
@@ -52,7 +52,7 @@ def lines_of_files(reader: DataFrameReader, locations: list[str]) -> DataFrame:
             F.monotonically_increasing_id().alias("position"),
             F.make_valid_utf8("value").alias("line"),
         )
-        .withColumn("is_header", is_header)
+        .withColumn("is_header", starts_split & (F.col("split_start") == 0))
         .where(~F.col("is_header"))
         .select(path.alias("path"), file_date(F.col("url")).alias("file_dt"), "line")
     )
@@ -69,17 +69,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         name: F.nullif(F.get(fields, position), F.lit(""))
         for position, name in enumerate(TRANSACTION_COLUMNS)
     }
+    split = F.when(line.contains('"'), _unquoted_fields(line)).otherwise(F.split(line, ";"))
     return (
         lines.withColumn("line", without_return)
         .where(line != "")
-        .withColumn("fields", F.when(line.contains('"'), _unquoted(line)).otherwise(F.split(line, ";")))
+        .withColumn("fields", split)
         .withColumns({**values, "problem": F.when(F.size(fields) > len(values), TOO_MANY_FIELDS)})
         .withColumn("line", F.when(F.col("problem").isNotNull(), line))
         .drop("fields")
     )
 
 
-def _unquoted(line: Column) -> Column:
+def _unquoted_fields(line: Column) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.rlike(rf"\A{QUOTED}\z"), inner).otherwise(field)

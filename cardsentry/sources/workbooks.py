@@ -21,13 +21,13 @@ from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardsentry.functions.file_names import file_date, is_drop_file
 from cardsentry.functions.parsing import iso_day, serial_day
-from cardsentry.schemas import DROP_BLACKLIST, DROP_TERMINALS, TERMINAL_COLUMNS, Feed
+from cardsentry.schemas import DATE, DROP_BLACKLIST, DROP_TERMINALS, Feed
 from cardsentry.session import task_count
 
 SHEET_NAMES = {DROP_TERMINALS: "terminals", DROP_BLACKLIST: "blacklist"}
@@ -63,20 +63,20 @@ Cell = tuple[str, bool] | None
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_terminals(files: DataFrame) -> DataFrame:
-    """The rows of the terminal workbooks among the files, all cells as text."""
-    values = {name: F.col("cells")[place]["text"] for place, name in enumerate(TERMINAL_COLUMNS)}
-    return _read_sheets(files, DROP_TERMINALS, len(values)).withColumns(values).drop("cells")
-
-
-def read_blacklist(files: DataFrame) -> DataFrame:
-    """The rows of the blacklist workbooks among the files; dates may be day numbers or text."""
-    day, passport = F.col("cells")[0], F.col("cells")[1]
+def read(files: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of the feed's workbooks among the files. Cells bind to columns by position."""
+    columns = [(name, kind) for name, kind in feed.columns.items() if name != feed.day_column]
     values = {
-        "entry_dt": F.when(day["is_number"], serial_day(day["text"])).otherwise(iso_day(day["text"])),
-        "passport_num": passport["text"],
+        name: _typed_cell(F.col("cells")[place], kind) for place, (name, kind) in enumerate(columns)
     }
-    return _read_sheets(files, DROP_BLACKLIST, len(values)).withColumns(values).drop("cells")
+    return _read_sheets(files, feed, len(values)).withColumns(values).drop("cells")
+
+
+def _typed_cell(cell: Column, kind: str) -> Column:
+    """A date may be a day number or text; everything else is taken as text."""
+    if kind != DATE:
+        return cell["text"]
+    return F.when(cell["is_number"], serial_day(cell["text"])).otherwise(iso_day(cell["text"]))
 
 
 def _read_sheets(files: DataFrame, feed: Feed, width: int) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +16,8 @@ from cardsentry.storage import paths
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session falls back on a temporary one."""
@@ -26,9 +31,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return _open_scope.get() or f"{shared_folder(spark)}/cardsentry"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of the block at its end, so that a long job leaves none behind.
+
+    DataFrames that were materialized in the block cannot be used after it.
+    """
+    with paths.temporary_subfolder(spark, _scratch_root(spark)) as folder:
+        outer = _open_scope.set(folder)
+        try:
+            yield
+        finally:
+            _open_scope.reset(outer)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/cardsentry/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,4 +69,5 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
 
 
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows."""
     return materialize_measuring(rows, F.count("*"))

@@ -1,7 +1,8 @@
-"""The warehouse: Parquet folders that never change, and numbered lists of the current ones.
+"""The warehouse: plain Parquet folders that never change, and numbered lists of the current ones.
 
-A job writes new folders and then publishes one new list. Readers go by the latest list, so they
-see all of a job's tables or none, and a job that stops halfway leaves nothing visible.
+A night changes seven tables, and readers must see all of that or nothing. So a job writes new
+folders and then publishes one new list. Readers go by the latest list, and a job that stops halfway
+leaves nothing visible.
 
     <root>/versions/00000042.json
     <root>/tables/<table>/<write>/[part_day=2024-02-26/]*.parquet
@@ -10,18 +11,20 @@ see all of a job's tables or none, and a job that stops halfway leaves nothing v
 from __future__ import annotations
 
 import json
+import threading
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 from datetime import date
+from enum import Enum
 from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.schemas import WAREHOUSE_TABLES, Feed, Table
+from cardsentry.schemas import WAREHOUSE_TABLES, Table
 from cardsentry.storage import paths
 
 DAY_FOLDER = "part_day"
@@ -33,18 +36,48 @@ class ConcurrentUpdate(RuntimeError):
     """Another job published first. Nothing of this update is visible; run it again."""
 
 
+class Origin(str, Enum):
+    """How a folder's rows came in: by a load, or as history that was copied or left in place."""
+
+    LOADED = "loaded"
+    IMPORTED = "imported"
+    ATTACHED = "attached"
+
+
 class Part(NamedTuple):
-    """One folder of a table. ``history`` marks rows taken over rather than loaded by a night."""
+    """One folder of a table, and the day that its rows are stored under, if any."""
 
     path: str
     day: date | None = None
-    history: bool = False
+    origin: Origin = Origin.LOADED
 
-    def is_loaded_on(self, days: Collection[date]) -> bool:
-        return not self.history and self.day in days
+    @property
+    def is_history(self) -> bool:
+        return self.origin is not Origin.LOADED
+
+    def is_loaded_on(self, days: Collection[date | None]) -> bool:
+        return not self.is_history and self.day in days
 
     def is_loaded_after(self, day: date) -> bool:
-        return not self.history and self.day is not None and self.day > day
+        return not self.is_history and self.day is not None and self.day > day
+
+
+def days_of(parts: Iterable[Part]) -> list[date]:
+    """The days that the parts are stored under, in order."""
+    return sorted({part.day for part in parts if part.day})
+
+
+def read_parts(spark: SparkSession, table: Table, parts: Collection[Part]) -> DataFrame:
+    """The rows of the given folders, under the table's declared schema."""
+    if not parts:
+        nulls = (f"cast(null as {kind}) as {name}" for name, kind in table.columns.items())
+        return spark.sql(f"select {', '.join(nulls)} where false")
+    # An attached folder may be partitioned in a way of its own, so it is scanned separately.
+    groups = [[part.path] for part in parts if part.origin is Origin.ATTACHED]
+    groups.append([part.path for part in parts if part.origin is not Origin.ATTACHED])
+    reader = spark.read.schema(table.ddl)
+    scans = (reader.parquet(*map(paths.literal, group)) for group in groups if group)
+    return reduce(DataFrame.union, (scan.select(*table.columns) for scan in scans))
 
 
 @dataclass
@@ -53,130 +86,118 @@ class Snapshot:
 
     spark: SparkSession
     root: str
-    version: int
-    schemas: dict[str, str]
-    parts: dict[str, list[Part]]
-    nights: set[date]
-    marks: dict[str, Any]
+    version: int = 0
+    columns: dict[str, dict[str, str]] = field(default_factory=dict)
+    parts: dict[str, list[Part]] = field(default_factory=dict)
+    nights: set[date] = field(default_factory=set)
+    marks: dict[str, Any] = field(default_factory=dict)
 
-    def read(self, table: Table) -> DataFrame:
-        parts = self._parts_of(table)
-        if table.snapshots and parts:
-            latest = max(part.day or date.min for part in parts)
-            parts = [part for part in parts if (part.day or date.min) == latest]
-        return self.read_parts(table, parts)
+    def parts_of(self, table: Table) -> list[Part]:
+        return self.parts.get(table.name, [])
+
+    def days(self, table: Table) -> list[date]:
+        """The days under which the table has loaded rows, in order."""
+        return days_of(part for part in self.parts_of(table) if not part.is_history)
+
+    def read(self, table: Table, through: date = date.max) -> DataFrame:
+        """The table, without what was loaded under days after ``through``."""
+        parts = [part for part in self.parts_of(table) if not part.is_loaded_after(through)]
+        if table.snapshots:
+            return self.read_days(table, days_of(parts)[-1:])
+        return read_parts(self.spark, table, parts)
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         """The rows loaded under the given days. No other folder is touched."""
-        return self.read_parts(table, [p for p in self._parts_of(table) if p.is_loaded_on(days)])
+        parts = [part for part in self.parts_of(table) if part.is_loaded_on(days)]
+        return read_parts(self.spark, table, parts)
 
     def read_history(self, table: Table, days: Collection[date | None]) -> DataFrame:
-        """The given days of a history that was imported by day."""
-        return self.read_parts(table, [p for p in self._parts_of(table) if p.history and p.day in days])
-
-    def read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
-        if not parts:
-            nulls = (f"cast(null as {kind}) as {name}" for name, kind in table.columns.items())
-            return self.spark.sql(f"select {', '.join(nulls)} where false")
-        # An attached folder may be partitioned in a way of its own, so it is scanned separately.
-        own = [part.path for part in parts if part.path.startswith(f"{self.root}/tables/")]
-        attached = [[path] for path in {part.path for part in parts}.difference(own)]
-        reader = self.spark.read.schema(table.ddl)
-        scans = [reader.parquet(*map(paths.literal, group)) for group in (*attached, own) if group]
-        return reduce(DataFrame.union, (scan.select(*table.columns) for scan in scans))
-
-    def days(self, table: Table) -> list[date]:
-        """The days under which the table has loaded rows, in order."""
-        return sorted({p.day for p in self._parts_of(table) if p.day and not p.history})
-
-    def through(self, day: date) -> Snapshot:
-        """This state without what was loaded under later days."""
-        parts = {
-            name: [part for part in parts if not part.is_loaded_after(day)]
-            for name, parts in list(self.parts.items())
-        }
-        return replace(self, parts=parts)
+        """The given days of the table's history. ``None`` is whatever is not stored by day."""
+        parts = [part for part in self.parts_of(table) if part.is_history and part.day in days]
+        return read_parts(self.spark, table, parts)
 
-    def _parts_of(self, table: Table) -> list[Part]:
-        return self.parts.get(table.name, [])
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        declared = {table.name: table for table in WAREHOUSE_TABLES}
+        for name, columns in self.columns.items():
+            self.read(declared.get(name, Table(name, columns))).createOrReplaceTempView(name)
 
 
 @dataclass
 class Update(Snapshot):
     """Changes to a snapshot. The update reads its own writes; others see them once it publishes.
 
-    Different tables may be written from different threads.
+    Its methods may be called from several threads.
     """
 
     def __post_init__(self) -> None:
         self._published = {part for parts in self.parts.values() for part in parts}
+        self._lock = threading.Lock()
 
     def declare(self, table: Table) -> None:
         """Create the table if it is new, and refuse to mix different columns under one name."""
-        known = self.schemas.setdefault(table.name, table.ddl)
-        if known != table.ddl:
-            raise ValueError(f"{table.name} is stored as ({known}), not as ({table.ddl})")
-
-    def attach(self, table: Table, path: str) -> None:
-        """Use Parquet data where it lies as the table's history, without copying it."""
-        self.declare(table)
-        loaded = [part for part in self._parts_of(table) if not part.history]
-        self.parts[table.name] = [Part(paths.qualified(self.spark, path), history=True), *loaded]
-
-    def discard(self, table: Table, days: Collection[date] | None = None) -> None:
-        """Take the given days, or everything, out of the table. The files stay for older readers."""
-        self.parts[table.name] = (
-            [] if days is None else [p for p in self._parts_of(table) if not p.is_loaded_on(days)]
-        )
+        known = self.columns.setdefault(table.name, dict(table.columns))
+        if known != table.columns:
+            raise ValueError(f"{table.name} is stored as {known}, not as {table.columns}")
+
+    def add(self, table: Table, parts: Iterable[Part]) -> None:
+        """Make existing folders part of the table."""
+        with self._lock:
+            self.declare(table)
+            self.parts[table.name] = [*self.parts_of(table), *parts]
+
+    def discard(self, table: Table, days: Collection[date | None] | None = None) -> None:
+        """Take the given days, or everything, out of the table. Files stay for older readers."""
+        with self._lock:
+            self.parts[table.name] = [
+                part
+                for part in self.parts_of(table)
+                if days is not None and not part.is_loaded_on(days)
+            ]
+
+    def discard_history(self, table: Table, days: Collection[date | None] | None = None) -> None:
+        """Take the table's history, or the given days of it, out of the table."""
+        with self._lock:
+            self.parts[table.name] = [
+                part
+                for part in self.parts_of(table)
+                if not part.is_history or (days is not None and part.day not in days)
+            ]
 
     def append(self, table: Table, rows: DataFrame) -> list[Part]:
         """Add rows to the table, and tell which folders now hold them."""
-        day = F.col(table.day_column) if table.day_column else None
-        added = self._written(self._write(table, rows, day), by_day=day is not None)
-        self._add(table, added)
-        return added
+        parts = self._write(table, rows, F.col(table.day_column) if table.day_column else None)
+        self.add(table, parts)
+        return parts
 
-    def replace(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """Replace the given days, or the whole table. ``rows`` may derive from what they replace."""
+    def replace(
+        self, table: Table, rows: DataFrame, days: Collection[date | None] | None = None
+    ) -> None:
+        """Replace the given days, or the whole table. ``rows`` may derive from the old ones."""
         self.discard(table, days)
         self.append(table, rows)
 
-    def replace_history(
-        self,
-        table: Table,
-        rows: DataFrame,
-        day: Column | None = None,
-        days: Collection[date | None] | None = None,
-    ) -> None:
-        """Replace the table's history, or the given days of it, storing the rows by ``day``."""
-        self.parts[table.name] = [
-            part
-            for part in self._parts_of(table)
-            if not part.history or (days is not None and part.day not in days)
-        ]
-        written = self._written(self._write(table, rows, day), by_day=day is not None)
-        self._add(table, [part._replace(history=True) for part in written])
-
-    def sort_out(self, feed: Feed, checked: DataFrame, whole_days: bool) -> list[date]:
-        """In one pass, add rows with ``bad_columns`` to the feed's rejects, the rest to its staging.
-
-        With ``whole_days`` the rows are all there is of their days, and replace what these held.
-        Returns the days that the rows were of.
+    def append_history(self, table: Table, rows: DataFrame, day: Column | None = None) -> None:
+        """Add rows to the table's history, stored by ``day`` if one is given."""
+        parts = self._write(table, rows, day)
+        self.add(table, [part._replace(origin=Origin.IMPORTED) for part in parts])
+
+    def write_routed(
+        self, name: str, rows: DataFrame, routes: Mapping[Table, Column]
+    ) -> dict[Table, list[Part]]:
+        """In one pass, write each row for the first table whose condition it meets.
+
+        The tables have the same day column. Their new folders are returned, for ``add``.
         """
-        is_good = F.col("bad_columns").isNull()
-        target = F.when(is_good, feed.staging.name).otherwise(feed.rejects.name)
-        day = F.col(feed.day_column) if feed.day_column else None
-        folder = self._write(replace(feed.rejects, name=feed.name), checked, day, target)
-        written = {
-            table: self._written(f"{folder}/{TABLE_FOLDER}={table.name}", by_day=day is not None)
-            for table in (feed.staging, feed.rejects)
-        }
-        days = {part.day for parts in written.values() for part in parts}
-        for table, parts in written.items():
-            if whole_days:
-                self.discard(table, days if feed.day_column else None)
-            self._add(table, parts)
-        return sorted(days - {None})
+        columns = {column: kind for table in routes for column, kind in table.columns.items()}
+        (day_column,) = {table.day_column for table in routes}
+        target = F.coalesce(*(F.when(condition, table.name) for table, condition in routes.items()))
+        rows = rows.withColumn(TABLE_FOLDER, target)
+        levels = [TABLE_FOLDER]
+        if day_column:
+            rows, levels = rows.withColumn(DAY_FOLDER, F.col(day_column)), [*levels, DAY_FOLDER]
+        folder = self._save(Table(name, columns), rows, levels)
+        return {table: self._parts_in(f"{folder}/{TABLE_FOLDER}={table.name}") for table in routes}
 
     def publish(self, through: date = date.max) -> None:
         """Make the changes visible, all at once. New days after ``through`` are held back."""
@@ -184,13 +205,18 @@ class Update(Snapshot):
             name: [p for p in parts if p in self._published or not p.is_loaded_after(through)]
             for name, parts in self.parts.items()
         }
+        # The warehouse's own folders are listed relative to its root, so that it can be moved.
+        relative = {
+            name: [part._replace(path=part.path.removeprefix(self.root + "/")) for part in parts]
+            for name, parts in visible.items()
+        }
         content = {
-            "schemas": self.schemas,
-            "parts": visible,
+            "columns": self.columns,
+            "parts": relative,
             "nights": sorted(self.nights),
             "marks": self.marks,
         }
-        path = f"{self.root}/versions/{self.version + 1:08}.json"
+        path = _version_path(self.root, self.version + 1)
         try:
             paths.create_text(self.spark, path, json.dumps(content, default=date.isoformat))
         except FileExistsError as taken:
@@ -198,51 +224,52 @@ class Update(Snapshot):
         self.version += 1
         self._published = {part for parts in visible.values() for part in parts}
 
-    def _write(
-        self, table: Table, rows: DataFrame, day: Column | None, target: Column | None = None
-    ) -> str:
-        levels = {TABLE_FOLDER: target, DAY_FOLDER: day}
-        levels = {name: value for name, value in levels.items() if value is not None}
+    def _write(self, table: Table, rows: DataFrame, day: Column | None) -> list[Part]:
+        if day is None:
+            return self._parts_in(self._save(table, rows, []))
+        return self._parts_in(self._save(table, rows.withColumn(DAY_FOLDER, day), [DAY_FOLDER]))
+
+    def _save(self, table: Table, rows: DataFrame, levels: list[str]) -> str:
         typed = [f"cast({name} as {kind}) as {name}" for name, kind in table.columns.items()]
         folder = f"{self.root}/tables/{table.name}/{uuid.uuid4().hex}"
-        rows.withColumns(levels).selectExpr(*typed, *levels).write.parquet(
-            folder, partitionBy=list(levels)
-        )
+        rows.selectExpr(*typed, *levels).write.parquet(folder, partitionBy=levels)
         return folder
 
-    def _written(self, folder: str, by_day: bool) -> list[Part]:
-        names = paths.child_names(self.spark, folder)
-        if by_day:
-            return [Part(f"{folder}/{name}", _day(name.partition("=")[2])) for name in names]
-        return [Part(folder)] if names else []
-
-    def _add(self, table: Table, parts: list[Part]) -> None:
-        self.declare(table)
-        self.parts[table.name] = self._parts_of(table) + parts
+    def _parts_in(self, folder: str) -> list[Part]:
+        names, prefix = paths.child_names(self.spark, folder), f"{DAY_FOLDER}="
+        if any(not name.startswith(prefix) for name in names):
+            return [Part(folder)]
+        return [Part(f"{folder}/{name}", _day(name.removeprefix(prefix))) for name in names]
 
 
 class Warehouse:
-    """The warehouse at a location that the whole cluster can reach."""
+    """The warehouse at a location that the whole cluster can reach. One job writes at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = paths.qualified(spark, root)
+        self._last_seen = 0
 
     def set_up(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
         """Create the tables that do not exist yet. Existing data is left alone."""
         update = self.update()
-        before = len(update.schemas)
+        before = len(update.columns)
         for table in tables:
             update.declare(table)
-        if len(update.schemas) > before:
+        if len(update.columns) > before:
             update.publish()
 
     def snapshot(self) -> Snapshot:
         """What readers see now. It stays readable, unchanged, whatever is published later."""
-        return Snapshot(**self._latest())
+        return Snapshot(self.spark, self.root, **self._latest())
+
+    def read(self, table: Table) -> DataFrame:
+        """One table as it is now. To read several that agree, take a ``snapshot``."""
+        return self.snapshot().read(table)
 
     def update(self) -> Update:
-        return Update(**self._latest())
+        """Begin a change, starting from what readers see now."""
+        return Update(self.spark, self.root, **self._latest())
 
     @contextmanager
     def publishing(self) -> Iterator[Update]:
@@ -251,26 +278,36 @@ class Warehouse:
         yield update
         update.publish()
 
-    def read(self, table: Table) -> DataFrame:
-        return self.snapshot().read(table)
+    def _latest_version(self) -> int:
+        """Versions are listed once only, since a stream adds one with every batch."""
+        version = self._last_seen
+        if not version:
+            names = paths.child_names(self.spark, f"{self.root}/versions")
+            version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while version and paths.exists(self.spark, _version_path(self.root, version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
 
     def _latest(self) -> dict[str, Any]:
-        versions = paths.child_names(self.spark, f"{self.root}/versions")
-        stored = {"schemas": {}, "parts": {}, "nights": [], "marks": {}}
-        if versions:
-            stored = json.loads(paths.read_text(self.spark, f"{self.root}/versions/{versions[-1]}"))
-        return {
-            "spark": self.spark,
-            "root": self.root,
-            "version": int(versions[-1].removesuffix(".json")) if versions else 0,
-            "schemas": stored["schemas"],
-            "parts": {
-                name: [Part(path, _day(day), history) for path, day, history in parts]
-                for name, parts in stored["parts"].items()
-            },
-            "nights": {_day(night) for night in stored["nights"]},
-            "marks": stored["marks"],
+        version = self._latest_version()
+        if not version:
+            return {}
+        stored = json.loads(paths.read_text(self.spark, _version_path(self.root, version)))
+        parts = {
+            name: [self._part(*entry) for entry in entries]
+            for name, entries in stored["parts"].items()
         }
+        nights = set(map(date.fromisoformat, stored["nights"]))
+        return stored | {"version": version, "parts": parts, "nights": nights}
+
+    def _part(self, path: str, day: str | None, origin: str) -> Part:
+        location = f"{self.root}/{path}" if path.startswith("tables/") else path
+        return Part(location, _day(day), Origin(origin))
+
+
+def _version_path(root: str, version: int) -> str:
+    return f"{root}/versions/{version:08}.json"
 
 
 def _day(text: str | None) -> date | None:

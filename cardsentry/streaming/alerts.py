@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators import facts, rules
-from cardsentry.operators.holders import PASSPORT_DATES, HolderTables, earliest_dates, first_entries
-from cardsentry.operators.joins import Lookup, splittable_join, union_all
+from cardsentry.operators.frames import union_all
+from cardsentry.operators.holders import HolderTables, earliest_dates, first_entries
+from cardsentry.operators.joins import Lookup, skew_join
 from cardsentry.schemas import (
     COUNT,
     DATE,
@@ -37,12 +38,16 @@ BLACKLIST_CASES = Table("blacklist_cases", {**texts(*CASE_KEY), **CASE_FINDINGS}
 
 
 def live_alerts(warehouse: Warehouse, arrivals: DataFrame, tables: HolderTables) -> StreamJob:
-    """Judge arriving transactions by both rules, each on the date of its file; no alert twice."""
+    """Judge arriving transactions by both rules, each on the date of its file; no alert twice.
+
+    The holders are looked up as they were when the job started.
+    """
     holders = earliest_dates(tables, by=rules.CLIENT_DETAILS)
-    lookup = Lookup(holders.dropna(how="all", subset=["valid_to", *PASSPORT_DATES]), ["card_num"])
+    lookup = Lookup(holders.where(rules.has_an_end()), ["card_num"])
 
     def judge(update: Update, batch: DataFrame) -> None:
-        joined = lookup.join(stage_transactions(update, batch))
+        rows = stage_transactions(update, batch)
+        joined = lookup.join(rows.select("trans_id", "card_num", "trans_date", "file_dt"))
         found = rules.one_row_per_rule(joined, F.col("file_dt")).withColumnsRenamed(
             {"trans_date": "event_dt", "file_dt": "report_dt"}
         )
@@ -65,7 +70,7 @@ def blacklist_cases(
         barred = barred.withColumnRenamed("blacklisted_from", "barred_from")
         cases = (
             update.read(BLACKLIST_CASES)
-            .unionByName(splittable_join(activity, barred, ["passport_num"]))
+            .unionByName(skew_join(activity, barred, ["passport_num"]))
             .groupBy(*CASE_KEY)
             .agg(F.min(F.struct(*CASE_FINDINGS)).alias("earliest"))
         )
@@ -75,8 +80,9 @@ def blacklist_cases(
 
 
 def _activity_of_unlisted_holders(tables: HolderTables, fact: DataFrame) -> DataFrame:
+    """Per client and passport that is not on the blacklist yet, the totals of its cards."""
     cards = earliest_dates(tables._replace(blacklist=None), by=["client_id", "passport"])
-    used = splittable_join(
+    used = skew_join(
         cards.select("card_num", "client_id", F.col("passport").alias("passport_num")),
         facts.card_totals(fact),
         ["card_num"],
@@ -92,4 +98,4 @@ def _activity_of_unlisted_holders(tables: HolderTables, fact: DataFrame) -> Data
         )
     )
     listed = tables.blacklist.select("passport_num").distinct()
-    return splittable_join(activity, listed, ["passport_num"], "left_anti")
+    return skew_join(activity, listed, ["passport_num"], "left_anti")

@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.operators.frames import distinct_days
 from cardsentry.operators.sequences import join_runs, runs_of_events
 from cardsentry.schemas import COUNT, DATE, TEXT, TIME, Table
-from cardsentry.sources.drops import distinct_days
-from cardsentry.storage.warehouse import Update, Warehouse
+from cardsentry.storage.warehouse import Update, Warehouse, days_of
 from cardsentry.streaming.job import StreamJob, append_unseen, stage_transactions
 
 CARD_EVENTS = Table(
@@ -46,8 +46,7 @@ def card_bursts(
             .dropna(subset=["trans_id", "card_num", "trans_date"])
             .withColumn("day", F.col("trans_date").cast(DATE))
         )
-        unseen = append_unseen(update, CARD_EVENTS, events, distinct_days(events, "day"))
-        days = [part.day for part in unseen]
+        days = days_of(append_unseen(update, CARD_EVENTS, events, distinct_days(events, "day")))
         daily = runs_of_events(
             update.read_days(CARD_EVENTS, days), ["card_num", "day"], "trans_date", max_gap
         )

@@ -7,6 +7,7 @@ instead, stored by day: a batch reads and rewrites only the days it touches.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -15,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.operators import validation
-from cardsentry.operators.joins import rows_not_in
-from cardsentry.plans import loads
+from cardsentry.operators.frames import rows_not_in
+from cardsentry.plans import staging
 from cardsentry.schemas import DROP_TRANSACTIONS, Feed, Table
+from cardsentry.storage.scratch import scratch_scope
 from cardsentry.storage.warehouse import Part, Update, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -52,9 +56,11 @@ class StreamJob:
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         update, mark = self.warehouse.update(), f"last_batch_of_{self.name}"
         if batch_id > update.marks.get(mark, -1):
-            self.apply(update, batch)
+            with scratch_scope(update.spark):
+                self.apply(update, batch)
             update.marks[mark] = batch_id
             update.publish()
+            log.info("Stream %s: batch %d is version %d", self.name, batch_id, update.version)
         elif batch_id < update.marks[mark]:
             raise RuntimeError(f"the checkpoint of {self.name} is older than the warehouse")
         self.after_publish(batch_id)
@@ -62,12 +68,13 @@ class StreamJob:
 
 def stage_batch(update: Update, feed: Feed, batch: DataFrame) -> DataFrame:
     """Add the batch's malformed rows to the quarantine, and return the others."""
-    loads.clear_staging(update, feed)
-    update.sort_out(feed, validation.check(batch, feed), whole_days=False)
+    staging.clear(update, feed)
+    staging.stage_more(update, feed, batch)
     return update.read(feed.staging)
 
 
 def stage_transactions(update: Update, batch: DataFrame) -> DataFrame:
+    """``stage_batch`` for transactions, which it returns typed."""
     return validation.type_transactions(stage_batch(update, DROP_TRANSACTIONS, batch))
 
 

@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, datetime
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardsentry.functions.times import date_literal
-from cardsentry.operators import validation
-from cardsentry.plans import loads
+from cardsentry.plans import loads, staging
 from cardsentry.plans.nightly import mark_latest_processed, note_latest
-from cardsentry.schemas import DROP_FEEDS, LOADED_FILES, UNREADABLE_INPUT
-from cardsentry.session import together
+from cardsentry.schemas import DROP_FEEDS, REFUSED_NIGHTS, UNREADABLE_INPUT
 from cardsentry.sources.drop_folder import DropFolder
-from cardsentry.sources.drops import FeedSource
+from cardsentry.sources.drops import TableSource
 from cardsentry.storage.warehouse import Update, Warehouse
 from cardsentry.streaming.job import StreamJob
 
@@ -24,7 +19,7 @@ from cardsentry.streaming.job import StreamJob
 def follow_folder(
     warehouse: Warehouse,
     folder: DropFolder,
-    bank: FeedSource | None,
+    bank: TableSource | None,
     run_time: Callable[[], datetime],
     files_per_batch: int,
 ) -> StreamJob:
@@ -37,39 +32,23 @@ def follow_folder(
 
     def load_files(update: Update, batch: DataFrame) -> None:
         _forget_unpublished_nights(update)
-        closed_through = update.marks.get(loads.CLOSED_THROUGH, date.min.isoformat())
-        is_open = F.col("file_dt") > date_literal(date.fromisoformat(closed_through))
-        # An empty file still names a night, but Spark's file source does not hand it over.
-        empty_files = folder.waiting_files().where(is_open & (F.col("size_bytes") == 0))
-        delivery = folder.read_arrivals(batch.where(is_open), empty_files)
-        loaded, *_ = together(
-            update.spark,
-            partial(update.append, LOADED_FILES, delivery.notes[LOADED_FILES]),
-            partial(update.append, UNREADABLE_INPUT, delivery.notes[UNREADABLE_INPUT]),
-            *(
-                partial(update.sort_out, feed, validation.check(rows, feed), whole_days=False)
-                for feed, rows in delivery.rows.items()
-            ),
-        )
-        touched = {part.day for part in loaded}
+        delivery = folder.read_arrivals(batch, after=staging.closed_through(update))
+        touched = staging.stage_delivery(update, delivery)
         note_latest(update, touched)
         if touched:
-            update.nights |= touched
-            changed = sorted(night for night in update.nights if night >= min(touched))
+            update.nights.update(touched)
+            changed = sorted(night for night in update.nights if night >= touched[0])
             loads.load_nights(update, changed, bank, run_time())
 
+    def archive_files(batch_id: int) -> None:
+        mark_latest_processed(warehouse, folder)
+
     warehouse.set_up()
-    return StreamJob(
-        "nightly",
-        warehouse,
-        folder.watch(files_per_batch),
-        load_files,
-        lambda batch_id: mark_latest_processed(warehouse, folder),
-    )
+    return StreamJob("nightly", warehouse, folder.watch(files_per_batch), load_files, archive_files)
 
 
 def _forget_unpublished_nights(update: Update) -> None:
-    """Drop what the batch job staged of nights it refused; their files are about to be read again."""
+    """Drop what the batch job staged of nights it refused, whose files are about to be read."""
     staged = [table for feed in DROP_FEEDS for table in (feed.staging, feed.rejects)]
-    for table in (*staged, UNREADABLE_INPUT):
+    for table in (*staged, UNREADABLE_INPUT, REFUSED_NIGHTS):
         update.discard(table, set(update.days(table)) - update.nights)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.times import hour_start
+from cardsentry.operators.frames import distinct_days
 from cardsentry.operators.terminals import keep_latest
 from cardsentry.schemas import (
     COUNT,
@@ -21,9 +22,8 @@ from cardsentry.schemas import (
     TRANSACTION_COLUMNS,
     Table,
 )
-from cardsentry.session import together
-from cardsentry.sources.drops import distinct_days
-from cardsentry.storage.warehouse import Update, Warehouse
+from cardsentry.session import run_parallel
+from cardsentry.storage.warehouse import Update, Warehouse, days_of, read_parts
 from cardsentry.streaming.job import StreamJob, append_unseen, stage_batch, stage_transactions
 
 CURRENT_TERMINALS = Table(
@@ -41,7 +41,7 @@ TOO_LATE = Table(
 
 
 def current_terminals(warehouse: Warehouse, arrivals: DataFrame) -> StreamJob:
-    """Upsert one row per terminal from arriving lists. An older list never overwrites a newer one."""
+    """Upsert one row per terminal from arriving lists. An older list never overwrites a newer."""
 
     def upsert(update: Update, batch: DataFrame) -> None:
         lists = stage_batch(update, DROP_TERMINALS, batch)
@@ -58,10 +58,13 @@ def hourly_totals(warehouse: Warehouse, arrivals: DataFrame, max_days_late: int
     """
 
     def count(update: Update, batch: DataFrame) -> None:
-        rows = stage_transactions(update, batch).dropna(subset=["trans_id", "trans_date", "terminal"])
-        rows = rows.withColumn("day", F.col("trans_date").cast(DATE))
+        rows = (
+            stage_transactions(update, batch)
+            .dropna(subset=["trans_id", "trans_date", "terminal"])
+            .withColumn("day", F.col("trans_date").cast(DATE))
+        )
         is_late = F.datediff("file_dt", "day") > max_days_late
-        together(
+        run_parallel(
             update.spark,
             partial(update.append, TOO_LATE, rows.where(is_late)),
             partial(_add_to_totals, update, rows.where(~is_late)),
@@ -72,8 +75,8 @@ def hourly_totals(warehouse: Warehouse, arrivals: DataFrame, max_days_late: int
 
 def _add_to_totals(update: Update, rows: DataFrame) -> None:
     unseen = append_unseen(update, COUNTED, rows, distinct_days(rows, "day"))
-    days = [part.day for part in unseen]
-    increments = update.read_parts(COUNTED, unseen).select(
+    days = days_of(unseen)
+    increments = read_parts(update.spark, COUNTED, unseen).select(
         "terminal",
         hour_start(F.col("trans_date")).alias("hour_start"),
         F.lit(1).alias("transactions"),

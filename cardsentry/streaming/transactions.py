@@ -2,57 +2,54 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.operators import facts
+from cardsentry.operators import facts, validation
+from cardsentry.plans import staging
 from cardsentry.plans.nightly import mark_latest_processed, note_latest
-from cardsentry.schemas import DROP_TRANSACTIONS, FACT_TRANSACTIONS, LOADED_FILES, UNREADABLE_INPUT
-from cardsentry.session import together
+from cardsentry.schemas import DROP_TRANSACTIONS, FACT_TRANSACTIONS
 from cardsentry.sources.drop_folder import DropFolder
 from cardsentry.storage.warehouse import Update, Warehouse
-from cardsentry.streaming.job import StreamJob, stage_transactions
+from cardsentry.streaming.job import StreamJob, stage_batch
 
 
 def from_rows(warehouse: Warehouse, arrivals: DataFrame) -> StreamJob:
     """Load a stream of raw transaction rows."""
-    return StreamJob("transactions", warehouse, arrivals, load_batch)
+
+    def load_rows(update: Update, batch: DataFrame) -> None:
+        stage_batch(update, DROP_TRANSACTIONS, batch)
+        _load_staged(update)
+
+    return StreamJob("transactions", warehouse, arrivals, load_rows)
 
 
 def from_folder(warehouse: Warehouse, folder: DropFolder, files_per_batch: int) -> StreamJob:
     """Load the transaction files that arrive in a folder, and archive each once it is stored."""
 
     def load_files(update: Update, batch: DataFrame) -> None:
-        delivery = folder.read_arrivals(batch)
-        loaded, *_ = together(
-            update.spark,
-            partial(update.append, LOADED_FILES, delivery.notes[LOADED_FILES]),
-            partial(update.append, UNREADABLE_INPUT, delivery.notes[UNREADABLE_INPUT]),
-            *(partial(load_batch, update, rows) for rows in delivery.rows.values()),
-        )
-        note_latest(update, [part.day for part in loaded])
-
-    return StreamJob(
-        "transaction_files",
-        warehouse,
-        folder.watch(files_per_batch, [DROP_TRANSACTIONS]),
-        load_files,
-        lambda batch_id: mark_latest_processed(warehouse, folder),
-    )
-
-
-def load_batch(update: Update, batch: DataFrame) -> None:
+        staging.clear(update, DROP_TRANSACTIONS)
+        delivery = folder.read_arrivals(batch, [DROP_TRANSACTIONS])
+        note_latest(update, staging.stage_delivery(update, delivery))
+        _load_staged(update)
+
+    def archive_files(batch_id: int) -> None:
+        mark_latest_processed(warehouse, folder)
+
+    arrivals = folder.watch(files_per_batch, [DROP_TRANSACTIONS])
+    return StreamJob("transaction_files", warehouse, arrivals, load_files, archive_files)
+
+
+def _load_staged(update: Update) -> None:
     """Append the batch's new rows, each id under the earliest night that has delivered it so far.
 
     A late file can take an id away from a later night, so the nights after the batch's earliest
     are judged again with it. While files come in order there are none.
     """
-    offered = stage_transactions(update, batch)
     nights = update.days(DROP_TRANSACTIONS.staging)
     if not nights or facts.is_blocked(update.read(FACT_TRANSACTIONS)):
         return
+    offered = validation.type_transactions(update.read(DROP_TRANSACTIONS.staging))
     later = [night for night in update.days(FACT_TRANSACTIONS) if night > nights[0]]
     reopened = update.read_days(FACT_TRANSACTIONS, later).withColumnRenamed("load_dt", "file_dt")
     update.discard(FACT_TRANSACTIONS, later)

@@ -1,7 +1,7 @@
 """Small tables in which the awkward cases are the rule.
 
-Every value is drawn from a short list, so nulls, repeated keys, rival rows, dangling keys and values
-right on a boundary meet in every combination. All names and numbers are made up for the tests.
+Every value is drawn from a short list, so nulls, repeated keys, rival rows, dangling keys and
+boundary values meet in every combination. All names, numbers and damage are made up for the tests.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from tests import drop_files
+from tests.drop_files import transaction_file, workbook
 from tests.support import feb
 
 NIGHTS = [feb(26), feb(27), feb(28), feb(29), date(2024, 3, 1)]
@@ -55,9 +55,10 @@ class Draws(random.Random):
 
     def as_delivered(self, row: dict, night: date) -> dict:
         moment, amount = (row[name] and str(row[name]) for name in ("trans_date", "amt"))
+        with_comma = amount and amount.replace(".", ",")
         line = row | {
             "trans_date": moment and self.mostly(moment, moment.replace(" 0", " "), f" {moment} "),
-            "amt": amount and self.mostly(amount.replace(".", ","), amount, f"{amount} ", "+0,0005"),
+            "amt": amount and self.mostly(with_comma, amount, f"{amount} ", "+0,0005"),
             "file_dt": night,
         }
         return self.spoil(line, night, ["trans_id", "trans_date", "amt", "card_num", "terminal"])
@@ -111,11 +112,16 @@ def _facts(draw: Draws) -> dict[str, list[dict]]:
         start, step = draw.moment(draw.choice(days)), timedelta(seconds=draw.one(0, 400, 401))
         for place, result in enumerate(["REJECT"] * 3 + ["SUCCESS"]):
             attempt = {"card_num": CARDS[run], "amt": Decimal(9 - place), "oper_result": result}
-            fact.append({"trans_id": f"run{run}.{place}", "trans_date": start + place * step} | attempt)
+            attempt |= {"trans_id": f"run{run}.{place}", "trans_date": start + place * step}
+            fact.append(attempt)
     barred = [
-        {"passport_num": draw.mostly(draw.choice(PASSPORTS[:14]), None), "entry_dt": draw.choice(ENDS)}
+        {
+            "passport_num": draw.mostly(draw.choice(PASSPORTS[:14]), None),
+            "entry_dt": draw.choice(ENDS),
+        }
         for _ in range(25)
     ]
+    barred += [{"passport_num": p.replace(" ", ""), "entry_dt": feb(20)} for p in PASSPORTS[::3]]
     return {"fact_transactions": fact + fact[::9], "fact_blacklist": barred}
 
 
@@ -162,7 +168,7 @@ def _drops(draw: Draws, fact: list[dict]) -> dict[str, list[dict]]:
 def _inbox(draw: Draws, tables: dict[str, list[dict]]) -> list[dict]:
     def values(table: str, night: date, moved_to: date) -> list[list]:
         rows = (row for row in tables[table] if row["file_dt"] == night)
-        return [[moved_to if value == night else value for value in row.values()][:-1] for row in rows]
+        return [[moved_to if v == night else v for v in row.values()][:-1] for row in rows]
 
     files = {}
     for source, night in INBOX_NIGHTS.items():
@@ -173,9 +179,9 @@ def _inbox(draw: Draws, tables: dict[str, list[dict]]) -> list[dict]:
             )
             lines += [["short"], list("12345678"), []]
             stamp = f"{night:%d%m%Y}"
-            files[f"{office}transactions_{stamp}.txt"] = drop_files.transaction_file(lines)
-            files[f"{office}terminals_{stamp}.xlsx"] = drop_files.workbook("terminals", listings)
-            files[f"{office}passport_blacklist_{stamp}.xlsx"] = drop_files.workbook("blacklist", entries)
+            files[f"{office}transactions_{stamp}.txt"] = transaction_file(lines)
+            files[f"{office}terminals_{stamp}.xlsx"] = workbook("terminals", listings)
+            files[f"{office}passport_blacklist_{stamp}.xlsx"] = workbook("blacklist", entries)
     intact = files["terminals_04032024.xlsx"]
     files |= {
         "west/terminals_04032024.xlsx": intact[:200],

@@ -1,12 +1,15 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark session, the data folders and the query results that the tests share."""
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from cardsentry import queries
 from cardsentry.session import build_session
 from cardsentry.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -58,15 +61,13 @@ def shuffling_spark(spark):
 @pytest.fixture(scope="session")
 def folder_of(tmp_path_factory):
     """Finds a set of tables by name, writing the made-up ones on first use."""
-    made = {}
 
+    @cache
     def find(name: str) -> str:
         if name != "empty" and not name.startswith("awkward"):
             return str(Path(os.environ["TEST_DATA_DIR"]) / name)
-        if name not in made:
-            rows = {} if name == "empty" else awkward_tables(int(name.removeprefix("awkward") or 0))
-            made[name] = write_tables(tmp_path_factory.mktemp(name), rows)
-        return made[name]
+        rows = {} if name == "empty" else awkward_tables(int(name.removeprefix("awkward") or 0))
+        return write_tables(tmp_path_factory.mktemp(name), rows)
 
     return find
 
@@ -76,6 +77,43 @@ def data_dir(folder_of, tables):
     return folder_of(tables)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request, spark, shuffling_spark, folder_of):
+    """The queries that the selected tests need. On small tables each is mostly waiting for Spark's
+    planner, so they run side by side, and beside the other tests.
+    """
+    catalog = queries.catalog()
+
+    def run(query: str, tables: str, folder: str):
+        session = shuffling_spark if tables.startswith("awkward") else spark
+        return catalog[query](session, folder).toArrow()
+
+    tests = (item for item in request.session.items if "result" in item.fixturenames)
+    wanted = dict.fromkeys((t.callspec.params["query"], t.callspec.params["tables"]) for t in tests)
+    batch_pool, stream_pool = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+    yield {
+        (query, tables): (stream_pool if query.startswith("stream") else batch_pool).submit(
+            run, query, tables, folder_of(tables)
+        )
+        for query, tables in wanted
+    }
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query, tables):
+    """What the query that the test is parametrized with returns, as an Arrow table."""
+    return running_queries[query, tables].result()
+
+
+@pytest.fixture
+def monkeypatch(running_queries, monkeypatch):
+    """Patches nothing while a query is running."""
+    wait(running_queries.values())
+    return monkeypatch
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -26,8 +26,9 @@ def raw_workbook(sheets: Mapping[str, str], shared_strings: str | None = None) -
         links += f'<Relationship Id="rId{number}" Type="{LINKS}/worksheet" Target="{part}"/>'
         parts[part] = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
     if shared_strings is not None:
-        links += f'<Relationship Id="s" Type="{LINKS}/sharedStrings" Target="/xl/sharedStrings.xml"/>'
-        parts["sharedStrings.xml"] = f'<sst xmlns="{MAIN}">{shared_strings}</sst>'
+        part = "sharedStrings.xml"
+        links += f'<Relationship Id="s" Type="{LINKS}/sharedStrings" Target="/xl/{part}"/>'
+        parts[part] = f'<sst xmlns="{MAIN}">{shared_strings}</sst>'
     parts["_rels/workbook.xml.rels"] = f'<Relationships xmlns="{PACKAGE}">{links}</Relationships>'
     parts["workbook.xml"] = (
         f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{entries}</sheets></workbook>'
@@ -61,7 +62,7 @@ def transaction_file(rows: Sequence[Sequence]) -> bytes:
 
 
 def read_inbox(files: Sequence[Mapping]) -> dict[str, list[dict]]:
-    """The rows of the three drop tables that the files hold, the problems, and the files' nights."""
+    """The rows that the files hold for the three drop tables, their problems and their nights."""
     found = {name: [] for name in ("drop_transactions", "drop_terminals", "drop_blacklist")}
     found |= {"problems": [], "files": []}
     for file in files:
@@ -107,7 +108,8 @@ def _blacklist(content: bytes):
         day, passport = row.get("A", ""), row.get("B")
         if isinstance(day, int):
             day = str(date(1899, 12, 30) + timedelta(day))
-        values = {"entry_dt": _parse_day(day, "%Y-%m-%d"), "passport_num": passport and str(passport)}
+        passport = passport and str(passport)
+        values = {"entry_dt": _parse_day(day, "%Y-%m-%d"), "passport_num": passport}
         yield row if "problem" in row else values
 
 
@@ -121,10 +123,11 @@ def _sheet(content: bytes, name: str) -> list[dict]:
         return [{"problem": "missing sheet", "line": None}]
     shared = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
     sheet, rows = parts[f"xl/worksheets/sheet{names.index(name) + 1}.xml"], {}
-    for column, number, kind, body in re.findall(r'<c r="(.)(\d+)"(.*?)>(.*?)</c>', sheet, re.DOTALL):
+    for column, number, kind, body in re.findall(r'(?s)<c r="(.)(\d+)"(.*?)>(.*?)</c>', sheet):
         value = re.sub("<.*?>", "", body)
         if 't="s"' in kind:
             value = re.sub("<.*?>", "", shared[int(value)])
         if value and number != "1":
-            rows.setdefault(number, {})[column] = unescape(value) if "t=" in kind else int(float(value))
+            typed = unescape(value) if "t=" in kind else int(float(value))
+            rows.setdefault(number, {})[column] = typed
     return list(rows.values())

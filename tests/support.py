@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardsentry import schemas
 from cardsentry.schemas import Table
 
-INPUT_TABLES = (
-    *schemas.DROP_FEEDS,
-    *schemas.BANK_FEEDS,
-    *schemas.HISTORY_TABLES,
-    schemas.INBOX_FILES,
-)
+INPUT_TABLES = (*schemas.FEEDS, *schemas.HISTORY_TABLES, schemas.INBOX_FILES)
 ARROW_TYPES = {
     schemas.TEXT: pa.string(),
     schemas.DATE: pa.date32(),
@@ -42,10 +39,22 @@ def as_arrow(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def named(columns: str, *rows: tuple) -> list[dict]:
+    """Rows that give the columns, whose names are separated by blanks."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def frame(spark: SparkSession, table: Table, columns: str = "", *rows: tuple) -> DataFrame:
     """A DataFrame of the table in which the rows give the named columns."""
-    named = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-    return spark.createDataFrame(as_arrow(table, named), table.ddl)
+    return spark.createDataFrame(as_arrow(table, named(columns, *rows)), table.ddl)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind=schemas.TEXT
+) -> dict:
+    """What a column function makes of each of the values."""
+    rows = frame(spark, Table("values", {"value": kind}), "value", *((value,) for value in values))
+    return dict(tuples(rows.select("value", function(rows["value"]).alias("result"))))
 
 
 def write_tables(folder: Path, rows: Mapping[str, Iterable[Mapping]]) -> str:
@@ -58,6 +67,30 @@ def write_tables(folder: Path, rows: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, contents: Mapping[str, bytes]) -> str:
+    """Write files by their relative paths, so that they seem to have arrived in this order."""
+    folder.mkdir(exist_ok=True)
+    for position, (path, content) in enumerate(contents.items()):
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+        os.utime(folder / path, (1e9 + position, 1e9 + position))
+    return str(folder)
+
+
+def files_in(folder: Path) -> dict[str, bytes]:
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+
+
+def embedded_database(**tables: DataFrame) -> str:
+    """The JDBC URL of a new in-memory Derby database that holds the tables."""
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    for name, rows in tables.items():
+        # Spark quotes the names it creates; in upper case they match unquoted ones.
+        rows.toDF(*map(str.upper, rows.columns)).coalesce(1).write.jdbc(url, name)
+    return url
+
+
 def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
@@ -84,3 +117,13 @@ def final_plan(result: DataFrame) -> str:
     """Run the DataFrame, and return the plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def edit_distance(one: str, other: str) -> int:
+    costs = list(range(len(other) + 1))
+    for row, letter in enumerate(one, 1):
+        above, costs = costs, [row]
+        for column, rival in enumerate(other):
+            replaced = above[column] + (letter != rival)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
+    return costs[-1]
