@@ -12,7 +12,7 @@ from cardsentry.functions.times import date_literal
 from cardsentry.operators import facts, rules
 from cardsentry.operators.frames import union_all
 from cardsentry.operators.holders import PASSPORT_DATES, HolderTables, earliest_dates, holder_chains
-from cardsentry.operators.joins import Lookup
+from cardsentry.operators.lookup import Lookup
 from cardsentry.operators.rules import BAD_PASSPORT, EXPIRED_CONTRACT
 from cardsentry.schemas import DATE, SUCCESS, TOTAL
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key
-from cardsentry.operators.joins import Lookup
+from cardsentry.operators.lookup import Lookup
 from cardsentry.storage.scratch import materialize_measuring
 
 HOURS_PER_BAND = 6

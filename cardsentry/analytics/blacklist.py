@@ -92,14 +92,15 @@ def misspelt_entries(blacklist: DataFrame, clients: DataFrame, day: date) -> Dat
 def write_summary(blacklist: DataFrame, day: date, folder: str) -> BloomFilter:
     """Store the passports barred on ``day`` in a new folder, as a filter that offices can hold."""
     passports, count = materialize_counting(barred_on(blacklist, day).select(PASSPORT))
-    return BloomFilter.write(passports, count, folder)
+    BloomFilter.of(passports, count).write(folder)
+    return BloomFilter.read(blacklist.sparkSession, folder)
 
 
 def prescreen(
     clients: DataFrame, summary: BloomFilter, blacklist: DataFrame, day: date
 ) -> DataFrame:
     """The clients whose passport the summary flags, each ``confirmed`` or not by the full list."""
-    flagged = summary.screen(clients.select("client_id", *PASSPORT).dropna(), *PASSPORT).distinct()
+    flagged = summary.screen(clients.select("client_id", *PASSPORT).dropna(), PASSPORT).distinct()
     return skew_join(flagged, barred_on(blacklist, day), PASSPORT, "left").select(
         "client_id", *PASSPORT, F.col("blacklisted_from").isNotNull().alias("confirmed")
     )

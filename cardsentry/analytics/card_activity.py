@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, span_start
 from cardsentry.operators.frames import union_all
-from cardsentry.operators.joins import Lookup, skew_join
+from cardsentry.operators.joins import skew_join
+from cardsentry.operators.lookup import Lookup
 from cardsentry.operators.sequences import consecutive_matches, with_overlapping_spans
 from cardsentry.schemas import REJECT, SUCCESS, TOTAL
 

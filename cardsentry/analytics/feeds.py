@@ -12,7 +12,7 @@ from cardsentry.functions.text import card_key, full_name, stored_length
 from cardsentry.functions.times import date_literal
 from cardsentry.operators import facts, validation
 from cardsentry.operators.frames import union_all
-from cardsentry.operators.joins import Lookup, skew_join
+from cardsentry.operators.lookup import Lookup
 from cardsentry.schemas import (
     BANK_CLIENTS,
     DATE,
@@ -123,19 +123,21 @@ def reconciliation(delivered: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def id_check_dry_run(typed: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per night, as if it were the only one to load: the rows offered, and those that pass."""
+def id_check_dry_run(delivered: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per night, as if it were the only one to load: its well-formed rows, and those that pass."""
+    is_offered = F.col("is_offered")
+    checked = delivered.withColumn("is_offered", ~validation.is_malformed(DROP_TRANSACTIONS))
+    rows = checked.select("trans_id", "file_dt", is_offered)
     if fact.isEmpty():
-        judged = typed.withColumn("passes", F.lit(True))
+        passes = is_offered
     elif facts.is_blocked(fact):
-        judged = typed.withColumn("passes", F.lit(False))
+        passes = F.lit(False)
     else:
-        known = facts.rows_near(fact, typed).select("trans_id", F.lit(True).alias("is_known"))
-        judged = skew_join(typed, known.distinct(), ["trans_id"], "left").withColumn(
-            "passes", F.col("trans_id").isNotNull() & F.col("is_known").isNull()
-        )
-    return judged.groupBy("file_dt").agg(
-        F.count("*").alias("offered_rows"), F.count_if("passes").alias("passed_rows")
+        known = facts.rows_near(fact, rows).select("trans_id", F.lit(True).alias("is_known"))
+        rows = Lookup(known.distinct(), ["trans_id"]).join(rows, "left")
+        passes = is_offered & F.col("trans_id").isNotNull() & F.col("is_known").isNull()
+    return rows.groupBy("file_dt").agg(
+        F.count_if(is_offered).alias("offered_rows"), F.count_if(passes).alias("passed_rows")
     )
 
 

@@ -13,7 +13,8 @@ from cardsentry.functions.times import date_literal
 from cardsentry.operators import graphs
 from cardsentry.operators.frames import union_all
 from cardsentry.operators.holders import HolderTables, barred_on, earliest_dates
-from cardsentry.operators.joins import Lookup, SaltedRows, skew_join
+from cardsentry.operators.joins import SaltedRows, skew_join
+from cardsentry.operators.lookup import Lookup
 from cardsentry.operators.similarity import near_pairs
 from cardsentry.storage.scratch import materialize
 
@@ -112,7 +113,7 @@ def name_matches(clients: DataFrame, max_edits: int = 2) -> DataFrame:
         "client_id",
         "passport_num",
     ).dropna(subset=["block", "text", "client_id"])
-    names = materialize(near_pairs(people.select("block", "text").distinct(), max_edits))
+    names = materialize(near_pairs(people.select("block", "text"), max_edits))
 
     def bearers(*also_equal: str) -> DataFrame:
         """The clients behind each pair of names, as far as they agree in the given columns too."""

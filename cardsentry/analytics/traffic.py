@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.sketches import distinct_estimate, distinct_sketch
 from cardsentry.functions.text import card_key
 from cardsentry.operators.terminals import with_city_of_day
-from cardsentry.schemas import DATE, SUCCESS, TOTAL, TRANSACTION_COLUMNS
+from cardsentry.schemas import COUNT, DATE, SUCCESS, TOTAL, TRANSACTION_COLUMNS
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-# Sketches of frequent items are merged in two levels, so that no task receives those of all tasks.
+# Sketches of frequent items are merged in groups, so that no task receives those of all tasks.
 SKETCH_GROUPS = 256
+TRACKED_PER_HEAVY_ITEM = 24
 
 
 def city_turnover(typed: DataFrame, lists: DataFrame) -> DataFrame:
@@ -78,28 +79,22 @@ def amount_quantiles(fact: DataFrame, rank_error: float = 0.0005) -> DataFrame:
 
 
 def heavy_hitters(fact: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The cards and terminals with at least one in ``one_in`` transactions, in one pass.
+    """The cards and terminals with at least one in ``one_in`` transactions.
 
-    Only sketches are shuffled. They never count too few, and too many by less than half that share,
-    so none of these items is missed and none with less than half the share is reported.
+    Only sketches are shuffled. Their counts add up to within a quarter of that share, so cutting at
+    three quarters misses none of these items and reports none with less than half the share.
     """
-    kinds, tracked = {"card": F.rtrim("card_num"), "terminal": F.col("terminal")}, 10 * one_in
-
-    def per_kind(function: str, size: int) -> list[Column]:
-        return [F.call_function(function, kind, F.lit(size)).alias(kind) for kind in kinds]
-
-    merged = (
-        fact.withColumns(kinds)
-        .groupBy(F.spark_partition_id() % SKETCH_GROUPS)
-        .agg(F.count("*").alias("rows"), *per_kind("approx_top_k_accumulate", tracked))
-        .agg(F.sum("rows").alias("total_rows"), *per_kind("approx_top_k_combine", tracked))
-    )
-    # No more items can have half the share, and null may be among them.
-    commonest = per_kind("approx_top_k_estimate", 2 * one_in + 1)
+    kinds = {"card": F.rtrim("card_num"), "terminal": F.col("terminal")}
+    tracked = F.lit(TRACKED_PER_HEAVY_ITEM * one_in)
     return (
-        merged.where(F.col("total_rows") > 0)
-        .select("total_rows", *commonest)
-        .unpivot("total_rows", list(kinds), "kind", "items")
-        .select("kind", F.inline("items").alias("item", "estimate"), "total_rows")
-        .where(F.col("item").isNotNull() & (F.col("estimate") * one_in >= F.col("total_rows")))
+        fact.groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+        .agg(*(F.call_function("approx_top_k", item, tracked, tracked) for item in kinds.values()))
+        .toDF("group", *kinds)
+        .unpivot("group", list(kinds), "kind", "counts")
+        .select("kind", F.inline("counts"))
+        .groupBy("kind", "item")
+        .agg(F.sum("count").alias("estimate"))
+        .withColumn("total_rows", F.lit(fact.count()).cast(COUNT))
+        .where(F.col("item").isNotNull())
+        .where(F.col("estimate") >= 0.75 * F.col("total_rows") / one_in)
     )

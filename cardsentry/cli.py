@@ -86,6 +86,12 @@ def catch_up(args: argparse.Namespace) -> int:
     return 0 if all(published.values()) else EXIT_NIGHT_REFUSED
 
 
+def reload(args: argparse.Namespace) -> None:
+    """Load the nights since a date again, with the files that have come late."""
+    if not _nightly_job(args).reload(args.since, args.run_time):
+        log.info("No night was published since %s.", args.since)
+
+
 def watch(args: argparse.Namespace) -> None:
     """Follow the drop folder as a stream, merging the bank's tables once a day."""
     warehouse = _warehouse(args)
@@ -213,12 +219,14 @@ def _add_source(parser: argparse.ArgumentParser, name: str, required: bool = Fal
     either.add_argument(f"--{name}-tables", help="folder with the tables as Parquet")
 
 
-def _add_load(parser: argparse.ArgumentParser) -> None:
+def _add_load(parser: argparse.ArgumentParser, can_refuse: bool = True) -> None:
     _add_source(parser, "bank")
     either = parser.add_mutually_exclusive_group(required=True)
     either.add_argument("--drop-folder", help="folder that the offices deliver files to")
     either.add_argument("--drop-tables", help="folder with the drops as Parquet tables")
-    parser.add_argument("--strict", action="store_true", help="refuse a night with any bad row")
+    parser.set_defaults(strict=False)
+    if can_refuse:
+        parser.add_argument("--strict", action="store_true", help="refuse a night with any bad row")
     parser.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -262,6 +270,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     _add_load(command("catch-up", catch_up))
 
+    added = command("reload", reload)
+    _add_load(added, can_refuse=False)
+    added.add_argument("--since", type=date.fromisoformat, required=True)
+
     added = command("watch", watch)
     added.add_argument("--drop-folder", required=True, help="folder that the offices deliver to")
     _add_source(added, "bank")

@@ -7,65 +7,73 @@ All bits of a key lie in one word (Putze, Sanders and Singler, 2007). Building i
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.operators.joins import skew_join
+from cardsentry.operators.joins import broadcast_limit, skew_join
 from cardsentry.storage import paths
 
 # Sixteen bits a key, of which it sets six, let about 0.4% of other keys through.
 KEYS_PER_WORD = 4
 BITS_SET_PER_KEY = 6
-WORDS_PER_FILE = 8_000_000
 
-WORDS_SCHEMA = "word bigint, bits bigint"
+WORDS_PER_FILE = 8_000_000
+BROADCAST_BYTES_PER_WORD = 56
 
 
 @dataclass(frozen=True)
 class BloomFilter:
+    """``words`` has the ``bits`` of each ``word`` below ``word_count`` that has any set."""
+
     words: DataFrame
     word_count: int
 
     @classmethod
-    def write(cls, keys: DataFrame, key_count: int, folder: str) -> BloomFilter:
-        """Store a filter of the distinct keys in the only column of ``keys``, in a new folder."""
+    def of(cls, keys: DataFrame, key_count: int) -> BloomFilter:
+        """A filter of the rows of ``keys``, sized for so many of them."""
         word_count = max(1, math.ceil(key_count / KEYS_PER_WORD))
-        key = F.col(keys.columns[0])
-        (
-            keys.groupBy(_word(key, word_count).alias("word"))
-            .agg(F.bit_or(_bits(key)).alias("bits"))
-            .repartitionByRange(math.ceil(word_count / WORDS_PER_FILE), "word")
-            .sortWithinPartitions("word")
-            .write.parquet(f"{folder}/words={word_count}", compression="zstd")
-        )
-        return cls.read(keys.sparkSession, folder)
+        placed = _placed(keys, keys.columns, word_count)
+        return cls(placed.groupBy("word").agg(F.bit_or("key_bits").alias("bits")), word_count)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> BloomFilter:
+        """A filter that ``write`` has stored."""
         (name,) = paths.child_names(spark, folder)
-        words = spark.read.schema(WORDS_SCHEMA).parquet(paths.literal(f"{folder}/{name}"))
+        reader = spark.read.schema("word bigint, bits bigint")
+        words = reader.parquet(paths.literal(f"{folder}/{name}"))
         return cls(words, int(name.removeprefix("words=")))
 
-    def screen(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose value may be one of the keys. None whose value is gets lost."""
-        key = F.col(column)
-        placed = rows.withColumn("word", _word(key, self.word_count))
-        return (
-            skew_join(placed, self.words, ["word"])
-            .where(F.bitwise_not("bits").bitwiseAND(_bits(key)) == 0)
-            .select(rows.columns)
+    def write(self, folder: str) -> None:
+        """Store the filter in a new folder, in less than four bytes a key."""
+        (
+            self.words.repartitionByRange(math.ceil(self.word_count / WORDS_PER_FILE), "word")
+            .sortWithinPartitions("word")
+            .write.parquet(f"{folder}/words={self.word_count}", compression="zstd")
         )
 
-
-def _word(key: Column, word_count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(word_count))
-
-
-def _bits(key: Column) -> Column:
-    hashes = (F.xxhash64(F.lit(seed), key) for seed in range(BITS_SET_PER_KEY))
-    one = F.lit(1).cast("bigint")
-    bits = (F.call_function("shiftleft", one, value.bitwiseAND(63).cast("int")) for value in hashes)
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    @property
+    def is_small(self) -> bool:
+        """Whether it is broadcast, so that screening shuffles nothing."""
+        size = self.word_count * BROADCAST_BYTES_PER_WORD
+        return size <= broadcast_limit(self.words.sparkSession)
+
+    def screen(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows whose columns ``on`` may be one of the keys. None that is one gets lost."""
+        placed = _placed(rows, on, self.word_count)
+        if self.is_small:
+            probed = placed.join(F.broadcast(self.words), "word")
+        else:
+            probed = skew_join(placed, self.words, ["word"])
+        return probed.where("key_bits & bits = key_bits").select(rows.columns)
+
+
+def _placed(rows: DataFrame, key: Sequence[str], word_count: int) -> DataFrame:
+    """Add the ``word`` of each row's key, and its ``key_bits``: one per six bits of its hash."""
+    positions = (f"int(shiftright(key_digest, {6 * n}) & 63)" for n in range(BITS_SET_PER_KEY))
+    bits = " | ".join(f"shiftleft(1L, {position})" for position in positions)
+    word = F.pmod(F.xxhash64("key_digest"), F.lit(word_count))
+    hashed = rows.withColumn("key_digest", F.xxhash64(*key))
+    return hashed.withColumns({"word": word, "key_bits": F.expr(bits)})

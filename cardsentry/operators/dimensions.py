@@ -16,7 +16,7 @@ from cardsentry import schemas
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import time_literal, whole_seconds
 from cardsentry.operators.frames import union_all
-from cardsentry.operators.joins import skew_join
+from cardsentry.operators.lookup import Lookup
 from cardsentry.schemas import STAMPS, Feed, Table
 
 
@@ -107,16 +107,21 @@ def compare(held: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFr
 
 def merge(held: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFrame:
     """The whole dimension after the upsert. Repeated rows stay, and a null key is always new."""
-    is_new, has_winner = F.col("status") == "new", F.col("winner").isNotNull()
-    verdicts = compare(held, offered, dimension).where(is_new | has_winner)
+    is_new, has_winner = F.col("is_new"), F.col("has_winner")
+    verdicts = compare(held, offered, dimension).select(
+        dimension.key,
+        (F.col("status") == "new").alias("is_new"),
+        F.col("winner").isNotNull().alias("has_winner"),
+        *(F.col("winner")[name].alias(f"new_{name}") for name in dimension.overwritten),
+    )
+    values = {
+        name: F.when(has_winner, F.col(f"new_{name}")).otherwise(F.col(name))
+        for name in dimension.overwritten
+    }
     return (
-        skew_join(_both_sides(held, offered), verdicts, [dimension.key], "left")
+        Lookup(verdicts.where(is_new | has_winner), [dimension.key])
+        .join(_both_sides(held, offered), "left")
         .where(F.col("is_held") | is_new | F.col(dimension.key).isNull())
-        .withColumns(
-            {
-                name: F.when(has_winner, F.col(f"winner.{name}")).otherwise(F.col(name))
-                for name in dimension.overwritten
-            }
-        )
+        .withColumns(values)
         .select(*dimension.table.columns)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import date_literal
-from cardsentry.operators.joins import Lookup, broadcast_limit, skew_join
+from cardsentry.operators.lookup import Lookup, likely_matches
 from cardsentry.schemas import TRANSACTION_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -18,22 +18,17 @@ log = logging.getLogger(__name__)
 # Stands for the delivery date of rows that are already in the fact.
 BEFORE_ANY_NIGHT = date.min
 
-BROADCAST_BYTES_PER_ID = 64
-
 
 def rows_near(fact: DataFrame, offered: DataFrame) -> DataFrame:
     """The fact rows that have an offered id, and perhaps others: found without a shuffle.
 
-    Ids are handed out in order, so their range lets Parquet skip most of a long history. If the
-    offered ids are few enough to broadcast their hashes, these leave little else.
+    Where ids are handed out in order, their range lets Parquet skip most of a long history. Unless
+    the offered ids are too many to broadcast a filter of them, that leaves little else.
     """
     trans_id = F.col("trans_id")
     least, greatest, count = offered.agg(F.min(trans_id), F.max(trans_id), F.count("*")).first()
     in_range = fact.where(trans_id.between(F.lit(least), F.lit(greatest)))
-    if count * BROADCAST_BYTES_PER_ID > broadcast_limit(fact.sparkSession):
-        return in_range
-    hashes = F.broadcast(offered.select(F.xxhash64(trans_id).alias("id_hash")))
-    return in_range.join(hashes, F.xxhash64(trans_id) == F.col("id_hash"), "left_semi")
+    return likely_matches(in_range, offered.select(trans_id), count)
 
 
 def as_delivered_before(fact: DataFrame) -> DataFrame:
@@ -48,9 +43,9 @@ def first_deliveries(offered: DataFrame, fact: DataFrame) -> DataFrame:
 
 def without_resends(offered: DataFrame, delivered: DataFrame) -> DataFrame:
     """The offered rows with an id that no earlier night has, among them or in ``delivered``."""
-    identified = offered.where(F.col("trans_id").isNotNull())
     return (
-        skew_join(identified, resent_ids(offered, delivered), ["trans_id"], "left")
+        Lookup(resent_ids(offered, delivered), ["trans_id"])
+        .join(offered.where(F.col("trans_id").isNotNull()), "left")
         .where(F.col("first_dt").isNull() | (F.col("first_dt") == F.col("file_dt")))
         .select(offered.columns)
     )

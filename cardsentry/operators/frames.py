@@ -17,10 +17,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``other`` in all its columns, null being equal to null."""
-    equal = [F.col(f"mine.{name}").eqNullSafe(F.col(f"theirs.{name}")) for name in other.columns]
-    return rows.alias("mine").join(other.alias("theirs"), equal, "left_anti")
+def distinct_rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """What SQL's ``EXCEPT`` returns, from one aggregation in which copies collapse early."""
+    both = union_all([rows.select(other.columns), other.withColumn("is_known", F.lit(True))])
+    counted = both.groupBy(other.columns).agg(F.count("is_known").alias("known"))
+    return counted.where(F.col("known") == 0).drop("known")
 
 
 def of_nights(rows: DataFrame, nights: Collection[date]) -> DataFrame:

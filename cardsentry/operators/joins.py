@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Use ``Lookup`` to join facts with a much smaller table, and ``skew_join`` between tables of like
-size. In both, the left side is the one that may be skewed; ``how`` is inner, left, semi or anti.
+The left side is the one that may be skewed, and ``how`` is inner, left, left_semi or left_anti. To
+join facts with a much smaller table, use ``Lookup``.
 """
 
 from __future__ import annotations
@@ -13,16 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.session import task_count
-from cardsentry.storage.scratch import materialize_measuring
 
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_SAMPLED = 20
 # Further hot keys are joined as usual, and left to adaptive execution to split.
 MAX_SALTED_KEYS = 64
 
-# What a row takes in a broadcast hash table, besides the bytes of its texts.
-ROW_OVERHEAD_BYTES = 32
-FIELD_OVERHEAD_BYTES = 12
 # Spark holds its broadcast threshold against compressed files, which unpack to about this much.
 UNPACKED_BYTES_PER_STORED = 6
 
@@ -74,29 +70,6 @@ class SaltedRows:
         return self.rows.join(copies, self._on, how).drop("salt")
 
 
-class Lookup:
-    """A table that facts are joined with, computed once and measured.
-
-    If it is within ``broadcast_limit`` the facts are not shuffled at all. Otherwise both sides are,
-    with the facts' hot keys salted.
-    """
-
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        row_bytes = F.lit(ROW_OVERHEAD_BYTES + FIELD_OVERHEAD_BYTES * len(rows.columns))
-        for name, kind in rows.dtypes:
-            if kind == "string":
-                row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-        self._on = list(on)
-        self.rows, size = materialize_measuring(rows.dropna(subset=self._on), F.sum(row_bytes))
-        self.is_small = (size or 0) <= broadcast_limit(rows.sparkSession)
-
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the facts, on the left, with this table."""
-        if self.is_small:
-            return facts.join(F.broadcast(self.rows), self._on, how)
-        return SaltedRows(facts, self._on).join(self.rows, how)
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes in memory that may be broadcast; negative if the session turns that off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

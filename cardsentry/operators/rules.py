@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import date_literal
-from cardsentry.operators.joins import Lookup
+from cardsentry.operators.lookup import Lookup
 from cardsentry.schemas import DATE, REP_FRAUD, TIME
 
 # Values of event_type.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators.frames import union_all
 from cardsentry.operators.joins import skew_join
+from cardsentry.session import task_count
 from cardsentry.storage.scratch import materialize, materialize_counting
 
 # A cut: how much shorter the text looked for is, which of its pieces, and how far that has moved.
@@ -22,10 +23,10 @@ Cut = tuple[int, int, int]
 def near_pairs(texts: DataFrame, max_edits: int, max_bucket: int = 32) -> DataFrame:
     """Pairs of texts of one block that at most ``max_edits`` edits of one character make equal.
 
-    ``texts`` are distinct rows of ``block`` and ``text``. The result has ``block``, ``text_a`` <=
-    ``text_b`` and ``distance``, and includes each text paired with itself.
+    ``texts`` are rows of ``block`` and ``text``. The result has ``block``, ``text_a`` <= ``text_b``
+    and ``distance``, each pair once, and includes each text paired with itself.
     """
-    piece_count = max_edits + 1
+    piece_count, texts = max_edits + 1, _dealt_out(texts)
     own_cuts = [(0, piece, 0) for piece in range(piece_count)]
     entries = probes = texts.withColumns({"bucket": F.lit(0), "rest": F.col("text")})
     on, candidates = ["bucket", "block"], []
@@ -41,8 +42,7 @@ def near_pairs(texts: DataFrame, max_edits: int, max_bucket: int = 32) -> DataFr
         if not any_crowded:
             break
         entries, probes = (
-            materialize(skew_join(side, crowded, on, "left_semi").distinct())
-            for side in (entries, probes)
+            _dealt_out(skew_join(side, crowded, on, "left_semi")) for side in (entries, probes)
         )
     # Texts of equal length find each other, so only one of the two ways is checked.
     text, other = F.col("text"), F.col("other")
@@ -62,6 +62,12 @@ def near_pairs(texts: DataFrame, max_edits: int, max_bucket: int = 32) -> DataFr
     return pairs.union(texts.select("block", text, text, F.lit(0)))
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """The distinct rows, stored in one piece per task: they are few bytes, but much work each."""
+    spread = rows.repartition(task_count(rows.sparkSession), "block", "text")
+    return materialize(spread.distinct())
+
+
 def _probe_cuts(max_edits: int) -> list[Cut]:
     """The places where a text can hold an intact piece of one that is no longer than itself."""
     return [

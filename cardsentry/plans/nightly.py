@@ -75,12 +75,31 @@ class NightlyJob:
             published += self._load(nights, run_time, facts.new_in_backlog)
         return {night: night in published for night in waiting}
 
+    def reload(self, since: date, run_time: datetime) -> list[date]:
+        """Load the finished nights from ``since`` on again, and those that wait in between.
+
+        For files that came late, a refused night, or nights that a null id has blocked. Each of
+        these changes later nights too, so they are replaced together. Bad rows are quarantined even
+        in strict mode, since a published night cannot be refused any more.
+        """
+        finished = [night for night in self._resume() if night >= since]
+        if not finished:
+            return []
+        skipped = (night for night in self.drops.waiting_nights() if since <= night < max(finished))
+        nights, update = sorted({*finished, *skipped}), self.warehouse.update()
+        self.drops.offer_again(nights, update)
+        with scratch_scope(update.spark):
+            self._stage(update, nights)
+            loads.load_nights(update, nights, self.bank, run_time)
+        self._publish(update, nights)
+        return nights
+
     def unfinished_nights(self) -> list[date]:
         """The nights that are waiting and not loaded yet, in order."""
         finished = self._resume()
         waiting = self.drops.waiting_nights()
         for night in sorted(finished.intersection(waiting)):
-            log.warning("Drops for %s came after the night was published; they stay.", night)
+            log.warning("Drops for %s came after the night was published; reload it.", night)
         return [night for night in waiting if night not in finished]
 
     def _resume(self) -> set[date]:
@@ -99,29 +118,33 @@ class NightlyJob:
             if accepted:
                 loads.load_nights(update, accepted, self.bank, run_time, id_check)
         for night in accepted:
-            self._publish(update, night)
+            self._publish(update, [night])
         if refused:
             update.publish()
-        for night in refused:
-            self.on_step(night, Step.REFUSED)
+            self._announce(refused, Step.REFUSED)
         return accepted
 
     def _stage(self, update: Update, nights: Sequence[date]) -> None:
         """Replace the staged drops, and whatever an earlier try of these nights has noted."""
         for feed in DROP_FEEDS:
             staging.clear(update, feed)
-        for table in (REFUSED_NIGHTS, UNREADABLE_INPUT, *(feed.rejects for feed in DROP_FEEDS)):
+            update.discard(feed.rejects, nights)
+        for table in (REFUSED_NIGHTS, UNREADABLE_INPUT, LOADED_FILES):
             update.discard(table, nights)
         staging.stage_delivery(update, self.drops.read(nights))
 
-    def _publish(self, update: Update, night: date) -> None:
-        self.on_step(night, Step.WRITTEN)
-        update.nights.add(night)
-        note_latest(update, [night])
-        update.publish(through=night)
-        self.on_step(night, Step.PUBLISHED)
-        self.drops.mark_processed([night], update)
-        self.on_step(night, Step.MARKED)
+    def _publish(self, update: Update, nights: Sequence[date]) -> None:
+        self._announce(nights, Step.WRITTEN)
+        update.nights.update(nights)
+        note_latest(update, nights)
+        update.publish(through=max(nights))
+        self._announce(nights, Step.PUBLISHED)
+        self.drops.mark_processed(nights, update)
+        self._announce(nights, Step.MARKED)
+
+    def _announce(self, nights: Sequence[date], step: Step) -> None:
+        for night in nights:
+            self.on_step(night, step)
 
 
 def passes(waiting: Sequence[date], finished: Collection[date], size: int) -> Iterator[list[date]]:

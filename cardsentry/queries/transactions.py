@@ -13,6 +13,7 @@ from cardsentry.plans import loads, maintenance, staging, status
 from cardsentry.queries import sql_terms as terms
 from cardsentry.queries.dataset import NEXT_NIGHT, Dataset
 from cardsentry.schemas import DROP_TRANSACTIONS, FACT_TRANSACTIONS
+from cardsentry.storage.scratch import materialize
 
 
 def append_transactions(spark: SparkSession, data_dir: str, night: date = NEXT_NIGHT) -> DataFrame:
@@ -122,7 +123,7 @@ from classed group by file_dt
 def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resent transactions that differ from their first version: corrections that never load."""
     data = Dataset(spark, data_dir)
-    return feeds.conflicting_resends(data.typed_transactions(), data.fact())
+    return feeds.conflicting_resends(materialize(data.typed_transactions()), data.fact())
 
 
 CONFLICTING_RESENDS_SQL = f"""

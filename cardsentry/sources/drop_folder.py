@@ -16,7 +16,7 @@ from cardsentry.operators.frames import distinct_days, of_nights
 from cardsentry.schemas import DROP_FEEDS, DROP_TERMINALS, DROP_TRANSACTIONS, LOADED_FILES, Feed
 from cardsentry.session import run_parallel
 from cardsentry.sources import transaction_files, workbooks
-from cardsentry.sources.drops import Delivery
+from cardsentry.sources.drops import Delivery, DropsGone
 from cardsentry.sources.parquet_tables import stream_options
 from cardsentry.storage import file_tree, paths
 from cardsentry.storage.scratch import materialize
@@ -58,6 +58,14 @@ class DropFolder:
         """Archive the files that these nights loaded. One that came too late stays in sight."""
         self.archive(published.read_days(LOADED_FILES, nights))
 
+    def offer_again(self, nights: Collection[date], published: Snapshot) -> None:
+        """Take these nights' files back out of the archive, except those that were sent anew."""
+        loaded, path = published.read_days(LOADED_FILES, nights), F.col("path")
+        moves = loaded.select(backup_path(path).alias("path"), path.alias("target"))
+        file_tree.move_files(moves, self.folder)
+        if gone := loaded.join(self.waiting_files(), "path", "left_anti").first():
+            raise DropsGone(f"{gone['path']} is no longer in the archive")
+
     def archive(self, files: DataFrame) -> int:
         """Move the files to their backup names, skipping those that an earlier attempt moved."""
         moves = files.withColumn("target", backup_path(F.col("path")))

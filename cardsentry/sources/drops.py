@@ -16,6 +16,10 @@ from cardsentry.storage import paths
 from cardsentry.storage.warehouse import Snapshot
 
 
+class DropsGone(RuntimeError):
+    """Drops that a night once loaded no longer exist, so loading it again would lose their rows."""
+
+
 class TableSource(Protocol):
     """Anything that tables can be read from, such as ``Database`` and ``ParquetTables``."""
 
@@ -47,6 +51,9 @@ class DropSource(Protocol):
     def mark_processed(self, nights: Collection[date], published: Snapshot) -> None:
         """Stop offering these published nights. Doing so again is harmless."""
 
+    def offer_again(self, nights: Collection[date], published: Snapshot) -> None:
+        """Make all drops of these processed nights readable again, or raise ``DropsGone``."""
+
 
 class DropTables:
     """Drops that another system has landed as rows dated by ``file_dt``.
@@ -63,8 +70,7 @@ class DropTables:
         return set(map(date.fromisoformat, paths.child_names(self._spark, self._receipts)))
 
     def waiting_nights(self) -> list[date]:
-        nights = distinct_days(union_all(rows.select("file_dt") for rows in self._rows.values()))
-        return sorted(set(nights) - self.processed_nights())
+        return sorted(self._landed_nights() - self.processed_nights())
 
     def read(self, nights: Sequence[date]) -> Delivery:
         return Delivery({feed: of_nights(rows, nights) for feed, rows in self._rows.items()})
@@ -74,3 +80,10 @@ class DropTables:
         for night in nights:
             with suppress(FileExistsError):
                 paths.create_text(self._spark, f"{self._receipts}/{night}", receipt)
+
+    def offer_again(self, nights: Collection[date], published: Snapshot) -> None:
+        if gone := set(nights) - self._landed_nights():
+            raise DropsGone(f"the tables have no rows of {min(gone)}")
+
+    def _landed_nights(self) -> set[date]:
+        return set(distinct_days(union_all(rows.select("file_dt") for rows in self._rows.values())))

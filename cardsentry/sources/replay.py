@@ -13,6 +13,9 @@ from cardsentry.storage import file_tree
 from cardsentry.storage.scratch import new_folder
 from cardsentry.storage.warehouse import Part, read_parts
 
+# The names of a batch's files are held in memory. More files make more batches.
+MAX_FILES_PER_BATCH = 100_000
+
 
 def restore_folder(files: DataFrame) -> DropFolder:
     """A working copy of a drop folder that was captured as a table of files."""
@@ -38,5 +41,5 @@ def as_stream(spark: SparkSession, feed: Feed, parts: list[Part], batches: int)
 
 
 def batch_size(files: int, batches: int) -> int:
-    """How many files to take at a time, to be done in the given number of batches."""
-    return max(1, math.ceil(files / batches))
+    """How many files to take at once, to be done in so many batches if they are not too large."""
+    return min(max(1, math.ceil(files / batches)), MAX_FILES_PER_BATCH)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardsentry.operators import facts, rules
 from cardsentry.operators.frames import union_all
 from cardsentry.operators.holders import HolderTables, earliest_dates, first_entries
-from cardsentry.operators.joins import Lookup, skew_join
+from cardsentry.operators.joins import skew_join
+from cardsentry.operators.lookup import Lookup
 from cardsentry.schemas import (
     COUNT,
     DATE,

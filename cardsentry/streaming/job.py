@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.operators import validation
-from cardsentry.operators.frames import rows_not_in
+from cardsentry.operators.frames import distinct_rows_not_in
 from cardsentry.plans import staging
 from cardsentry.schemas import DROP_TRANSACTIONS, Feed, Table
 from cardsentry.storage.scratch import scratch_scope
@@ -80,5 +80,4 @@ def stage_transactions(update: Update, batch: DataFrame) -> DataFrame:
 
 def append_unseen(update: Update, table: Table, rows: DataFrame, days: list[date]) -> list[Part]:
     """Add those rows to a table of distinct rows that it lacks. They all fall on the given days."""
-    distinct = rows.select(*table.columns).distinct()
-    return update.append(table, rows_not_in(distinct, update.read_days(table, days)))
+    return update.append(table, distinct_rows_not_in(rows, update.read_days(table, days)))

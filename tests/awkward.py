@@ -158,10 +158,13 @@ def _drops(draw: Draws, fact: list[dict]) -> dict[str, list[dict]]:
                 "file_dt": night,
             }
             blacklist.append(draw.spoil(entry, night, ["passport_num"]))
+    # Two more nights consist of one useless row each.
+    only_malformed = {"trans_id": "last", "amt": "NaN", "file_dt": date(2024, 3, 2)}
+    only_undated = {"passport_num": PASSPORTS[0], "file_dt": date(2024, 3, 3)}
     return {
-        "drop_transactions": transactions + transactions[::15],
+        "drop_transactions": transactions + transactions[::15] + [only_malformed],
         "drop_terminals": terminals + terminals[::9],
-        "drop_blacklist": blacklist + [{"passport_num": PASSPORTS[0], "file_dt": date(2024, 3, 3)}],
+        "drop_blacklist": blacklist + [only_undated],
     }
 
 

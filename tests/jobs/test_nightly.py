@@ -12,7 +12,7 @@ from cardsentry.plans import drills
 from cardsentry.plans.history import attach_history
 from cardsentry.plans.nightly import NightlyJob, Step, passes
 from cardsentry.sources.drop_folder import DropFolder
-from cardsentry.sources.drops import DropTables
+from cardsentry.sources.drops import DropsGone, DropTables
 from cardsentry.storage.warehouse import Warehouse
 from tests.drop_files import transaction_file, workbook
 from tests.support import bag, feb, files_in, tuples, write_files
@@ -102,6 +102,29 @@ def test_a_refused_night_waits_and_can_be_loaded_after_later_ones(warehouse, ban
     assert warehouse.read(schemas.REFUSED_NIGHTS).isEmpty()
 
 
+def test_reloading_gives_what_loading_in_order_would_have(warehouse, bank, uninterrupted):
+    job = replace(job_on_tables(warehouse, bank), strict=True)
+    job.catch_up(RUN_TIME)
+    version = warehouse.snapshot().version
+    assert job.reload(feb(27), RUN_TIME) == NIGHTS[1:]
+    assert warehouse.snapshot().version == version + 1
+    assert contents(warehouse) == contents(uninterrupted.warehouse)
+
+
+def test_a_night_is_reloaded_with_its_late_files_but_never_without_old_ones(with_history, tmp_path):
+    warehouse, inbox = with_history, tmp_path / "inbox"
+    job = NightlyJob(warehouse, DropFolder(warehouse.spark, write_files(inbox, FILES)))
+    job.run_night(feb(26), RUN_TIME)
+    write_files(inbox, {"late/transactions_26022024.txt": transaction_file([["late"]])})
+    job.reload(feb(1), RUN_TIME)
+    assert loaded_ids(warehouse) == [("a", feb(26)), ("late", feb(26))]
+    assert tuples(job.drops.waiting_files(), "file_dt") == [(feb(27),)]
+
+    elsewhere = DropFolder(warehouse.spark, write_files(tmp_path / "no archive", {}))
+    with pytest.raises(DropsGone):
+        replace(job, drops=elsewhere).reload(feb(1), RUN_TIME)
+
+
 def test_files_are_archived_only_after_publishing(with_history, bank, tmp_path, caplog):
     warehouse, inbox = with_history, tmp_path / "inbox"
     job = NightlyJob(warehouse, DropFolder(warehouse.spark, write_files(inbox, FILES)), bank)

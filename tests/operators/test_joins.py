@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators import joins
+from cardsentry.operators.lookup import Lookup
 from tests.support import bag, final_plan, tuples
 
 ROWS = 24_000
@@ -21,21 +24,35 @@ def details(spark):
     return spark.range(0, 800, 1, 1).selectExpr(f"{key} as key", "id as detail")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_every_way_of_joining_gives_the_same_rows(spark, shuffling_spark, how):
-    expected = bag(skewed_facts(spark).join(details(spark), "key", how))
-    for session in (spark, shuffling_spark):
-        facts, other = skewed_facts(session), details(session)
-        assert bag(joins.Lookup(other, ["key"]).join(facts, how)) == expected
-        assert bag(joins.skew_join(facts, other, ["key"], how)) == expected
-
-
-@pytest.mark.parametrize("threshold, is_small", [("1m", True), ("1kb", False), ("-1", False)])
-def test_a_lookup_is_broadcast_only_if_it_measures_within_the_limit(spark, threshold, is_small):
+def with_threshold(spark, threshold: str):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    plan = final_plan(joins.Lookup(details(session), ["key"]).join(skewed_facts(session)))
-    assert ("BroadcastHashJoin" in plan, "hashpartitioning" in plan) == (is_small, not is_small)
+    return session
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_every_way_of_joining_gives_the_same_rows(spark, how):
+    expected = bag(skewed_facts(spark).join(details(spark), "key", how))
+    for threshold in ("1m", "2kb", "-1"):
+        session = with_threshold(spark, threshold)
+        assert bag(Lookup(details(session), ["key"]).join(skewed_facts(session), how)) == expected
+    assert bag(joins.skew_join(skewed_facts(session), details(session), ["key"], how)) == expected
+
+
+@pytest.mark.parametrize(
+    "threshold, broadcast_by, is_salted",
+    [("1m", ["key"], False), ("2kb", ["word"], True), ("-1", [], True)],
+)
+def test_only_what_is_within_the_limit_is_broadcast(spark, threshold, broadcast_by, is_salted):
+    session = with_threshold(spark, threshold)
+    plan = final_plan(Lookup(details(session), ["key"]).join(skewed_facts(session)))
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == broadcast_by
+    assert ("salt" in plan) == is_salted
+
+
+def test_a_lookup_refuses_columns_that_it_cannot_measure(spark):
+    with pytest.raises(TypeError, match="cannot measure"):
+        Lookup(details(spark).withColumn("nested", F.array("key")), ["key"])
 
 
 @pytest.mark.parametrize("value", ["id", "'all copies'"])

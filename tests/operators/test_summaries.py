@@ -19,11 +19,11 @@ def numbers(spark, start: int, end: int):
 @pytest.mark.parametrize("key_count", [0, 30, 20_000])
 def test_a_stored_filter_is_small_and_passes_all_keys_but_few_others(spark, tmp_path, key_count):
     keys = numbers(spark, 0, key_count)
-    BloomFilter.write(keys, key_count, str(tmp_path))
+    BloomFilter.of(keys, key_count).write(str(tmp_path))
     assert sum(map(len, files_in(tmp_path).values())) <= 4 * key_count + 1000
     stored = BloomFilter.read(spark, str(tmp_path))
-    assert stored.screen(keys, "number").count() == key_count
-    assert stored.screen(numbers(spark, -50_000, 0), "number").count() <= 500
+    assert stored.screen(keys, ["number"]).count() == key_count
+    assert stored.screen(numbers(spark, -50_000, 0), ["number"]).count() <= 500
 
 
 def test_distinct_counts_ignore_repeats_and_order(spark):
@@ -36,9 +36,11 @@ def test_distinct_counts_ignore_repeats_and_order(spark):
 
 
 def test_heavy_hitters_stand_out_from_many_rare_items(spark):
-    rows = 200_000
+    rows, session = 200_000, spark.newSession()
+    # Leaves some tasks without a sketch, as happens on a large cluster.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     card = "if(id % 3 = 0, 'hot', if(id % 7 = 0, 'warm ' || bigint(sqrt(id % 9000)), string(id)))"
-    fact = spark.range(rows).selectExpr(f"{card} as card_num", "string(null) as terminal")
+    fact = session.range(rows).selectExpr(f"{card} as card_num", "string(null) as terminal")
     counts = Counter(item for (item,) in tuples(fact, "card_num"))
     reported = dict(tuples(traffic.heavy_hitters(fact), "item", "estimate"))
     assert reported.keys() >= {item for item, count in counts.items() if count >= rows / 1000}
