@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators.frames import union_all
 from cardsentry.schemas import AMOUNT_LIMIT, REJECT
-from cardsentry.storage.scratch import materialize
+from cardsentry.storage.scratch import materialize_measuring
 
 # Payments are the baseline; these types get a feature each.
 OPERATION_TYPES = ("WITHDRAW", "DEPOSIT")
@@ -50,6 +50,17 @@ def cases(transactions: DataFrame) -> DataFrame:
     )
 
 
+def trait_counts(history: DataFrame) -> DataFrame:
+    """The ``cases`` and ``rejections`` per combination of traits: a few thousand rows at most.
+
+    Training on these reads the history once, not in every step of the optimiser.
+    """
+    stepped = F.round(F.col("log_amt") * STEPS_PER_LOG_UNIT) / STEPS_PER_LOG_UNIT
+    return history.groupBy(stepped.alias("log_amt"), "band", *OPERATION_TYPES).agg(
+        F.count("*").alias("cases"), F.count_if("rejected").alias("rejections")
+    )
+
+
 def _features() -> list[Column]:
     features = [
         *(F.greatest(F.col("log_amt") - knot, F.lit(0.0)) for knot in AMOUNT_KNOTS),
@@ -67,34 +78,27 @@ class DeclineModel:
     regression: GeneralizedLinearRegressionModel
 
     @classmethod
-    def train(cls, history: DataFrame) -> DeclineModel:
-        """Learn from ``cases``.
+    def train(cls, counts: DataFrame) -> DeclineModel:
+        """Learn from ``trait_counts``. They fit into one partition, where the fit repeats exactly.
 
-        They are first counted per combination of traits, of which there are a few thousand at most.
-        The history is thus read once, not in every step of the optimiser, and the counts fit into
-        one partition, in which the fit repeats exactly. A history too short or too random to show
-        a pattern gives every case the overall rate, rather than a ranking learnt from noise.
+        A history too short or too random to show a pattern gives every case the overall rate,
+        rather than a ranking learnt from noise.
         """
-        stepped = F.round(F.col("log_amt") * STEPS_PER_LOG_UNIT) / STEPS_PER_LOG_UNIT
-        traits = [stepped.alias("log_amt"), "band", *OPERATION_TYPES]
-        counted = history.groupBy("rejected", *traits).agg(F.count("*").alias("weight"))
         # Half a case of each outcome keeps the fit finite when the history lacks one, or is empty.
-        prior = history.sparkSession.sql("select explode(array(true, false)) rejected, 0.5d weight")
-        examples = materialize(
-            union_all([counted, prior])
-            .repartition(1)
-            .sortWithinPartitions(counted.columns)
-            .select(
-                array_to_vector(F.array(*_features())).alias("features"),
-                F.col("rejected").cast("double").alias("label"),
-                "weight",
-            )
+        prior = counts.sparkSession.sql("select 1 as cases, 0.5d as rejections")
+        in_order = union_all([counts, prior]).repartition(1).sortWithinPartitions(counts.columns)
+        stored, total = materialize_measuring(in_order, F.sum("cases"))
+        # The optimiser derives its start from the weights, and diverges if they are large.
+        examples = stored.select(
+            array_to_vector(F.array(*_features())).alias("features"),
+            (F.col("rejections") / F.col("cases")).alias("label"),
+            (F.col("cases") / total).alias("weight"),
         )
         logistic = GeneralizedLinearRegression(
             family="binomial", weightCol="weight", regParam=PENALTY, tol=1e-3
         )
         fitted = logistic.fit(examples)
-        if fitted.summary.nullDeviance - fitted.summary.deviance < SIGNIFICANT_GAIN:
+        if (fitted.summary.nullDeviance - fitted.summary.deviance) * total < SIGNIFICANT_GAIN:
             fitted = logistic.fit(examples, {logistic.regParam: FLAT_PENALTY})
         return cls(fitted)
 

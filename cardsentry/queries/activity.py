@@ -13,7 +13,11 @@ from cardsentry.schemas import DROP_TERMINALS, FACT_TRANSACTIONS
 
 
 def fraud_city_hop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions made within an hour of the same card's use in another city."""
+    """List transactions whose card was in another city up to an hour before.
+
+    Nobody travels that fast, so the card has probably been copied. Two uses in the same second flag
+    each other. A terminal's city is that of its latest listing.
+    """
     data = Dataset(spark, data_dir)
     return card_activity.city_hops(data.fact(), data.terminal_cities())
 
@@ -35,7 +39,11 @@ where there.city <> here.city
 
 
 def fraud_amount_probing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successes that follow three quick rejections of ever smaller amounts on the same card."""
+    """List successes that end a run of three rejections with falling amounts.
+
+    All four fall within twenty minutes on one card, the way someone feels for a balance they do not
+    know.
+    """
     return card_activity.amount_probing(Dataset(spark, data_dir).fact())
 
 
@@ -58,7 +66,11 @@ qualify oper_result = 'SUCCESS' and trans_date <= first_try_dt + interval 1200 s
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's trailing one-hour and one-day activity at every moment it was used."""
+    """For each second in which a card was used, count its uses in the past hour and day.
+
+    With the day's amount and the time of the use before, this is what limits on pace are set and
+    tested against.
+    """
     return card_activity.velocity(Dataset(spark, data_dir).fact())
 
 
@@ -76,7 +88,11 @@ window card as (partition by card_num order by epoch_us(trans_date))
 
 
 def city_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered transactions by day, type and the city their terminal stood in on that day."""
+    """Total up the successful delivered transactions per day, city and type.
+
+    Terminals move, so the city is taken from the latest list up to that day. A row that was merely
+    resent counts once.
+    """
     data = Dataset(spark, data_dir)
     return traffic.city_turnover(data.typed_transactions(), data.well_formed(DROP_TERMINALS))
 
@@ -100,7 +116,10 @@ from placed group by all
 
 
 def unlisted_terminal_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions at terminals that no list names, and that therefore have no city."""
+    """Total up the transactions at terminals that no list names.
+
+    They have no city, so every analysis by place overlooks them.
+    """
     data = Dataset(spark, data_dir)
     return unlisted_terminals(data.fact(), data.well_formed(DROP_TERMINALS))
 
@@ -115,16 +134,27 @@ group by terminal
 
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the cards active per day and trailing week, from stored daily sketches."""
+    """Estimate how many different cards were used on each day and in the week up to it.
+
+    Both come from stored daily sketches, good to about one percent, so a new night is added without
+    reading the old ones.
+    """
     warehouse = Dataset(spark, data_dir).new_warehouse(FACT_TRANSACTIONS)
     return traffic.active_cards(maintenance.refresh_card_sketches(warehouse))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and upper amounts per terminal and type, for setting limits."""
+    """Estimate the typical and the high amounts of each terminal and type of operation.
+
+    The median and the 95th and 99th percentile show where a limit would begin to hit honest use.
+    """
     return traffic.amount_quantiles(Dataset(spark, data_dir).fact())
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards and terminals that carry a thousandth or more of all transactions."""
+    """Name the cards and terminals with a thousandth or more of all transactions.
+
+    They are either suspect or technical, and distort any average. Items somewhat below that share
+    may appear too, and the counts are close estimates.
+    """
     return traffic.heavy_hitters(Dataset(spark, data_dir).fact())

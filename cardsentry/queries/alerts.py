@@ -15,7 +15,10 @@ from cardsentry.queries.dataset import LOADED_THROUGH, Dataset
 def fraud_first_alerts(
     spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH
 ) -> DataFrame:
-    """Every alert once, with the first day it was due, instead of again every night."""
+    """List each alert a single time, with the first report date that would have shown it.
+
+    A work list without the nightly repeats, which also tells how long an alert has been open.
+    """
     data = Dataset(spark, data_dir)
     return alerts.first_alerts(data.fact(), data.holders(), report_dt)
 
@@ -38,7 +41,11 @@ from due where due_on <= {terms.REPORT_DT} group by all
 
 
 def fraud_passport_at_transaction_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passport rule narrowed to transactions made when the passport was already bad."""
+    """List the transactions made while the holder's passport was already expired or barred.
+
+    The report also flags all that a client did before; these are the ones that were wrong when
+    made.
+    """
     data = Dataset(spark, data_dir)
     return alerts.bad_passport_when_used(data.fact(), data.holders())
 
@@ -59,7 +66,11 @@ from uses where expired or barred
 def fraud_report_source_drift(
     spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH
 ) -> DataFrame:
-    """The alerts that appear or vanish when the bank's live tables stand in for the dimensions."""
+    """List the alerts that depend on whether the dimensions or the bank's tables are believed.
+
+    It measures what stale dimensions cost: ``raised`` alerts are being missed, ``cleared`` ones are
+    out of date.
+    """
     data = Dataset(spark, data_dir)
     held = data.holders()
     live = held._replace(**{d.name: conform(data.well_formed(d.feed)) for d in DIMENSIONS})
@@ -82,7 +93,10 @@ select *, 'cleared' from (from held except from live)
 def alert_summary(
     spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH
 ) -> DataFrame:
-    """The fraud report by transaction day and alert type, against each day's whole traffic."""
+    """Total up the alerts per transaction day and rule.
+
+    Each row also has that day's number of transactions, to tell a rise in fraud from a busy day.
+    """
     data = Dataset(spark, data_dir)
     return alerts.daily_summary(data.fact(), data.holders(), report_dt)
 
@@ -103,7 +117,11 @@ from days
 def client_case_list(
     spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH
 ) -> DataFrame:
-    """One case per client with alerts: counts, cards, time span and the money at stake."""
+    """Open one case per alerting client, which is how investigators work.
+
+    A case has the alerts per rule, the cards and the period involved, and the amount that actually
+    went through. Repeated dimension rows do not inflate it.
+    """
     data = Dataset(spark, data_dir)
     return alerts.client_cases(data.fact(), data.holders(), report_dt)
 
@@ -127,7 +145,7 @@ from per_row group by client_id
 def top_alert_terminals(
     spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH
 ) -> DataFrame:
-    """The five terminals in each city that saw the most alerting transactions."""
+    """Name each city's five terminals with the most alerting transactions, for inspection."""
     data = Dataset(spark, data_dir)
     return alerts.top_terminals(data.fact(), data.holders(), data.terminal_cities(), report_dt)
 
@@ -150,7 +168,11 @@ from counted where alerting > 0 qualify place <= 5
 def alert_audit_sample(
     spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH
 ) -> DataFrame:
-    """A repeatable sample of twenty alerts per day and type, with weights to scale findings up."""
+    """Pick twenty alerts of each day and rule for checking by hand.
+
+    The pick follows from a hash of the id, so an auditor can reproduce it. ``weight`` is how many
+    alerts each one stands for.
+    """
     data = Dataset(spark, data_dir)
     return alerts.audit_sample(data.fact(), data.holders(), report_dt)
 
@@ -170,7 +192,11 @@ select *, stratum_size / count(*) over (partition by event_day, event_type) as w
 
 
 def expiry_watchlist(spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH) -> DataFrame:
-    """Cards in use whose contract or holder's passport ends within thirty days."""
+    """List active cards whose contract or passport runs out in the next thirty days.
+
+    Active means used in the last two weeks. Renewing in time saves their holders from being
+    reported.
+    """
     data = Dataset(spark, data_dir)
     return alerts.expiry_watchlist(data.fact(), data.holders(blacklist=False), day)
 

@@ -15,7 +15,10 @@ from cardsentry.storage.scratch import new_folder
 
 
 def append_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blacklist fact after every night has appended the entries dated that very night."""
+    """Extend the blacklist by all waiting nights and return the whole of it.
+
+    Lists repeat recent entries, so each night contributes only those that carry its own date.
+    """
     data = Dataset(spark, data_dir)
     with data.new_warehouse(FACT_BLACKLIST).publishing() as update:
         nights = staging.stage(update, DROP_BLACKLIST, data.read(DROP_BLACKLIST))
@@ -37,7 +40,10 @@ _HOLDERS = """(
 
 
 def blacklist_register(spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH) -> DataFrame:
-    """One row per blacklisted passport: since when it is barred, and how many clients hold it."""
+    """Look the blacklist up by passport: one row each, however often it was entered.
+
+    Tells since when it is listed, whether it is barred on ``day``, and how many clients have it.
+    """
     data = Dataset(spark, data_dir)
     return blacklist.register(data.read(FACT_BLACKLIST), data.read(DIM_CLIENTS), day)
 
@@ -51,7 +57,10 @@ from fact_blacklist e where passport_num is not null group by passport_num
 
 
 def lost_blacklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Barred passports that were listed too late to load, and whether a client escapes by it."""
+    """List the blacklist entries that never load because they came after their own date.
+
+    One with ``holders`` that is not ``otherwise_listed`` is a client who should alert and does not.
+    """
     data = Dataset(spark, data_dir)
     return blacklist.lost_entries(
         data.well_formed(DROP_BLACKLIST), data.read(FACT_BLACKLIST), data.read(DIM_CLIENTS)
@@ -75,7 +84,10 @@ from lost e
 
 
 def blacklist_evasion(spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH) -> DataFrame:
-    """Barred clients whose new passport in the bank would, once merged, end their alerts."""
+    """List barred clients for whom the bank now has a clean passport, or none.
+
+    The next merge would end their alerts without a trace, so someone should look at them first.
+    """
     data = Dataset(spark, data_dir)
     return blacklist.evasions(
         data.read(DIM_CLIENTS), data.well_formed(BANK_CLIENTS), data.read(FACT_BLACKLIST), day
@@ -97,7 +109,10 @@ group by client_id, d.passport_num, s.passport_num
 def misspelt_blacklist_entries(
     spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH
 ) -> DataFrame:
-    """Clients who raise no alert because the blacklist has their passport in another spelling."""
+    """List clients who escape the blacklist because it spells their passport differently.
+
+    The rule compares exactly, and so misses an entry without its blank or its leading zeros.
+    """
     data = Dataset(spark, data_dir)
     return blacklist.misspelt_entries(data.read(FACT_BLACKLIST), data.read(DIM_CLIENTS), day)
 
@@ -115,9 +130,10 @@ group by client_id, k.passport_num
 def blacklist_prescreen(
     spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH, summary_dir: str = ""
 ) -> DataFrame:
-    """Screen the bank's clients with a compact summary of the blacklist that misses no passport.
+    """Check the bank's clients with a Bloom filter of the blacklist, small enough to hand out.
 
-    The summary is written to ``summary_dir``, which must be new, or else to the scratch space.
+    Every barred client is flagged, and a few others; the full list then sets ``confirmed``. The
+    filter is written to ``summary_dir``, which must be new, or else to the scratch space.
     """
     data = Dataset(spark, data_dir)
     entries = data.read(FACT_BLACKLIST)

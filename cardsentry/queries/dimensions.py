@@ -17,7 +17,11 @@ from cardsentry.schemas import BANK_CLIENTS, DIM_CLIENTS, DIM_TERMINALS, DROP_TE
 
 
 def merge_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terminal dimension, built up from empty by merging each night's list in turn."""
+    """Build the terminal dimension from nothing by merging the nightly lists in date order.
+
+    A terminal is stamped with the night that first listed it and the night that last changed it.
+    One that drops off the lists stays.
+    """
     data = Dataset(spark, data_dir)
     with data.new_warehouse().publishing() as update:
         nights = staging.stage(update, DROP_TERMINALS, data.read(DROP_TERMINALS))
@@ -65,17 +69,29 @@ from inserted left join overwritten using (terminal_id)
 
 
 def merge_cards(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The card dimension with the bank's new cards inserted and changed accounts overwritten."""
+    """Merge the bank's cards into their dimension and return all of it.
+
+    Unknown cards are added, and a card that moved to another account is overwritten. The bank does
+    not stamp such changes, so they get the ``run_time``.
+    """
     return _merge(Dataset(spark, data_dir), CARDS, run_time)
 
 
 def merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account dimension with new accounts inserted and changed ends and owners overwritten."""
+    """Merge the bank's accounts into their dimension and return all of it.
+
+    Unknown accounts are added, and a new end of contract or owner overwrites the old one, which is
+    what starts or ends contract alerts. Creation times are kept.
+    """
     return _merge(Dataset(spark, data_dir), ACCOUNTS, RUN_TIME)
 
 
 def merge_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client dimension with new clients inserted and changed personal details overwritten."""
+    """Merge the bank's clients into their dimension and return all of it.
+
+    Unknown clients are added. If any personal detail differs, all of them are taken from the bank's
+    latest such row. Creation times are kept.
+    """
     return _merge(Dataset(spark, data_dir), CLIENTS, RUN_TIME)
 
 
@@ -117,7 +133,10 @@ MERGE_CLIENTS_SQL = f"with {MERGED_DIMENSIONS} from merged_clients"
 
 
 def dimension_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of tonight's merges: new, changed, unchanged and missing keys per dimension."""
+    """Count what the next merges would do, one row per dimension, without writing anything.
+
+    An extract that was cut short or re-encoded shows as a surge of missing or changed keys.
+    """
     data = Dataset(spark, data_dir)
     return union_all(
         audits.change_summary(data.read(d.table), data.well_formed(d.feed), d) for d in DIMENSIONS
@@ -143,7 +162,10 @@ DIMENSION_CHANGE_SUMMARY_SQL = f"with {terms.OFFERED}, {terms.HELD}" + " union a
 
 
 def dimension_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards, accounts and clients that tonight's merges insert or overwrite, key by key."""
+    """List the cards, accounts and clients that the next merges would insert or overwrite.
+
+    These are the keys behind the counts of ``dimension_change_summary``.
+    """
     data = Dataset(spark, data_dir)
     return union_all(
         audits.key_changes(data.read(d.table), data.well_formed(d.feed), d) for d in DIMENSIONS
@@ -162,7 +184,10 @@ DIMENSION_KEY_CHANGES_SQL = f"with {terms.OFFERED}, {terms.HELD}" + " union ".jo
 
 
 def client_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client values that tonight's merge is about to overwrite, field by field."""
+    """List each client detail that differs in the bank, with its old and its new value.
+
+    The merge keeps no history, so this is the only record of what it overwrites.
+    """
     data = Dataset(spark, data_dir)
     return audits.field_changes(data.read(DIM_CLIENTS), data.well_formed(BANK_CLIENTS), CLIENTS)
 
@@ -179,7 +204,11 @@ CLIENT_FIELD_CHANGES_SQL = f"with {terms.OFFERED_CLIENTS}" + " union ".join(
 
 
 def incremental_extract_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account and client changes that an extract of only recently stamped rows would miss."""
+    """List the changes that would be lost if only newly stamped bank rows were extracted.
+
+    One row per new or changed account or client whose stamp is no later than the dimension's
+    latest. While there are any, the extract has to stay a full one.
+    """
     data = Dataset(spark, data_dir)
     return union_all(
         audits.incremental_misses(data.read(d.table), data.well_formed(d.feed), d)
@@ -203,7 +232,11 @@ INCREMENTAL_EXTRACT_MISSES_SQL = f"with {_STAMPED_TABLES}" + " union ".join(
 
 
 def vanished_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards, accounts and clients that the bank no longer has but the warehouse still uses."""
+    """List the keys that a dimension still holds although the bank has dropped them.
+
+    Merges delete nothing, so these cards, accounts and clients go on raising alerts with stale
+    details.
+    """
     data = Dataset(spark, data_dir)
     return union_all(
         audits.vanished_keys(data.read(d.table), data.read(d.feed), d) for d in DIMENSIONS
@@ -227,7 +260,11 @@ VANISHED_DIMENSION_KEYS_SQL = f"with {terms.HELD}" + " union all ".join(
 
 
 def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension keys held more than once, which multiply alerts, and their rival versions."""
+    """List the keys that have several rows in their dimension.
+
+    Each extra row repeats the key's alerts. ``versions`` is 1 for mere copies, and more where the
+    rows contradict each other.
+    """
     data = Dataset(spark, data_dir)
     return union_all(audits.duplicate_keys(data.read(d.table), d) for d in DIMENSIONS)
 
@@ -243,7 +280,11 @@ DUPLICATE_DIMENSION_KEYS_SQL = f"with {terms.HELD}" + " union all ".join(
 
 
 def terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each terminal's versions and the nights they were valid, rebuilt from the nightly lists."""
+    """Turn the nightly lists into one row per terminal and stretch of unchanged details.
+
+    The dimension knows only where a terminal stands now; this tells where it stood before. A night
+    without a listing does not end a stretch.
+    """
     return terminals.history(Dataset(spark, data_dir).well_formed(DROP_TERMINALS))
 
 

@@ -29,7 +29,10 @@ FIRST_INBOX_NIGHT = date(2024, 3, 4)
 
 
 def drop_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which nights wait in each office's folder, and whether all three files have come."""
+    """Show who has delivered what: one row per office folder and night.
+
+    It goes by file names alone, so it can tell before a load whose files are still missing.
+    """
     files = Dataset(spark, data_dir).read(INBOX_FILES)
     return deliveries.inventory(files.withColumn("size_bytes", F.length("content")))
 
@@ -54,17 +57,28 @@ group by folder, report_dt
 
 
 def read_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of all transaction files as raw text fields. Over-long lines are quarantined."""
+    """The data lines of all transaction files, split into seven raw text fields.
+
+    Nothing is typed or trimmed yet, so ids keep their leading zeros. A line with too many fields
+    cannot be assigned to columns, and is quarantined with its path.
+    """
     return _readable_rows(Dataset(spark, data_dir), DROP_TRANSACTIONS)
 
 
 def read_terminal_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all terminal workbooks. Damaged ones and missing sheets are listed aside."""
+    """The rows of all terminal lists, as text, with their file and its date.
+
+    A workbook that is damaged or lacks the sheet gives no rows at all and is quarantined by path.
+    """
     return _readable_rows(Dataset(spark, data_dir), DROP_TERMINALS)
 
 
 def read_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all blacklist workbooks. Damaged ones and missing sheets are listed aside."""
+    """The entries of all blacklist workbooks, with their file and its date.
+
+    Offices enter dates as day numbers or as text, and both are understood. A workbook that is
+    damaged or lacks the sheet gives no rows and is quarantined by path.
+    """
     return _readable_rows(Dataset(spark, data_dir), DROP_BLACKLIST)
 
 
@@ -80,7 +94,7 @@ def _readable_rows(data: Dataset, feed: Feed) -> DataFrame:
 
 
 def unreadable_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What to ask the offices to send again: damaged workbooks, missing sheets, over-long lines."""
+    """List what offices must send again: damaged workbooks, missing sheets, over-long lines."""
     files = Dataset(spark, data_dir).read(INBOX_FILES)
     return (
         union_all(drop_folder.parse_contents(files, feed) for feed in DROP_FEEDS)
@@ -90,7 +104,10 @@ def unreadable_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def office_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each office's files are well-formed, malformed and unreadable."""
+    """Count the well-formed, malformed and unreadable rows of each delivered file.
+
+    It shows which offices keep strict nights from loading. A file without any row is not listed.
+    """
     files = Dataset(spark, data_dir).read(INBOX_FILES)
     return union_all(
         deliveries.office_quality(drop_folder.parse_contents(files, feed), feed)
@@ -101,7 +118,11 @@ def office_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_processed_drops(
     spark: SparkSession, data_dir: str, night: date = FIRST_INBOX_NIGHT
 ) -> DataFrame:
-    """Archive a published night in a working copy of the folder; tell where each file ends up."""
+    """Archive one night's files in a working copy of the folder and account for every file.
+
+    Archiving is what keeps a night from being offered again. Each row gives a file's old path,
+    where it now lies and its size there; other nights and strays stay put.
+    """
     captured, path = Dataset(spark, data_dir).read(INBOX_FILES), F.col("path")
     folder = replay.restore_folder(captured)
     drops = captured.where(is_drop_file(path, *DROP_FEEDS))

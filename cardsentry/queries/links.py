@@ -25,7 +25,11 @@ links as (
 
 
 def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of clients connected by shared passports or phones, over any number of steps."""
+    """Assign each client to the group that shared passports and phones tie them to.
+
+    One person behind many ids, or a ring, shows as a large group. Empty values and the placeholder
+    phone tie nobody; a group is named by its least id.
+    """
     return links.identity_groups(Dataset(spark, data_dir).read(DIM_CLIENTS))
 
 
@@ -44,7 +48,10 @@ from reached group by origin
 def blacklist_link_distance(
     spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH
 ) -> DataFrame:
-    """How many shared passports or phones lie between each client and a blacklisted one."""
+    """For clients tied to a barred one by passports and phones, count the steps between them.
+
+    The nearer they are, the more they deserve a look. Clients with no such tie are left out.
+    """
     data = Dataset(spark, data_dir)
     return links.distance_to_barred(data.read(DIM_CLIENTS), data.read(FACT_BLACKLIST), day)
 
@@ -63,14 +70,21 @@ from walks qualify row_number() over (partition by client_id order by distance,
 
 
 def client_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People registered under two client ids: the same birth date and nearly the same name."""
+    """Pair up clients who were born on the same day and whose names are two typos apart at most.
+
+    A second registration under another passport would shield a barred person from the rules.
+    """
     return links.name_matches(Dataset(spark, data_dir).read(DIM_CLIENTS))
 
 
 def terminal_risk_propagation(
     spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH
 ) -> DataFrame:
-    """Terminals scored by the risk that spreads to them from the cards of blacklisted holders."""
+    """Score each terminal by how close it is, through shared cards, to barred holders.
+
+    Risk flows from their cards to terminals and on to other cards, ten times over, so a terminal
+    can score high without having seen a barred card itself.
+    """
     data = Dataset(spark, data_dir)
     return links.terminal_risk(data.fact(), data.holders(), day)
 

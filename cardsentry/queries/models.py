@@ -20,25 +20,34 @@ HELD_OUT_FROM = datetime(2024, 2, 19)
 def decline_risk_model(
     spark: SparkSession, data_dir: str, score_from: datetime = HELD_OUT_FROM, model_dir: str = ""
 ) -> DataFrame:
-    """Learn from earlier transactions, and give the later ones their risk of rejection.
+    """Train on earlier transactions and give each later one its probability of rejection.
 
-    The model is saved to ``model_dir``, which must be new, or else to the scratch space.
-    ``DeclineModel.load`` reads it back, to score further nights without training.
+    A success that scores high, or a rejection that scores low, is worth a look. The model is saved
+    to ``model_dir``, which must be new, or else to the scratch space. ``DeclineModel.load`` reads
+    it back, to score further nights without training.
     """
     cases = materialize(declines.cases(Dataset(spark, data_dir).fact()))
     is_past = F.col("started") < time_literal(score_from)
-    model = declines.DeclineModel.train(cases.where(is_past))
+    model = declines.DeclineModel.train(declines.trait_counts(cases.where(is_past)))
     model.save(model_dir or new_folder(spark, "decline-model"))
     return model.score(cases.where(~is_past)).select("trans_id", "rejected", "score")
 
 
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of cards, by activity, amounts, use at night and rejections."""
+    """Sort the cards with five or more transactions into five groups that behave alike.
+
+    Use, size of amounts, night hours and rejections weigh the same. A card is better compared with
+    its group than with all cards.
+    """
     return segments.segment(segments.card_behaviour(Dataset(spark, data_dir).fact()))
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new transactions, scored by how unusual their amount, hour and city are for the card."""
+    """Score each new transaction by how unlike its card's past it is.
+
+    This catches misuse of a valid card, which neither rule can. The score is the sum of three
+    parts, for amount, hour and city, that tell what was unusual.
+    """
     data = Dataset(spark, data_dir)
     habits = anomalies.Habits.learn(data.fact(), data.terminal_cities())
     delivered = materialize(data.typed_transactions())

@@ -25,7 +25,11 @@ def _drops(data: Dataset, warehouse: Warehouse) -> DropTables:
 
 
 def nightly_run(spark: SparkSession, data_dir: str, night: date = NEXT_NIGHT) -> DataFrame:
-    """Load one night into the warehouse, publish it, and return its fraud report."""
+    """Run the job for one night and return the report it published.
+
+    Drops and bank tables are staged, the four dimensions merged and both facts extended before the
+    rules run, so the report already sees that night's changes. Bad rows are quarantined.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(*HISTORY_TABLES)
     NightlyJob(warehouse, _drops(data, warehouse), data).run_night(night, run_time_of(night))
@@ -52,7 +56,11 @@ NIGHTLY_RUN_SQL = f"with {_ONE_NIGHT} from report"
 
 
 def nightly_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the earliest night in a real drop folder, archive its files, and return its report."""
+    """Run the job on real files: the earliest night that has a list of terminals.
+
+    The captured folder is restored to the scratch space first. All offices' files of that night
+    load together and are archived once it is published; without such a night the report is empty.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(*HISTORY_TABLES)
     job = NightlyJob(warehouse, replay.restore_folder(data.read(INBOX_FILES)), data)
@@ -64,7 +72,11 @@ def nightly_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_report_changes(
     spark: SparkSession, data_dir: str, night: date = NEXT_NIGHT
 ) -> DataFrame:
-    """Load one night, and return only what its report adds to or drops from the day before's."""
+    """Load one night and return only what its report changes against the day before's.
+
+    Reports repeat every old alert, which buries the new ones. A row here is an alert whose number
+    of occurrences has gone up or down.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(*HISTORY_TABLES)
     previous = maintenance.report(warehouse, night - timedelta(days=1))
@@ -84,7 +96,11 @@ from reports group by all having previous_rows <> current_rows
 def nightly_catch_up(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Work off every waiting night in date order after an outage, and return all their reports."""
+    """Clear a backlog of nights and return the report of each.
+
+    The bank's tables are merged once. The nights share their passes over the fact, but each report
+    sees only what was delivered up to its own night, and each is published by itself.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(*HISTORY_TABLES)
     NightlyJob(warehouse, _drops(data, warehouse), data).catch_up(run_time)
@@ -104,7 +120,11 @@ from {terms.judged("covered", "file_dt", "loaded_blacklist")}
 
 
 def nightly_restart(spark: SparkSession, data_dir: str, night: date = NEXT_NIGHT) -> DataFrame:
-    """A drill: stop a night before and after publishing, and count what readers see each time."""
+    """A recovery drill: crash a night twice and count what readers see each time.
+
+    The first stop comes just before publishing, the second just after. One row per table shows that
+    the first leaves no trace, and that finishing after the second adds nothing.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(*HISTORY_TABLES)
     job, run_time = NightlyJob(warehouse, _drops(data, warehouse), data), run_time_of(night)
@@ -143,7 +163,11 @@ from counts
 
 
 def first_load(spark: SparkSession, data_dir: str, night: date = NEXT_NIGHT) -> DataFrame:
-    """Set up an empty warehouse, load its first night, and count the rows of its tables."""
+    """Start a warehouse from nothing, load its first night and count each table's rows.
+
+    An empty fact admits rows without an id, which then block later nights; see
+    ``unblock_first_load``.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse()
     warehouse.set_up()
@@ -159,7 +183,11 @@ select table_name, rows_after as row_count from counts
 
 
 def strict_night_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all nights strictly, one malformed row refusing its night, and tell how each went."""
+    """Load the backlog with no tolerance for bad rows, and tell how each night went.
+
+    For when half a night is worse than none. A night with any malformed drop row is refused and
+    keeps waiting, while the nights after it go ahead.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(FACT_TRANSACTIONS)
     NightlyJob(warehouse, _drops(data, warehouse), strict=True).catch_up(RUN_TIME)
@@ -193,7 +221,11 @@ from gated g
 
 
 def import_warehouse_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the existing tables into a warehouse, the facts by day, and total up the copy."""
+    """Copy a predecessor's tables into a warehouse and return the copy's control totals.
+
+    Facts are stored by day. The rows and amounts per table and day are counted from the copy, to be
+    held against those of the old system.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse()
     history.import_history(warehouse, data)

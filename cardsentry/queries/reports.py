@@ -16,7 +16,11 @@ from cardsentry.schemas import DIM_CARDS, FACT_BLACKLIST, HISTORY_TABLES
 
 
 def fraud_report(spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH) -> DataFrame:
-    """The fraud report of one date over all facts: expired contracts and bad passports."""
+    """Write the fraud report of one date and return it.
+
+    Every transaction ever loaded is judged by both rules, once per chain from its card to a holder.
+    Writing a date again replaces that report and no other.
+    """
     return maintenance.report(Dataset(spark, data_dir).new_warehouse(*HISTORY_TABLES), report_dt)
 
 
@@ -29,7 +33,11 @@ select {terms.ALERT}, {terms.REPORT_DT} as report_dt from alerts
 def fraud_expired_contract(
     spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH
 ) -> DataFrame:
-    """Report every transaction made after its account's contract ended."""
+    """Write and return the alerts of type 2: cards used after their account's contract ended.
+
+    The contract is over from the first second of ``valid_to``. An alert stands even if the client
+    is unknown, and then has no personal details.
+    """
     tables = [table for table in HISTORY_TABLES if table is not FACT_BLACKLIST]
     warehouse = Dataset(spark, data_dir).new_warehouse(*tables)
     return maintenance.report(warehouse, report_dt, [EXPIRED_CONTRACT])
@@ -41,7 +49,11 @@ FRAUD_EXPIRED_CONTRACT_SQL = FRAUD_REPORT_SQL + "where event_type = '2'"
 def fraud_passport(
     spark: SparkSession, data_dir: str, report_dt: date = LOADED_THROUGH
 ) -> DataFrame:
-    """Report every transaction of a client whose passport is expired or barred on that date."""
+    """Write and return the alerts of type 1: cards whose holder has no good passport.
+
+    It is judged as of ``report_dt``, so once it has expired or been blacklisted, all the holder's
+    transactions alert, earlier ones too.
+    """
     warehouse = Dataset(spark, data_dir).new_warehouse(*HISTORY_TABLES)
     return maintenance.report(warehouse, report_dt, [BAD_PASSPORT])
 
@@ -52,7 +64,11 @@ FRAUD_PASSPORT_SQL = FRAUD_REPORT_SQL + "where event_type = '1'"
 def fraud_report_backfill(
     spark: SparkSession, data_dir: str, last_dt: date = LOADED_THROUGH, days: int = 7
 ) -> DataFrame:
-    """Rebuild the daily reports of the last days from the present warehouse, in one job."""
+    """Write the reports of the last days, a week by default, from a single join.
+
+    For filling a gap in the reports. Each covers the transactions made by its date, but goes by
+    today's dimensions, as no older ones are kept.
+    """
     warehouse = Dataset(spark, data_dir).new_warehouse(*HISTORY_TABLES)
     return maintenance.backfill_reports(warehouse, [last_dt - timedelta(n) for n in range(days)])
 
@@ -66,7 +82,11 @@ select {terms.ALERT}, report_dt from {terms.judged("covered", "report_dt")}
 
 
 def card_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every card with its account, its client and the date its holder is blacklisted from."""
+    """Follow each card to its account, its client and the client's blacklist date.
+
+    This is what the rules know of a card, and the place to look up why it alerts or does not. A
+    chain that breaks off ends in nulls.
+    """
     return holder_chains(Dataset(spark, data_dir).holders())
 
 
@@ -79,7 +99,10 @@ from chains
 
 
 def broken_holder_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards that the rules cannot fully judge, because card, account or client is unknown."""
+    """Total up the cards in use that lead to no client, and say which link is missing.
+
+    The rules are blind to such traffic, wholly or in part.
+    """
     data = Dataset(spark, data_dir)
     return broken_chains(data.fact(), data.holders(blacklist=False))
 
@@ -100,7 +123,10 @@ group by card_num
 
 
 def misspelt_card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic that escapes both rules because a known card came in another spelling."""
+    """Total up the unknown card numbers that are a known card in another spelling.
+
+    Only trailing blanks are ignored in matching, so this traffic escapes both rules.
+    """
     data = Dataset(spark, data_dir)
     return misspelt_cards(data.fact(), data.read(DIM_CARDS))
 

@@ -13,7 +13,11 @@ from cardsentry.schemas import DROP_TRANSACTIONS, FEEDS
 
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed rows of all transaction drops, with the types of the fact table."""
+    """The delivered transactions that can be loaded, with real times and amounts.
+
+    Rows that are too wide or unreadable are left to ``reject_transactions``, so that one of them
+    cannot fail a night. Repeats and resent ids are still in.
+    """
     return Dataset(spark, data_dir).typed_transactions()
 
 
@@ -21,7 +25,11 @@ STAGE_TRANSACTIONS_SQL = f"with {terms.TYPED} from typed"
 
 
 def reject_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the malformed transaction rows by night, raw, with every column at fault."""
+    """Quarantine the delivered transactions that cannot be loaded, and return them.
+
+    They are stored by night, exactly as they came, and ``bad_columns`` names everything that the
+    sender has to correct.
+    """
     data = Dataset(spark, data_dir)
     with data.new_warehouse().publishing() as update:
         quarantine(update, DROP_TRANSACTIONS, data.read(DROP_TRANSACTIONS))
@@ -35,7 +43,11 @@ select {terms.TRANSACTION}, file_dt, bad_columns from checked where bad_columns
 
 
 def width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every incoming text column, and the report's full name, against its declared width."""
+    """Measure every incoming text column against the width the warehouse allows it.
+
+    One row per column tells how many values would be refused and how wide the column would have to
+    be. The report's full name is included, since three names that fit can outgrow it.
+    """
     data = Dataset(spark, data_dir)
     return union_all(feeds.width_violations(data.read(feed), feed) for feed in FEEDS)
 
@@ -55,12 +67,20 @@ WIDTH_VIOLATIONS_SQL = " union all ".join(
 
 
 def approx_drop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each column of each night's transaction drop, to notice a feed that changed."""
+    """Describe each raw transaction column night by night: nulls, lengths and variety.
+
+    A jump from one night to the next gives away a sender's new format. Only ``distinct_values`` is
+    an estimate, good to about one percent.
+    """
     return feeds.column_profile(Dataset(spark, data_dir).read(DROP_TRANSACTIONS), DROP_TRANSACTIONS)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late each night's transactions came, to choose how long a day stays open."""
+    """Break each night's transactions down by the days between their time and their file.
+
+    ``cumulative_share`` tells how much is in after so many days, and thus when a day's totals can
+    be taken as final.
+    """
     return feeds.late_arrivals(Dataset(spark, data_dir).typed_transactions())
 
 

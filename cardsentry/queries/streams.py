@@ -36,7 +36,11 @@ def _streamed_facts(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_nightly_reports(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Follow the drop folder as offices deliver in any order, and return every night's report."""
+    """Run the nightly job as a stream over the drop folder, and return every night's report.
+
+    Nothing waits for the slowest office: a late file is added to its own night, and the reports
+    from then on are replaced.
+    """
     data = Dataset(spark, data_dir)
     files = data.read(INBOX_FILES)
     job = nightly.follow_folder(
@@ -50,7 +54,11 @@ def stream_nightly_reports(spark: SparkSession, data_dir: str, batches: int = 2)
 
 
 def stream_drop_folder(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Load transaction files as they arrive, out of date order, and return the rows added."""
+    """Load transaction files as they turn up in a folder, and return the rows added.
+
+    An id ends up under the earliest night that has it, even if that night's file comes last. A file
+    is archived once its rows are published.
+    """
     data = Dataset(spark, data_dir)
     warehouse, files = data.new_warehouse(FACT_TRANSACTIONS), data.read(INBOX_FILES)
     wanted = files.where(is_drop_file(F.col("path"), DROP_TRANSACTIONS)).count()
@@ -60,7 +68,11 @@ def stream_drop_folder(spark: SparkSession, data_dir: str, batches: int = 2) ->
 
 
 def stream_append_restart(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """A drill: stop the transaction stream between storing a batch and noting it, then resume."""
+    """A recovery drill: crash the transaction stream halfway and let it resume.
+
+    The stop falls after a batch is stored and before Spark notes that, so the batch is delivered
+    twice. The totals per night show that it counts once.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(FACT_TRANSACTIONS)
     job = transactions.from_rows(warehouse, data.stream(DROP_TRANSACTIONS, batches))
@@ -86,7 +98,11 @@ from appended group by load_dt
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Raise both kinds of alert on transactions as they arrive."""
+    """Apply both rules to transactions on arrival, hours before the nightly report would.
+
+    Each is judged on the date of its file, by the dimensions as they stand. No alert is raised
+    twice.
+    """
     data = Dataset(spark, data_dir)
     arrivals = data.stream(DROP_TRANSACTIONS, batches)
     job = alerts.live_alerts(data.new_warehouse(), arrivals, data.holders())
@@ -101,7 +117,10 @@ from {terms.judged("typed join chains using (card_num)", "file_dt")}
 
 
 def stream_blacklist_recheck(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """When a passport is newly barred, pull up its holders' past transactions at once."""
+    """Open a case for each client whose passport joins the blacklist, as entries arrive.
+
+    The case already has the number, amount and latest time of the client's past transactions.
+    """
     data = Dataset(spark, data_dir)
     arrivals = data.stream(DROP_BLACKLIST, batches)
     job = alerts.blacklist_cases(data.new_warehouse(), arrivals, data.holders(), data.fact())
@@ -125,7 +144,10 @@ group by all
 
 
 def stream_terminal_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Keep a current terminal table from the stream of nightly lists."""
+    """Maintain one row per terminal from lists that arrive in any order.
+
+    The list with the latest date wins, not the one that came last.
+    """
     data = Dataset(spark, data_dir)
     arrivals = data.stream(DROP_TERMINALS, batches)
     job = terminals.current_terminals(data.new_warehouse(), arrivals)
@@ -143,7 +165,11 @@ qualify row_number() over (
 
 
 def stream_terminal_hourly(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Keep hourly traffic and rejection totals per terminal, absorbing late and resent rows."""
+    """Maintain each terminal's transactions, rejections and amount per clock hour.
+
+    For noticing a terminal that fails or is abused. A resent row counts once; one more than three
+    days older than its file is set aside.
+    """
     data = Dataset(spark, data_dir)
     arrivals = data.stream(DROP_TRANSACTIONS, batches)
     job = terminals.hourly_totals(data.new_warehouse(), arrivals)
@@ -163,7 +189,10 @@ from counted group by all
 
 
 def stream_card_bursts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Detect bursts of rapid use of one card, even when a burst spans files."""
+    """Maintain the runs of five or more uses of a card with at most two minutes between them.
+
+    Such a pace suggests a script or a thief in a hurry. A late row can lengthen a run or join two.
+    """
     data = Dataset(spark, data_dir)
     arrivals = data.stream(DROP_TRANSACTIONS, batches)
     return _drained(bursts.card_bursts(data.new_warehouse(), arrivals), bursts.CARD_BURSTS)

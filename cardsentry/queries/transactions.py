@@ -17,7 +17,11 @@ from cardsentry.storage.scratch import materialize
 
 
 def append_transactions(spark: SparkSession, data_dir: str, night: date = NEXT_NIGHT) -> DataFrame:
-    """Append one night's transactions whose ids are not loaded yet, and return them as stored."""
+    """Add one night's new transactions to the fact and return them as stored.
+
+    Offices resend, so a row is new only if the fact lacks its id. The check follows SQL's ``NOT
+    IN``: a null id in the fact keeps everything out.
+    """
     data = Dataset(spark, data_dir)
     with data.new_warehouse(FACT_TRANSACTIONS).publishing() as update:
         staging.stage(update, DROP_TRANSACTIONS, of_nights(data.read(DROP_TRANSACTIONS), [night]))
@@ -33,7 +37,10 @@ where file_dt = date '{NEXT_NIGHT}' and trans_id not in (select trans_id from fa
 
 
 def append_transactions_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all waiting nights at once, each id from the first night that delivered it."""
+    """Add the new transactions of all waiting nights in one pass and return them as stored.
+
+    An id that several nights deliver loads under the earliest, as it would have night by night.
+    """
     data = Dataset(spark, data_dir)
     with data.new_warehouse(FACT_TRANSACTIONS).publishing() as update:
         nights = staging.stage(update, DROP_TRANSACTIONS, data.read(DROP_TRANSACTIONS))
@@ -75,7 +82,11 @@ from admitted group by file_dt
 
 
 def deduplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the fact with one row per id, without the repeats that come within a single file."""
+    """Store and return a copy of the fact in which each id occurs once.
+
+    The load checks ids only against earlier nights, so repeats within a night get in. The earliest
+    row stands for its id; rows without an id go to a table of their own.
+    """
     warehouse = Dataset(spark, data_dir).new_warehouse(FACT_TRANSACTIONS)
     return maintenance.deduplicate_transactions(warehouse)
 
@@ -91,7 +102,11 @@ qualify row_number() over (partition by trans_id order by {terms.TRANSACTION}) =
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every delivered row of every night, with control sums of the new ones."""
+    """Explain, night by night, the gap between the rows delivered and the rows that load.
+
+    Every row is counted once, as malformed, without id, known to the fact, resent or new. The new
+    ones' ids and amount serve as control sums.
+    """
     data = Dataset(spark, data_dir)
     return feeds.reconciliation(data.read(DROP_TRANSACTIONS), data.fact())
 
@@ -121,7 +136,10 @@ from classed group by file_dt
 
 
 def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resent transactions that differ from their first version: corrections that never load."""
+    """List resent transactions that match none of the rows first delivered under their id.
+
+    The load takes any resend for a repeat, so these corrections would never reach the fact.
+    """
     data = Dataset(spark, data_dir)
     return feeds.conflicting_resends(materialize(data.typed_transactions()), data.fact())
 

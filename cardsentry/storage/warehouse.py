@@ -6,6 +6,7 @@ leaves nothing visible.
 
     <root>/versions/00000042.json
     <root>/tables/<table>/<write>/[part_day=2024-02-26/]*.parquet
+    <root>/tables/<feed>/<write>/part_table=<its staging or quarantine>/[part_day=...]/*.parquet
 """
 
 from __future__ import annotations

@@ -39,14 +39,14 @@ BLACKLIST_CASES = Table("blacklist_cases", {**texts(*CASE_KEY), **CASE_FINDINGS}
 
 
 def live_alerts(warehouse: Warehouse, arrivals: DataFrame, tables: HolderTables) -> StreamJob:
-    """Judge arriving transactions by both rules, each on the date of its file; no alert twice.
+    """Check arriving transactions by both rules, each on the date of its file; no alert twice.
 
     The holders are looked up as they were when the job started.
     """
     holders = earliest_dates(tables, by=rules.CLIENT_DETAILS)
     lookup = Lookup(holders.where(rules.has_an_end()), ["card_num"])
 
-    def judge(update: Update, batch: DataFrame) -> None:
+    def raise_alerts(update: Update, batch: DataFrame) -> None:
         rows = stage_transactions(update, batch)
         joined = lookup.join(rows.select("trans_id", "card_num", "trans_date", "file_dt"))
         found = rules.one_row_per_rule(joined, F.col("file_dt")).withColumnsRenamed(
@@ -54,7 +54,7 @@ def live_alerts(warehouse: Warehouse, arrivals: DataFrame, tables: HolderTables)
         )
         append_unseen(update, LIVE_ALERTS, found, update.days(DROP_TRANSACTIONS.staging))
 
-    return StreamJob("live_alerts", warehouse, arrivals, judge)
+    return StreamJob("live_alerts", warehouse, arrivals, raise_alerts)
 
 
 def blacklist_cases(

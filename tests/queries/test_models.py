@@ -56,6 +56,25 @@ def test_decline_scores_are_probabilities(query, result, tables, data_dir):
         assert sum(scores) == pytest.approx(sum(outcomes), abs=0.03 * len(scores))
 
 
+def test_a_billion_times_the_history_teaches_the_same(spark, folder_of):
+    cases = declines.cases(Dataset(spark, folder_of("sf0.001")).fact())
+    counts = declines.trait_counts(cases)
+    grown = counts.withColumns({name: counts[name] * 10**9 for name in ("cases", "rejections")})
+    scores, grown_scores = (
+        dict(tuples(declines.DeclineModel.train(history).score(cases), "trans_id", "score"))
+        for history in (counts, grown)
+    )
+    assert np.mean([abs(grown_scores[case] - score) for case, score in scores.items()]) < 0.002
+
+
+@pytest.mark.parametrize("outcome, rate", [("SUCCESS", 0), ("REJECT", 1)])
+def test_a_history_of_one_outcome_predicts_that_outcome(spark, folder_of, outcome, rate):
+    fact = Dataset(spark, folder_of("sf0.001")).fact()
+    cases = declines.cases(fact.withColumn("oper_result", F.lit(outcome)))
+    scores = declines.DeclineModel.train(declines.trait_counts(cases)).score(cases)
+    assert all(0 < abs(score - rate) < 0.01 for (score,) in tuples(scores, "score"))
+
+
 def test_a_saved_model_scores_alike_and_never_saw_the_scored_outcomes(spark, folder_of, tmp_path):
     def hidden(row: dict) -> dict:
         return row | {"oper_result": "REJECT"} if row["trans_id"] in held_out else row
