@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.functions.text import bare_number
+from cardsentry.functions.text import usual_passport_form
 from cardsentry.functions.times import date_literal
 from cardsentry.operators.bloom import BloomFilter
 from cardsentry.operators.frames import union_all
@@ -75,18 +75,18 @@ def evasions(held: DataFrame, offered: DataFrame, blacklist: DataFrame, day: dat
 
 
 def misspelt_entries(blacklist: DataFrame, clients: DataFrame, day: date) -> DataFrame:
-    """Clients who escape the blacklist only because it spells their passport differently.
-
-    The rule compares exactly, but a number typed without its blank, or into a numeric cell that
-    drops its leading zeros, is still that passport. ``listed_as`` is the least such spelling.
-    """
-    barred, number = barred_on(blacklist, day), bare_number("passport_num").alias("number")
-    spellings = barred.groupBy(number).agg(
-        F.min("passport_num").alias("listed_as"), F.min("blacklisted_from").alias("barred_from")
+    """The numbers barred on ``day`` that are ``listed_as`` other than in their usual form."""
+    listed_as, passport = F.col("listed_as"), F.col("passport_num")
+    entries = (
+        barred_on(blacklist, day)
+        .toDF("listed_as", "barred_from")
+        .withColumn("passport_num", usual_passport_form(listed_as))
     )
-    holders = clients.select("client_id", "passport_num", number).dropna()
-    alike = skew_join(holders, spellings, ["number"]).drop("number").distinct()
-    return skew_join(alike, barred, PASSPORT, "left_anti").select(alike.columns)
+    correct = entries.where(listed_as == passport).select(passport, F.lit(True).alias("is_correct"))
+    misspelt = skew_join(entries.where(listed_as != passport), correct, PASSPORT, "left")
+    otherwise_barred = F.col("is_correct").isNotNull().alias("otherwise_barred")
+    found = misspelt.select(passport, listed_as, "barred_from", otherwise_barred)
+    return _with_holders(found, clients)
 
 
 def write_summary(blacklist: DataFrame, day: date, folder: str) -> BloomFilter:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.text import bare_number, card_key
+from cardsentry.functions.text import card_key, without_blanks
 from cardsentry.operators import facts
 from cardsentry.operators.dimensions import Dimension, compare, conform
 from cardsentry.operators.frames import union_all
@@ -116,9 +116,9 @@ def broken_chains(fact: DataFrame, tables: HolderTables) -> DataFrame:
 def misspelt_cards(fact: DataFrame, cards: DataFrame) -> DataFrame:
     """Card numbers in use that are unknown only by their spelling, so that no rule judges them.
 
-    ``known_as`` is the least card of the dimension with the same digits.
+    ``known_as`` is the least card of the dimension that differs from it in blanks alone.
     """
-    known, number = cards.select(card_key()).distinct(), bare_number("card_num").alias("number")
+    known, number = cards.select(card_key()).distinct(), without_blanks("card_num").alias("number")
     spellings = known.groupBy(number).agg(F.min("card_num").alias("known_as"))
     unknown = facts.card_totals(fact).join(known, "card_num", "left_anti")
     matched = skew_join(unknown.select("*", number), spellings, ["number"])

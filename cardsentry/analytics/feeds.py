@@ -128,7 +128,7 @@ def id_check_dry_run(delivered: DataFrame, fact: DataFrame) -> DataFrame:
     is_offered = F.col("is_offered")
     checked = delivered.withColumn("is_offered", ~validation.is_malformed(DROP_TRANSACTIONS))
     rows = checked.select("trans_id", "file_dt", is_offered)
-    if fact.isEmpty():
+    if facts.is_empty(fact):
         passes = is_offered
     elif facts.is_blocked(fact):
         passes = F.lit(False)

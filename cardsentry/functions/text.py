@@ -21,10 +21,16 @@ def card_key() -> Column:
     return F.rtrim("card_num").alias("card_num")
 
 
-def bare_number(text: Column | str) -> Column:
-    """A card or passport number without blanks and leading zeros, as a spreadsheet keeps it."""
-    digits = F.ltrim(F.replace(text, F.lit(" ")), F.lit("0"))
-    return F.nullif(digits, F.lit(""))
+def without_blanks(text: Column | str) -> Column:
+    """The text without any blanks; null if nothing else is in it."""
+    return F.nullif(F.replace(text, F.lit(" ")), F.lit(""))
+
+
+def usual_passport_form(text: Column) -> Column:
+    """Up to ten digits as ``0012 345678``, with the zeros that a numeric cell drops; else null."""
+    digits = without_blanks(text)
+    spelt = F.overlay(F.lpad(digits, 10, "0"), F.lit(" "), pos=5, len=0)
+    return F.when(digits.rlike(r"\A[0-9]{1,10}\z"), spelt)
 
 
 def full_name() -> Column:

@@ -67,6 +67,11 @@ def resent_ids(offered: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def is_empty(fact: DataFrame) -> bool:
+    """True if the fact has no rows. ``isEmpty`` would start a task for each of its files."""
+    return not fact.select("trans_id").take(1)
+
+
 def is_blocked(fact: DataFrame) -> bool:
     """True if the fact holds a null id: then no id can be proved new, as with SQL's ``NOT IN``.
 
@@ -88,7 +93,7 @@ def new_in_night(offered: DataFrame, fact: DataFrame) -> DataFrame:
 
     Spark would answer ``NOT IN`` itself by broadcasting every id of the fact.
     """
-    return offered if fact.isEmpty() else new_in_backlog(offered, fact)
+    return offered if is_empty(fact) else new_in_backlog(offered, fact)
 
 
 def barred_that_night(listed: DataFrame) -> DataFrame:

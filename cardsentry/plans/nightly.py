@@ -48,7 +48,7 @@ class NightlyJob:
         warehouse: Where the nights go. It is set up if it is new.
         drops: Where the nights wait.
         bank: The source of cards, accounts and clients. Without one they stay as they are.
-        strict: Whether one bad row or file refuses its whole night, which then keeps waiting.
+        strict: Whether one bad drop row or file refuses its whole night, which then keeps waiting.
             Otherwise it is only quarantined.
         nights_per_pass: How many nights of a backlog share one pass over the fact. They are still
             published one by one.
@@ -111,6 +111,8 @@ class NightlyJob:
     def _load(self, nights: list[date], run_time: datetime, id_check: loads.IdCheck) -> list[date]:
         """One pass over consecutive nights. Returns those that it published."""
         update = self.warehouse.update()
+        if any(finished > nights[0] for finished in update.nights):
+            log.warning("Reports after %s will lack its rows until it is reloaded.", nights[0])
         with scratch_scope(update.spark):
             self._stage(update, nights)
             refused = record_refusals(update, nights) if self.strict else []

@@ -109,21 +109,28 @@ group by client_id, d.passport_num, s.passport_num
 def misspelt_blacklist_entries(
     spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH
 ) -> DataFrame:
-    """List clients who escape the blacklist because it spells their passport differently.
+    """List the blacklist entries that lack their blank or leading zeros, with the right spelling.
 
-    The rule compares exactly, and so misses an entry without its blank or its leading zeros.
+    The rule compares exactly, so one with ``holders`` that is not ``otherwise_barred`` is a client
+    who should alert and does not.
     """
     data = Dataset(spark, data_dir)
     return blacklist.misspelt_entries(data.read(FACT_BLACKLIST), data.read(DIM_CLIENTS), day)
 
 
 MISSPELT_BLACKLIST_ENTRIES_SQL = f"""
-select client_id, k.passport_num, min(e.passport_num) as listed_as, min(entry_dt) as barred_from
-from dim_clients k
-join fact_blacklist e on {terms.bare("e.passport_num")} = {terms.bare("k.passport_num")}
-where client_id is not null and entry_dt <= {terms.REPORT_DT}
-    and not {terms.is_barred(terms.REPORT_DT, passport="k.passport_num")}
-group by client_id, k.passport_num
+with numbers as (
+    select passport_num as listed_as, lpad(replace(passport_num, ' ', ''), 10, '0') as digits,
+        min(entry_dt) as barred_from
+    from fact_blacklist
+    where entry_dt <= {terms.REPORT_DT}
+        and regexp_full_match(replace(passport_num, ' ', ''), '[0-9]{{1,10}}')
+    group by passport_num
+),
+spelt as (select digits[:4] || ' ' || digits[5:] as passport_num, * exclude digits from numbers)
+select *, {terms.is_barred(terms.REPORT_DT, passport="e.passport_num")} as otherwise_barred,
+    {_HOLDERS} as holders
+from spelt e where listed_as <> passport_num
 """
 
 

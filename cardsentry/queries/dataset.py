@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.operators import terminals, validation
 from cardsentry.operators.holders import HolderTables
-from cardsentry.schemas import DROP_TERMINALS, DROP_TRANSACTIONS, FACT_TRANSACTIONS, Feed, Table
+from cardsentry.schemas import (
+    DROP_TERMINALS,
+    DROP_TRANSACTIONS,
+    FACT_TRANSACTIONS,
+    INBOX_FILES,
+    Feed,
+    Table,
+)
 from cardsentry.session import tune
 from cardsentry.sources import replay
 from cardsentry.sources.parquet_tables import ParquetTables
@@ -78,6 +85,8 @@ class Dataset:
         state = self._published
         if not state.version:
             return self._plain.parts_of(table)
+        if table is INBOX_FILES:
+            raise ValueError(f"{state.root} is a warehouse, and holds no captured drop folder")
         if not isinstance(table, Feed):
             return state.parts_of(table)
         staged = state.parts_of(table.staging)

@@ -139,6 +139,6 @@ unknown as (
     from fact anti join held_cards using (card_num) group by card_num
 )
 select u.card_num, min(c.card_num) as known_as, transactions, total_amt, last_trans_date
-from unknown u join held_cards c on {terms.bare("c.card_num")} = {terms.bare("u.card_num")}
+from unknown u join held_cards c on replace(c.card_num, ' ', '') = replace(u.card_num, ' ', '')
 group by all
 """

@@ -119,11 +119,6 @@ def differ(one: str, other: str, columns: list[str]) -> str:
     return "(" + " or ".join(f"{one}.{c} is distinct from {other}.{c}" for c in columns) + ")"
 
 
-def bare(number: str) -> str:
-    """The number without blanks and leading zeros; null if nothing is left."""
-    return f"nullif(ltrim(replace({number}, ' ', ''), '0'), '')"
-
-
 def to_second(column: str) -> str:
     """The column rounded to whole seconds, half up."""
     return f"date_trunc('second', {column} + interval 500 millisecond) as {column}"

@@ -41,7 +41,7 @@ def tune(spark: SparkSession) -> None:
         # A task that may keep one file open per day does not have to sort its rows by day first.
         "spark.sql.maxConcurrentOutputFileWriters": 16,
         # Spark would list each office's folder in a task that takes longer to start than to run.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(task_count(spark), 16),
     }
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:

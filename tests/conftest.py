@@ -41,7 +41,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             f" -Dderby.stream.error.file={scratch / 'derby.log'}"
         ),
     }
@@ -79,8 +79,9 @@ def data_dir(folder_of, tables):
 
 @pytest.fixture(scope="session", autouse=True)
 def running_queries(request, spark, shuffling_spark, folder_of):
-    """The queries that the selected tests need. On small tables each is mostly waiting for Spark's
-    planner, so they run side by side, and beside the other tests.
+    """The queries that the selected tests need.
+
+    On small tables none keeps more than a core busy, so they run beside each other and the tests.
     """
     catalog = queries.catalog()
 

@@ -16,9 +16,10 @@ def test_width_counts_characters_but_not_trailing_blanks(spark):
     assert evaluate(spark, lambda value: text.is_wider_than(value, 3), expected) == expected
 
 
-def test_bare_numbers_lose_blanks_and_leading_zeros(spark):
-    expected = {"0012 034500": "12034500", " 12034500 ": "12034500", "0 0": None, "": None}
-    assert evaluate(spark, text.bare_number, expected) == expected
+def test_passport_numbers_get_their_blank_and_leading_zeros_back(spark):
+    expected = dict.fromkeys(["0012 034500", "0012034500", " 12 034 500"], "0012 034500")
+    expected |= dict.fromkeys(["00120345000", "0012-034500", " "])
+    assert evaluate(spark, text.usual_passport_form, expected) == expected
 
 
 def test_only_exact_names_with_real_dates_are_drop_files(spark):

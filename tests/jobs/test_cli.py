@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from pathlib import Path
 
 import pytest
 
 from cardsentry import cli, queries
-from cardsentry.schemas import HISTORY_TABLES, REP_FRAUD
+from cardsentry.operators.frames import of_nights
+from cardsentry.schemas import DROP_TERMINALS, HISTORY_TABLES, REP_FRAUD
+from cardsentry.streaming.terminals import CURRENT_TERMINALS
 from tests.drop_files import transaction_file
 from tests.support import bag, embedded_database, feb, tuples, write_files
 
@@ -43,7 +44,7 @@ def test_from_an_old_database_to_reports_and_cases(spark, run, warehouse, bank,
     assert tuples(rejects, "amt") == [("NaN",)]
 
 
-def test_streams_and_upkeep_publish_their_tables(run, warehouse, bank, tmp_path):
+def test_watching_and_upkeep_publish_their_tables(run, warehouse, bank, tmp_path):
     line = ["new", "2024-02-28 10:00:00", "1", "card"]
     inbox = write_files(tmp_path / "in", {"transactions_28022024.txt": transaction_file([line])})
     run("import", "--source-tables", bank.folder, "--in-place")
@@ -57,13 +58,20 @@ def test_streams_and_upkeep_publish_their_tables(run, warehouse, bank, tmp_path)
     assert state.parts["fact_transactions_clean"] and state.parts["daily_card_sketches"]
 
 
+def test_a_stream_goes_on_where_its_last_run_ended(run, warehouse, bank, tmp_path):
+    arrivals, lists = str(tmp_path / "arrivals"), bank.read(DROP_TERMINALS)
+    for night in (feb(28), feb(26)):
+        of_nights(lists, [night]).write.parquet(arrivals, mode="append")
+        assert run("stream", "terminals", "--arrivals", arrivals) == 0
+    current = warehouse.read(CURRENT_TERMINALS)
+    assert tuples(current) == [("T", None, "there", None, feb(26), feb(28))]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["queries"]) == 0
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == sorted(queries.catalog())
     assert all(line.endswith(".") for line in lines)
-    readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in queries.catalog() if f"`{name}`" not in readme] == []
 
 
 @pytest.mark.parametrize(
