@@ -52,7 +52,8 @@ def link_edges(clients: DataFrame) -> DataFrame:
         F.when((F.trim(phone) != "") & (phone != PLACEHOLDER_PHONE), _node(PHONE, phone)),
     )
     held = clients.select(_node(CLIENT, "client_id").alias("a"), F.explode(values).alias("value"))
-    held = held.dropna().distinct()
+    # Unlike ``dropna``, these filters leave the join none to infer, so its sides share one shuffle.
+    held = held.where(F.col("a").isNotNull() & F.col("value").isNotNull()).distinct()
     shared = (
         held.groupBy("value")
         .agg(F.count("*").alias("holders"), F.max("a").alias("last_holder"))

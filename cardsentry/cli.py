@@ -113,7 +113,8 @@ def stream(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     arrivals = parquet_tables.watch(warehouse.spark, feed, args.arrivals, args.files_per_batch)
     tables = [read(Dataset(warehouse.spark, args.tables)) for read in standing]
-    make_job(warehouse, arrivals, *tables).start(args.every).awaitTermination()
+    with scratch_scope(warehouse.spark):
+        make_job(warehouse, arrivals, *tables).start(args.every).awaitTermination()
 
 
 def report(args: argparse.Namespace) -> None:
@@ -137,6 +138,11 @@ def deduplicate(args: argparse.Namespace) -> None:
     maintenance.deduplicate_transactions(_warehouse(args))
 
 
+def compact(args: argparse.Namespace) -> None:
+    """Merge the small files that streams leave behind."""
+    maintenance.compact(_warehouse(args))
+
+
 def sketch(args: argparse.Namespace) -> None:
     """Bring the daily sketches of active cards up to date."""
     maintenance.refresh_card_sketches(_warehouse(args))
@@ -149,6 +155,12 @@ def show_status(args: argparse.Namespace) -> None:
     status.night_outcomes(state).orderBy("file_dt", ascending=False).show(args.rows)
 
 
+def list_unused(args: argparse.Namespace) -> None:
+    """Print the folders that no recent version uses. Nothing is removed."""
+    for folder in _warehouse(args).unused_folders(args.keep_versions):
+        print(folder)
+
+
 def run_sql(args: argparse.Namespace) -> None:
     """Run a Spark SQL statement on the published tables."""
     warehouse = _warehouse(args)
@@ -247,6 +259,7 @@ def _add_result(parser: argparse.ArgumentParser, can_write: bool = True) -> None
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each sets ``action`` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="cardsentry", description="A card-fraud warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -293,8 +306,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("unblock", unblock)
     command("deduplicate", deduplicate)
+    command("compact", compact)
     command("sketch", sketch)
     _add_result(command("status", show_status), can_write=False)
+    command("unused", list_unused).add_argument("--keep-versions", type=int, default=10)
 
     added = command("sql", run_sql)
     added.add_argument("statement")

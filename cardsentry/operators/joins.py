@@ -21,6 +21,8 @@ MAX_SALTED_KEYS = 64
 
 # Spark holds its broadcast threshold against compressed files, which unpack to about this much.
 UNPACKED_BYTES_PER_STORED = 6
+# Half of what Spark can broadcast at all.
+MAX_BROADCAST_BYTES = 4 * 1024**3
 
 
 def skew_join(
@@ -75,4 +77,4 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     threshold = int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
-    return threshold * UNPACKED_BYTES_PER_STORED
+    return min(threshold * UNPACKED_BYTES_PER_STORED, MAX_BROADCAST_BYTES)

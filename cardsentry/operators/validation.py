@@ -34,6 +34,7 @@ def is_malformed(feed: Feed) -> Column:
 
 
 def well_formed(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that can be loaded."""
     return rows.where(~is_malformed(feed))
 
 

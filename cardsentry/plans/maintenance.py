@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.analytics import traffic
+from cardsentry.functions.times import date_literal
 from cardsentry.operators import facts, rules
-from cardsentry.operators.frames import distinct_days
+from cardsentry.operators.frames import distinct_days, union_all
 from cardsentry.plans import history, loads
 from cardsentry.schemas import COUNT, DATE, FACT_TRANSACTIONS, REP_FRAUD, TRANSACTION_COLUMNS, Table
 from cardsentry.session import run_parallel
@@ -85,6 +86,20 @@ def unblock_transactions(warehouse: Warehouse) -> DataFrame:
     return update.read(REMOVED_TRANSACTIONS)
 
 
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite each day that several batches have added to, so that it is few files again."""
+    with warehouse.publishing() as update:
+        for name, columns in update.columns.items():
+            table = Table(name, columns, day_column="stored_day")
+            folders = Counter(part.day for part in update.parts_of(table) if not part.is_history)
+            if days := [day for day, count in folders.items() if day and count > 1]:
+                rows = union_all(
+                    update.read_days(table, [day]).withColumn("stored_day", date_literal(day))
+                    for day in days
+                )
+                update.replace(table, rows.hint("rebalance", "stored_day"), days)
+
+
 def refresh_card_sketches(warehouse: Warehouse) -> DataFrame:
     """Bring the daily sketches of active cards up to date, and return them all.
 

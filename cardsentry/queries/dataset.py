@@ -31,6 +31,7 @@ NIGHTLY_START = time(1, 17)
 
 
 def run_time_of(night: date) -> datetime:
+    """When the job for the night starts."""
     return datetime.combine(night + timedelta(days=1), NIGHTLY_START)
 
 
@@ -51,6 +52,7 @@ class Dataset:
         self._published = Warehouse(spark, folder).snapshot()
 
     def read(self, table: Table) -> DataFrame:
+        """All rows of the table, as they are stored."""
         return read_parts(self.spark, table, self._parts_of(table))
 
     def stream(self, feed: Feed, batches: int) -> DataFrame:
@@ -58,18 +60,23 @@ class Dataset:
         return replay.as_stream(self.spark, feed, self._parts_of(feed), batches)
 
     def well_formed(self, feed: Feed) -> DataFrame:
+        """The feed's rows that can be loaded."""
         return validation.well_formed(self.read(feed), feed)
 
     def typed_transactions(self) -> DataFrame:
+        """The well-formed delivered transactions, with the types of the fact."""
         return validation.type_transactions(self.well_formed(DROP_TRANSACTIONS))
 
     def fact(self) -> DataFrame:
+        """The loaded transactions."""
         return self.read(FACT_TRANSACTIONS).drop("load_dt")
 
     def holders(self, blacklist: bool = True) -> HolderTables:
+        """The dimensions that lead from a card to its client, with or without the blacklist."""
         return HolderTables.read_with(self.read, blacklist)
 
     def terminal_cities(self) -> DataFrame:
+        """Each terminal's city, by the latest list that has the terminal."""
         return terminals.current_cities(self.well_formed(DROP_TERMINALS))
 
     def new_warehouse(self, *tables: Table) -> Warehouse:

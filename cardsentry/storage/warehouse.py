@@ -94,6 +94,7 @@ class Snapshot:
     marks: dict[str, Any] = field(default_factory=dict)
 
     def parts_of(self, table: Table) -> list[Part]:
+        """The table's folders; none if it does not exist."""
         return self.parts.get(table.name, [])
 
     def days(self, table: Table) -> list[date]:
@@ -262,7 +263,7 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """What readers see now. It stays readable, unchanged, whatever is published later."""
-        return Snapshot(self.spark, self.root, **self._latest())
+        return Snapshot(self.spark, self.root, **self._stored(self._latest_version()))
 
     def read(self, table: Table) -> DataFrame:
         """One table as it is now. To read several that agree, take a ``snapshot``."""
@@ -270,7 +271,7 @@ class Warehouse:
 
     def update(self) -> Update:
         """Begin a change, starting from what readers see now."""
-        return Update(self.spark, self.root, **self._latest())
+        return Update(self.spark, self.root, **self._stored(self._latest_version()))
 
     @contextmanager
     def publishing(self) -> Iterator[Update]:
@@ -279,6 +280,26 @@ class Warehouse:
         yield update
         update.publish()
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The written folders that none of the latest versions uses, for an operator to remove.
+
+        They include those of a job that is running and has not published yet.
+        """
+        latest, tables = self._latest_version(), f"{self.root}/tables"
+        kept = range(latest, 0, -1)[: max(keep_versions, 1)]
+        used = {
+            tuple(part.path.removeprefix(f"{tables}/").split("/")[:2])
+            for version in kept
+            for parts in self._stored(version)["parts"].values()
+            for part in parts
+        }
+        return [
+            f"{tables}/{name}/{write}"
+            for name in paths.child_names(self.spark, tables)
+            for write in paths.child_names(self.spark, f"{tables}/{name}")
+            if (name, write) not in used
+        ]
+
     def _latest_version(self) -> int:
         """Versions are listed once only, since a stream adds one with every batch."""
         version = self._last_seen
@@ -290,8 +311,7 @@ class Warehouse:
         self._last_seen = version
         return version
 
-    def _latest(self) -> dict[str, Any]:
-        version = self._latest_version()
+    def _stored(self, version: int) -> dict[str, Any]:
         if not version:
             return {}
         stored = json.loads(paths.read_text(self.spark, _version_path(self.root, version)))

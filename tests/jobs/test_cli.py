@@ -51,8 +51,8 @@ def test_watching_and_upkeep_publish_their_tables(run, warehouse, bank, tmp_path
     run("watch", "--drop-folder", inbox, "--bank-tables", bank.folder)
     run("report", "--date", "2024-02-29")
     run("backfill", "--date", "2024-02-28", "--days", "2")
-    for command in ("unblock", "deduplicate", "sketch"):
-        run(command)
+    for command in ("unblock", "deduplicate", "compact", "sketch", "unused"):
+        assert run(command) == 0
     state = warehouse.snapshot()
     assert state.days(REP_FRAUD) == [feb(28), feb(29)]
     assert state.parts["fact_transactions_clean"] and state.parts["daily_card_sketches"]

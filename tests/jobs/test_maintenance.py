@@ -71,6 +71,19 @@ def test_unblocking_moves_null_ids_out_and_rewrites_only_their_days(spark, wareh
     assert {part.day for part in untouched} == ({feb(2), feb(27)} if by_day else {feb(27)})
 
 
+def test_compacting_keeps_the_rows_and_rewrites_only_scattered_days(spark, with_history):
+    with with_history.publishing() as update:
+        for batch in ([26, 27], [27, 28], [27, 28]):
+            rows = facts(spark, *(("1", None, None, feb(day)) for day in batch))
+            update.append(FACT_TRANSACTIONS, rows)
+    maintenance.compact(with_history)
+    state = with_history.snapshot()
+    assert bag(state.read(FACT_TRANSACTIONS)) == bag(update.read(FACT_TRANSACTIONS))
+    parts = state.parts_of(FACT_TRANSACTIONS)
+    assert [part.day for part in parts] == [None, feb(26), feb(27), feb(28)]
+    assert parts[:2] == update.parts_of(FACT_TRANSACTIONS)[:2]
+
+
 def test_sketches_follow_the_fact_without_rereading_what_has_not_changed(spark, with_history):
     def refresh_after(*cards: str) -> list[tuple]:
         rows = facts(spark, *((card, card, feb(26, "10:00:00"), feb(26)) for card in cards))

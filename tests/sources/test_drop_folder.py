@@ -55,12 +55,15 @@ def test_a_captured_path_cannot_lead_out_of_the_folder(spark):
         replay.restore_folder(files)
 
 
-@pytest.mark.parametrize("files, partition_by", [(1, []), (4, []), (1, ["file_dt"])])
-def test_a_table_of_any_layout_is_streamed_whole_in_batches(spark, tmp_path, files, partition_by):
+@pytest.mark.parametrize(
+    "name, files, by",
+    [("single", 1, []), ("several", 4, []), ("dated", 1, ["file_dt"]), ("[glob]", 4, [])],
+)
+def test_a_table_of_any_layout_is_streamed_whole_in_batches(spark, tmp_path, name, files, by):
     entries = ((str(n), feb(1 + n % 4)) for n in range(20))
     rows = frame(spark, DROP_BLACKLIST, "passport_num file_dt", *entries)
-    (part,) = ParquetTables(spark, str(tmp_path / "[odd] name")).parts_of(DROP_BLACKLIST)
-    rows.repartition(files).write.parquet(part.path, partitionBy=partition_by)
+    (part,) = ParquetTables(spark, str(tmp_path / name)).parts_of(DROP_BLACKLIST)
+    rows.repartition(files).write.parquet(part.path, partitionBy=by)
     batches = []
     (
         replay.as_stream(spark, DROP_BLACKLIST, [part], batches=2)

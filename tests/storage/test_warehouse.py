@@ -79,6 +79,15 @@ def test_later_days_can_be_held_back(spark, loaded):
     assert passports(loaded) == ["a", "b", "c", "later", "now"]
 
 
+def test_a_folder_is_unused_once_no_kept_version_needs_any_of_its_days(spark, loaded):
+    first = loaded.snapshot().parts_of(FACT_BLACKLIST)[0].path.rpartition("/")[0]
+    for days, unused in (([feb(1)], []), ([feb(2), None], [first])):
+        with loaded.publishing() as update:
+            update.replace(FACT_BLACKLIST, entries(spark, ("new", days[0])), days)
+        assert loaded.unused_folders(keep_versions=1) == unused
+    assert loaded.unused_folders(keep_versions=2) == []
+
+
 def test_a_name_keeps_its_columns(loaded):
     with pytest.raises(ValueError, match="is stored as"):
         loaded.update().declare(Table(FACT_BLACKLIST.name, {"passport_num": "bigint"}))
