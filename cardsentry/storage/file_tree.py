@@ -75,12 +75,15 @@ def move_files(moves: DataFrame, folder: str) -> int:
     """Move each ``path`` to its ``target``, and count the files moved.
 
     A file that is gone was moved by an earlier attempt, so a task or the whole job can be repeated.
-    Nothing is ever overwritten: a file whose target exists stays where it is.
+    A file stays if its target exists, since nothing is ever overwritten, or if the rows have
+    ``size_bytes`` and it is no longer that long.
     """
 
     def move(files: arrow_fs.FileSystem, root: str, row: dict) -> bool:
         source, target = _inside(root, row["path"]), _inside(root, row["target"])
-        if files.get_file_info(target).type != arrow_fs.FileType.NotFound:
+        found, taken = files.get_file_info([source, target])
+        is_unchanged = found.is_file and row.get("size_bytes", found.size) == found.size
+        if not is_unchanged or taken.type != arrow_fs.FileType.NotFound:
             return False
         files.create_dir(posixpath.dirname(target))
         try:
@@ -89,7 +92,8 @@ def move_files(moves: DataFrame, folder: str) -> int:
             return False
         return True
 
-    return _for_each_file(moves.select("path", "target"), folder, move)
+    used = [name for name in ("path", "target", "size_bytes") if name in moves.columns]
+    return _for_each_file(moves.select(used), folder, move)
 
 
 def _inside(root: str, path: str) -> str:

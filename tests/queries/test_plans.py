@@ -37,6 +37,9 @@ def test_a_week_of_reports_joins_two_columns_of_the_fact_once(shuffling_spark, f
         ("fraud_city_hop", "card_num trans_date trans_id terminal"),
         ("card_velocity", "card_num trans_date amt"),
         ("load_reconciliation", "trans_id"),
+        ("approx_heavy_hitters", "card_num terminal"),
+        ("expiry_watchlist", "card_num trans_date"),
+        ("fraud_amount_probing", "card_num trans_date trans_id amt oper_result"),
     ],
 )
 def test_only_the_needed_columns_are_read(shuffling_spark, folder_of, capsys, name, needed):

@@ -11,6 +11,7 @@ from cardsentry.schemas import DROP_BLACKLIST, INBOX_FILES
 from cardsentry.sources import replay
 from cardsentry.sources.drop_folder import DropFolder
 from cardsentry.sources.parquet_tables import ParquetTables
+from cardsentry.storage.scratch import materialize
 from tests.support import bag, feb, files_in, frame, tuples, write_files
 
 DROPS = {
@@ -49,6 +50,13 @@ def test_a_backup_is_never_overwritten(folder, tmp_path):
     assert files_in(tmp_path) == DROPS | STRAYS | earlier
 
 
+def test_a_file_that_has_grown_since_it_was_read_is_not_archived(folder, tmp_path):
+    read, grown = materialize(folder.waiting_files()), "transactions_01012024.txt"
+    write_files(tmp_path, {grown: DROPS[grown] + b" and more"})
+    assert folder.archive(read) == 2
+    assert tuples(folder.waiting_files(), "path") == [(grown,)]
+
+
 def test_a_captured_path_cannot_lead_out_of_the_folder(spark):
     files = frame(spark, INBOX_FILES, "path content", ("a/../../outside.txt", b""))
     with pytest.raises(PythonException, match="leads out of the folder"):
