@@ -1,12 +1,12 @@
 """Iterative graph algorithms as joins and aggregations.
 
-``edges`` are undirected, one row of the node names ``a`` and ``b`` each. Every iteration is written
-to the shared folder, so plans stay short and a lost executor costs one iteration at most.
+``edges`` are undirected, one row of the nodes ``a`` and ``b`` each: texts or longs. Every iteration
+is written to the shared folder, so plans stay short and a lost executor costs one at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -59,7 +59,7 @@ def _finish(edges: DataFrame) -> DataFrame:
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 
-        def root(node: str) -> str:
+        def root(node: Hashable) -> Hashable:
             while parent.setdefault(node, node) != node:
                 parent[node] = parent[parent[node]]
                 node = parent[node]
@@ -72,7 +72,8 @@ def _finish(edges: DataFrame) -> DataFrame:
         if parent:
             yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
 
-    return edges.coalesce(1).mapInArrow(union_find, "node string, component string")
+    schema = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).schema
+    return edges.coalesce(1).mapInArrow(union_find, schema)
 
 
 def _hashed(node: Column, seed: int) -> Column:
