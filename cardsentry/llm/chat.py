@@ -25,6 +25,7 @@ from cardsentry.llm.batches import as_lists
 from cardsentry.llm.columns import or_empty, quotient
 from cardsentry.llm.frames import with_offset
 from cardsentry.llm.tokenizer import Tokenizer
+from cardsentry.operators.frames import union_all
 from cardsentry.operators.lookup import Lookup
 
 Turn = tuple[str, str]
@@ -104,8 +105,8 @@ class ChatTemplate:
         start, end = self._markers
         for turn in formatted.split(start)[1:]:
             header, _, text = turn.removesuffix(f"{end}\n").partition("\n")
-            role = re.sub(r"\\(.)", lambda found: found[1].replace("n", "\n"), self.unescape(header))
-            yield role, self.unescape(text)
+            header, text = self.unescape(header), self.unescape(text)
+            yield re.sub(r"\\(.)", lambda found: found[1].replace("n", "\n"), header), text
 
     def learned_texts(self, ids: np.ndarray, mask: np.ndarray) -> Iterator[str]:
         """The texts under the loss mask, as they were given."""
@@ -143,20 +144,21 @@ def format_conversations(
     stretch = F.floor(F.col("turn") / TURNS_PER_STRETCH)
     long = with_offset(long_ones.join(turns, "left_semi"), "size", "conv_id", [_order()], stretch)
     long = long.withColumn("part", quotient(F.col("offset"), part_bytes))
-    return _assembled(short, template, is_long=False).union(_assembled(long, template, is_long=True))
+    whole = _assembled(short, template, is_long=False)
+    return whole.union(_assembled(long, template, is_long=True))
 
 
 def digest_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
-    r"""Decode the output of ``format_conversations`` again, to one row of checksums per conversation.
+    r"""Decode the output of ``format_conversations`` to one row of checksums per conversation.
 
     ``turns_sha256`` covers ``role\ntext\n`` of all ``n_turns`` turns. ``loss_sha256`` covers the
-    ``loss_chars`` code points under the mask. ``formatted_chars`` is the length of the rendered text.
-    Only the parts of long conversations are shuffled, and they are read as a stream.
+    ``loss_chars`` code points under the mask. ``formatted_chars`` is the length of the rendered
+    text. Only the parts of long conversations are shuffled, and they are read as a stream.
     """
     is_long = F.col("is_long")
     long = formatted.where(is_long).repartition("conv_id").sortWithinPartitions("conv_id", "part")
     digest, schema = partial(_digests, template), from_arrow_schema(DIGEST)
-    return formatted.where(~is_long).mapInArrow(digest, schema).union(long.mapInArrow(digest, schema))
+    return union_all(rows.mapInArrow(digest, schema) for rows in (formatted.where(~is_long), long))
 
 
 def _order() -> Column:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Family:
-    """Licences with like terms: their SPDX identifiers, their titles, and clauses of their texts."""
+    """Licences with like terms: their SPDX identifiers, titles and telling clauses."""
 
     name: str
     identifiers: tuple[str, ...] = ()

@@ -1,8 +1,8 @@
 """Scanning documents for licence notices with a trained paragraph classifier.
 
 A multinomial logistic regression on the words and word pairs of a paragraph names its licence
-family, or "unknown". It learns from varied copies of known wordings, and from ordinary paragraphs of
-the corpus; held-out examples then calibrate its confidence and its readiness to say "unknown". A
+family, or "unknown". It learns from varied copies of known wordings, and from ordinary paragraphs
+of the corpus; held-out examples then calibrate its confidence and its readiness to say "unknown". A
 prediction is confirmed if the paragraph contains most of one of the family's templates.
 """
 
@@ -84,7 +84,7 @@ class Templates:
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """The classes are the ``families``, from the most restrictive to the least, and then unknown."""
+    """The classes are the ``families``, the most restrictive first, and then unknown."""
 
     families: tuple[str, ...]
     vocabulary: Vocabulary
@@ -93,7 +93,7 @@ class LicenseModel:
     biases: np.ndarray
 
     def classify(self, paragraph: Column | str) -> Column:
-        """A struct of the likeliest ``family``, its ``confidence`` and the template ``similarity``."""
+        """A struct of the likeliest ``family``, its ``confidence`` and ``similarity``."""
 
         @F.arrow_udf("family string, confidence double, similarity double")
         def classified(paragraphs: pa.Array) -> pa.Array:
@@ -219,8 +219,8 @@ def _examples(
     for number, family in enumerate([*families, strangers]):
         for _ in range(per_family):
             wording = draw.choice(family.templates())
-            is_title = wording in family.titles
-            parts = [worn(draw.choice(texts.NOTICES)).format(wording) if is_title else worn(wording)]
+            sentence = draw.choice(texts.NOTICES) if wording in family.titles else wording
+            parts = [worn(sentence).replace("{}", wording)]
             if family is not strangers and draw.random() < 0.25:
                 parts.insert(0, draw.choice(texts.COPYRIGHT_LINES))
             if draw.random() < 0.4:

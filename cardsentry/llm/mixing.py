@@ -50,8 +50,9 @@ class Mix:
     """Which words of which documents go where.
 
     ``pieces`` has a row for each stretch of a document in an output block: the block's ``shard``
-    and ``slot``, the ``block_offset`` there, and the ``doc_id``, ``epoch``, ``start`` and ``length``
-    in words. Blocks are full but for the last of an epoch and the last that a source gives.
+    and ``slot``, the ``block_offset`` there, and the ``doc_id``, ``epoch``, ``start`` and
+    ``length`` in words. Blocks are full but for the last of an epoch and the last that a source
+    gives.
     """
 
     documents: DataFrame
@@ -61,9 +62,8 @@ class Mix:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
         place = ["source_no", "offset", "size"]
         taken = self.pieces.groupBy(place).agg(F.sum("length").alias("taken"))
-        return self.documents.join(taken, place, "left").select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
-        )
+        used = self.documents.join(taken, place, "left").fillna(0, "taken")
+        return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus in the columns of ``docs``: each document once per epoch that takes it.
@@ -216,7 +216,7 @@ def _shard_counts(spark: SparkSession, quotas: Sequence[int], layout: Layout) ->
 
 
 def _slots(counts: DataFrame, layout: Layout) -> DataFrame:
-    """Each ``shard`` and ``slot``, with its ``source_no`` and which ``draw`` of that source it is."""
+    """Each ``shard`` and ``slot``, with its ``source_no`` and its ``draw`` of that source."""
     shard, count, nth = F.col("shard"), F.col("count"), F.col("nth")
     in_shard = Window.partitionBy("shard")
     slot = permuted(F.col("before") + nth, F.col("slots"), F.lit(layout.seed), shard)

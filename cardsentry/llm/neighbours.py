@@ -26,7 +26,9 @@ from cardsentry.llm.proximity_graph import POINTS_PER_STEP, GraphShape, beam_sea
 from cardsentry.session import task_count
 from cardsentry.storage.scratch import materialize, materialize_counting
 
-NODE = "shard long, dims int, node long, vec_ids array<long>, vector array<double>, edges array<int>"
+NODE = (
+    "shard long, dims int, node long, vec_ids array<long>, vector array<double>, edges array<int>"
+)
 MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 # Searches start from the first nodes of a graph: so many of the longest vectors, then random ones.
@@ -67,7 +69,9 @@ class VectorIndex:
 
         return self._best(queries, k, block_rows, proposer)
 
-    def recall(self, queries: DataFrame, found: DataFrame, k: int, block_rows: int = 16_384) -> float:
+    def recall(
+        self, queries: DataFrame, found: DataFrame, k: int, block_rows: int = 16_384
+    ) -> float:
         """The share of the queries' true ``k`` best, by brute force, that ``found`` has."""
 
         def proposer(vectors: np.ndarray, _: np.ndarray):
@@ -90,13 +94,14 @@ class VectorIndex:
             lambda nodes, queries: _answer(nodes, queries, k, proposer),
             "query_id long, vec_id long, score double",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
 
 def _dealt(vectors: DataFrame, into: str, rows_each: int) -> tuple[DataFrame, int]:
-    """The usable rows, hashed into numbered groups of about ``rows_each``, and how many these are."""
+    """The usable rows, hashed into groups of about ``rows_each``, and the number of groups."""
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)

@@ -113,7 +113,9 @@ class OpenWindows:
         return self._rooms.pop(at), self.windows.pop(at)
 
 
-def pack_documents(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packing()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packing()
+) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``token_ids``, ``pieces`` and ``padding``.
 
     ``token_ids`` are little-endian unsigned 32-bit integers. ``padding`` says how many a loader has
@@ -121,8 +123,8 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Pac
     ``length`` ids from ``start`` in a document of ``doc_tokens``, at ``offset`` in the sequence.
 
     Every document ends with the separator, so a null or empty text is that id alone. Each row is
-    packed, even if its id is null or repeated. No documents give no sequences. Which documents share
-    a sequence depends on the partitioning, so sequences are stored before they are handed on.
+    packed, even if its id is null or repeated. No documents give no sequences. Which documents
+    share a sequence depends on the partitioning, so sequences are stored before they are handed on.
     """
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Pac
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with its ``sequence_id``, its own ``token_ids`` and their ``ids_crc32``."""
+    """One row per piece, with its ``sequence_id``, its ``token_ids`` and their ``ids_crc32``."""
 
     def with_ids(piece: Column) -> Column:
         start, length = (piece[name].cast("int") * TOKEN.itemsize for name in ("offset", "length"))

@@ -49,7 +49,7 @@ class Ring:
         return mask - (mask >> (BITS - 1) << BITS)
 
     def keys(self) -> list[tuple[int, int]]:
-        """Starts and masks such that chains within budget from a start agree in one of its masks."""
+        """Starts and masks. A pair within budget from a start agrees in one of its masks."""
         reach = [step for step in range(self.segments) if self.budget(step + 1) <= 1]
         may_differ = [step for step in reach if self.budget(step + 1)] or [None]
         return [
@@ -75,8 +75,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, max_bucket: int =
 
     A dense cluster gives about as many links as it has members, not their square. Buckets are
     counted before they are gathered. One above ``max_bucket`` is split without loss: its members
-    must also agree in one of ``max_distance + 1`` parts of their other bits. That ends at the latest
-    when so few bits are left that no more than ``2 ** max_distance`` fingerprints can differ in them.
+    must also agree in one of ``max_distance + 1`` parts of their other bits. That ends at the
+    latest when so few bits are left that no more than ``2 ** max_distance`` fingerprints can differ
+    in them.
     """
     ring, limit = Ring(max_distance), max(max_bucket, 2**max_distance)
     keys = ", ".join(f"struct({start} as start, {mask}L as mask)" for start, mask in ring.keys())

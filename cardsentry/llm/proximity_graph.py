@@ -13,7 +13,7 @@ import numpy as np
 NO_NODE = -1
 POINTS_PER_STEP = 256
 
-# A beam entry is one long that sorts by cost: the cost's bits, the node, and a bit for "unexpanded".
+# A beam entry is one long that sorts by cost: the cost's bits, the node, and 1 if unexpanded.
 NO_ENTRY = np.iinfo(np.int64).max - 1
 NODE_BITS = (1 << 31) - 1
 
@@ -63,8 +63,8 @@ def beam_search(
 ) -> np.ndarray:
     """For each query, the ``width`` best nodes found, best first; all nodes if there are fewer.
 
-    A node costs its offset, by default zero, minus its inner product with the query. The beam starts
-    as the first nodes, and the search ends when every node in it has been expanded.
+    A node costs its offset, by default zero, minus its inner product with the query. The beam
+    starts as the first nodes, and the search ends when every node in it has been expanded.
     """
 
     def entries(nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -93,7 +93,7 @@ def beam_search(
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, shape: GraphShape
 ) -> np.ndarray:
-    """Each node's choice among its candidates, nearest first, skipping those that a chosen one covers.
+    """Each node's choice of candidates, nearest first, skipping those that a chosen one covers.
 
     A strict pass goes first, so that a dense cluster cannot take the places of the edges that lead
     out of it. The relaxed pass fills the places left.

@@ -1,8 +1,8 @@
 """A quality classifier that learns from preferences between documents (Bradley and Terry, 1952).
 
 A document's merit is linear in its features, and it is preferred to another with probability
-``sigmoid(difference of merits)``. Preferences leave the zero of that scale open, so the line between
-kept and rejected is drawn at a quantile of the merits of the whole corpus.
+``sigmoid(difference of merits)``. Preferences leave the zero of that scale open, so the line
+between kept and rejected is drawn at a quantile of the merits of the whole corpus.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ class QualityModel:
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
     def score(self, features: Column) -> Column:
-        """The chance of being preferred to a rival that the threshold beats ``PASSING_SCORE`` times."""
+        """The merit as a chance of being preferred: ``PASSING_SCORE`` right at the threshold."""
         odds_against = F.exp(self.threshold - self.merit(features)) * (1 / PASSING_SCORE - 1)
         return 1 / (1 + odds_against)
 
@@ -83,7 +83,9 @@ def text_features(text: Column | str) -> Column:
 def learn_from_preferences(pairs: DataFrame, training: Training = Training()) -> QualityModel:
     """Fit to a sample of ``pairs``, whose text ``better`` was preferred to their text ``worse``."""
     sides = ["better", "worse"]
-    measured, total = materialize_counting(pairs.select(*(text_features(s).alias(s) for s in sides)))
+    measured, total = materialize_counting(
+        pairs.select(*(text_features(s).alias(s) for s in sides))
+    )
     sample = bounded_sample(measured, sides, training.max_pairs, total).toArrow()
     better, worse = (as_matrix(sample[side], FEATURE_COUNT) for side in sides)
     return _fit(better - worse, training.penalty)
@@ -164,7 +166,9 @@ def _scored(
     labelled = materialize(skew_join(features, agreed(labels), ["doc_id"]))
     ranker = learn_from_labels(labelled, training)
     merit = ranker.merit(F.col("features")).alias("merit")
-    threshold = merit_quantile(features.select(merit), labelled.select(merit, "label"), reject_share)
+    threshold = merit_quantile(
+        features.select(merit), labelled.select(merit, "label"), reject_share
+    )
     score = QualityModel(ranker.weights, threshold).score(F.col("features"))
     return measured.withColumn("score", score).drop("features")
 

@@ -159,4 +159,6 @@ def _labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -
 
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )

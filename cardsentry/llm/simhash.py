@@ -76,7 +76,7 @@ def drop_near_duplicates(
 
 
 def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's key fields and ``fingerprint``, and as ``component`` one fingerprint of its group."""
+    """Each row's key fields and ``fingerprint``, and as ``component`` one of its group."""
     keyed = docs.select(
         document_key("text").alias("key"), fingerprint("text", shingle_words).alias("fingerprint")
     )

@@ -34,7 +34,7 @@ EDITED = pa.struct([("text", pa.string()), ("tree", TREE), ("encoded_chars", pa.
 
 @dataclass
 class SegmentTree:
-    """Sums of characters and of tokens. Node 1 is the root, and node n has children 2n and 2n + 1."""
+    """Sums of characters and tokens. Node 1 is the root, and node n has children 2n and 2n + 1."""
 
     chars: list[int]
     tokens: list[int]
@@ -56,7 +56,7 @@ class SegmentTree:
         return node, start
 
     def replace(self, first: int, last: int, leaves: list[Leaf]) -> None:
-        """Put leaves in the place of the nodes from ``first`` to ``last``, making room if needed."""
+        """Put leaves in place of the nodes from ``first`` to ``last``, making room if needed."""
         spare = last + 1 - first - len(leaves)
         if spare >= 0:
             self._write(first, leaves + [(0, 0)] * spare)
@@ -132,11 +132,11 @@ def apply_edits(
 ) -> DataFrame:
     """The rows of ``count_tokens`` after the edits, with ``n_tokens_before`` added.
 
-    An edit of a ``doc_id`` replaces ``deleted`` code points from ``start`` by the text ``inserted``.
-    Edits apply one after the other by ``seq``, nulls first and ties by their other columns; a
-    repeated one applies again. Ranges are clipped to the text. A null start appends, and other nulls
-    delete or insert nothing. Edits of null or unknown ids are ignored, and rows that share an id
-    each get its edits. ``encoded_chars`` tells how much was encoded again.
+    An edit of a ``doc_id`` replaces ``deleted`` code points from ``start`` by the text
+    ``inserted``. Edits apply one after the other by ``seq``, nulls first and ties by their other
+    columns; a repeated one applies again. Ranges are clipped to the text. A null start appends, and
+    other nulls delete or insert nothing. Edits of null or unknown ids are ignored, and rows that
+    share an id each get its edits. ``encoded_chars`` tells how much was encoded again.
 
     A document with more than ``edits_per_pass`` edits gets them in several passes.
     """

@@ -50,7 +50,7 @@ class Tokenizer:
 
 def _as_encoding(definition: dict) -> tiktoken.Encoding:
     if not _is_ranked_byte_bpe(definition):
-        raise ValueError("only plain byte-level BPE with ids in the order of its merges is supported")
+        raise ValueError("only plain byte-level BPE with ids in merge order is supported")
     special = {token["content"]: token["id"] for token in definition["added_tokens"]}
     # Vocabularies spell a printable byte as itself, and the others as code points from 256 on.
     unprintable = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]

@@ -45,7 +45,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic. Null and empty ones get that of the bias."""
+        """The probability that the whole text is toxic. An empty one has only the bias."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -67,9 +67,9 @@ def train(
     """Learn from the documents that ``labels`` gives a ``label``: 1 for toxic, 0 for clean.
 
     At most ``max_per_label`` of each kind are used, weighted to stand for all. Their n-grams are
-    counted by the executors, and only the ``max_features`` that tell the kinds apart best are fitted
-    in memory. Null, conflicting and unmatched labels are ignored; of rows that share a labelled id,
-    one is used. Without a toxic example, nothing is toxic.
+    counted by the executors, and only the ``max_features`` that tell the kinds apart best are
+    fitted in memory. Null, conflicting and unmatched labels are ignored; of rows that share a
+    labelled id, one is used. Without a toxic example, nothing is toxic.
     """
     examples = _examples(docs, labels, max_per_label)
     buckets, ratios = _telling_buckets(examples, max_features)

@@ -14,7 +14,9 @@ from cardsentry.llm import chat
 from tests.llm.corpus import ODD_TEXTS, prose, table_of
 from tests.support import bag, tuples
 
-TURN = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+TURN = pa.schema(
+    {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+)
 ROLES = ("user", "assistant")
 
 ROWS = [
@@ -29,9 +31,9 @@ ROWS = [
     (None, None, "assistant", "the very last"),
 ]
 
-tricky_text = strategies.lists(
-    strategies.sampled_from(["<", "\\", "|im_end|>", "|im_start|>", "|endoftext|>", "\n", "n", "é "])
-).map("".join)
+FRAGMENTS = ("<", "\\", "|im_end|>", "|im_start|>", "|endoftext|>", "\n", "n", "é ")
+tricky_text = strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join)
+tricky_turn = strategies.tuples(tricky_text | strategies.just("assistant"), tricky_text)
 
 
 @pytest.fixture(scope="module")
@@ -56,14 +58,16 @@ def test_segments_are_encoded_apart_between_reserved_ids(tokenizer, template, pl
     ids, mask = template.assemble(turns)
     start, end, answer = tokenizer.size, tokenizer.size + 1, plain_ids("\nHello")
     asked = [start, *plain_ids("user\n"), *plain_ids("Hi"), end, *plain_ids("\n")]
-    assert ids.tolist() == [*asked, start, *plain_ids("assistant\n"), *answer, end, *plain_ids("\n")]
+    assert ids.tolist() == [
+        *asked, start, *plain_ids("assistant\n"), *answer, end, *plain_ids("\n")
+    ]
     assert ids[mask].tolist() == answer
     _, with_end = chat.ChatTemplate(tokenizer, learn_end=True).assemble(turns)
     assert ids[with_end].tolist() == [*answer, end]
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(strategies.lists(strategies.tuples(tricky_text | strategies.just("assistant"), tricky_text), min_size=1))
+@given(strategies.lists(tricky_turn, min_size=1))
 def test_no_content_can_forge_a_turn(tokenizer, template, turns):
     ids, mask = template.assemble(turns)
     assert np.count_nonzero(ids >= tokenizer.size - 1) == 2 * len(turns)
@@ -73,7 +77,9 @@ def test_no_content_can_forge_a_turn(tokenizer, template, turns):
 
 
 @pytest.mark.parametrize("part_bytes", [2_000, 1 << 30])
-def test_conversations_read_back_as_given_however_they_are_cut(shuffling_spark, template, part_bytes):
+def test_conversations_read_back_as_given_however_they_are_cut(
+    shuffling_spark, template, part_bytes
+):
     turns = table_of(shuffling_spark, TURN, ROWS).repartition(4)
     formatted = chat.format_conversations(turns, template, part_bytes)
     digests = tuples(chat.digest_conversations(formatted, template))

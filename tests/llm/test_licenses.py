@@ -1,4 +1,4 @@
-"""The scanner on notices in wordings that it was not given, and on texts that only sound like one."""
+"""The scanner on wordings that it was not given, and on texts that only sound like notices."""
 
 from __future__ import annotations
 
@@ -57,7 +57,9 @@ def scanned(spark, model):
 
 
 def test_unseen_wordings_are_recognised(scanned):
-    assert [scanned[n].licenses for n in range(len(NOTICES))] == [[name] for name in NOTICES.values()]
+    assert [scanned[n].licenses for n in range(len(NOTICES))] == [
+        [name] for name in NOTICES.values()
+    ]
 
 
 def test_lookalikes_and_odd_rows_are_unknown(scanned):
@@ -96,6 +98,8 @@ def test_the_query_finds_the_licence_lines_of_the_sample(spark, sample_dir):
         "All rights reserved.": "proprietary",
     }
     docs = read_rows(sample_dir, "documents")
-    planted = {(doc["doc_id"], lines[line]) for doc in docs for line in lines if line in doc["text"]}
+    planted = {
+        (doc["doc_id"], lines[line]) for doc in docs for line in lines if line in doc["text"]
+    }
     result = tuples(queries.license_scan(spark, sample_dir), "doc_id", "licenses")
     assert {(doc_id, name) for doc_id, names in result for name in names} == planted != set()

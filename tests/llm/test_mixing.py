@@ -54,7 +54,9 @@ def test_every_source_gives_its_target_and_no_document_over_three_epochs(usage):
         sizes[source] += size
         taken[source] += words
     targets = dict(tuples(usage, "source", "target"))
-    assert (targets.pop("unweighted"), taken.pop("unweighted"), sizes.pop("unweighted")) == (None, 0, 99)
+    assert (
+        targets.pop("unweighted"), taken.pop("unweighted"), sizes.pop("unweighted")
+    ) == (None, 0, 99)
     assert dict(taken) == {source: round(target) for source, target in targets.items()}
     assert sum(targets.values()) == pytest.approx(sizes.total())
     assert targets["web"] == pytest.approx(2 * targets["books"]) == 4 * targets["odd"]
@@ -100,13 +102,17 @@ def test_the_mixed_corpus_holds_exactly_the_words_taken(shuffling_spark, mix, pi
     assert all(len(text) == n_chars for text, n_chars in tuples(mixed, "text", "n_chars"))
     words = {(doc_id, len(words_of(text))): words_of(text) for doc_id, text, _ in ROWS}
     spans = tuples(pieces, "doc_id", "size", "start", "length")
-    expected = [(n, word) for n, size, at, length in spans for word in words[n, size][at : at + length]]
+    expected = [
+        (n, word) for n, size, at, length in spans for word in words[n, size][at : at + length]
+    ]
     actual = [(n, word) for n, text in tuples(mixed, "doc_id", "text") for word in words_of(text)]
     assert Counter(actual) == Counter(expected)
 
 
 def test_permutations_are_permutations_and_differ_by_seed(spark):
-    indices = spark.sql("select size, explode(sequence(0, size - 1)) from values 1, 2, 7, 500 t(size)")
+    indices = spark.sql(
+        "select size, explode(sequence(0, size - 1)) from values 1, 2, 7, 500 t(size)"
+    )
     places = (mixing.permuted(F.col("col"), F.col("size"), F.lit(seed)) for seed in (1, 2))
     rows = tuples(indices.select("*", *places).toDF("size", "index", "one", "other"))
     assert bag((size, one) for size, _, one, _ in rows) == bag(row[:2] for row in rows)

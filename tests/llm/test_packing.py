@@ -59,13 +59,17 @@ def test_every_id_of_every_row_lies_in_exactly_one_piece(spark, tokenizer, plain
             offset += piece["length"]
         assert offset == len(ids)
     whole = [(doc_id, [*plain_ids(text), 0]) for doc_id, text, _ in rows]
-    assert bag(found) == bag((n, len(ids), *placed) for n, ids in whole for placed in enumerate(ids))
+    assert bag(found) == bag(
+        (n, len(ids), *placed) for n, ids in whole for placed in enumerate(ids)
+    )
     assert len(set(sequences["sequence_id"].to_pylist())) == len(sequences)
     assert sorted(sequences["padding"].to_pylist())[-2] <= 8
 
 
 def test_the_query_gives_checksums_and_wastes_little(spark, plain_ids, sample_dir):
-    ids = {row["doc_id"]: [*plain_ids(row["text"]), 0] for row in read_rows(sample_dir, "documents")}
+    ids = {
+        row["doc_id"]: [*plain_ids(row["text"]), 0] for row in read_rows(sample_dir, "documents")
+    }
     filled = defaultdict(int)
     for doc_id, start, length, checksum, total, sequence, _ in tuples(
         queries.packed_pieces(spark, sample_dir)

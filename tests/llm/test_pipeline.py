@@ -21,7 +21,9 @@ COPIES = [(300, CLEAN[0][1], "b"), (301, CLEAN[1][1].replace(" ", "  ", 3), "c")
 def write_tables(spark, folder, rows) -> str:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     known = [(row[0], int(row not in JUNK)) for row in rows[::2]]
-    labels(spark, known).withColumnRenamed("label", "quality").write.parquet(f"{folder}/labels.parquet")
+    labels(spark, known).withColumnRenamed("label", "quality").write.parquet(
+        f"{folder}/labels.parquet"
+    )
     return str(folder)
 
 

@@ -30,7 +30,9 @@ ODD_LABELS = [(None, 0), (1, None), (2, 1), (3, 0), (4, 7), (77777, 0), (9100, 1
 def test_unlabelled_junk_is_rejected_and_odd_rows_get_scores(spark):
     rows = ROWS + odd_rows()
     docs, known = documents(spark, rows), labels(spark, LABELS + ODD_LABELS)
-    scores = tuples(quality_ranking.score_documents(docs, known, training=Training(max_per_label=50)))
+    scores = tuples(
+        quality_ranking.score_documents(docs, known, training=Training(max_per_label=50))
+    )
     assert bag((doc_id,) for doc_id, _ in scores) == bag(row[:1] for row in rows)
     assert all(0 <= score <= 1 for _, score in scores)
     score_of = dict(scores)

@@ -27,7 +27,9 @@ def brute_force(text: str | None) -> tuple:
 
 
 def host_rows(host: str, first_id: int, good: int, bad: int) -> list[tuple]:
-    return [(first_id + n, prose((host, n), 60 if n < good else 5), host) for n in range(good + bad)]
+    return [
+        (first_id + n, prose((host, n), 60 if n < good else 5), host) for n in range(good + bad)
+    ]
 
 
 ROWS = [
@@ -95,5 +97,7 @@ def test_the_query_matches_its_definition(spark, sample_dir):
     database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
     expected = database.sql(queries.RULE_VERDICTS_SQL).to_arrow_table()
     actual = queries.rule_verdicts(spark, sample_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert (actual.schema.names, actual.schema.types) == (
+        expected.schema.names, expected.schema.types
+    )
     assert bag(actual) == bag(expected)

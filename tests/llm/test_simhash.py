@@ -75,7 +75,9 @@ def test_links_connect_what_all_close_pairs_would(shuffling_spark, distance, max
     draw, prints = random.Random(0), set()
     for members, weak_bits, flips in ((400, 14, 5), (150, 64, 3), *[(4, 64, 2)] * 40):
         centre, weak = draw.getrandbits(64), draw.sample(range(64), weak_bits)
-        prints |= {centre ^ sum(1 << n for n in set(draw.choices(weak, k=flips))) for _ in range(members)}
+        prints |= {
+            centre ^ sum(1 << n for n in set(draw.choices(weak, k=flips))) for _ in range(members)
+        }
     table = pa.table({"fingerprint": np.array(sorted(prints), np.uint64).view(np.int64)})
     links = pigeonring.spanning_links(shuffling_spark.createDataFrame(table), distance, max_bucket)
     unsigned = [(a % 2**64, b % 2**64) for a, b in tuples(links)]

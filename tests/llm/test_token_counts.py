@@ -18,7 +18,9 @@ EDIT = pa.schema(
 )
 
 fragments = strategies.lists(
-    strategies.sampled_from([*" \n\t'sl.,1é日。\x1c\xa0_🙂", "  ", "the", "<|endoftext|>"]), max_size=40
+    strategies.sampled_from(
+        [*" \n\t'sl.,1é日。\x1c\xa0_🙂", "  ", "the", "<|endoftext|>"]
+    ), max_size=40
 ).map("".join)
 places = strategies.integers(-2, 60)
 

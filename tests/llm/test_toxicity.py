@@ -44,7 +44,9 @@ def test_unseen_insults_are_caught_and_odd_rows_left_alone(spark, model):
     scores = tuples(scored)
     assert bag(row[:1] for row in scores) == bag(row[:1] for row in ROWS)
     assert {doc_id for doc_id, score in scores if score >= 0.5} == set(range(0, 300, 4))
-    assert dict(scores)[9000] == dict(scores)[9001] == pytest.approx(1 / (1 + math.exp(-model.bias)))
+    assert dict(scores)[9000] == dict(scores)[9001] == pytest.approx(
+        1 / (1 + math.exp(-model.bias))
+    )
 
 
 def test_a_word_counts_the_same_wherever_it_stands_in_a_long_text(spark, model):
