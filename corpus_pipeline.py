@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents.parquet``
-and ``labels.parquet``. All but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
+``documents.parquet`` and ``labels.parquet``. All but the last return the columns of ``docs``.
 """
 
 from __future__ import annotations
@@ -29,12 +29,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document may then occur up to three times, or in part."""
+    """Bring the sources to their weights. A document may occur up to three times, or in part."""
     return mixing.mix_sources(docs, queries.source_weights(docs)).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all rows into sequences of 1024 tokens, and give each piece with its place and its ids."""
+    """Pack all rows into sequences of 1024 tokens, and give each piece's place and ids."""
     return packing.list_pieces(packing.pack_documents(docs, Tokenizer(spark)))
 
 
