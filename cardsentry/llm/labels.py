@@ -18,7 +18,7 @@ def agreed(labels: DataFrame) -> DataFrame:
     """One ``label`` per ``doc_id``, without null ids, conflicts and values other than 0 and 1."""
     valid = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     spans = valid.groupBy("doc_id").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-    return spans.where("least = most").select("doc_id", F.col("most").cast("int").alias("label"))
+    return spans.where("least = most").selectExpr("bigint(doc_id) doc_id", "int(most) label")
 
 
 def stratified_sample(labelled: DataFrame, max_per_label: int) -> DataFrame:

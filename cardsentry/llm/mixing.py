@@ -12,12 +12,12 @@ Only sizes and indices are shuffled, and the mix depends on nothing but the rows
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -126,12 +126,8 @@ def mix_sources(
     total_words = sum(sizes.values()) if total_words is None else total_words
     targets = capped_targets(sizes, weights, total_words, max_epochs)
     budgets = [round(target) for target in targets.values()]
-    sources = _source_table(
-        spark,
-        source_size=pa.array(sizes.values(), pa.int64()),
-        target=pa.array(map(float, targets.values()), pa.float64()),
-        budget=pa.array(budgets, pa.int64()),
-    )
+    plans = zip(sizes.values(), map(float, targets.values()), budgets)
+    sources = _source_table(spark, plans, source_size="long", target="double", budget="long")
 
     stretch_bits = max(MIN_STRETCH_BITS, (count // ROWS_PER_STRETCH).bit_length())
     lot = F.xxhash64(F.lit(layout.seed), "key")
@@ -172,17 +168,19 @@ def _check_source_count(count: int) -> None:
         raise ValueError(f"cannot weigh more than {MAX_SOURCES} sources; group them first")
 
 
-def _source_table(spark: SparkSession, **columns: pa.Array) -> DataFrame:
-    """The columns beside ``source_no``, marked for broadcasting."""
-    table = pa.table(columns)
-    numbered = table.append_column("source_no", pa.array(range(len(table)), pa.int32()))
-    return F.broadcast(spark.createDataFrame(numbered))
+def _source_table(spark: SparkSession, rows: Iterable[tuple], **columns: str) -> DataFrame:
+    """One row of the typed columns per source, with its ``source_no``, marked for broadcasting."""
+    literal = F.lit(json.dumps([dict(zip(columns, row)) for row in rows]))
+    fields = ", ".join(f"{name}: {kind}" for name, kind in columns.items())
+    numbered = F.posexplode(F.from_json(literal, f"array<struct<{fields}>>"))
+    table = spark.range(0, 1, 1, 1).select(numbered.alias("source_no", "row"))
+    return F.broadcast(table.select("source_no", "row.*"))
 
 
 def _sized(docs: DataFrame, names: Sequence[Source]) -> DataFrame:
     size = F.size(words("text")).cast("long")
     sized = docs.select("doc_id", "source", _key().alias("key"), size.alias("size"))
-    numbers = _source_table(docs.sparkSession, name=pa.array(names, pa.string()))
+    numbers = _source_table(docs.sparkSession, zip(names), name="string")
     return sized.join(numbers, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.llm import mixing, queries
-from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, words_of
 from tests.support import bag, tuples
 
 ROWS = [
@@ -64,6 +65,10 @@ def test_every_source_gives_its_target_and_no_document_over_three_epochs(usage):
     assert sizes.items() <= dict(tuples(usage, "source", "source_size")).items()
 
 
+def test_no_python_runs_on_the_executors(mix):
+    assert not re.search("Python|Arrow|RDD", plan_of(mix.usage()))
+
+
 def test_blocks_are_gapless_and_shards_are_full(pieces):
     blocks = defaultdict(list)
     for shard, slot, *span in tuples(pieces, "shard", "slot", "block_offset", "length"):
