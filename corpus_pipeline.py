@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
-``documents.parquet`` and ``labels.parquet``. All but the last return the columns of ``docs``.
+``documents.parquet`` and ``labels.parquet``. All but the last return the columns of ``docs``,
+whatever further ones it has.
+
+Every stage takes null and empty texts as having no words, reads long texts whole, and turns an
+empty table into an empty one. A null id or source removes no row. Rows with equal texts pass or
+fail the classifier together, and near-dedup leaves one of them, even if the rows are identical.
 """
 
 from __future__ import annotations
@@ -10,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.llm import mixing, packing, quality_ranking, quality_rules, queries, simhash
 from cardsentry.llm.tokenizer import Tokenizer
-from cardsentry.storage.scratch import materialize
+from cardsentry.storage import paths
+from cardsentry.storage.scratch import new_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +56,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each one's result is written as Parquet and read again."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(paths.literal(folder))
     return docs
