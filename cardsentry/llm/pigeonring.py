@@ -88,7 +88,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, max_bucket: int =
         shared, crowded = materialize_measuring(shared, F.count_if(is_crowded))
         buckets = (
             shared.where(~is_crowded)
-            .groupBy("start", "mask", "bits")
+            .groupBy("start", "mask", "masked")
             .agg(F.collect_list("fingerprint").alias("members"))
         )
         links.append(buckets.mapInArrow(partial(_link_buckets, ring), "a long, b long"))
@@ -100,8 +100,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, max_bucket: int =
 
 def _in_shared_buckets(entries: DataFrame, limit: int) -> DataFrame:
     """The entries that are not alone in their bucket, and whether that ``is_crowded``."""
-    bucket = ["start", "mask", "bits"]
-    entries = entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    bucket = ["start", "mask", "masked"]
+    entries = entries.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
     sizes = entries.groupBy(bucket).count().where(F.col("count") > 1)
     shared = sizes.select(*bucket, (F.col("count") > limit).alias("is_crowded"))
     return Lookup(shared, bucket).join(entries)

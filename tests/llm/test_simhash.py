@@ -70,8 +70,12 @@ def test_every_difference_within_the_distance_has_a_key_and_a_viable_chain(dista
     assert is_found.all()
 
 
-@pytest.mark.parametrize(("distance", "max_bucket"), [(3, 1024), (3, 24), (5, 1024)])
-def test_links_connect_what_all_close_pairs_would(shuffling_spark, distance, max_bucket):
+@pytest.mark.parametrize(
+    "distance, max_bucket, broadcast", [(3, 1024, "8k"), (3, 24, "-1"), (5, 1024, "10m")]
+)
+def test_links_connect_what_all_close_pairs_would(spark, distance, max_bucket, broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     draw, prints = random.Random(0), set()
     for members, weak_bits, flips in ((400, 14, 5), (150, 64, 3), *[(4, 64, 2)] * 40):
         centre, weak = draw.getrandbits(64), draw.sample(range(64), weak_bits)
@@ -79,7 +83,7 @@ def test_links_connect_what_all_close_pairs_would(shuffling_spark, distance, max
             centre ^ sum(1 << n for n in set(draw.choices(weak, k=flips))) for _ in range(members)
         }
     table = pa.table({"fingerprint": np.array(sorted(prints), np.uint64).view(np.int64)})
-    links = pigeonring.spanning_links(shuffling_spark.createDataFrame(table), distance, max_bucket)
+    links = pigeonring.spanning_links(session.createDataFrame(table), distance, max_bucket)
     unsigned = [(a % 2**64, b % 2**64) for a, b in tuples(links)]
     assert groups_of(prints, unsigned) == plain_groups(prints, distance)
 
