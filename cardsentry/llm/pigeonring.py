@@ -20,6 +20,7 @@ from cardsentry.llm.batches import slices
 from cardsentry.llm.columns import let
 from cardsentry.operators.frames import union_all
 from cardsentry.operators.lookup import Lookup
+from cardsentry.session import task_count
 from cardsentry.storage.scratch import materialize_measuring
 
 BITS = 64
@@ -81,7 +82,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, max_bucket: int =
     """
     ring, limit = Ring(max_distance), max(max_bucket, 2**max_distance)
     keys = ", ".join(f"struct({start} as start, {mask}L as mask)" for start, mask in ring.keys())
-    entries = fingerprints.select("fingerprint", F.inline(F.expr(f"array({keys})")))
+    # Spark sizes tasks by stored bytes, and each of these eight turns into dozens of rows.
+    dealt = fingerprints.repartition(task_count(fingerprints.sparkSession), "fingerprint")
+    entries = dealt.select("fingerprint", F.inline(F.expr(f"array({keys})")))
     is_crowded, links = F.col("is_crowded"), []
     while True:
         shared = _in_shared_buckets(entries, limit)
