@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import math
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators.frames import union_all
 from cardsentry.schemas import AMOUNT_LIMIT, REJECT
+from cardsentry.storage import paths
 from cardsentry.storage.scratch import materialize_measuring
 
 # Payments are the baseline; these types get a feature each.
 OPERATION_TYPES = ("WITHDRAW", "DEPOSIT")
 
-# The logarithms of the amounts at which the effect of the amount may bend.
-AMOUNT_KNOTS = (0, 4, 6, 8, 10)
-STEPS_PER_LOG_UNIT = 8
+# Amounts are scaled by asinh, a logarithm that keeps the sign. Their effect may bend here.
+AMOUNT_KNOTS = (0, 5, 7, 9, 11)
+STEPS_PER_UNIT = 8
+# Divided by this, scaled amounts vary about as much as the other features.
+AMOUNT_SPREAD = 8
 HOURS_PER_BAND = 6
 
-# Pure noise lowers the deviance of eleven features by this much once in a thousand histories.
-SIGNIFICANT_GAIN = 31.3
-# Penalties on the weights: the usual one, and one that leaves nothing but the overall rate.
-PENALTY, FLAT_PENALTY = 0.02, 1e12
+# Before any history, a greater amount is taken to be a little more likely to be rejected.
+PRIOR_AMOUNT_WEIGHT = 0.4
+# The penalty for departing from that falls towards its least as evidence grows.
+PRIOR_EVIDENCE, LEAST_PENALTY = 250, 0.002
 
-# Of cases that the model cannot tell apart, the one with the greater amount scores a little higher.
-AMOUNT_TIE_BREAK = 1e-4
+WEIGHTS_FILE = "weights.json"
 # Scores keep this far from 0 and 1.
 SCORE_MARGIN = 1e-6
 
@@ -41,8 +45,7 @@ def cases(transactions: DataFrame) -> DataFrame:
         .agg(
             F.min("trans_date").alias("started"),
             F.max(F.col("oper_result").eqNullSafe(REJECT)).alias("rejected"),
-            F.max("amt").alias("amt"),
-            F.log1p(F.abs(F.max("amt"))).alias("log_amt"),
+            F.asinh(F.max("amt")).alias("scaled_amt"),
             F.floor(F.hour(F.min("trans_date")) / HOURS_PER_BAND).alias("band"),
             *(F.max(kind == name).alias(name) for name in OPERATION_TYPES),
         )
@@ -55,16 +58,19 @@ def trait_counts(history: DataFrame) -> DataFrame:
 
     Training on these reads the history once, not in every step of the optimiser.
     """
-    stepped = F.round(F.col("log_amt") * STEPS_PER_LOG_UNIT) / STEPS_PER_LOG_UNIT
-    return history.groupBy(stepped.alias("log_amt"), "band", *OPERATION_TYPES).agg(
+    stepped = F.round(F.col("scaled_amt") * STEPS_PER_UNIT) / STEPS_PER_UNIT
+    return history.groupBy(stepped.alias("scaled_amt"), "band", *OPERATION_TYPES).agg(
         F.count("*").alias("cases"), F.count_if("rejected").alias("rejections")
     )
 
 
 def _features() -> list[Column]:
+    """The first is the amount with its sign, and least if there is none."""
+    amount = F.col("scaled_amt")
     features = [
-        *(F.greatest(F.col("log_amt") - knot, F.lit(0.0)) for knot in AMOUNT_KNOTS),
-        F.col("log_amt").isNull(),
+        F.coalesce(amount, F.lit(-math.asinh(AMOUNT_LIMIT))) / AMOUNT_SPREAD,
+        *(F.greatest(F.abs(amount) - knot, F.lit(0.0)) / AMOUNT_SPREAD for knot in AMOUNT_KNOTS),
+        amount.isNull(),
         *(F.col("band") == band for band in range(24 // HOURS_PER_BAND - 1)),
         *map(F.col, OPERATION_TYPES),
     ]
@@ -75,46 +81,49 @@ def _features() -> list[Column]:
 class DeclineModel:
     """A logistic regression on amount, time of day and type. It never sees a scored outcome."""
 
-    regression: GeneralizedLinearRegressionModel
+    weights: list[float]
+    intercept: float
 
     @classmethod
     def train(cls, counts: DataFrame) -> DeclineModel:
         """Learn from ``trait_counts``. They fit into one partition, where the fit repeats exactly.
 
-        A history too short or too random to show a pattern gives every case the overall rate,
-        rather than a ranking learnt from noise.
+        The fewer cases of the rarer outcome, the closer the model stays to ranking by amount alone.
         """
         # Half a case of each outcome keeps the fit finite when the history lacks one, or is empty.
-        prior = counts.sparkSession.sql("select 1 as cases, 0.5d as rejections")
+        prior = counts.sparkSession.sql("select 1 as cases, 0.5d as rejections, 0d as scaled_amt")
         in_order = union_all([counts, prior]).repartition(1).sortWithinPartitions(counts.columns)
-        stored, total = materialize_measuring(in_order, F.sum("cases"))
+        totals = F.struct(F.sum("cases"), F.sum("rejections"))
+        stored, (total, rejections) = materialize_measuring(in_order, totals)
+        evidence = rejections * (1 - rejections / total)
         # The optimiser derives its start from the weights, and diverges if they are large.
         examples = stored.select(
             array_to_vector(F.array(*_features())).alias("features"),
+            (PRIOR_AMOUNT_WEIGHT * _features()[0]).alias("offset"),
             (F.col("rejections") / F.col("cases")).alias("label"),
             (F.col("cases") / total).alias("weight"),
         )
-        logistic = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=PENALTY, tol=1e-3
-        )
-        fitted = logistic.fit(examples)
-        if (fitted.summary.nullDeviance - fitted.summary.deviance) * total < SIGNIFICANT_GAIN:
-            fitted = logistic.fit(examples, {logistic.regParam: FLAT_PENALTY})
-        return cls(fitted)
+        fitted = GeneralizedLinearRegression(
+            family="binomial",
+            weightCol="weight",
+            offsetCol="offset",
+            regParam=LEAST_PENALTY + PRIOR_EVIDENCE / evidence,
+            tol=1e-3,
+        ).fit(examples)
+        on_amount, *others = fitted.coefficients.toArray().tolist()
+        return cls([PRIOR_AMOUNT_WEIGHT + on_amount, *others], fitted.intercept)
 
     @classmethod
-    def load(cls, folder: str) -> DeclineModel:
+    def load(cls, spark: SparkSession, folder: str) -> DeclineModel:
         """A model that ``save`` has stored."""
-        return cls(GeneralizedLinearRegressionModel.load(folder))
+        return cls(**json.loads(paths.read_text(spark, f"{folder}/{WEIGHTS_FILE}")))
 
-    def save(self, folder: str) -> None:
-        """Store the model in a folder that does not exist yet."""
-        self.regression.save(folder)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that does not hold one yet."""
+        paths.create_text(spark, f"{folder}/{WEIGHTS_FILE}", json.dumps(asdict(self)))
 
     def score(self, new_cases: DataFrame) -> DataFrame:
         """Add ``score``, the probability of rejection, as a plain expression without vectors."""
-        weights = self.regression.coefficients.toArray().tolist()
-        terms = (weight * feature for weight, feature in zip(weights, _features(), strict=True))
-        tie_break = AMOUNT_TIE_BREAK * F.asinh(F.coalesce("amt", F.lit(-AMOUNT_LIMIT)))
-        probability = 1 / (1 + F.exp(-sum(terms, self.regression.intercept + tie_break)))
+        terms = (weight * value for weight, value in zip(self.weights, _features(), strict=True))
+        probability = 1 / (1 + F.exp(-sum(terms, self.intercept)))
         return new_cases.withColumn("score", SCORE_MARGIN + (1 - 2 * SCORE_MARGIN) * probability)

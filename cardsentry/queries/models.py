@@ -29,7 +29,7 @@ def decline_risk_model(
     cases = materialize(declines.cases(Dataset(spark, data_dir).fact()))
     is_past = F.col("started") < time_literal(score_from)
     model = declines.DeclineModel.train(declines.trait_counts(cases.where(is_past)))
-    model.save(model_dir or new_folder(spark, "decline-model"))
+    model.save(spark, model_dir or new_folder(spark, "decline-model"))
     return model.score(cases.where(~is_past)).select("trans_id", "rejected", "score")
 
 

@@ -46,25 +46,34 @@ def test_later_declines_are_ranked_at_least_as_well_as_by_amount(query, result,
 
 
 @pytest.mark.parametrize("query", ["decline_risk_model"])
-def test_decline_scores_are_probabilities(query, result, tables, data_dir):
-    outcomes, scores = result["rejected"].to_pylist(), result["score"].to_pylist()
-    if tables.startswith("awkward"):
-        # These outcomes are coin flips: there is nothing to learn but how often they came up.
-        past = run_sql(data_dir, HELD_OUT_CASES.replace(">=", "<"))["rejected"].to_pylist()
-        assert scores == pytest.approx([np.mean(past)] * len(scores), abs=0.01)
-    else:
-        assert sum(scores) == pytest.approx(sum(outcomes), abs=0.03 * len(scores))
-
-
-def test_a_billion_times_the_history_teaches_the_same(spark, folder_of):
-    cases = declines.cases(Dataset(spark, folder_of("sf0.001")).fact())
+def test_the_mean_decline_score_lies_near_the_past_and_later_shares(query, result, data_dir):
+    past = run_sql(data_dir, HELD_OUT_CASES.replace(">=", "<"))
+    if len(past) and len(result):
+        low, high = sorted(np.mean(cases["rejected"].to_numpy()) for cases in (past, result))
+        assert low - 0.01 <= np.mean(result["score"].to_numpy()) <= high + 0.01
+
+
+def test_a_planted_pattern_is_learnt_gradually_as_the_history_grows(spark):
+    # Made-up outcomes: four in five withdrawals are rejected, and one in ten payments.
+    rows = [
+        (f"{kind}{n}", feb(1, "12:00:00"), Decimal(10 + n // 10), kind, "REJECT" * (n % 10 < rate))
+        for kind, rate in (("WITHDRAW", 8), ("PAYMENT", 1))
+        for n in range(50)
+    ]
+    fact = frame(spark, FACT_TRANSACTIONS, "trans_id trans_date amt oper_type oper_result", *rows)
+    cases, gaps = declines.cases(fact), []
     counts = declines.trait_counts(cases)
-    grown = counts.withColumns({name: counts[name] * 10**9 for name in ("cases", "rejections")})
-    scores, grown_scores = (
-        dict(tuples(declines.DeclineModel.train(history).score(cases), "trans_id", "score"))
-        for history in (counts, grown)
-    )
-    assert np.mean([abs(grown_scores[case] - score) for case, score in scores.items()]) < 0.002
+    for factor in (1, 10, 30, 100, 1000, 10**6, 10**9):
+        grown = counts.withColumns(
+            {name: counts[name] * factor for name in ("cases", "rejections")}
+        )
+        scored = declines.DeclineModel.train(grown).score(cases)
+        means = dict(tuples(scored.groupBy("WITHDRAW").avg("score")))
+        assert (means[True] + means[False]) / 2 == pytest.approx(0.45, abs=0.01)
+        gaps.append(means[True] - means[False])
+    assert 0 < gaps[0] < 0.1
+    assert all(0 <= step < 0.25 for step in np.diff(gaps))
+    assert gaps[-2:] == pytest.approx([0.7, 0.7], abs=0.08)
 
 
 @pytest.mark.parametrize("outcome, rate", [("SUCCESS", 0), ("REJECT", 1)])
@@ -86,7 +95,7 @@ def test_a_saved_model_scores_alike_and_never_saw_the_scored_outcomes(spark, fol
     models.decline_risk_model(spark, blind, model_dir=model_dir)
 
     cases = declines.cases(Dataset(spark, folder).fact()).where(F.col("trans_id").isin(held_out))
-    reloaded = declines.DeclineModel.load(model_dir).score(cases)
+    reloaded = declines.DeclineModel.load(spark, model_dir).score(cases)
     expected = models.decline_risk_model(spark, folder)
     assert bag(reloaded, "trans_id", "score") == bag(expected, "trans_id", "score")
 
