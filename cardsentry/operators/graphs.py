@@ -84,19 +84,21 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that a source reaches: the nearest ``source`` and the ``distance`` to it.
 
     Edges are distinct and have a positive ``weight``; of equally near sources the least counts.
-    Distances spread until they no longer change. Along unbranched chains they also take shortcuts
-    that double in length each iteration, so a chain of n nodes costs log n iterations, not n.
+    Distances spread from the nodes that have just gained, until none does. Along chains, whose
+    dead-end twigs do not count as branches, they also take shortcuts that double in length each
+    iteration, so a chain of n nodes costs log n iterations, not n.
     """
     spark = edges.sparkSession
     arcs, arc_count = materialize_counting(_with_degree(_arcs(edges)))
-    shortcuts = arcs.withColumns({"first_hop": F.col("target"), "last_hop": F.col("node")})
-    best = materialize(
-        sources.distinct().select("node", _label(F.lit(0), F.col("node")).alias("label"))
+    shortcuts = materialize(_with_degree(_without_leaves(arcs))).withColumns(
+        {"first_hop": F.col("target"), "last_hop": F.col("node"), "grown": F.lit(False)}
     )
+    own_label = _label(F.lit(0), F.col("node")).alias("label")
+    best = materialize(sources.distinct().select("node", own_label, F.lit(True).alias("gained")))
     # On a ring the shortcuts never reach an end, so they stop growing once no path is longer.
     doublings_left, improved = arc_count.bit_length(), True
     while improved:
-        steps = [partial(_spread, best, union_all([arcs, shortcuts]))]
+        steps = [partial(_spread, best, arcs, shortcuts)]
         if doublings_left:
             steps.append(partial(_double, shortcuts))
         (best, improved), *doubled = run_parallel(spark, *steps)
@@ -115,20 +117,30 @@ def _with_degree(arcs: DataFrame) -> DataFrame:
     return skew_join(arcs, degrees, ["node"]).withColumn("weight", F.col("weight").cast("bigint"))
 
 
-def _spread(best: DataFrame, arcs: DataFrame) -> tuple[DataFrame, bool]:
-    """Offer every node's label to its targets, and tell whether any of them gained by it."""
+def _without_leaves(arcs: DataFrame) -> DataFrame:
+    """The arcs between nodes that both have a further edge."""
+    leaves = arcs.where(F.col("degree") == 1).select(F.col("node").alias("target"))
+    from_inner_nodes = arcs.where(F.col("degree") > 1).drop("degree")
+    return skew_join(from_inner_nodes, leaves, ["target"], "left_anti")
+
+
+def _spread(best: DataFrame, arcs: DataFrame, shortcuts: DataFrame) -> tuple[DataFrame, bool]:
+    """Offer new labels along all ways and old ones along new ways, and tell if any node gained."""
     offer = _label(F.col("label.distance") + F.col("weight"), F.col("label.source"))
-    offers = skew_join(arcs, best, ["node"]).select(
-        F.col("target").alias("node"), offer.alias("label")
+    from_frontier = skew_join(arcs, best.where("gained"), ["node"])
+    by_shortcut = skew_join(shortcuts, best, ["node"]).where("gained or grown")
+    offers = (
+        ways.select(F.col("target").alias("node"), offer.alias("label"))
+        for ways in (from_frontier, by_shortcut)
     )
     merged = (
-        union_all([best.withColumn("before", F.col("label")), offers])
+        union_all([best.withColumn("before", F.col("label")), *offers])
         .groupBy("node")
         .agg(F.min("label").alias("label"), F.min("before").alias("before"))
         .select("node", "label", (~F.col("label").eqNullSafe(F.col("before"))).alias("gained"))
     )
     stored, gains = materialize_measuring(merged, F.count_if("gained"))
-    return stored.drop("gained"), gains > 0
+    return stored, gains > 0
 
 
 def _double(shortcuts: DataFrame) -> tuple[DataFrame, bool]:
@@ -153,4 +165,4 @@ def _double(shortcuts: DataFrame) -> tuple[DataFrame, bool]:
         )
     )
     stored, grown = materialize_measuring(doubled, F.count_if("grown"))
-    return stored.drop("grown"), grown > 0
+    return stored, grown > 0

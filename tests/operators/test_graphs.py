@@ -67,3 +67,14 @@ def test_nearest_sources_need_few_iterations_even_on_a_long_chain(spark, monkeyp
     found = tuples(graphs.nearest_sources(edge_frame(spark), nodes))
     assert sorted(found) == sorted((node, *way) for node, way in shortest_ways(sources).items())
     assert len(iterations) <= 12
+
+
+def test_twigs_do_not_slow_a_chain_down(spark, monkeypatch):
+    iterations, spread = [], graphs._spread
+    monkeypatch.setattr(graphs, "_spread", lambda *args: iterations.append(1) or spread(*args))
+    holders = ((n, holder) for n in range(30) for holder in (f"c{n}", f"c{n + 1}", f"twig{n}"))
+    edges = pa.Table.from_pylist([{"a": a, "b": f"phone{n}", "weight": 1} for n, a in holders])
+    frames = map(spark.createDataFrame, (edges, pa.table({"node": ["c0"]})))
+    distances = dict(tuples(graphs.nearest_sources(*frames), "node", "distance"))
+    assert (len(distances), distances["c30"], distances["twig14"]) == (91, 60, 30)
+    assert len(iterations) <= 10
