@@ -53,14 +53,12 @@ def bad_passport_when_used(fact: DataFrame, tables: HolderTables) -> DataFrame:
     """The transactions made when the passport was already expired or barred, one row per chain."""
     uses, day = _uses(fact, "trans_id", "amt"), F.col("event_day")
     chains = holder_chains(tables).select("card_num", "client_id", "passport", *PASSPORT_DATES)
-    suspects = chains.where(F.col("client_id").isNotNull()).where(
-        rules.passport_bad_from() <= uses.agg(F.max(day)).scalar()
-    )
+    suspects = chains.where(rules.passport_bad_from().isNotNull())
     expired, barred = F.col("passport_valid_to") < day, F.col("blacklisted_from") <= day
     reason = F.when(expired & barred, "both").when(expired, "expired").otherwise("barred")
     return (
         Lookup(suspects, ["card_num"])
-        .join(uses.withColumn("card_num", card_key()))
+        .join_in_one_scan(uses.withColumn("card_num", card_key()))
         .where(expired | barred)
         .withColumnRenamed("trans_date", "event_dt")
         .select("trans_id", "event_dt", "amt", "client_id", "passport", reason.alias("reason"))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, span_start
 from cardsentry.operators.frames import union_all
-from cardsentry.operators.joins import skew_join
 from cardsentry.operators.lookup import Lookup
 from cardsentry.operators.sequences import consecutive_matches, with_overlapping_spans
 from cardsentry.schemas import REJECT, SUCCESS, TOTAL
+from cardsentry.storage.scratch import materialize
 
 # The warehouse keeps whole seconds. With one row per card and second, these spans of time bound
 # the rows that a window sees, however busy the card is.
@@ -81,7 +81,7 @@ def city_hops(fact: DataFrame, cities: DataFrame) -> DataFrame:
     """Transactions made with, or up to an hour after, a use of the card in another city."""
     visit = ["card_num", "trans_date", "city"]
     uses = _card_uses(fact).select("trans_id", "card_num", "trans_date", "terminal")
-    located = Lookup(cities, ["terminal"]).join(uses).drop("terminal")
+    located = materialize(Lookup(cities, ["terminal"]).join_in_one_scan(uses).drop("terminal"))
     visits = _with_micros(located.select(visit).distinct())
     in_span = Window.partitionBy("card_num", "span").orderBy("micros", "city")
     so_far = in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -96,7 +96,8 @@ def city_hops(fact: DataFrame, cities: DataFrame) -> DataFrame:
         .where(F.col("is_own") & F.col("is_hop"))
     )
     return (
-        skew_join(located, hops, visit, "left_semi")
+        Lookup(hops.select(visit), visit)
+        .join(located, "left_semi")
         .select("trans_id", "card_num", F.col("trans_date").alias("event_dt"), "city")
         .distinct()
     )

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators.joins import broadcast_limit, skew_join
@@ -60,14 +60,16 @@ class BloomFilter:
         size = self.word_count * BROADCAST_BYTES_PER_WORD
         return size <= broadcast_limit(self.words.sparkSession)
 
-    def screen(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows whose columns ``on`` may be one of the keys. None that is one gets lost."""
-        placed = _placed(rows, on, self.word_count)
+    def screen(self, rows: DataFrame, on: Sequence[str], exempt: Column | None = None) -> DataFrame:
+        """The rows whose columns ``on`` may be one of the keys, and any that are ``exempt``."""
+        placed, how = _placed(rows, on, self.word_count), "inner" if exempt is None else "left"
         if self.is_small:
-            probed = placed.join(F.broadcast(self.words), "word")
+            probed = placed.join(F.broadcast(self.words), "word", how)
         else:
-            probed = skew_join(placed, self.words, ["word"])
-        return probed.where("key_bits & bits = key_bits").select(rows.columns)
+            probed = skew_join(placed, self.words, ["word"], how)
+        may_match = F.expr("key_bits & bits = key_bits")
+        passes = may_match if exempt is None else may_match | exempt
+        return probed.where(passes).select(rows.columns)
 
 
 def _placed(rows: DataFrame, key: Sequence[str], word_count: int) -> DataFrame:

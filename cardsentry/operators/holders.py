@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key, full_name
 from cardsentry.functions.times import date_literal
-from cardsentry.operators.joins import skew_join
+from cardsentry.operators.joins import left_join_of_skewed, skew_join
 from cardsentry.schemas import DIM_ACCOUNTS, DIM_CARDS, DIM_CLIENTS, FACT_BLACKLIST, Table
 
 PASSPORT_DATES = ("passport_valid_to", "blacklisted_from")
@@ -53,9 +53,11 @@ def holder_chains(tables: HolderTables) -> DataFrame:
     alerts in the report; repeated blacklist entries do not.
     """
     accounts = tables.accounts.select("account_num", "valid_to", "client")
-    owned = skew_join(accounts, _clients(tables), ["client"], "left")
+    client_ids = tables.clients.select(F.col("client_id").alias("client"))
+    owned = left_join_of_skewed(accounts, _clients(tables), ["client"], client_ids)
     cards = tables.cards.select(card_key(), "account_num")
-    return skew_join(cards, owned, ["account_num"], "left").select(
+    chains = left_join_of_skewed(cards, owned, ["account_num"], accounts.select("account_num"))
+    return chains.select(
         "card_num",
         "account_num",
         "valid_to",

@@ -7,7 +7,8 @@ join facts with a much smaller table, use ``Lookup``.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from cardsentry.session import task_count
 
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_SAMPLED = 20
+LEADING_ROWS_PER_TASK, MAX_LEADING_ROWS = 200, 200_000
 # Further hot keys are joined as usual, and left to adaptive execution to split.
 MAX_SALTED_KEYS = 64
 
@@ -38,29 +40,55 @@ def skew_join(
     return left.join(right, ["key_hash", *on], how).drop("key_hash")
 
 
+def left_join_of_skewed(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], other_keys: DataFrame
+) -> DataFrame:
+    """A left join whose right side may be skewed too. ``other_keys`` has just that side's keys.
+
+    Adaptive execution cannot split the right side of a left join, but both sides of an inner one.
+    """
+    unmatched = skew_join(rows, other_keys.distinct(), on, "left_anti")
+    return skew_join(rows, other, on).unionByName(unmatched, allowMissingColumns=True)
+
+
+def sampled_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the keys that would overload a task, judging by a sample of all rows."""
+    # The rollup's grand total sorts first.
+    commonest = (
+        rows.select(F.xxhash64(*on).alias("key"))
+        .sample(HOT_KEY_SAMPLE, seed=0)
+        .rollup("key")
+        .count()
+        .orderBy(F.desc("count"), "key")
+        .take(MAX_SALTED_KEYS + 1)
+    )
+    return _hot(rows.sparkSession, commonest[1:], commonest[0]["count"] if commonest else 0)
+
+
+def leading_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The same by the first rows only, which spares a scan of a table not sorted by the keys."""
+    wanted = min(LEADING_ROWS_PER_TASK * task_count(rows.sparkSession), MAX_LEADING_ROWS)
+    seen = Counter(key for (key,) in rows.select(F.xxhash64(*on)).take(wanted))
+    return _hot(rows.sparkSession, seen.most_common(MAX_SALTED_KEYS), seen.total())
+
+
+def _hot(spark: SparkSession, commonest: Iterable[tuple[int, int]], total: int) -> list[int]:
+    enough = max(HOT_KEY_MIN_SAMPLED, total / task_count(spark) / 4)
+    return [key for key, count in commonest if count >= enough]
+
+
 class SaltedRows:
     """Rows whose hot keys are spread over all tasks, ready to be joined any number of times.
 
-    A sample only decides which keys count as hot; the result is the same for any choice. The salt
-    is a hash of the row and, to spread plain copies too, of the partition it is read in. A retried
-    task thus sends each row where the first attempt did. As the hash reads every column, pass only
-    the columns that are needed.
+    Unless ``hot_keys`` are given, a sample finds them; the result is the same for any choice. The
+    salt is a hash of the row and, to spread plain copies too, of the partition it is read in. A
+    retried task thus sends each row where the first attempt did. As the hash reads every column,
+    pass only the columns that are needed.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(self, rows: DataFrame, on: Sequence[str], hot_keys: list[int] | None = None):
         tasks, key = task_count(rows.sparkSession), F.xxhash64(*on)
-        # The rollup's grand total sorts first.
-        commonest = (
-            rows.select(key.alias("key"))
-            .sample(HOT_KEY_SAMPLE, seed=0)
-            .rollup("key")
-            .count()
-            .orderBy(F.desc("count"), "key")
-            .take(MAX_SALTED_KEYS + 1)
-        )
-        sampled_per_task = (commonest[0]["count"] if commonest else 0) / tasks
-        enough = max(HOT_KEY_MIN_SAMPLED, sampled_per_task / 4)
-        self.hot_keys = [row["key"] for row in commonest[1:] if row["count"] >= enough]
+        self.hot_keys = sampled_hot_keys(rows, on) if hot_keys is None else hot_keys
         self._on = [*on, "salt"]
         self._slices = F.when(key.isin(self.hot_keys), tasks).otherwise(1)
         spread = F.hash(F.spark_partition_id(), *rows.columns)

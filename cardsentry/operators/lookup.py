@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators.bloom import BloomFilter
-from cardsentry.operators.joins import SaltedRows, broadcast_limit
+from cardsentry.operators.joins import SaltedRows, broadcast_limit, leading_hot_keys
 from cardsentry.storage.scratch import materialize_measuring
 
 # What a row takes in a broadcast hash table, besides the bytes of its texts.
 ROW_OVERHEAD_BYTES = 32
 FIELD_OVERHEAD_BYTES = 12
 
+Screen = Callable[[DataFrame], DataFrame]
+
 
 class Lookup:
     """A table of plain columns that facts are joined with, computed once and measured.
@@ -41,12 +43,30 @@ class Lookup:
         """Join the facts, on the left, with this table: inner, left, left_semi or left_anti."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self._on, how)
+        return SaltedRows(self._screened(facts, how), self._on).join(self.rows, how)
+
+    def join_in_one_scan(
+        self, facts: DataFrame, how: str = "inner", screen: Screen | None = None
+    ) -> DataFrame:
+        """``join`` for facts so large that their hot keys are better guessed from their first rows.
+
+        ``screen`` replaces the filter of all keys, for a caller who needs only some of the matches.
+        """
+        if self.is_small:
+            return self.join(facts, how)
+        screened = screen(facts) if screen else self._screened(facts, how)
+        salted = SaltedRows(screened, self._on, leading_hot_keys(facts, self._on))
+        return salted.join(self.rows, how)
+
+    def _screened(self, facts: DataFrame, how: str) -> DataFrame:
         if how in ("inner", "left_semi"):
-            facts = likely_matches(facts, self.rows.select(self._on), self._count)
-        return SaltedRows(facts, self._on).join(self.rows, how)
+            return likely_matches(facts, self.rows.select(self._on), self._count)
+        return facts
 
 
-def likely_matches(facts: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """The facts that have one of the keys, and as few others as is possible without a shuffle."""
+def likely_matches(
+    facts: DataFrame, keys: DataFrame, key_count: int, exempt: Column | None = None
+) -> DataFrame:
+    """The facts that have one of the keys or are ``exempt``, and few others; no shuffle."""
     key_filter = BloomFilter.of(keys, key_count)
-    return key_filter.screen(facts, keys.columns) if key_filter.is_small else facts
+    return key_filter.screen(facts, keys.columns, exempt) if key_filter.is_small else facts

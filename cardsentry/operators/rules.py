@@ -7,7 +7,7 @@ one alert however many chains there are.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 from operator import or_
 
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key
-from cardsentry.functions.times import date_literal
-from cardsentry.operators.lookup import Lookup
+from cardsentry.functions.times import date_literal, time_literal
+from cardsentry.operators.lookup import Lookup, likely_matches
 from cardsentry.schemas import DATE, REP_FRAUD, TIME
 
 # Values of event_type.
@@ -27,9 +27,9 @@ ALL_RULES = (BAD_PASSPORT, EXPIRED_CONTRACT)
 CLIENT_DETAILS = ("passport", "fio", "phone")
 
 
-def passport_bad_from() -> Column:
+def passport_bad_from(blacklisted_from: str = "blacklisted_from") -> Column:
     """The first day on which the holder's passport is expired or blacklisted; null if never."""
-    return F.least(F.date_add("passport_valid_to", 1), F.col("blacklisted_from"))
+    return F.least(F.date_add("passport_valid_to", 1), F.col(blacklisted_from))
 
 
 def is_met(rule: str, report_dt: Column, moment: Column | None = None) -> Column:
@@ -64,15 +64,23 @@ def with_suspects(
     rules: Sequence[str] = ALL_RULES,
     how: str = "inner",
 ) -> DataFrame:
-    """Join transactions with those of their holders who could alert at all.
+    """Join transactions with those of their holders who could alert at all, in a single scan.
 
-    Most holders have a good passport and a contract that outlasts the latest transaction. Without
-    them the lookup is a fraction of the dimensions, and is broadcast for a much larger bank.
+    Most holders have a good passport and a contract that outlasts the report date. If the holders
+    are too many to broadcast, an inner join shuffles only the transactions of the others, and the
+    few that are dated after the report.
     """
-    latest = transactions.agg(F.max("trans_date")).scalar()
-    # Implied by the second condition, but it lets Spark apply that before the cards are joined.
-    suspects = holders.where(has_an_end() & is_any_met(date_literal(report_dt), rules, latest))
-    return Lookup(suspects, ["card_num"]).join(transactions.withColumn("card_num", card_key()), how)
+    day = date_literal(report_dt)
+    can_alert = is_any_met(day, rules, time_literal(datetime.max))
+    lookup = Lookup(holders.where(has_an_end() & can_alert), ["card_num"])
+
+    def screen(uses: DataFrame) -> DataFrame:
+        end_of_day = F.date_add(day, 1).cast(TIME)
+        cards = lookup.rows.where(is_any_met(day, rules, end_of_day)).select("card_num")
+        return likely_matches(uses, cards, cards.count(), exempt=F.col("trans_date") > end_of_day)
+
+    uses = transactions.withColumn("card_num", card_key())
+    return lookup.join_in_one_scan(uses, how, screen if how == "inner" else None)
 
 
 def one_row_per_rule(
@@ -108,13 +116,48 @@ def reports(
     found = alerts(uses, chains.drop("account_num", "client_id"), max(report_dates), rules)
     return (
         found.withColumn("due_from", first_due(F.col("known_from")))
-        .withColumn("report_dt", F.explode(F.array(*map(date_literal, sorted({*report_dates})))))
+        .withColumn("report_dt", _each_of(report_dates))
         .where(F.col("due_from").isNull() | (F.col("due_from") <= F.col("report_dt")))
         .withColumnRenamed("trans_date", "event_dt")
         .select(*REP_FRAUD.columns)
     )
 
 
+def report_corrections(
+    transactions: DataFrame, chains: DataFrame, report_dates: Sequence[date]
+) -> DataFrame:
+    """The alerts whose number in the reports has to ``change``, and by how much.
+
+    A transaction's ``change`` is 1 if it joins the fact, -1 if it leaves, and 0 if it was there
+    before. Chains also tell what their passport ``was_blacklisted_from`` when the reports were
+    made.
+    """
+    report_dt, change = F.col("report_dt"), F.col("change")
+
+    def is_shown(blacklisted_from: str) -> Column:
+        is_due = passport_bad_from(blacklisted_from) <= report_dt
+        return F.when((F.col("event_type") != BAD_PASSPORT) | is_due, 1).otherwise(0)
+
+    either = chains.withColumn("is_blacklisted_from", F.col("blacklisted_from")).withColumn(
+        "blacklisted_from", F.least("is_blacklisted_from", "was_blacklisted_from")
+    )
+    now, before = is_shown("is_blacklisted_from"), is_shown("was_blacklisted_from")
+    uses = transactions.select("card_num", "trans_date", "load_dt", "change")
+    return (
+        alerts(uses, either, max(report_dates))
+        .withColumn("report_dt", _each_of(report_dates))
+        .where(F.col("load_dt").isNull() | (F.col("load_dt") <= report_dt))
+        .withColumnRenamed("trans_date", "event_dt")
+        .groupBy(*REP_FRAUD.columns)
+        .agg(F.sum(F.when(change == 0, now - before).otherwise(change * now)).alias("change"))
+        .where(change != 0)
+    )
+
+
+def _each_of(days: Sequence[date]) -> Column:
+    return F.explode(F.array(*map(date_literal, sorted({*days}))))
+
+
 def first_due(known_from: Column) -> Column:
     """The first report date that shows an alert, given the day its transaction became known."""
     return F.greatest(known_from, F.when(F.col("event_type") == BAD_PASSPORT, passport_bad_from()))

@@ -38,6 +38,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "6g",
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": (
@@ -65,6 +66,8 @@ def folder_of(tmp_path_factory):
     @cache
     def find(name: str) -> str:
         if name != "empty" and not name.startswith("awkward"):
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.exit("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", 4)
             return str(Path(os.environ["TEST_DATA_DIR"]) / name)
         rows = {} if name == "empty" else awkward_tables(int(name.removeprefix("awkward") or 0))
         return write_tables(tmp_path_factory.mktemp(name), rows)

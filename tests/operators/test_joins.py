@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators import joins
+from cardsentry.operators.holders import HolderTables, holder_chains
 from cardsentry.operators.lookup import Lookup
 from tests.support import bag, final_plan, tuples
 
@@ -35,7 +36,9 @@ def test_every_way_of_joining_gives_the_same_rows(spark, how):
     expected = bag(skewed_facts(spark).join(details(spark), "key", how))
     for threshold in ("1m", "2kb", "-1"):
         session = with_threshold(spark, threshold)
-        assert bag(Lookup(details(session), ["key"]).join(skewed_facts(session), how)) == expected
+        lookup = Lookup(details(session), ["key"])
+        assert bag(lookup.join(skewed_facts(session), how)) == expected
+        assert bag(lookup.join_in_one_scan(skewed_facts(session), how)) == expected
     assert bag(joins.skew_join(skewed_facts(session), details(session), ["key"], how)) == expected
 
 
@@ -63,12 +66,35 @@ def test_a_hot_key_is_spread_over_the_tasks(shuffling_spark, value):
     assert {key for key, salt, _ in sizes if salt} == {"hot"}
 
 
-def test_adaptive_execution_splits_a_hot_key_even_between_aggregations(spark):
+@pytest.fixture
+def session(spark):
+    """A session to which a few kilobytes look like an oversized partition."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    return session
+
+
+def test_a_client_id_in_a_third_of_the_clients_is_spread_over_the_tasks(session):
+    clients = skewed_facts(session, "sha(string(id))").selectExpr(
+        "key as client_id",
+        *(f"value as {name}" for name in ("last_name", "first_name", "patronymic", "phone")),
+        "value as passport_num",
+        "current_date as passport_valid_to",
+    )
+    owners = details(session).selectExpr("string(detail) as account_num", "key as client")
+    accounts = owners.withColumn("valid_to", F.current_date())
+    cards = session.range(900).selectExpr("string(id) as card_num", "string(id) as account_num")
+    chains = holder_chains(HolderTables(cards, accounts, clients))
+    assert len(re.findall(r"skew=true\).*Inner", final_plan(chains))) == 2
+    owned = accounts.join(clients, F.col("client") == F.col("client_id"), "left")
+    plain = cards.join(owned, "account_num", "left")
+    assert bag(chains, "card_num", "phone") == bag(plain, "card_num", "phone")
+
+
+def test_adaptive_execution_splits_a_hot_key_even_between_aggregations(session):
     facts = skewed_facts(session, "sha(string(id))")
     counted = details(session).groupBy("key").count()
     totals = joins.skew_join(facts, counted, ["key"]).groupBy("key").agg(F.max("value"))

@@ -1,20 +1,33 @@
-"""What the plans look like once nothing is small enough to broadcast."""
+"""How often the fact is scanned, which columns, and what the plans do without broadcasts."""
 
 from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardsentry import queries
 from cardsentry.operators import rules
 from cardsentry.operators.holders import holder_chains
 from cardsentry.queries.dataset import Dataset
+from tests.event_log import recording
 from tests.support import feb
 
 
+@pytest.fixture
+def own_tables(folder_of, tmp_path):
+    """Tables under a path that no other running query reads."""
+
+    def link(name: str) -> str:
+        (tmp_path / name).symlink_to(folder_of(name))
+        return str(tmp_path / name)
+
+    return link
+
+
 def fact_scans(result, capsys) -> list[set[str]]:
-    """The columns that each scan of the transaction fact reads."""
+    """The columns that each scan of the transaction fact in the last plan reads."""
     result.explain("formatted")
     plan = capsys.readouterr().out
     assert not re.search("Cartesian|Broadcast|EvalPython", plan)
@@ -22,6 +35,20 @@ def fact_scans(result, capsys) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in scans]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "2k", "-1"])
+@pytest.mark.parametrize(
+    "name, scans", [("fraud_report", 1), ("nightly_run", 2), ("fraud_city_hop", 1)]
+)
+def test_no_job_scans_the_fact_once_more(spark, own_tables, tmp_path, name, scans, threshold):
+    session, folder = spark.newSession(), own_tables("sf0.01")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    with recording(spark, tmp_path / "log") as executed:
+        queries.catalog()[name](session, folder).write.format("noop").mode("append").save()
+    fact = f"{folder}/fact_transactions.parquet"
+    # The rest of a scan allows for looks at the first batch of rows.
+    assert 1 <= executed.rows_scanned(fact) / pq.read_metadata(fact).num_rows < scans + 0.4
+
+
 def test_a_week_of_reports_joins_two_columns_of_the_fact_once(shuffling_spark, folder_of, capsys):
     data, week = Dataset(shuffling_spark, folder_of("awkward")), list(map(feb, range(19, 26)))
     reports = rules.reports(data.fact(), holder_chains(data.holders()), week)
@@ -42,6 +69,10 @@ def test_a_week_of_reports_joins_two_columns_of_the_fact_once(shuffling_spark, f
         ("fraud_amount_probing", "card_num trans_date trans_id amt oper_result"),
     ],
 )
-def test_only_the_needed_columns_are_read(shuffling_spark, folder_of, capsys, name, needed):
-    scans = fact_scans(queries.catalog()[name](shuffling_spark, folder_of("awkward")), capsys)
-    assert set().union(*scans) == set(needed.split())
+def test_only_needed_columns_are_read(shuffling_spark, own_tables, tmp_path, capsys, name, needed):
+    folder = own_tables("awkward")
+    with recording(shuffling_spark, tmp_path / "log") as executed:
+        result = queries.catalog()[name](shuffling_spark, folder)
+    earlier = executed.scans(f"{folder}/fact_transactions.parquet")
+    columns = [re.findall(r"(\w+):", scan["metadata"]["ReadSchema"]) for scan in earlier]
+    assert set().union(*columns, *fact_scans(result, capsys)) == set(needed.split())
