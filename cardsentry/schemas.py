@@ -33,6 +33,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def with_columns(self, **more: str) -> Table:
+        """The same folders, with columns that some files hold besides. Elsewhere they are null."""
+        return Table(self.name, {**self.columns, **more}, self.day_column)
+
 
 @dataclass(frozen=True, eq=False)
 class Feed(Table):
@@ -45,6 +49,11 @@ class Feed(Table):
         """Where the feed's well-formed rows wait to be loaded."""
         return Table(f"stg_{self.name}", self.columns, self.day_column)
 
+    @property
+    def traced_staging(self) -> Table:
+        """``staging`` with each row's file, if any."""
+        return self.staging.with_columns(path=TEXT)
+
     @property
     def rejects(self) -> Table:
         """Where its malformed rows are quarantined, with their faults and their file, if any."""
@@ -162,10 +171,14 @@ REP_FRAUD = Table(
 HISTORY_TABLES = (DIM_CARDS, DIM_ACCOUNTS, DIM_CLIENTS, FACT_TRANSACTIONS, FACT_BLACKLIST)
 WAREHOUSE_TABLES = (DIM_TERMINALS, *HISTORY_TABLES, REP_FRAUD)
 
+# What tells one delivery of a file from another.
+FILE_IDENTITY = {"path": TEXT, "size_bytes": COUNT, "modified_ns": "bigint"}
+
 # The audit trail of the loads.
 LOADED_FILES = Table(
-    "loaded_files", {"path": TEXT, "size_bytes": COUNT, "file_dt": DATE}, day_column="file_dt"
+    "loaded_files", {**FILE_IDENTITY, "file_dt": DATE, "delivery": "int"}, day_column="file_dt"
 )
+LATE_FILES = Table("late_files", {**FILE_IDENTITY, "file_dt": DATE}, day_column="file_dt")
 UNREADABLE_INPUT = Table(
     "rej_unreadable_input",
     {"path": TEXT, "problem": TEXT, "line": TEXT, "file_dt": DATE},
@@ -176,3 +189,6 @@ REFUSED_NIGHTS = Table(
     {"feed": TEXT, "reason": TEXT, "row_count": COUNT, "file_dt": DATE},
     day_column="file_dt",
 )
+HELD_NIGHTS = Table(
+    "held_nights", {**texts("folder", "feed", "problem"), "file_dt": DATE}, day_column="file_dt"
+)

@@ -12,9 +12,11 @@ leaves nothing visible.
 from __future__ import annotations
 
 import json
+import os.path
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -73,12 +75,31 @@ def read_parts(spark: SparkSession, table: Table, parts: Collection[Part]) -> Da
     if not parts:
         nulls = (f"cast(null as {kind}) as {name}" for name, kind in table.columns.items())
         return spark.sql(f"select {', '.join(nulls)} where false")
-    # An attached folder may be partitioned in a way of its own, so it is scanned separately.
-    groups = [[part.path] for part in parts if part.origin is Origin.ATTACHED]
-    groups.append([part.path for part in parts if part.origin is not Origin.ATTACHED])
-    reader = spark.read.schema(table.ddl)
-    scans = (reader.parquet(*map(paths.literal, group)) for group in groups if group)
-    return reduce(DataFrame.union, (scan.select(*table.columns) for scan in scans))
+    alike = defaultdict(list)
+    for part in parts:
+        alike[_layout(part)].append(part)
+    return reduce(DataFrame.union, (_scan(spark, table, group) for group in alike.values()))
+
+
+def _layout(part: Part) -> Hashable:
+    """What folders must have in common to share a scan. An attached one has a layout of its own."""
+    if part.origin is Origin.ATTACHED:
+        return part.path
+    return part.origin, part.day is None, f"/{TABLE_FOLDER}=" in part.path
+
+
+def _scan(spark: SparkSession, table: Table, parts: Sequence[Part]) -> DataFrame:
+    """The day of loaded rows is taken from their folder's name, so a filter on it skips folders."""
+    patterns = [paths.literal(part.path) for part in parts]
+    if parts[0].is_history or not parts[0].day or table.day_column not in table.columns:
+        return spark.read.schema(table.ddl).parquet(*patterns).select(*table.columns)
+    base = os.path.commonprefix([part.path for part in parts]).rpartition("/")[0]
+    # The days lie in the folders of different writes, which Spark would take for different tables.
+    reader = spark.read.options(basePath=base, ignoreInvalidPartitionPaths=True)
+    rows = reader.schema(f"{table.ddl}, {DAY_FOLDER} date").parquet(*patterns)
+    return rows.selectExpr(
+        *(f"{DAY_FOLDER} as {name}" if name == table.day_column else name for name in table.columns)
+    )
 
 
 @dataclass
@@ -137,10 +158,20 @@ class Update(Snapshot):
         self._lock = threading.Lock()
 
     def declare(self, table: Table) -> None:
-        """Create the table if it is new, and refuse to mix different columns under one name."""
-        known = self.columns.setdefault(table.name, dict(table.columns))
-        if known != table.columns:
+        """Create the table, or add columns to it. Any other change of its columns is refused."""
+        known = self.columns.get(table.name, {})
+        if not known.items() <= table.columns.items():
             raise ValueError(f"{table.name} is stored as {known}, not as {table.columns}")
+        self.columns[table.name] = dict(table.columns)
+
+    def frozen(self) -> Snapshot:
+        """The tables as they stand now, whatever this update does to them later."""
+        with self._lock:
+            return Snapshot(self.spark, self.root, self.version, {**self.columns}, {**self.parts})
+
+    def write(self, table: Table, rows: DataFrame) -> list[Part]:
+        """Write rows into new folders of the table, for ``add``."""
+        return self._write(table, rows, F.col(table.day_column) if table.day_column else None)
 
     def add(self, table: Table, parts: Iterable[Part]) -> None:
         """Make existing folders part of the table."""
@@ -168,7 +199,7 @@ class Update(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> list[Part]:
         """Add rows to the table, and tell which folders now hold them."""
-        parts = self._write(table, rows, F.col(table.day_column) if table.day_column else None)
+        parts = self.write(table, rows)
         self.add(table, parts)
         return parts
 

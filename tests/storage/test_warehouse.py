@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardsentry.schemas import DIM_CARDS, FACT_BLACKLIST, WAREHOUSE_TABLES, Table
+from cardsentry.schemas import (
+    DIM_CARDS,
+    FACT_BLACKLIST,
+    FACT_TRANSACTIONS,
+    REP_FRAUD,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from cardsentry.storage.warehouse import ConcurrentUpdate, Warehouse
-from tests.support import feb, frame, tuples
+from tests.support import feb, final_plan, frame, tuples
 
 
 def entries(spark, *rows):
@@ -93,6 +101,24 @@ def test_a_name_keeps_its_columns(loaded):
         loaded.update().declare(Table(FACT_BLACKLIST.name, {"passport_num": "bigint"}))
 
 
+def test_a_column_can_be_added_and_is_null_in_old_rows(loaded):
+    wider = FACT_BLACKLIST.with_columns(reason="string")
+    loaded.update().declare(wider)
+    assert tuples(loaded.read(wider), "reason") == [(None,)] * 3
+
+
+@pytest.mark.parametrize("table", [REP_FRAUD, FACT_TRANSACTIONS])
+def test_a_filter_on_the_day_skips_the_other_folders(spark, warehouse, table):
+    day = table.day_column
+    for days in ([feb(1), feb(2)], [feb(2), feb(3), None]):
+        with warehouse.publishing() as update:
+            update.append(table, frame(spark, table, day, *zip(days)))
+    warehouse.snapshot().create_views()
+    one_day = spark.sql(f"select * from {table.name} where {day} = '2024-02-02'")
+    assert tuples(one_day, day) == [(feb(2),)] * 2
+    assert re.search(r"PartitionFilters: \[[^]]*part_day#\d+ = 2024-02-02", final_plan(one_day))
+
+
 def test_a_copy_of_the_folder_is_a_warehouse_of_its_own(spark, loaded, tmp_path):
     copy = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy [2]")))
     assert passports(copy) == ["a", "b", "c"]
