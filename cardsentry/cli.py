@@ -6,17 +6,18 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry import queries
-from cardsentry.plans import history, maintenance, status
+from cardsentry.plans import gates, history, loads, maintenance, quarantine, status
 from cardsentry.plans.nightly import NightlyJob
-from cardsentry.queries.dataset import Dataset
+from cardsentry.queries.dataset import LOADED_THROUGH, Dataset
 from cardsentry.schemas import DROP_BLACKLIST, DROP_TERMINALS, DROP_TRANSACTIONS
 from cardsentry.session import build_session
 from cardsentry.sources import parquet_tables
@@ -33,6 +34,13 @@ log = logging.getLogger(__name__)
 
 EXIT_NIGHT_REFUSED = 3
 EXIT_TOTALS_DIFFER = 4
+EXIT_FACT_BLOCKED = 5
+
+GATES = {
+    "--strict": "refuse a night with any bad drop row",
+    "--strict-bank": "refuse a night if the bank has any bad client, account or card",
+    "--hold-incomplete": "stop before a night with a missing file or an unreadable workbook",
+}
 
 # Each stream's feed, its job, and the standing tables that the job takes besides.
 STREAMS = {
@@ -76,23 +84,25 @@ def run(args: argparse.Namespace) -> int:
     nights = [args.night] if args.night else job.unfinished_nights()
     if not nights:
         log.info("No night is waiting.")
-        return 0
-    return 0 if job.run_night(nights[0], args.run_time) else EXIT_NIGHT_REFUSED
+        return _exit_code(job.warehouse, {})
+    return _exit_code(job.warehouse, {nights[0]: job.run_night(nights[0], args.run_time)})
 
 
 def catch_up(args: argparse.Namespace) -> int:
     """Load all waiting nights in date order."""
-    published = _nightly_job(args).catch_up(args.run_time)
-    return 0 if all(published.values()) else EXIT_NIGHT_REFUSED
+    job = _nightly_job(args)
+    return _exit_code(job.warehouse, job.catch_up(args.run_time))
 
 
-def reload(args: argparse.Namespace) -> None:
+def reload(args: argparse.Namespace) -> int:
     """Load the nights since a date again, with the files that have come late."""
-    if not _nightly_job(args).reload(args.since, args.run_time):
+    job = _nightly_job(args)
+    if not job.reload(args.since, args.run_time):
         log.info("No night was published since %s.", args.since)
+    return _exit_code(job.warehouse, {})
 
 
-def watch(args: argparse.Namespace) -> None:
+def watch(args: argparse.Namespace) -> int:
     """Follow the drop folder as a stream, merging the bank's tables once a day."""
     warehouse = _warehouse(args)
     job = follow_folder(
@@ -102,10 +112,11 @@ def watch(args: argparse.Namespace) -> None:
         run_time=lambda: datetime.combine(date.today(), time.min),
         files_per_batch=args.files_per_batch,
     )
-    job.start(args.every).awaitTermination()
+    job.follow(args.every)
+    return _exit_code(warehouse, {})
 
 
-def stream(args: argparse.Namespace) -> None:
+def stream(args: argparse.Namespace) -> int:
     """Run one stream over rows that arrive as Parquet files, into a warehouse of its own."""
     feed, make_job, standing = STREAMS[args.name]
     if standing and not args.tables:
@@ -114,7 +125,8 @@ def stream(args: argparse.Namespace) -> None:
     arrivals = parquet_tables.watch(warehouse.spark, feed, args.arrivals, args.files_per_batch)
     tables = [read(Dataset(warehouse.spark, args.tables)) for read in standing]
     with scratch_scope(warehouse.spark):
-        make_job(warehouse, arrivals, *tables).start(args.every).awaitTermination()
+        make_job(warehouse, arrivals, *tables).follow(args.every)
+    return _exit_code(warehouse, {})
 
 
 def report(args: argparse.Namespace) -> None:
@@ -133,6 +145,11 @@ def unblock(args: argparse.Namespace) -> None:
     maintenance.unblock_transactions(_warehouse(args))
 
 
+def replay(args: argparse.Namespace) -> None:
+    """Load the quarantined transactions whose date or amount was only spelt differently."""
+    quarantine.replay_rejected(_warehouse(args)).groupBy("outcome").count().show()
+
+
 def deduplicate(args: argparse.Namespace) -> None:
     """Write a copy of the transaction fact with one row per id."""
     maintenance.deduplicate_transactions(_warehouse(args))
@@ -181,10 +198,28 @@ def run_query(args: argparse.Namespace) -> None:
         raise UsageError(f"there is no query {args.name}")
     settings = dict(_setting(function, assignment) for assignment in args.set)
     spark = build_session()
+    if nights := Warehouse(spark, args.tables).snapshot().nights:
+        settings = _dates_as_of(function, max(nights)) | settings
     with scratch_scope(spark):
         _deliver(function(spark, args.tables, **settings), args)
 
 
+def _dates_as_of(function: Callable, latest_night: date) -> dict[str, date]:
+    """The query's default dates, as they fall for a warehouse loaded up to this night."""
+    return {
+        each.name: each.default + (latest_night - LOADED_THROUGH)
+        for each in inspect.signature(function).parameters.values()
+        if isinstance(each.default, date)
+    }
+
+
+def _exit_code(warehouse: Warehouse, published: Mapping[date, bool]) -> int:
+    if blocked := loads.blocked_nights(warehouse.snapshot()):
+        log.error("A null id blocks the fact: unblock it, then reload since %s.", min(blocked))
+        return EXIT_FACT_BLOCKED
+    return 0 if all(published.values()) else EXIT_NIGHT_REFUSED
+
+
 def _setting(function: Callable, assignment: str) -> tuple[str, Any]:
     """``NAME=VALUE`` as an argument of the query, with the type of its default."""
     name, _, text = assignment.partition("=")
@@ -210,13 +245,27 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _nightly_job(args: argparse.Namespace) -> NightlyJob:
+    if args.drop_tables and (args.hold_incomplete or args.excuse or args.excuse_faulty):
+        raise UsageError("only the offices of a drop folder can be waited for or excused")
     warehouse = _warehouse(args)
     spark = warehouse.spark
     if args.drop_folder:
-        drops = DropFolder(spark, args.drop_folder)
+        drops = DropFolder(spark, args.drop_folder, _excused(warehouse, args))
     else:
         drops = DropTables(ParquetTables(spark, args.drop_tables), f"{warehouse.root}/receipts")
-    return NightlyJob(warehouse, drops, _source(spark, args.bank_tables, args.bank_db), args.strict)
+    bank = _source(spark, args.bank_tables, args.bank_db)
+    return NightlyJob(warehouse, drops, bank, args.strict, args.strict_bank, args.hold_incomplete)
+
+
+def _excused(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
+    if args.excuse:
+        return warehouse.spark.createDataFrame(args.excuse, "folder string, file_dt date")
+    return gates.faulty_offices(warehouse.snapshot()) if args.excuse_faulty else None
+
+
+def _office_night(text: str) -> tuple[str, date]:
+    folder, _, night = text.rpartition("=")
+    return folder, date.fromisoformat(night)
 
 
 def _source(spark: SparkSession, folder: str | None, database: Path | None) -> TableSource | None:
@@ -236,9 +285,19 @@ def _add_load(parser: argparse.ArgumentParser, can_refuse: bool = True) -> None:
     either = parser.add_mutually_exclusive_group(required=True)
     either.add_argument("--drop-folder", help="folder that the offices deliver files to")
     either.add_argument("--drop-tables", help="folder with the drops as Parquet tables")
-    parser.set_defaults(strict=False)
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument(
+        "--excuse",
+        action="append",
+        type=_office_night,
+        metavar="FOLDER=DATE",
+        help="leave this office's files of this night waiting",
+    )
+    either.add_argument("--excuse-faulty", action="store_true", help="excuse all that hold a night")
+    parser.set_defaults(strict=False, strict_bank=False, hold_incomplete=False)
     if can_refuse:
-        parser.add_argument("--strict", action="store_true", help="refuse a night with any bad row")
+        for flag, purpose in GATES.items():
+            parser.add_argument(flag, action="store_true", help=purpose)
     parser.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -248,7 +307,9 @@ def _add_load(parser: argparse.ArgumentParser, can_refuse: bool = True) -> None:
 
 
 def _add_trigger(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--every", help='such as "10 minutes"; without it, stop when up to date')
+    parser.add_argument(
+        "--every", type=pd.Timedelta, help='such as "10 minutes"; without it, stop when up to date'
+    )
     parser.add_argument("--files-per-batch", type=int, default=10_000)
 
 
@@ -305,6 +366,7 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--days", type=int, default=7)
 
     command("unblock", unblock)
+    command("replay", replay)
     command("deduplicate", deduplicate)
     command("compact", compact)
     command("sketch", sketch)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,15 +29,6 @@ def file_date(path: Column) -> Column:
     return F.concat_ws("-", year, month, day).try_cast(DATE)
 
 
-def name_glob(feed: Feed, nights: Iterable[date] | None = None) -> str:
-    """A glob for the names of the feed's files, of the given nights or of any."""
-    stem, extension = FILE_NAMES[feed]
-    if nights is None:
-        return f"{stem}_*.{extension}"
-    dates = ",".join(f"{night:%d%m}{night.year:04}" for night in nights)
-    return f"{stem}_{{{dates}}}.{extension}"
-
-
 def folder_of(path: Column) -> Column:
     """The path before its last slash; empty if it has none."""
     return F.regexp_extract(path, r"(?s)\A(.*)/", 1)

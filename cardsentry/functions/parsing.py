@@ -39,6 +39,17 @@ def is_amount(text: Column) -> Column:
     return text.rlike(rf"\A *{AMOUNT_SPELLING} *\z") & to_amount(text).isNotNull()
 
 
+def mend_time(text: Column) -> Column:
+    """The text with a leading ``DD.MM.YYYY`` turned into ``YYYY-MM-DD``."""
+    return F.regexp_replace(text, r"\A( *)([0-9]{2})\.([0-9]{2})\.([0-9]{4})", "$1$4-$3-$2")
+
+
+def mend_amount(text: Column) -> Column:
+    """An amount such as ``1.046,40`` without its thousands separators; any other text as it is."""
+    is_grouped = text.rlike(r"\A *[+-]?[0-9]{1,3}(?:[ .][0-9]{3})++,[0-9]+ *\z")
+    return F.when(is_grouped, F.regexp_replace(text, "(?<=[0-9])[ .](?=[0-9])", "")).otherwise(text)
+
+
 def iso_day(text: Column) -> Column:
     """The date named by exactly ``YYYY-MM-DD``."""
     return F.when(text.rlike(rf"\A{DAY_SPELLING}\z"), text.try_cast(DATE))

@@ -41,10 +41,11 @@ def runs_of_events(
 
 
 def join_runs(runs: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
-    """Join those of a key's disjoint runs that are no more than ``max_gap`` apart."""
+    """Join those of a key's runs that overlap or are no more than ``max_gap`` apart."""
     in_order = Window.partitionBy(*keys).orderBy("run_start")
+    latest_end = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.withColumn("is_apart", F.col("run_start") > F.lag("run_end").over(in_order) + max_gap)
+        runs.withColumn("is_apart", F.col("run_start") > latest_end + max_gap)
         .withColumn("run", F.count_if("is_apart").over(in_order))
         .groupBy(*keys, "run")
         .agg(

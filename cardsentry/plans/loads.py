@@ -26,10 +26,12 @@ from cardsentry.schemas import (
 )
 from cardsentry.session import run_parallel
 from cardsentry.sources.drops import TableSource
-from cardsentry.storage.warehouse import Update
+from cardsentry.storage.warehouse import Snapshot, Update
 
 # Progress mark: the run time for which the bank's tables were last merged.
 MERGED_EXTRACT = "merged_bank_extract"
+# Progress mark: the nights whose transactions a null id in the fact has kept from loading.
+BLOCKED_NIGHTS = "blocked_nights"
 
 # Picks the offered transactions that join the fact, given the fact.
 IdCheck = Callable[[DataFrame, DataFrame], DataFrame]
@@ -45,21 +47,35 @@ def merge_dimension(
     update: Update, bank: TableSource, dimension: Dimension, run_time: datetime
 ) -> None:
     """Extract the dimension's table from the bank, and write the dimension with it merged in."""
-    offered = extract(update, bank, dimension.feed, run_time)
-    merged = dimensions.merge(update.read(dimension.table), offered, dimension)
-    update.replace(dimension.table, merged)
+    _merge(update, dimension, extract(update, bank, dimension.feed, run_time))
 
 
-def merge_bank(update: Update, bank: TableSource | None, run_time: datetime) -> None:
+def merge_bank(
+    update: Update, bank: TableSource | None, run_time: datetime, only_if_clean: bool = False
+) -> bool:
     """Merge cards, accounts and clients, once per run time.
 
-    Merging one extract twice is not harmless: its null keys would be inserted again.
+    Merging one extract twice is not harmless: its null keys would be inserted again. With
+    ``only_if_clean``, one malformed row keeps all three from being merged, and the result is false.
     """
     if bank is None or update.marks.get(MERGED_EXTRACT) == run_time.isoformat():
-        return
-    merges = (partial(merge_dimension, update, bank, each, run_time) for each in DIMENSIONS)
+        return True
+    if only_if_clean:
+        extracts = (partial(extract, update, bank, each.feed, run_time) for each in DIMENSIONS)
+        offered = run_parallel(update.spark, *extracts)
+        if any(update.parts_of(each.feed.rejects) for each in DIMENSIONS):
+            return False
+        merges = (partial(_merge, update, *pair) for pair in zip(DIMENSIONS, offered))
+    else:
+        merges = (partial(merge_dimension, update, bank, each, run_time) for each in DIMENSIONS)
     run_parallel(update.spark, *merges)
     update.marks[MERGED_EXTRACT] = run_time.isoformat()
+    return True
+
+
+def _merge(update: Update, dimension: Dimension, offered: DataFrame) -> None:
+    merged = dimensions.merge(update.read(dimension.table), offered, dimension)
+    update.replace(dimension.table, merged)
 
 
 def merge_terminals(update: Update, nights: Sequence[date], keep_each: bool = True) -> None:
@@ -75,6 +91,8 @@ def merge_terminals(update: Update, nights: Sequence[date], keep_each: bool = Tr
 
 def append_blacklist(update: Update, nights: Sequence[date]) -> None:
     """Load the passports barred on the given nights, in place of what these loaded before."""
+    if not nights:
+        return
     listed = update.read_days(DROP_BLACKLIST.staging, nights)
     update.replace(FACT_BLACKLIST, facts.barred_that_night(listed), nights)
 
@@ -85,8 +103,21 @@ def append_transactions(
     """Load the new transactions of the given nights, in place of what these loaded before."""
     offered = validation.type_transactions(update.read_days(DROP_TRANSACTIONS.staging, nights))
     update.discard(FACT_TRANSACTIONS, nights)
-    new = id_check(offered, update.read(FACT_TRANSACTIONS))
-    update.append(FACT_TRANSACTIONS, new.withColumnRenamed("file_dt", "load_dt"))
+    fact = update.read(FACT_TRANSACTIONS)
+    new = id_check(offered, fact).withColumnRenamed("file_dt", "load_dt")
+    added = update.append(FACT_TRANSACTIONS, new)
+    note_blocked(update, nights, not added and facts.is_blocked(fact))
+
+
+def note_blocked(update: Update, nights: Sequence[date], are_blocked: bool) -> None:
+    """Record whether the fact has refused these nights' transactions."""
+    blocked = blocked_nights(update).difference(nights).union(nights if are_blocked else ())
+    update.marks[BLOCKED_NIGHTS] = sorted(map(date.isoformat, blocked))
+
+
+def blocked_nights(state: Snapshot) -> set[date]:
+    """The nights to reload once the fact is unblocked."""
+    return set(map(date.fromisoformat, state.marks.get(BLOCKED_NIGHTS, ())))
 
 
 def write_reports(

@@ -5,26 +5,25 @@ from __future__ import annotations
 import logging
 from bisect import bisect
 from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from enum import Enum
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import functions as F
-
 from cardsentry.operators import facts
-from cardsentry.operators.frames import union_all
-from cardsentry.plans import loads, staging
-from cardsentry.schemas import DROP_FEEDS, LOADED_FILES, REFUSED_NIGHTS, UNREADABLE_INPUT
+from cardsentry.plans import gates, loads, staging
+from cardsentry.schemas import DROP_FEEDS
 from cardsentry.sources.drops import DropSource, TableSource
 from cardsentry.storage.scratch import scratch_scope
-from cardsentry.storage.warehouse import Update, Warehouse, days_of
+from cardsentry.storage.warehouse import Snapshot, Update, Warehouse
 
 log = logging.getLogger(__name__)
 
 # Progress mark: the nights whose drops are to be marked as processed after this publication.
 LATEST_NIGHTS = "latest_nights"
+# Progress mark: the nights that a run has merged the bank for, and has not got to yet.
+BACKLOG = "backlog"
 
 
 class Step(Enum):
@@ -34,6 +33,7 @@ class Step(Enum):
     PUBLISHED = "published"
     MARKED = "marked as processed"
     REFUSED = "refused"
+    HELD = "held"
 
 
 def log_step(night: date, step: Step) -> None:
@@ -50,6 +50,10 @@ class NightlyJob:
         bank: The source of cards, accounts and clients. Without one they stay as they are.
         strict: Whether one bad drop row or file refuses its whole night, which then keeps waiting.
             Otherwise it is only quarantined.
+        strict_bank: Whether one malformed client, account or card refuses the nights that the
+            extract is for. Otherwise it is quarantined, and its dimension keeps the old values.
+        hold_incomplete: Whether a missing file or unreadable workbook holds its night, and all
+            later ones, until the office delivers it or is excused.
         nights_per_pass: How many nights of a backlog share one pass over the fact. They are still
             published one by one.
         on_step: Told of each night's progress.
@@ -59,47 +63,52 @@ class NightlyJob:
     drops: DropSource
     bank: TableSource | None = None
     strict: bool = False
+    strict_bank: bool = False
+    hold_incomplete: bool = False
     nights_per_pass: int = 14
     on_step: Callable[[date, Step], None] = log_step
 
     def run_night(self, night: date, run_time: datetime) -> bool:
-        """Load one night, unless it is loaded already. False if it was refused."""
+        """Load one night, unless it is loaded already. False if it was refused or held."""
         if night in self._resume():
             return True
-        return bool(self._load([night], run_time, facts.new_in_night))
+        return self._work_off([night], run_time, facts.new_in_night)[night]
 
     def catch_up(self, run_time: datetime) -> dict[date, bool]:
-        """Load all waiting nights in date order, and tell for each whether it was published."""
-        waiting, published = self.unfinished_nights(), []
-        for nights in passes(waiting, self.warehouse.snapshot().nights, self.nights_per_pass):
-            published += self._load(nights, run_time, facts.new_in_backlog)
-        return {night: night in published for night in waiting}
+        """Load all waiting nights in date order, and tell for each whether it was published.
+
+        The bank is merged once for them all, however often the job is stopped and started again.
+        """
+        return self._work_off(self.unfinished_nights(), run_time, facts.new_in_backlog)
 
     def reload(self, since: date, run_time: datetime) -> list[date]:
         """Load the finished nights from ``since`` on again, and those that wait in between.
 
         For files that came late, a refused night, or nights that a null id has blocked. Each of
-        these changes later nights too, so they are replaced together. Bad rows are quarantined even
-        in strict mode, since a published night cannot be refused any more.
+        these changes later nights too, so they are replaced together. No night is refused or held,
+        since a published one cannot be taken back. The bank is merged only if it never has been.
         """
         finished = [night for night in self._resume() if night >= since]
-        if not finished:
-            return []
-        skipped = (night for night in self.drops.waiting_nights() if since <= night < max(finished))
+        last = max(finished, default=since)
+        skipped = (n for n in self.drops.waiting_nights(any_drop=True) if since <= n <= last)
         nights, update = sorted({*finished, *skipped}), self.warehouse.update()
+        if not nights:
+            return []
         self.drops.offer_again(nights, update)
         with scratch_scope(update.spark):
             self._stage(update, nights)
-            loads.load_nights(update, nights, self.bank, run_time)
+            bank = None if loads.MERGED_EXTRACT in update.marks else self.bank
+            loads.load_nights(update, nights, bank, run_time)
         self._publish(update, nights)
         return nights
 
     def unfinished_nights(self) -> list[date]:
         """The nights that are waiting and not loaded yet, in order."""
         finished = self._resume()
-        waiting = self.drops.waiting_nights()
-        for night in sorted(finished.intersection(waiting)):
-            log.warning("Drops for %s came after the night was published; reload it.", night)
+        waiting = self.drops.waiting_nights(any_drop=self.hold_incomplete)
+        for night in self.drops.waiting_nights(any_drop=True) if finished else ():
+            if night in finished:
+                log.warning("Drops for %s came after the night was published; reload it.", night)
         return [night for night in waiting if night not in finished]
 
     def _resume(self) -> set[date]:
@@ -108,31 +117,62 @@ class NightlyJob:
         mark_latest_processed(self.warehouse, self.drops)
         return self.warehouse.snapshot().nights
 
-    def _load(self, nights: list[date], run_time: datetime, id_check: loads.IdCheck) -> list[date]:
-        """One pass over consecutive nights. Returns those that it published."""
+    def _work_off(
+        self, waiting: list[date], run_time: datetime, id_check: loads.IdCheck
+    ) -> dict[date, bool]:
+        state, held = self.warehouse.snapshot(), []
+        for is_resumed, group in groupby(waiting, key=_backlog(state).__contains__):
+            job, backlog = replace(self, bank=None) if is_resumed else self, list(group)
+            for nights in passes(backlog, state.nights, self.nights_per_pass):
+                held += job._load(nights, backlog, run_time, id_check, is_behind=bool(held))
+        published = self.warehouse.snapshot().nights
+        return {night: night in published for night in waiting}
+
+    def _load(
+        self,
+        nights: list[date],
+        backlog: list[date],
+        run_time: datetime,
+        id_check: loads.IdCheck,
+        is_behind: bool,
+    ) -> list[date]:
+        """One pass over consecutive nights of the backlog. Returns those that it holds."""
         update = self.warehouse.update()
         if any(finished > nights[0] for finished in update.nights):
             log.warning("Reports after %s will lack its rows until it is reloaded.", nights[0])
         with scratch_scope(update.spark):
             self._stage(update, nights)
-            refused = record_refusals(update, nights) if self.strict else []
-            accepted = [night for night in nights if night not in refused]
+            held = gates.hold_incomplete(update, nights, is_behind) if self.hold_incomplete else []
+            accepted = self._admit(update, [n for n in nights if n not in held], run_time)
             if accepted:
                 loads.load_nights(update, accepted, self.bank, run_time, id_check)
+        refused = [night for night in nights if night not in accepted + held]
         for night in accepted:
+            ahead = {later for later in backlog if later > night and later not in refused}
+            _note_backlog(update, (_backlog(update) | ahead) - {night})
             self._publish(update, [night])
-        if refused:
+        if refused or held:
+            _note_backlog(update, _backlog(update).difference(refused))
             update.publish()
             self._announce(refused, Step.REFUSED)
+            self._announce(held, Step.HELD)
+        return held
+
+    def _admit(self, update: Update, nights: list[date], run_time: datetime) -> list[date]:
+        """The staged nights that are not refused over bad rows."""
+        refused = gates.refuse_bad_drops(update, nights) if self.strict else []
+        accepted = [night for night in nights if night not in refused]
+        if accepted and self.strict_bank:
+            if not loads.merge_bank(update, self.bank, run_time, only_if_clean=True):
+                gates.refuse_bad_extract(update, accepted)
+                return []
         return accepted
 
     def _stage(self, update: Update, nights: Sequence[date]) -> None:
         """Replace the staged drops, and whatever an earlier try of these nights has noted."""
         for feed in DROP_FEEDS:
             staging.clear(update, feed)
-            update.discard(feed.rejects, nights)
-        for table in (REFUSED_NIGHTS, UNREADABLE_INPUT, LOADED_FILES):
-            update.discard(table, nights)
+        staging.forget(update, nights)
         staging.stage_delivery(update, self.drops.read(nights))
 
     def _publish(self, update: Update, nights: Sequence[date]) -> None:
@@ -157,20 +197,12 @@ def passes(waiting: Sequence[date], finished: Collection[date], size: int) -> It
         yield from (nights[start : start + size] for start in range(0, len(nights), size))
 
 
-def record_refusals(update: Update, nights: Sequence[date]) -> list[date]:
-    """Refuse the staged nights that have anything in quarantine, noting why. Returns them."""
-    quarantines = [(feed.name, feed.rejects, "bad_columns") for feed in DROP_FEEDS]
-    quarantines.append(("files", UNREADABLE_INPUT, "problem"))
-    faults = union_all(
-        update.read_days(table, nights).select(
-            F.lit(name).alias("feed"), F.col(reason).alias("reason"), "file_dt"
-        )
-        for name, table, reason in quarantines
-    )
-    reasons = faults.groupBy(faults.columns).agg(F.count("*").alias("row_count"))
-    refused = days_of(update.append(REFUSED_NIGHTS, reasons))
-    update.discard(LOADED_FILES, refused)
-    return refused
+def _backlog(state: Snapshot) -> set[date]:
+    return set(map(date.fromisoformat, state.marks.get(BACKLOG, ())))
+
+
+def _note_backlog(update: Update, nights: Collection[date]) -> None:
+    update.marks[BACKLOG] = sorted(night.isoformat() for night in nights)
 
 
 def note_latest(update: Update, nights: Collection[date]) -> None:

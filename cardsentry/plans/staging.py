@@ -6,6 +6,7 @@ two tables or into none.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 from itertools import chain
@@ -15,7 +16,16 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import validation
 from cardsentry.operators.frames import distinct_days
-from cardsentry.schemas import DROP_FEEDS, LOADED_FILES, UNREADABLE_INPUT, Feed, Table
+from cardsentry.schemas import (
+    DROP_FEEDS,
+    HELD_NIGHTS,
+    LATE_FILES,
+    LOADED_FILES,
+    REFUSED_NIGHTS,
+    UNREADABLE_INPUT,
+    Feed,
+    Table,
+)
 from cardsentry.session import run_parallel
 from cardsentry.sources.drops import Delivery
 from cardsentry.storage.warehouse import Part, Snapshot, Update, days_of
@@ -23,6 +33,12 @@ from cardsentry.storage.warehouse import Part, Snapshot, Update, days_of
 # Progress mark: the last finished night whose rows staging no longer holds.
 CLOSED_THROUGH = "closed_through"
 
+# All that trying a night leaves behind, apart from loading it.
+TRACES = (
+    *(table for feed in DROP_FEEDS for table in (feed.staging, feed.rejects)),
+    *(LOADED_FILES, LATE_FILES, UNREADABLE_INPUT, REFUSED_NIGHTS, HELD_NIGHTS),
+)
+
 
 def stage(update: Update, feed: Feed, rows: DataFrame) -> list[date]:
     """Replace the feed's staging, and the rejects of the nights that the rows are of.
@@ -68,6 +84,17 @@ def clear(update: Update, feed: Feed) -> None:
         update.marks[CLOSED_THROUGH] = max(update.nights).isoformat()
 
 
+def tried_nights(state: Snapshot) -> set[date]:
+    """The nights of which anything is staged, quarantined or on record."""
+    return {night for table in TRACES for night in state.days(table)}
+
+
+def forget(update: Update, nights: Collection[date]) -> None:
+    """Drop whatever is staged, quarantined or on record of these nights."""
+    for table in TRACES:
+        update.discard(table, nights)
+
+
 def closed_through(state: Snapshot) -> date | None:
     """The last night that a late file can no longer be added to, if there is any."""
     mark = state.marks.get(CLOSED_THROUGH)

@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions.times import date_literal
+from cardsentry.operators.dimensions import DIMENSIONS
 from cardsentry.operators.frames import union_all
+from cardsentry.plans import gates, loads
 from cardsentry.schemas import (
     DATE,
     DROP_BLACKLIST,
     DROP_TERMINALS,
     DROP_TRANSACTIONS,
     FACT_TRANSACTIONS,
+    HELD_NIGHTS,
+    LATE_FILES,
+    REFUSED_NIGHTS,
+    REP_FRAUD,
     TEXT,
     UNREADABLE_INPUT,
     WAREHOUSE_TABLES,
+    Table,
 )
-from cardsentry.storage.warehouse import Snapshot
+from cardsentry.storage.warehouse import Snapshot, read_parts
 
 
 def row_counts(states: Mapping[str, Snapshot]) -> DataFrame:
@@ -36,7 +44,10 @@ def row_counts(states: Mapping[str, Snapshot]) -> DataFrame:
 
 
 def night_outcomes(state: Snapshot) -> DataFrame:
-    """Per night tried: its malformed rows, whether it was published, and what it appended."""
+    """Per night tried: its malformed rows, what it appended, and how it stands.
+
+    A ``blocked`` night was published without its transactions, because the fact holds a null id.
+    """
     tallied = {
         "bad_transactions": state.read(DROP_TRANSACTIONS.rejects).select("file_dt"),
         "bad_terminals": state.read(DROP_TERMINALS.rejects).select("file_dt"),
@@ -44,8 +55,74 @@ def night_outcomes(state: Snapshot) -> DataFrame:
         "unreadable": state.read(UNREADABLE_INPUT).select("file_dt"),
         "published": _listed(state.spark, map(date_literal, state.nights), DATE),
         "appended_rows": state.read_days(FACT_TRANSACTIONS, state.nights).select("load_dt"),
+        "refused": state.read(REFUSED_NIGHTS).select("file_dt"),
+        "held": state.read(HELD_NIGHTS).select("file_dt"),
+        "blocked": _listed(state.spark, map(date_literal, loads.blocked_nights(state)), DATE),
+        "late_files": state.read(LATE_FILES).select("file_dt"),
+    }
+    flags = {name: F.col(name) > 0 for name in ("published", "refused", "held", "blocked")}
+    return tally("file_dt", tallied).withColumns(flags)
+
+
+def hold_outcomes(holding: Snapshot, final: Snapshot) -> DataFrame:
+    """Per night: the files it was held for in one state, and what it has stored in a later one."""
+    held, is_missing = holding.read(HELD_NIGHTS), F.col("problem") == gates.MISSING_FILE
+    tallied = {
+        "published": _listed(final.spark, map(date_literal, final.nights), DATE),
+        "missing_files": held.where(is_missing).select("file_dt"),
+        "unreadable_files": held.where(~is_missing & F.col("feed").isNotNull()).select("file_dt"),
+        "held": held.select("file_dt"),
+        "appended_rows": final.read_days(FACT_TRANSACTIONS, final.nights).select("load_dt"),
+        "report_rows": final.read(REP_FRAUD).select("report_dt"),
     }
-    return tally("file_dt", tallied).withColumn("published", F.col("published") > 0)
+    return tally("report_dt", tallied).withColumn("held", F.col("held") > 0).drop("published")
+
+
+def extract_outcome(state: Snapshot, night: date) -> DataFrame:
+    """Per table: the last extract's ``bad_rows``, whether the night is published, ``row_count``."""
+    rejected = union_all(
+        state.read(each.feed.rejects).select(F.lit(each.table.name).alias("table_name"))
+        for each in DIMENSIONS
+    )
+    bad_rows = F.zeroifnull("count").alias("bad_rows")
+    return (
+        row_counts({"row_count": state})
+        .join(rejected.groupBy("table_name").count(), "table_name", "left")
+        .select(
+            "table_name", bad_rows, F.lit(night in state.nights).alias("published"), "row_count"
+        )
+    )
+
+
+def night_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The rows that each night gained and lost, per transaction id and per type of alert.
+
+    Folders never change, so those that both states share are not read.
+    """
+
+    def changes(kind: str, table: Table, key: str) -> DataFrame:
+        old, new = set(before.parts_of(table)), set(after.parts_of(table))
+        signed = union_all(
+            read_parts(after.spark, table, parts).withColumn("sign", F.lit(sign))
+            for sign, parts in ((1, new - old), (-1, old - new))
+        )
+        net = F.col("net")
+        return (
+            signed.groupBy(*table.columns)
+            .agg(F.sum("sign").alias("net"))
+            .where(net != 0)
+            .groupBy(F.col(table.day_column).alias("night"), key)
+            .agg(
+                F.sum(F.greatest(net, F.lit(0))).alias("rows_added"),
+                F.sum(F.greatest(-net, F.lit(0))).alias("rows_removed"),
+            )
+            .withColumn("kind", F.lit(kind))
+        )
+
+    both = changes("id", FACT_TRANSACTIONS, "trans_id"), changes("report", REP_FRAUD, "event_type")
+    return union_all(both).select(
+        "kind", "night", "trans_id", "event_type", "rows_added", "rows_removed"
+    )
 
 
 def _listed(spark: SparkSession, values: Iterable[Column], kind: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.analytics.alerts import report_changes
-from cardsentry.plans import drills, history, maintenance, status
+from cardsentry.plans import drills, gates, history, maintenance, status
 from cardsentry.plans.nightly import NightlyJob, Step
 from cardsentry.queries import sql_terms as terms
 from cardsentry.queries.blacklist import LOADED_BLACKLIST
@@ -16,6 +17,7 @@ from cardsentry.queries.dimensions import MERGED_DIMENSIONS
 from cardsentry.queries.reports import FRAUD_REPORT_SQL
 from cardsentry.schemas import FACT_TRANSACTIONS, HISTORY_TABLES, INBOX_FILES, REP_FRAUD
 from cardsentry.sources import replay
+from cardsentry.sources.drop_folder import DropFolder
 from cardsentry.sources.drops import DropTables
 from cardsentry.storage.warehouse import Warehouse
 
@@ -150,12 +152,12 @@ _BEFORE_AND_AFTER = " union all ".join(
         ("rep_fraud", "no_rows", "report"),
     ]
 )
-_COUNTS = f"""{_ONE_NIGHT}, {terms.LISTS},
+NIGHT_COUNTS = f"""{_ONE_NIGHT}, {terms.LISTS},
 terminals as (from lists where file_dt = date '{NEXT_NIGHT}'),
 no_rows as (select 1 where false),
 counts(table_name, rows_before, rows_after) as ({_BEFORE_AND_AFTER})"""
 NIGHTLY_RESTART_SQL = f"""
-with {_COUNTS}
+with {NIGHT_COUNTS}
 select table_name, rows_before, rows_before as rows_after_first_stop,
     rows_after as rows_after_second_stop, rows_after as rows_final
 from counts
@@ -177,7 +179,7 @@ def first_load(spark: SparkSession, data_dir: str, night: date = NEXT_NIGHT) ->
 
 _EMPTY_HISTORY = ", ".join(f"{t.name} as (from main.{t.name} where false)" for t in HISTORY_TABLES)
 FIRST_LOAD_SQL = f"""
-with {_EMPTY_HISTORY}, {_COUNTS}
+with {_EMPTY_HISTORY}, {NIGHT_COUNTS}
 select table_name, rows_after as row_count from counts
 """
 
@@ -191,7 +193,8 @@ def strict_night_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse(FACT_TRANSACTIONS)
     NightlyJob(warehouse, _drops(data, warehouse), strict=True).catch_up(RUN_TIME)
-    return status.night_outcomes(warehouse.snapshot()).drop("unreadable")
+    outcomes = status.night_outcomes(warehouse.snapshot())
+    return outcomes.drop("unreadable", "refused", "held", "blocked", "late_files")
 
 
 STRICT_NIGHT_GATE_SQL = f"""
@@ -220,6 +223,24 @@ from gated g
 """
 
 
+def incomplete_night_hold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the nights that lack a file, then load them without the offices at fault.
+
+    A report on half the offices looks like a quiet night. So the first start stops before the first
+    night with a missing file or an unreadable workbook. The second excuses those offices, whose
+    files keep waiting. A row tells a night's faults, whether it was held, and what it has stored.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = data.new_warehouse(*HISTORY_TABLES)
+    drops = replay.restore_folder(data.read(INBOX_FILES))
+    job = NightlyJob(warehouse, drops, data, hold_incomplete=True)
+    job.catch_up(RUN_TIME)
+    holding = warehouse.snapshot()
+    remaining = DropFolder(spark, drops.folder, excused=gates.faulty_offices(holding))
+    replace(job, drops=remaining).catch_up(RUN_TIME)
+    return status.hold_outcomes(holding, warehouse.snapshot())
+
+
 def import_warehouse_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy a predecessor's tables into a warehouse and return the copy's control totals.
 

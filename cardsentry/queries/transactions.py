@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsentry.analytics import feeds
 from cardsentry.operators import facts
 from cardsentry.operators.frames import of_nights
-from cardsentry.plans import loads, maintenance, staging, status
+from cardsentry.plans import loads, maintenance, quarantine, staging, status
 from cardsentry.queries import sql_terms as terms
 from cardsentry.queries.dataset import NEXT_NIGHT, Dataset
 from cardsentry.schemas import DROP_TRANSACTIONS, FACT_TRANSACTIONS
@@ -51,6 +51,48 @@ def append_transactions_catch_up(spark: SparkSession, data_dir: str) -> DataFram
 APPEND_TRANSACTIONS_CATCH_UP_SQL = f"with {terms.APPENDED} from appended"
 
 
+def replay_rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the nights, then recover the rejected rows whose date or amount was only misspelt.
+
+    A quarantined transaction escapes both fraud rules. Each gives one row, with what became of it
+    and, unless it is still malformed, its mended time and amount.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = data.new_warehouse(FACT_TRANSACTIONS)
+    with warehouse.publishing() as update:
+        nights = staging.stage(update, DROP_TRANSACTIONS, data.read(DROP_TRANSACTIONS))
+        loads.append_transactions(update, nights)
+    return quarantine.replay_rejected(warehouse).selectExpr(
+        "trans_id", "file_dt", "outcome", "mended_date as trans_date", "mended_amt as amt"
+    )
+
+
+REPLAY_REJECTED_TRANSACTIONS_SQL = rf"""
+with {terms.APPENDED},
+loaded as (select trans_id from fact_transactions union select trans_id from appended),
+mended as (
+    select * exclude (moment, amount, bad_columns) replace (
+        regexp_replace(trans_date, '^( *)(\d\d)\.(\d\d)\.(\d{{4}})', '\1\4-\3-\2') as trans_date,
+        if(regexp_full_match(amt, ' *[+-]?\d{{1,3}}([ .]\d{{3}})+,\d+ *'),
+            replace(amt, trim(amt), translate(trim(amt), ' .', '')), amt) as amt)
+    from checked where bad_columns <> ''
+),
+rechecked as (
+    with drop_transactions as (from mended), {terms.TYPED}
+    select *, bad_columns = '' as fits from checked
+)
+select trans_id, file_dt,
+    case when not fits then 'malformed'
+        when trans_id is null then 'no_id'
+        when trans_id in (from loaded) then 'known'
+        when exists (from loaded where trans_id is null) then 'blocked'
+        when file_dt > min(file_dt) over (partition by trans_id, fits) then 'resent'
+        else 'loaded' end as outcome,
+    if(fits, moment, null) as trans_date, if(fits, try_cast(amount as decimal(8, 3)), null) as amt
+from rechecked
+"""
+
+
 def unblock_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty fact with all nights, moving out the first night's null ids on the way.
 

@@ -3,56 +3,69 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.functions.file_names import backup_path, file_date, is_drop_file, name_glob
-from cardsentry.functions.times import date_literal
+from cardsentry.functions.file_names import backup_path, file_date, folder_of, is_drop_file
 from cardsentry.operators.frames import distinct_days, of_nights
 from cardsentry.schemas import DROP_FEEDS, DROP_TERMINALS, DROP_TRANSACTIONS, LOADED_FILES, Feed
 from cardsentry.session import run_parallel
 from cardsentry.sources import transaction_files, workbooks
 from cardsentry.sources.drops import Delivery, DropsGone
-from cardsentry.sources.parquet_tables import stream_options
 from cardsentry.storage import file_tree, paths
 from cardsentry.storage.scratch import materialize
 from cardsentry.storage.warehouse import Snapshot
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
-HIDDEN_FOLDER = r"(^|/)[._]"
 
 
 class DropFolder:
-    """Drops that wait as files. Strays, and folders starting with ``_`` or ``.``, are left alone.
+    """Drops that wait as files. A file's name alone tells whether it is one; strays are left alone.
 
-    All paths in rows are relative to the folder.
+    All paths in rows are relative to the folder. ``excused`` has the ``folder`` and ``file_dt`` of
+    offices whose files of that night are not to be loaded yet.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, excused: DataFrame | None = None):
         self.spark = spark
         self.folder = paths.qualified(spark, folder)
+        self._excused = excused
 
     def waiting_files(self, feeds: Sequence[Feed] = DROP_FEEDS) -> DataFrame:
-        """``path``, ``size_bytes`` and ``file_dt`` of the drop files that are not archived yet."""
-        return _drop_files(file_tree.list_files(self.spark, self.folder), feeds)
-
-    def waiting_nights(self) -> list[date]:
-        """The nights for which a list of terminals, the sign that a night is due, has arrived."""
-        return distinct_days(self.waiting_files([DROP_TERMINALS]))
+        """``path``, ``size_bytes``, ``modified_ns`` and ``file_dt`` of the files that wait."""
+        path, listed = F.col("path"), file_tree.list_files(self.spark, self.folder, archives=False)
+        files = listed.where(is_drop_file(path, *feeds)).withColumn("file_dt", file_date(path))
+        if self._excused is None:
+            return files
+        placed = files.withColumn("folder", folder_of(path))
+        return placed.join(self._excused, ["folder", "file_dt"], "left_anti").select(files.columns)
+
+    def waiting_nights(self, any_drop: bool = False) -> list[date]:
+        """The nights with a list of terminals, the sign that a night is due, or with any file."""
+        return distinct_days(self.waiting_files(DROP_FEEDS if any_drop else [DROP_TERMINALS]))
 
     def read(self, nights: Sequence[date]) -> Delivery:
-        """The files of the given nights from all offices.
+        """The files of the given nights from all offices."""
+        files = of_nights(self.waiting_files(), nights).withColumn("delivery", F.lit(1))
+        return self.read_files(materialize(files))
+
+    def read_files(self, files: DataFrame, feeds: Sequence[Feed] = DROP_FEEDS) -> Delivery:
+        """Exactly the files of a stored listing, so that none is ever archived unread.
 
-        They are listed before they are read, so a file that arrives in between may be loaded and
-        left in place, but none is ever archived unread.
+        Their names are handed to Spark's readers one by one. Given the folder, these would list all
+        archives too, and pass over every office whose name starts with ``_`` or ``.``.
         """
-        files = materialize(of_nights(self.waiting_files(), nights))
-        return self._delivery(files, dict.fromkeys(DROP_FEEDS, [self.folder]), nights)
+        kinds = [is_drop_file(F.col("path"), feed).alias(feed.name) for feed in feeds]
+        names = files.where(F.col("size_bytes") > 0).select("path", *kinds).collect()
+        scans = (
+            partial(self._scan, feed, files, [name["path"] for name in names if name[feed.name]])
+            for feed in feeds
+        )
+        return Delivery(dict(zip(feeds, run_parallel(self.spark, *scans))), files)
 
     def mark_processed(self, nights: Collection[date], published: Snapshot) -> None:
         """Archive the files that these nights loaded. One that came too late stays in sight."""
@@ -69,59 +82,16 @@ class DropFolder:
     def archive(self, files: DataFrame) -> int:
         """Move the files to their backup names, skipping those that an earlier attempt moved."""
         moves = files.withColumn("target", backup_path(F.col("path")))
-        return file_tree.move_files(moves, self.folder)
-
-    def watch(self, files_per_batch: int, feeds: Sequence[Feed] = DROP_FEEDS) -> DataFrame:
-        """A stream of arriving files, like ``waiting_files``. Their content is not read yet."""
-        names = "{" + ",".join(name_glob(feed) for feed in feeds) + "}"
-        arrivals = (
-            self.spark.readStream.format("binaryFile")
-            .schema(BINARY_FILE_SCHEMA)
-            .options(recursiveFileLookup=True, pathGlobFilter=names)
-            .options(**stream_options(files_per_batch))
-            .load(paths.literal(self.folder))
-            .select("path", F.col("length").alias("size_bytes"))
-        )
-        return _drop_files(self._with_relative_paths(arrivals), feeds)
+        return file_tree.archive_files(moves, self.folder)
 
-    def read_arrivals(
-        self, batch: DataFrame, feeds: Sequence[Feed] = DROP_FEEDS, after: date | None = None
-    ) -> Delivery:
-        """The files of one batch of ``watch``, without those of the nights up to ``after``.
-
-        Their names, as many as the batch size allows, are gathered and read again: that lets Spark
-        split a large file over many tasks. Files without a single byte, which the stream never
-        hands over, are picked up from the folder.
-        """
-        empty_files = self.waiting_files(feeds).where(F.col("size_bytes") == 0)
-        files = batch.unionByName(empty_files)
-        files = materialize(files.where(F.col("file_dt") > date_literal(after)) if after else files)
-        kinds = [is_drop_file(F.col("path"), feed).alias(feed.name) for feed in feeds]
-        arrived = files.where(F.col("size_bytes") > 0).select("path", *kinds).collect()
-        locations = {
-            feed: [f"{self.folder}/{file['path']}" for file in arrived if file[feed.name]]
-            for feed in feeds
-        }
-        return self._delivery(files, locations)
-
-    def _delivery(
-        self,
-        files: DataFrame,
-        locations: Mapping[Feed, Sequence[str]],
-        nights: Sequence[date] | None = None,
-    ) -> Delivery:
-        scans = (partial(self._scan, feed, files, locations[feed], nights) for feed in locations)
-        return Delivery(dict(zip(locations, run_parallel(self.spark, *scans))), files)
-
-    def _scan(
-        self, feed: Feed, files: DataFrame, locations: Sequence[str], nights: Sequence[date] | None
-    ) -> DataFrame:
-        options = {"recursiveFileLookup": True, "pathGlobFilter": name_glob(feed, nights)}
-        reader, patterns = self.spark.read.options(**options), list(map(paths.literal, locations))
+    def _scan(self, feed: Feed, files: DataFrame, names: Sequence[str]) -> DataFrame:
+        locations = [paths.literal(f"{self.folder}/{name}") for name in names]
+        # Keeps Spark from taking a folder such as "region=north" for a column.
+        reader = self.spark.read.option("recursiveFileLookup", True)
         if feed is DROP_TRANSACTIONS:
-            lines = transaction_files.lines_of_files(reader, patterns)
+            lines = transaction_files.lines_of_files(reader, locations)
             return transaction_files.parse_lines(self._with_relative_paths(lines))
-        contents = reader.load(patterns, format="binaryFile").select("path", "content")
+        contents = reader.load(locations, format="binaryFile").select("path", "content")
         # Spark's readers pass over files without a single byte, which are damaged workbooks too.
         empty = files.where(F.col("size_bytes") == 0).select("path", F.lit(b""))
         return workbooks.read(self._with_relative_paths(contents).union(empty), feed)
@@ -132,12 +102,6 @@ class DropFolder:
         return rows.withColumn("path", F.substr(absolute, F.lit(len(root) + 2)))
 
 
-def _drop_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    path = F.col("path")
-    wanted = is_drop_file(path, *feeds) & ~path.rlike(HIDDEN_FOLDER)
-    return files.where(wanted).withColumn("file_dt", file_date(path))
-
-
 def parse_contents(files: DataFrame, feed: Feed) -> DataFrame:
     """The feed's rows, as in a ``Delivery``, from a table of files' ``path`` and ``content``."""
     if feed is DROP_TRANSACTIONS:

@@ -42,8 +42,8 @@ class Delivery:
 class DropSource(Protocol):
     """Where the drops wait: ``DropFolder`` or ``DropTables``."""
 
-    def waiting_nights(self) -> list[date]:
-        """The nights that have drops not yet marked as processed, in order."""
+    def waiting_nights(self, any_drop: bool = False) -> list[date]:
+        """In order, the nights that are due, or have any drop, not yet marked as processed."""
 
     def read(self, nights: Sequence[date]) -> Delivery:
         """The drops of the given nights."""
@@ -69,7 +69,7 @@ class DropTables:
     def processed_nights(self) -> set[date]:
         return set(map(date.fromisoformat, paths.child_names(self._spark, self._receipts)))
 
-    def waiting_nights(self) -> list[date]:
+    def waiting_nights(self, any_drop: bool = False) -> list[date]:
         return sorted(self._landed_nights() - self.processed_nights())
 
     def read(self, nights: Sequence[date]) -> Delivery:

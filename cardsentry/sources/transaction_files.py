@@ -6,7 +6,11 @@ cannot tell a short line from a long one, and fails the whole job on a line with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from cardsentry.functions.file_names import file_date, is_drop_file
@@ -39,20 +43,28 @@ def lines_of_contents(files: DataFrame) -> DataFrame:
 def lines_of_files(reader: DataFrameReader, locations: list[str]) -> DataFrame:
     """The same for files in a file system, where a large file is read by many tasks.
 
-    The header is the first line of a file's first split, so no task sees more than one split.
+    The header is the first line of a file's first split. Each task finds it as its lines pass by,
+    from one number per line, so no line is shuffled or leaves the JVM.
     """
-    in_split = Window.partitionBy("url", "split_start")
-    starts_split = F.col("position") == F.min("position").over(in_split)
+
+    @F.arrow_udf("boolean")
+    def differs_from_last(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = pa.nulls(1, pa.int64())
+        for values in batches:
+            earlier = pa.concat_arrays([last, values])
+            yield pc.not_equal(values, earlier[:-1]).fill_null(True)
+            last = earlier[-1:]
+
+    url, split_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    starts_split = differs_from_last.asNondeterministic()(F.xxhash64(url, split_start))
     path = F.url_decode(F.replace(F.col("url"), F.lit("+"), F.lit("%2B")))
     return (
         reader.text(locations, lineSep="\n")
         .select(
-            F.col("_metadata.file_path").alias("url"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
+            url.alias("url"),
+            (starts_split & (split_start == 0)).alias("is_header"),
             F.make_valid_utf8("value").alias("line"),
         )
-        .withColumn("is_header", starts_split & (F.col("split_start") == 0))
         .where(~F.col("is_header"))
         .select(path.alias("path"), file_date(F.col("url")).alias("file_dt"), "line")
     )

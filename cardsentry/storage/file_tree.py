@@ -8,6 +8,7 @@ import sys
 import zlib
 from collections.abc import Iterator
 from datetime import timezone
+from itertools import count
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -21,6 +22,11 @@ from cardsentry.storage import paths
 # Every listing task reads the top folder, so there is no point in having thousands of them.
 MAX_LISTING_TASKS = 256
 
+# An empty subfolder by which a folder that was made for backups is told from any other.
+ARCHIVE_MARK = ".backups-only"
+
+LISTING = "path string, size_bytes bigint, modified_ns bigint"
+
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,27 +37,35 @@ def _connect(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``size_bytes`` of every file under the folder, empty files included."""
+def list_files(spark: SparkSession, folder: str, archives: bool = True) -> DataFrame:
+    """``path``, ``size_bytes`` and ``modified_ns`` of every file under the folder, even if empty.
+
+    Without ``archives``, the folders that ``archive_files`` has made are not entered.
+    """
     folder = paths.qualified(spark, folder)
     tasks = min(task_count(spark), MAX_LISTING_TASKS)
 
+    def files_in(files: arrow_fs.FileSystem, entry: arrow_fs.FileInfo) -> Iterator:
+        if entry.is_file:
+            yield entry
+        elif archives or not _exists(files, f"{entry.path}/{ARCHIVE_MARK}"):
+            for child in files.get_file_info(arrow_fs.FileSelector(entry.path)):
+                yield from files_in(files, child)
+
     def list_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shares = {share for batch in batches for share in batch["id"].to_pylist()}
         files, root = _connect(folder)
         for entry in files.get_file_info(arrow_fs.FileSelector(root)):
             if zlib.crc32(entry.base_name.encode()) % tasks not in shares:
                 continue
-            below = arrow_fs.FileSelector(entry.path, recursive=True)
             found = [
-                {"path": posixpath.relpath(info.path, root), "size_bytes": info.size}
-                for info in ([entry] if entry.is_file else files.get_file_info(below))
-                if info.is_file
+                (posixpath.relpath(info.path, root), info.size, info.mtime_ns)
+                for info in files_in(files, entry)
             ]
             if found:
-                yield pa.RecordBatch.from_pylist(found)
+                yield pa.record_batch(list(zip(*found)), ["path", "size_bytes", "modified_ns"])
 
-    return spark.range(0, tasks, 1, tasks).mapInArrow(list_share, "path string, size_bytes bigint")
+    return spark.range(0, tasks, 1, tasks).mapInArrow(list_share, LISTING)
 
 
 def write_files(contents: DataFrame, folder: str) -> int:
@@ -72,28 +86,51 @@ def write_files(contents: DataFrame, folder: str) -> int:
 
 
 def move_files(moves: DataFrame, folder: str) -> int:
-    """Move each ``path`` to its ``target``, and count the files moved.
+    """Move each ``path`` to its ``target`` unless that exists, and count the files moved.
 
     A file that is gone was moved by an earlier attempt, so a task or the whole job can be repeated.
-    A file stays if its target exists, since nothing is ever overwritten, or if the rows have
-    ``size_bytes`` and it is no longer that long.
     """
 
     def move(files: arrow_fs.FileSystem, root: str, row: dict) -> bool:
         source, target = _inside(root, row["path"]), _inside(root, row["target"])
-        found, taken = files.get_file_info([source, target])
-        is_unchanged = found.is_file and row.get("size_bytes", found.size) == found.size
-        if not is_unchanged or taken.type != arrow_fs.FileType.NotFound:
-            return False
-        files.create_dir(posixpath.dirname(target))
-        try:
-            files.move(source, target)
-        except FileNotFoundError:
+        return not _exists(files, target) and _move(files, source, target)
+
+    return _for_each_file(moves.select("path", "target"), folder, move)
+
+
+def archive_files(moves: DataFrame, folder: str) -> int:
+    """Like ``move_files``, but a target that exists makes way by taking a number after its name.
+
+    A file stays if the rows have its ``size_bytes`` or ``modified_ns`` and these have changed.
+    """
+
+    def archive(files: arrow_fs.FileSystem, root: str, row: dict) -> bool:
+        source, target = _inside(root, row["path"]), _inside(root, row["target"])
+        found = files.get_file_info(source)
+        now = {"size_bytes": found.size, "modified_ns": found.mtime_ns}
+        if not found.is_file or any(row.get(name) not in (None, now[name]) for name in now):
             return False
-        return True
+        if not _exists(files, posixpath.dirname(target)):
+            files.create_dir(f"{posixpath.dirname(target)}/{ARCHIVE_MARK}")
+        elif _exists(files, target):
+            numbered = (f"{target}.{number}" for number in count(1))
+            _move(files, target, next(name for name in numbered if not _exists(files, name)))
+        return _move(files, source, target)
+
+    used = {"path", "target", "size_bytes", "modified_ns"}.intersection(moves.columns)
+    return _for_each_file(moves.select(sorted(used)), folder, archive)
+
+
+def _exists(files: arrow_fs.FileSystem, path: str) -> bool:
+    return files.get_file_info(path).type != arrow_fs.FileType.NotFound
+
 
-    used = [name for name in ("path", "target", "size_bytes") if name in moves.columns]
-    return _for_each_file(moves.select(used), folder, move)
+def _move(files: arrow_fs.FileSystem, source: str, target: str) -> bool:
+    try:
+        files.move(source, target)
+    except FileNotFoundError:
+        return False
+    return True
 
 
 def _inside(root: str, path: str) -> str:

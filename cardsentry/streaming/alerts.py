@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators import facts, rules
-from cardsentry.operators.frames import union_all
+from cardsentry.operators.frames import distinct_days, union_all
 from cardsentry.operators.holders import HolderTables, earliest_dates, first_entries
 from cardsentry.operators.joins import skew_join
 from cardsentry.operators.lookup import Lookup
@@ -35,7 +35,9 @@ CASE_FINDINGS = {
     "total_amt": TOTAL,
     "last_trans_date": TIME,
 }
-BLACKLIST_CASES = Table("blacklist_cases", {**texts(*CASE_KEY), **CASE_FINDINGS})
+BLACKLIST_CASES = Table(
+    "blacklist_cases", {**texts(*CASE_KEY), **CASE_FINDINGS}, day_column="barred_from"
+)
 
 
 def live_alerts(warehouse: Warehouse, arrivals: DataFrame, tables: HolderTables) -> StreamJob:
@@ -62,20 +64,22 @@ def blacklist_cases(
 ) -> StreamJob:
     """Open a case, with the holder's past activity, for each passport that is barred anew.
 
-    The fact is summed up per holder once, when the job starts, so no batch has to read it.
+    The fact is summed up per holder once, when the job starts, so no batch has to read it. A batch
+    appends its new cases. Only if it bars a passport from an earlier day is a stored day rewritten.
     """
     activity = materialize(_activity_of_unlisted_holders(tables, fact))
 
     def open_cases(update: Update, batch: DataFrame) -> None:
         barred = first_entries(facts.barred_that_night(stage_batch(update, DROP_BLACKLIST, batch)))
-        barred = barred.withColumnRenamed("blacklisted_from", "barred_from")
-        cases = (
-            update.read(BLACKLIST_CASES)
-            .unionByName(skew_join(activity, barred, ["passport_num"]))
-            .groupBy(*CASE_KEY)
-            .agg(F.min(F.struct(*CASE_FINDINGS)).alias("earliest"))
-        )
-        update.replace(BLACKLIST_CASES, cases.select(*CASE_KEY, "earliest.*"))
+        barred = Lookup(barred, ["passport_num"])
+        known = materialize(barred.join(update.read(BLACKLIST_CASES)))
+        is_outdated = F.coalesce(F.col("blacklisted_from") < F.col("barred_from"), F.lit(False))
+        if days := distinct_days(known.where(is_outdated), "barred_from"):
+            stored = barred.join(update.read_days(BLACKLIST_CASES, days), "left")
+            update.replace(BLACKLIST_CASES, stored.where(~is_outdated), days)
+        cases = barred.join(activity).withColumnRenamed("blacklisted_from", "barred_from")
+        standing = known.where(~is_outdated).select(*CASE_KEY)
+        update.append(BLACKLIST_CASES, cases.join(standing, list(CASE_KEY), "left_anti"))
 
     return StreamJob("blacklist_cases", warehouse, arrivals, open_cases)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import math
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from cardsentry.operators.frames import distinct_days
 from cardsentry.operators.sequences import join_runs, runs_of_events
 from cardsentry.schemas import COUNT, DATE, TEXT, TIME, Table
-from cardsentry.storage.warehouse import Update, Warehouse, days_of
+from cardsentry.storage.warehouse import Update, Warehouse, days_of, read_parts
 from cardsentry.streaming.job import StreamJob, append_unseen, stage_transactions
 
 CARD_EVENTS = Table(
@@ -18,13 +20,15 @@ CARD_EVENTS = Table(
     {"trans_id": TEXT, "card_num": TEXT, "trans_date": TIME, "day": DATE},
     day_column="day",
 )
-DAILY_RUNS = Table(
-    "card_daily_runs",
+CARD_RUNS = Table(
+    "card_runs",
     {"card_num": TEXT, "run_start": TIME, "run_end": TIME, "events": COUNT},
     day_column="day",
 )
 CARD_BURSTS = Table(
-    "card_bursts", {"card_num": TEXT, "burst_start": TIME, "burst_end": TIME, "events": COUNT}
+    "card_bursts",
+    {"card_num": TEXT, "burst_start": TIME, "burst_end": TIME, "events": COUNT},
+    day_column="day",
 )
 
 
@@ -36,9 +40,13 @@ def card_bursts(
 ) -> StreamJob:
     """Keep the runs of ``min_events`` or more uses of a card, each within ``max_gap`` of the last.
 
-    Runs are found per day, again for each day that a batch adds to. Only those that are bursts
-    already, or could go on past midnight, are kept and joined across days.
+    Runs are stored under the day on which they start, and the rare ones that pass two midnights
+    under no day. New events are joined with the runs of the days within their reach; all other days
+    are neither read nor written.
     """
+    reach = math.ceil(max_gap / timedelta(days=1))
+    start_day = F.col("run_start").cast(DATE)
+    stored_day = F.when(F.datediff(F.col("run_end").cast(DATE), start_day) <= 1, start_day)
 
     def detect(update: Update, batch: DataFrame) -> None:
         events = (
@@ -46,14 +54,19 @@ def card_bursts(
             .dropna(subset=["trans_id", "card_num", "trans_date"])
             .withColumn("day", F.col("trans_date").cast(DATE))
         )
-        days = days_of(append_unseen(update, CARD_EVENTS, events, distinct_days(events, "day")))
-        daily = runs_of_events(
-            update.read_days(CARD_EVENTS, days), ["card_num", "day"], "trans_date", max_gap
-        )
-        is_burst = F.col("events") >= min_events
-        reach = (F.col("run_start") - max_gap).cast(DATE), (F.col("run_end") + max_gap).cast(DATE)
-        update.replace(DAILY_RUNS, daily.where(is_burst | (reach[0] < reach[1])), days)
-        bursts = join_runs(update.read(DAILY_RUNS), ["card_num"], max_gap).where(is_burst)
-        update.replace(CARD_BURSTS, bursts.toDF(*CARD_BURSTS.columns))
+        added = append_unseen(update, CARD_EVENTS, events, distinct_days(events, "day"))
+        days = {None, *_days_around(days_of(added), before=reach + 1, after=reach)}
+        new_events = read_parts(update.spark, CARD_EVENTS, added)
+        new_runs = runs_of_events(new_events, ["card_num"], "trans_date", max_gap)
+        runs = join_runs(update.read_days(CARD_RUNS, days).union(new_runs), ["card_num"], max_gap)
+        update.replace(CARD_RUNS, runs.withColumn("day", stored_day), days)
+        bursts = update.read_days(CARD_RUNS, days).where(F.col("events") >= min_events)
+        bursts = bursts.withColumn("day", stored_day).toDF(*CARD_BURSTS.columns, "day")
+        update.replace(CARD_BURSTS, bursts, days)
 
     return StreamJob("card_bursts", warehouse, arrivals, detect)
+
+
+def _days_around(days: Iterable[date], before: int, after: int) -> set[date]:
+    numbers = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
+    return {date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()}

@@ -8,12 +8,12 @@ instead, stored by day: a batch reads and rewrites only the days it touches.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.operators import validation
 from cardsentry.operators.frames import distinct_rows_not_in
@@ -38,20 +38,25 @@ class StreamJob:
     arrivals: DataFrame
     apply: Callable[[Update, DataFrame], None]
     after_publish: Callable[[int], None] = lambda batch_id: None
+    before_start: Callable[[], None] = lambda: None
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for input ``every`` so often, like "10 minutes", or stop after what is there now."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+    def drain(self) -> None:
+        """Work off everything that has arrived, going on from where the last run stopped."""
+        self.before_start()
+        (
             self.arrivals.writeStream.foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
-            .trigger(**trigger)
+            .trigger(availableNow=True)
             .start()
+            .awaitTermination()
         )
 
-    def drain(self) -> None:
-        """Work off everything that has arrived, going on from where the last run stopped."""
-        self.start().awaitTermination()
+    def follow(self, pause: timedelta | None) -> None:
+        """Drain the stream once or, given a pause to make in between, for ever."""
+        self.drain()
+        while pause is not None:
+            time.sleep(pause.total_seconds())
+            self.drain()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         update, mark = self.warehouse.update(), f"last_batch_of_{self.name}"

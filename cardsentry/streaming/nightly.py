@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cardsentry.plans import loads, staging
-from cardsentry.plans.nightly import mark_latest_processed, note_latest
-from cardsentry.schemas import DROP_FEEDS, REFUSED_NIGHTS, UNREADABLE_INPUT
+from cardsentry.functions.file_names import is_drop_file
+from cardsentry.functions.times import date_literal
+from cardsentry.operators.frames import distinct_days
+from cardsentry.plans import corrections, loads, staging
+from cardsentry.plans.nightly import note_latest
+from cardsentry.schemas import (
+    DROP_BLACKLIST,
+    DROP_FEEDS,
+    DROP_TERMINALS,
+    DROP_TRANSACTIONS,
+    LATE_FILES,
+    Feed,
+)
+from cardsentry.session import run_parallel
 from cardsentry.sources.drop_folder import DropFolder
 from cardsentry.sources.drops import TableSource
-from cardsentry.storage.warehouse import Update, Warehouse
+from cardsentry.storage.warehouse import Snapshot, Update, Warehouse, days_of
+from cardsentry.streaming import transactions
+from cardsentry.streaming.folder import folder_job
 from cardsentry.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
+# Progress mark: a merge of the bank, and the nights whose reports were written since.
+CURRENT_REPORTS = "current_reports"
+
 
 def follow_folder(
     warehouse: Warehouse,
@@ -25,30 +46,86 @@ def follow_folder(
 ) -> StreamJob:
     """Keep the warehouse as if all files so far had been there on time.
 
-    Staging keeps every night's rows here, because a late file changes its own night and all later
-    ones: these are loaded again from staging, and replaced together. Files of nights that the batch
-    job has closed stay in the folder. The bank's tables are merged whenever ``run_time`` changes.
+    Staging keeps every night's lists here, because a late one changes the terminals of all later
+    nights, and one that is sent again replaces its predecessor. Files of nights that the batch job
+    has closed stay in the folder, and are recorded in ``LATE_FILES``. The bank's tables are merged
+    whenever ``run_time`` changes.
     """
 
-    def load_files(update: Update, batch: DataFrame) -> None:
+    def load_files(update: Update, files: DataFrame) -> None:
         _forget_unpublished_nights(update)
-        delivery = folder.read_arrivals(batch, after=staging.closed_through(update))
-        touched = staging.stage_delivery(update, delivery)
+        before, files = update.frozen(), _without_closed_nights(update, files)
+        update.discard(DROP_TRANSACTIONS.staging)
+        for feed in (DROP_TERMINALS, DROP_BLACKLIST):
+            _withdraw_predecessors(update, feed, files)
+        touched = staging.stage_delivery(update, folder.read_files(files))
         note_latest(update, touched)
-        if touched:
-            update.nights.update(touched)
-            changed = sorted(night for night in update.nights if night >= touched[0])
-            loads.load_nights(update, changed, bank, run_time())
-
-    def archive_files(batch_id: int) -> None:
-        mark_latest_processed(warehouse, folder)
+        if not touched:
+            return
+        update.nights.update(touched)
+        relisted = _from_first(update, _changed_nights(before, update, DROP_TERMINALS))
+        changes, *_ = run_parallel(
+            update.spark,
+            partial(transactions.load_staged, update, _of_feed(files, DROP_TRANSACTIONS)),
+            partial(loads.merge_bank, update, bank, run_time()),
+            partial(loads.merge_terminals, update, relisted),
+            partial(
+                loads.append_blacklist, update, _changed_nights(before, update, DROP_BLACKLIST)
+            ),
+        )
+        _refresh_reports(before, update, _from_first(update, touched), changes)
 
     warehouse.set_up()
-    return StreamJob("nightly", warehouse, folder.watch(files_per_batch), load_files, archive_files)
+    return folder_job(
+        "nightly_deliveries", warehouse, folder, DROP_FEEDS, files_per_batch, load_files
+    )
+
+
+def _refresh_reports(
+    before: Snapshot, update: Update, nights: Sequence[date], changes: DataFrame | None
+) -> None:
+    """Write a report in full once per night and merge of the bank; after that, only correct it."""
+    extract = update.marks.get(loads.MERGED_EXTRACT)
+    written_for, written = update.marks.get(CURRENT_REPORTS, (None, []))
+    current = set(map(date.fromisoformat, written)) if written_for == extract else set()
+    if stale := [night for night in nights if night not in current]:
+        loads.write_reports(update, stale)
+    corrections.correct_reports(before, update, sorted(current.intersection(nights)), changes)
+    update.marks[CURRENT_REPORTS] = extract, sorted(map(date.isoformat, current.union(nights)))
 
 
 def _forget_unpublished_nights(update: Update) -> None:
-    """Drop what the batch job staged of nights it refused, whose files are about to be read."""
-    staged = [table for feed in DROP_FEEDS for table in (feed.staging, feed.rejects)]
-    for table in (*staged, UNREADABLE_INPUT, REFUSED_NIGHTS):
-        update.discard(table, set(update.days(table)) - update.nights)
+    """Drop what the batch job staged of open nights it refused, since they are read anew."""
+    last_closed = staging.closed_through(update) or date.min
+    unpublished = staging.tried_nights(update) - update.nights
+    staging.forget(update, [night for night in unpublished if night > last_closed])
+
+
+def _without_closed_nights(update: Update, files: DataFrame) -> DataFrame:
+    if not (last_closed := staging.closed_through(update)):
+        return files
+    is_late = F.col("file_dt") <= date_literal(last_closed)
+    for night in days_of(update.append(LATE_FILES, files.where(is_late))):
+        log.warning("Drops for %s came after the night was closed; reload it.", night)
+    return files.where(~is_late)
+
+
+def _withdraw_predecessors(update: Update, feed: Feed, files: DataFrame) -> None:
+    resent = _of_feed(files, feed).where(F.col("delivery") > 1)
+    if nights := distinct_days(resent):
+        kept = update.read_days(feed.traced_staging, nights).join(resent, "path", "left_anti")
+        update.discard(feed.staging, nights)
+        update.add(feed.staging, update.write(feed.traced_staging, kept))
+
+
+def _of_feed(files: DataFrame, feed: Feed) -> DataFrame:
+    return files.where(is_drop_file(F.col("path"), feed))
+
+
+def _changed_nights(before: Snapshot, after: Snapshot, feed: Feed) -> list[date]:
+    return days_of({*before.parts_of(feed.staging)} ^ {*after.parts_of(feed.staging)})
+
+
+def _from_first(state: Snapshot, nights: Sequence[date]) -> list[date]:
+    """All nights of the warehouse from the earliest of the given ones on."""
+    return sorted(night for night in state.nights if nights and night >= min(nights))

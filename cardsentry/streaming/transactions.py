@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators import facts, validation
-from cardsentry.plans import staging
-from cardsentry.plans.nightly import mark_latest_processed, note_latest
-from cardsentry.schemas import DROP_TRANSACTIONS, FACT_TRANSACTIONS
+from cardsentry.operators.frames import distinct_days, union_all
+from cardsentry.operators.lookup import Lookup
+from cardsentry.plans import loads, staging
+from cardsentry.plans.nightly import note_latest
+from cardsentry.schemas import COUNT, DATE, DROP_TRANSACTIONS, FACT_TRANSACTIONS, TEXT, TOTAL, Table
 from cardsentry.sources.drop_folder import DropFolder
-from cardsentry.storage.warehouse import Update, Warehouse
+from cardsentry.storage.warehouse import Snapshot, Update, Warehouse, read_parts
+from cardsentry.streaming.folder import folder_job
 from cardsentry.streaming.job import StreamJob, stage_batch
 
+# Streamed rows are stored with their origin, which readers of the plain fact do not see.
+ORIGIN = {"path": TEXT, "delivery": "int"}
+TRACED_FACT = FACT_TRANSACTIONS.with_columns(**ORIGIN)
+TRANSACTION_DELIVERIES = Table(
+    "transaction_deliveries", {**ORIGIN, "offered_rows": COUNT, "file_dt": DATE}, "file_dt"
+)
+
+# More than the calendar has.
+DAYS_PER_DELIVERY = 10_000_000
+
 
 def from_rows(warehouse: Warehouse, arrivals: DataFrame) -> StreamJob:
     """Load a stream of raw transaction rows."""
 
     def load_rows(update: Update, batch: DataFrame) -> None:
         stage_batch(update, DROP_TRANSACTIONS, batch)
-        _load_staged(update)
+        load_staged(update)
 
     return StreamJob("transactions", warehouse, arrivals, load_rows)
 
@@ -27,33 +40,84 @@ def from_rows(warehouse: Warehouse, arrivals: DataFrame) -> StreamJob:
 def from_folder(warehouse: Warehouse, folder: DropFolder, files_per_batch: int) -> StreamJob:
     """Load the transaction files that arrive in a folder, and archive each once it is stored."""
 
-    def load_files(update: Update, batch: DataFrame) -> None:
-        staging.clear(update, DROP_TRANSACTIONS)
-        delivery = folder.read_arrivals(batch, [DROP_TRANSACTIONS])
+    def load_files(update: Update, files: DataFrame) -> None:
+        update.discard(DROP_TRANSACTIONS.staging)
+        delivery = folder.read_files(files, [DROP_TRANSACTIONS])
         note_latest(update, staging.stage_delivery(update, delivery))
-        _load_staged(update)
+        load_staged(update, files)
 
-    def archive_files(batch_id: int) -> None:
-        mark_latest_processed(warehouse, folder)
+    feeds = [DROP_TRANSACTIONS]
+    return folder_job(
+        "transaction_deliveries", warehouse, folder, feeds, files_per_batch, load_files
+    )
 
-    arrivals = folder.watch(files_per_batch, [DROP_TRANSACTIONS])
-    return StreamJob("transaction_files", warehouse, arrivals, load_files, archive_files)
 
+def delivery_totals(state: Snapshot) -> DataFrame:
+    """For each ``path`` and ``delivery``: its well-formed rows, and those now in the fact."""
+    deliveries = state.read(TRANSACTION_DELIVERIES)
+    stored = state.read_days(TRACED_FACT, state.days(TRANSACTION_DELIVERIES)).dropna(subset="path")
+    return (
+        union_all([deliveries, stored])
+        .groupBy(*ORIGIN)
+        .agg(
+            F.sum("offered_rows").alias("offered_rows"),
+            F.count("trans_id").alias("loaded_rows"),
+            F.zeroifnull(F.sum("amt")).cast(TOTAL).alias("loaded_amt"),
+        )
+    )
 
-def _load_staged(update: Update) -> None:
-    """Append the batch's new rows, each id under the earliest night that has delivered it so far.
 
-    A late file can take an id away from a later night, so the nights after the batch's earliest
-    are judged again with it. While files come in order there are none.
+def load_staged(update: Update, files: DataFrame | None = None) -> DataFrame | None:
+    """Append the staged rows that have the best claim to their id so far.
+
+    A first delivery goes before a repeated one, and then the earlier night. A late file can thus
+    take an id away from a later night; only nights that lose one are rewritten. Returns the rows
+    added and removed, with a ``change`` of 1 or -1, or None if nothing could load.
     """
-    nights = update.days(DROP_TRANSACTIONS.staging)
-    if not nights or facts.is_blocked(update.read(FACT_TRANSACTIONS)):
-        return
-    offered = validation.type_transactions(update.read(DROP_TRANSACTIONS.staging))
-    later = [night for night in update.days(FACT_TRANSACTIONS) if night > nights[0]]
-    reopened = update.read_days(FACT_TRANSACTIONS, later).withColumnRenamed("load_dt", "file_dt")
-    update.discard(FACT_TRANSACTIONS, later)
-    settled = facts.as_delivered_before(facts.rows_near(update.read(FACT_TRANSACTIONS), offered))
-    settled = settled.withColumn("file_dt", F.coalesce("load_dt", "file_dt"))
-    kept = facts.without_resends(offered.unionByName(reopened), settled)
-    update.append(FACT_TRANSACTIONS, kept.withColumnRenamed("file_dt", "load_dt"))
+    rows = validation.type_transactions(update.read(DROP_TRANSACTIONS.traced_staging))
+    if files is not None:
+        counts = rows.groupBy("path").agg(F.count("*").alias("offered_rows"))
+        update.append(TRANSACTION_DELIVERIES, files.join(counts, "path", "left").fillna(0))
+        rows = Lookup(files.select(*ORIGIN), ["path"]).join(rows)
+    else:
+        rows = rows.withColumn("delivery", F.lit(1))
+    nights, fact = update.days(DROP_TRANSACTIONS.staging), update.read(TRACED_FACT)
+    if not nights:
+        return None
+    if facts.is_blocked(fact):
+        loads.note_blocked(update, nights, True)
+        return None
+
+    offered = rows.dropna(subset="trans_id").withColumnRenamed("file_dt", "load_dt")
+    contested = Lookup(_contested_ids(offered, facts.rows_near(fact, offered)), ["trans_id"])
+    stands = F.col("best_claim").isNull() | (F.col("best_claim") == _claim())
+    losing = distinct_days(contested.rows, "losing_dt")
+    reopened = contested.join(update.read_days(TRACED_FACT, losing), "left")
+    added = update.write(TRACED_FACT, contested.join(offered, "left").where(stands))
+    kept = update.write(TRACED_FACT, reopened.where(stands)) if losing else []
+    update.discard(FACT_TRANSACTIONS, losing)
+    update.add(FACT_TRANSACTIONS, kept + added)
+    gained = read_parts(update.spark, TRACED_FACT, added).withColumn("change", F.lit(1))
+    return union_all([gained, reopened.where(~stands).withColumn("change", F.lit(-1))])
+
+
+def _claim() -> Column:
+    """The less, the better a row's claim to its id. History has the best."""
+    delivery = F.coalesce("delivery", F.lit(1)).cast("long")
+    return F.zeroifnull(delivery * DAYS_PER_DELIVERY + F.unix_date("load_dt"))
+
+
+def _contested_ids(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids with unequal claims: the ``best_claim``, and the night that has to give the id up."""
+    stored = stored.withColumns({"stored_claim": _claim(), "stored_dt": F.col("load_dt")})
+    return (
+        union_all([offered, stored])
+        .groupBy("trans_id")
+        .agg(
+            F.min(_claim()).alias("best_claim"),
+            F.max(_claim()).alias("worst_claim"),
+            F.when(F.max("stored_claim") > F.min(_claim()), F.max("stored_dt")).alias("losing_dt"),
+        )
+        .where(F.col("best_claim") < F.col("worst_claim"))
+        .drop("worst_claim")
+    )

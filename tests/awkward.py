@@ -27,6 +27,7 @@ TERMINALS = [f"T{n}" for n in range(9)]
 ENDS = [None, *map(feb, (19, 22, 24, 25, 26, 28)), date(2024, 3, 26), date(2024, 3, 27), date.max]
 # The last lies in the hour that daylight saving skips in the tests' session time zone.
 STAMPS = [None, datetime(2020, 1, 1), feb(1, "23:59:59"), datetime(2023, 3, 12, 2, 30)]
+OFFICES = ["", "north [1]/", "south+east/50% desk/", "_x/", "k=v/.y/archive/"]
 
 
 class Draws(random.Random):
@@ -175,9 +176,9 @@ def _inbox(draw: Draws, tables: dict[str, list[dict]]) -> list[dict]:
 
     files = {}
     for source, night in INBOX_NIGHTS.items():
-        for share, office in enumerate(["", "north [1]/", "south+east/50% desk/"]):
+        for share, office in enumerate(OFFICES):
             lines, listings, entries = (
-                values(f"drop_{name}", source, night)[share::3]
+                values(f"drop_{name}", source, night)[share :: len(OFFICES)]
                 for name in ("transactions", "terminals", "blacklist")
             )
             lines += [["short"], list("12345678"), []]

@@ -8,10 +8,28 @@ import pytest
 
 from cardsentry import cli, queries
 from cardsentry.operators.frames import of_nights
-from cardsentry.schemas import DROP_TERMINALS, HISTORY_TABLES, REP_FRAUD
+from cardsentry.plans import status
+from cardsentry.schemas import (
+    BANK_ACCOUNTS,
+    BANK_FEEDS,
+    DIM_ACCOUNTS,
+    DROP_TERMINALS,
+    FACT_TRANSACTIONS,
+    HISTORY_TABLES,
+    REP_FRAUD,
+)
 from cardsentry.streaming.terminals import CURRENT_TERMINALS
 from tests.drop_files import transaction_file
-from tests.support import bag, embedded_database, feb, tuples, write_files
+from tests.support import (
+    bag,
+    embedded_database,
+    feb,
+    frame,
+    named,
+    tuples,
+    write_files,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -36,7 +54,7 @@ def test_from_an_old_database_to_reports_and_cases(spark, run, warehouse, bank,
     assert "2024-02-27" in shown and "in there" in shown and "in here" not in shown
 
     output = str(tmp_path / "cases")
-    options = ("--tables", warehouse.root, "--set", "report_dt=2024-02-28", "--output", output)
+    options = ("--tables", warehouse.root, "--output", output)
     assert cli.main(["query", "client_case_list", *options]) == 0
     cases = spark.read.parquet(output)
     assert tuples(cases, "client_id", "contract_alerts", "passport_alerts") == [("client", 2, 4)]
@@ -44,6 +62,31 @@ def test_from_an_old_database_to_reports_and_cases(spark, run, warehouse, bank,
     assert tuples(rejects, "amt") == [("NaN",)]
 
 
+def test_each_night_is_judged_by_that_night_s_extract(spark, run, with_history, bank, tmp_path):
+    tables = {feed.name: bank.read(feed) for feed in BANK_FEEDS}
+    for night, valid_to in ((26, feb(21)), (27, feb(27))):
+        accounts = frame(spark, BANK_ACCOUNTS, "account valid_to", ("account", valid_to))
+        settings = tmp_path / f"bank{night}.json"
+        url = embedded_database(**tables | {"bank_accounts": accounts})
+        settings.write_text(
+            json.dumps({"url": url, "table_names": {name: name for name in tables}})
+        )
+        assert run("run", "--drop-tables", bank.folder, "--bank-db", str(settings)) == 0
+        assert tuples(with_history.read(DIM_ACCOUNTS), "valid_to") == [(valid_to,)]
+    alerts = sorted(tuples(with_history.read(REP_FRAUD), "report_dt", "event_dt"))
+    assert alerts == [(feb(26), feb(26, "10:00:00")), (feb(27), feb(27, "10:00:00"))]
+
+
+def test_a_blocked_fact_fails_the_run_until_it_is_repaired(run, warehouse, tmp_path):
+    rows = named("trans_id file_dt", (None, feb(26)), ("a", feb(26)), ("b", feb(27)))
+    drops = "--drop-tables", write_tables(tmp_path / "drops", {"drop_transactions": rows})
+    assert [run("run", *drops), run("run", *drops)] == [0, cli.EXIT_FACT_BLOCKED]
+    outcomes = status.night_outcomes(warehouse.snapshot())
+    assert dict(tuples(outcomes, "file_dt", "blocked")) == {feb(26): False, feb(27): True}
+    assert run("unblock") == run("reload", *drops, "--since", "2024-02-27") == 0
+    assert sorted(tuples(warehouse.read(FACT_TRANSACTIONS), "trans_id")) == [("a",), ("b",)]
+
+
 def test_watching_and_upkeep_publish_their_tables(run, warehouse, bank, tmp_path):
     line = ["new", "2024-02-28 10:00:00", "1", "card"]
     inbox = write_files(tmp_path / "in", {"transactions_28022024.txt": transaction_file([line])})
@@ -51,7 +94,7 @@ def test_watching_and_upkeep_publish_their_tables(run, warehouse, bank, tmp_path
     run("watch", "--drop-folder", inbox, "--bank-tables", bank.folder)
     run("report", "--date", "2024-02-29")
     run("backfill", "--date", "2024-02-28", "--days", "2")
-    for command in ("unblock", "deduplicate", "compact", "sketch", "unused"):
+    for command in ("unblock", "replay", "deduplicate", "compact", "sketch", "unused"):
         assert run(command) == 0
     state = warehouse.snapshot()
     assert state.days(REP_FRAUD) == [feb(28), feb(29)]

@@ -7,17 +7,18 @@ from datetime import datetime
 
 import pytest
 
-from cardsentry import schemas
-from cardsentry.plans import drills
+from cardsentry import cli, schemas
+from cardsentry.plans import drills, gates
 from cardsentry.plans.history import attach_history
 from cardsentry.plans.nightly import NightlyJob, Step, passes
 from cardsentry.sources.drop_folder import DropFolder
 from cardsentry.sources.drops import DropsGone, DropTables
+from cardsentry.sources.parquet_tables import ParquetTables
 from cardsentry.storage.warehouse import Warehouse
 from tests.drop_files import transaction_file, workbook
-from tests.support import bag, feb, files_in, tuples, write_files
+from tests.support import bag, feb, files_in, named, tuples, write_files, write_tables
 
-RUN_TIME = datetime(2024, 2, 29, 1, 17)
+RUN_TIME, LATER = datetime(2024, 2, 29, 1, 17), datetime(2024, 2, 29, 1, 22)
 NIGHTS = [feb(26), feb(27), feb(28)]
 FILES = {
     "north/transactions_26022024.txt": transaction_file([["a"], ["b", "no time"], [*"12345678"]]),
@@ -82,11 +83,72 @@ def test_a_backlog_goes_on_after_a_stop(warehouse, bank, uninterrupted, step, vi
     assert {day for table in schemas.WAREHOUSE_TABLES for day in state.days(table)} == state.nights
     assert job.drops.processed_nights() == {feb(26)}
 
-    assert list(replace(job, nights_per_pass=1).catch_up(RUN_TIME)) == NIGHTS[visible:]
+    assert list(replace(job, nights_per_pass=1).catch_up(LATER)) == NIGHTS[visible:]
     assert contents(warehouse) == contents(uninterrupted.warehouse)
     assert job.drops.processed_nights() == set(NIGHTS)
 
 
+def test_the_command_line_restarts_a_backlog_without_merging_again(warehouse, bank, uninterrupted):
+    def stop(night, reached):
+        if reached is Step.MARKED:
+            raise drills.DrillStop
+
+    with pytest.raises(drills.DrillStop):
+        replace(job_on_tables(warehouse, bank), on_step=stop).catch_up(RUN_TIME)
+    sources = ["--drop-tables", bank.folder, "--bank-tables", bank.folder]
+    assert cli.main(["catch-up", "--warehouse", warehouse.root, *sources]) == 0
+    assert contents(warehouse) == contents(uninterrupted.warehouse)
+
+    cli.main(["run", "--warehouse", warehouse.root, *sources, "--night", "2024-02-29"])
+    assert warehouse.read(schemas.DIM_CARDS).where("card_num is null").count() == 2
+
+
+def test_a_bad_bank_row_refuses_the_night_until_the_extract_is_clean(warehouse, bank, tmp_path):
+    wide = {"bank_cards": named("card_num account", ("card", "new"), ("9" * 21, None))}
+    job = replace(job_on_tables(warehouse, bank), strict_bank=True)
+    before = warehouse.snapshot()
+    dirty = replace(job, bank=ParquetTables(warehouse.spark, write_tables(tmp_path / "bank", wide)))
+    assert dirty.catch_up(RUN_TIME) == dict.fromkeys(NIGHTS, False)
+    for table in schemas.WAREHOUSE_TABLES:
+        assert warehouse.snapshot().parts_of(table) == before.parts_of(table)
+    assert ("bank_cards", "card_num", 1, feb(26)) in tuples(warehouse.read(schemas.REFUSED_NIGHTS))
+    assert tuples(warehouse.read(schemas.BANK_CARDS.rejects), "card_num") == [("9" * 21,)]
+
+    assert job.catch_up(RUN_TIME) == dict.fromkeys(NIGHTS, True)
+    assert warehouse.read(schemas.REFUSED_NIGHTS).isEmpty()
+
+
+def test_an_incomplete_night_holds_the_later_ones_until_it_is_excused(with_history, tmp_path):
+    warehouse, inbox = with_history, tmp_path / "inbox"
+    for day in (26, 27, 28):
+        complete = {
+            f"_north/transactions_{day}022024.txt": transaction_file([[str(day)]]),
+            f"_north/terminals_{day}022024.xlsx": workbook("terminals", []),
+            f"_north/passport_blacklist_{day}022024.xlsx": workbook("blacklist", []),
+        }
+        write_files(inbox, complete)
+    faulty = {
+        "south/transactions_27022024.txt": transaction_file([["excused"], ["x", "no time"]]),
+        "south/terminals_27022024.xlsx": b"cut off",
+    }
+    drops = DropFolder(warehouse.spark, write_files(inbox, faulty))
+    job = NightlyJob(warehouse, drops, hold_incomplete=True, nights_per_pass=2)
+    assert job.catch_up(RUN_TIME) == {feb(26): True, feb(27): False, feb(28): False}
+    assert set(tuples(warehouse.read(schemas.HELD_NIGHTS))) == {
+        ("south", "drop_blacklist", gates.MISSING_FILE, feb(27)),
+        ("south", "drop_terminals", "unreadable workbook", feb(27)),
+        (None, None, gates.BEHIND_ANOTHER, feb(28)),
+    }
+    assert warehouse.read(schemas.DROP_TRANSACTIONS.rejects).isEmpty()
+    assert drops.waiting_files().count() == 8
+
+    options = "--drop-folder", drops.folder, "--hold-incomplete", "--excuse", "south=2024-02-27"
+    assert cli.main(["catch-up", "--warehouse", warehouse.root, *options]) == 0
+    assert loaded_ids(warehouse) == [(str(night.day), night) for night in NIGHTS]
+    assert bag(drops.waiting_files(), "path") == bag((path,) for path in faulty)
+    assert warehouse.read(schemas.HELD_NIGHTS).isEmpty()
+
+
 def test_a_refused_night_waits_and_can_be_loaded_after_later_ones(warehouse, bank):
     job = job_on_tables(warehouse, bank)
     verdicts = replace(job, strict=True).catch_up(RUN_TIME)
@@ -106,7 +168,7 @@ def test_reloading_gives_what_loading_in_order_would_have(warehouse, bank, unint
     job = replace(job_on_tables(warehouse, bank), strict=True)
     job.catch_up(RUN_TIME)
     version = warehouse.snapshot().version
-    assert job.reload(feb(27), RUN_TIME) == NIGHTS[1:]
+    assert job.reload(feb(27), LATER) == NIGHTS[1:]
     assert warehouse.snapshot().version == version + 1
     assert contents(warehouse) == contents(uninterrupted.warehouse)
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsentry.cli import STREAMS
-from cardsentry.plans import drills
+from cardsentry.plans import drills, loads
 from cardsentry.plans.nightly import NightlyJob
 from cardsentry.queries import sql_terms, streams
 from cardsentry.queries.dataset import Dataset
@@ -20,6 +20,7 @@ from cardsentry.schemas import (
     DIM_TERMINALS,
     DROP_TRANSACTIONS,
     FACT_TRANSACTIONS,
+    LATE_FILES,
     REP_FRAUD,
     UNREADABLE_INPUT,
 )
@@ -29,6 +30,7 @@ from cardsentry.streaming import alerts, bursts, terminals, transactions
 from cardsentry.streaming.job import StreamJob
 from cardsentry.streaming.nightly import follow_folder
 from tests.drop_files import transaction_file, workbook
+from tests.event_log import recording
 from tests.support import (
     as_arrow,
     bag,
@@ -136,6 +138,90 @@ def test_the_stream_takes_over_from_the_batch_job_and_repairs_reports(with_histo
     assert waiting(inbox) == []
 
 
+def test_a_file_sent_again_adds_its_new_ids_even_from_a_hidden_office(spark, warehouse, tmp_path):
+    path, inbox = ".y/transactions_26022024.txt", tmp_path / "inbox"
+    job = transactions.from_folder(warehouse, DropFolder(spark, write_files(inbox, {})), 10)
+    for rows in ([["1"], ["1"]], [["1"], ["1"], ["2", None, "5"]]):
+        write_files(inbox, {path: transaction_file(rows)})
+        job.drain()
+    assert bag(warehouse.read(FACT_TRANSACTIONS), "trans_id") == {("1",): 2, ("2",): 1}
+    totals = tuples(transactions.delivery_totals(warehouse.snapshot()))
+    assert sorted(totals) == [(path, 1, 2, 2, 0), (path, 2, 3, 1, 5)]
+    backup = ".y/archive/transactions_26022024finished.txt.backup"
+    assert sorted(files_in(inbox)) == [backup, f"{backup}.1"]
+    version = warehouse.snapshot().version
+    job.drain()
+    assert warehouse.snapshot().version == version
+
+
+def test_a_file_of_a_closed_night_is_on_record_until_a_reload_takes_it(warehouse, tmp_path):
+    lists = {f"terminals_{day}022024.xlsx": workbook("terminals", [["T"]]) for day in (26, 27)}
+    inbox, late = tmp_path / "inbox", "late/transactions_26022024.txt"
+    batch = NightlyJob(warehouse, DropFolder(warehouse.spark, write_files(inbox, lists)))
+    replace(batch, nights_per_pass=1).catch_up(datetime.max)
+    write_files(inbox, {late: transaction_file([["late"]])})
+    follow_folder(warehouse, batch.drops, None, datetime.now, files_per_batch=10).drain()
+    assert tuples(warehouse.read(LATE_FILES), "path") == [(late,)] == [tuple(waiting(inbox))]
+    batch.reload(feb(26), datetime.max)
+    assert tuples(warehouse.read(FACT_TRANSACTIONS), "trans_id") == [("late",)]
+    assert warehouse.read(LATE_FILES).isEmpty()
+
+
+def test_late_files_correct_the_reports_by_what_has_changed(with_history, bank, tmp_path):
+    warehouse, inbox = with_history, tmp_path / "inbox"
+    folder = DropFolder(warehouse.spark, write_files(inbox, {}))
+    job = follow_folder(warehouse, folder, bank, lambda: datetime(2024, 3, 1), files_per_batch=10)
+
+    def deliver(files: dict[str, bytes]) -> set:
+        """Returns the days of the fact and the report that no longer have their old folders."""
+        before = warehouse.snapshot()
+        write_files(inbox, files)
+        job.drain()
+        tables, after = (FACT_TRANSACTIONS, REP_FRAUD), warehouse.snapshot()
+        return {p.day for t in tables for p in before.parts_of(t) if p not in after.parts_of(t)}
+
+    def uses(*ids: str) -> bytes:
+        return transaction_file([[each, "2024-02-27 10:00:00", "1", "card"] for each in ids])
+
+    def assert_reports_are_as_if_written_afresh() -> None:
+        afresh = warehouse.update()
+        loads.write_reports(afresh, sorted(afresh.nights))
+        assert bag(warehouse.read(REP_FRAUD)) == bag(afresh.read(REP_FRAUD))
+
+    deliver({f"_x/transactions_{day}022024.txt": uses(str(day)) for day in (26, 27, 28)})
+    with recording(warehouse.spark, tmp_path / "log") as executed:
+        assert not deliver({"terminals_26022024.xlsx": workbook("terminals", [["T"]])})
+    assert not executed.scans(f"{bank.folder}/fact_transactions")
+    assert not executed.scans(f"{warehouse.root}/tables/fact_transactions")
+
+    barred = "passport_blacklist_27022024.xlsx"
+    entry = workbook("blacklist", [[feb(27), "passport"]])
+    assert not deliver({barred: entry, "a/transactions_26022024.txt": uses("new")})
+    assert_reports_are_as_if_written_afresh()
+    assert deliver({"b/transactions_26022024.txt": transaction_file([["28"]])}) == {feb(28)}
+    assert_reports_are_as_if_written_afresh()
+    assert deliver({barred: workbook("blacklist", [])}) == {feb(27), feb(28)}
+    assert_reports_are_as_if_written_afresh()
+
+
+def test_bursts_of_other_days_keep_their_folders_and_long_ones_grow(spark, warehouse, tmp_path):
+    def events(card: str, *hours: int) -> list[dict]:
+        times = (str(feb(1, "00:00:00") + timedelta(hours=hour)) for hour in hours)
+        return named(
+            "trans_id card_num trans_date file_dt", *(("1", card, t, feb(27)) for t in times)
+        )
+
+    batches = events("old", 1, 2) + events("long", *range(240, 480, 10)), events("long", 365, 480)
+    arrivals = arriving(spark, tmp_path / "in", DROP_TRANSACTIONS, *batches)
+    job = bursts.card_bursts(warehouse, arrivals, timedelta(hours=10), min_events=2)
+    assert drills.drain_until(job, stop_after=0)
+    (old,) = (part for part in warehouse.snapshot().parts_of(bursts.CARD_BURSTS) if part.day)
+    job.drain()
+    assert old in warehouse.snapshot().parts_of(bursts.CARD_BURSTS)
+    found = tuples(warehouse.read(bursts.CARD_BURSTS), "card_num", "events")
+    assert sorted(found) == [("long", 26), ("old", 2)]
+
+
 def test_a_lost_checkpoint_is_noticed_before_anything_loads_twice(spark, warehouse, tmp_path):
     with warehouse.publishing() as update:
         update.marks["last_batch_of_rows"] = 5

@@ -85,3 +85,29 @@ def test_files_in_any_order_report_like_nights_in_order(query, result, inbox, la
     # A file without a readable row still names a night.
     nights = [{"file_dt": file["file_dt"]} for file in inbox["files"]]
     assert bag(result) == bag(run_sql(landed(drop_terminals=nights), NIGHTLY_CATCH_UP_SQL))
+
+
+@pytest.mark.parametrize("query", ["incomplete_night_hold"])
+def test_held_nights_end_as_if_the_faulty_offices_had_sent_nothing(query, result, inbox, landed):
+    def office(row: dict) -> tuple:
+        return row["file_dt"], row["path"].rpartition("/")[0]
+
+    missing = Counter({at: 3 - sent for at, sent in Counter(map(office, inbox["files"])).items()})
+    unreadable = Counter(office(row) for row in inbox["problems"] if row["path"].endswith("xlsx"))
+    faulty = missing + unreadable
+    left = {
+        name: [row for row in rows if office(row) not in faulty] for name, rows in inbox.items()
+    }
+    tables = landed(**left | {"drop_terminals": left["files"]})
+    appended = bag(run_sql(tables, APPEND_TRANSACTIONS_CATCH_UP_SQL), "load_dt")
+    reported = bag(run_sql(tables, NIGHTLY_CATCH_UP_SQL), "report_dt")
+    assert bag(result) == bag(
+        (
+            night,
+            *(sum(n for at, n in by.items() if at[0] == night) for by in (missing, unreadable)),
+            any(at[0] <= night for at in faulty),
+            appended[night,],
+            reported[night,],
+        )
+        for night in {file["file_dt"] for file in inbox["files"]}
+    )

@@ -11,6 +11,7 @@ from cardsentry.schemas import DROP_BLACKLIST, INBOX_FILES
 from cardsentry.sources import replay
 from cardsentry.sources.drop_folder import DropFolder
 from cardsentry.sources.parquet_tables import ParquetTables
+from cardsentry.storage import file_tree
 from cardsentry.storage.scratch import materialize
 from tests.support import bag, feb, files_in, frame, tuples, write_files
 
@@ -18,13 +19,15 @@ DROPS = {
     "a/terminals_05032024.xlsx": b"1",
     "b {x}/deep/terminals_28022024.xlsx": b"",
     "transactions_01012024.txt": b"333",
+    "_x/.y/terminals_01012024.xlsx": b"5",
 }
 BACKUPS = {
     "a/archive/terminals_05032024finished.xlsx.backup": b"1",
     "b {x}/deep/archive/terminals_28022024finished.xlsx.backup": b"",
     "archive/transactions_01012024finished.txt.backup": b"333",
+    "_x/.y/archive/terminals_01012024finished.xlsx.backup": b"5",
 }
-STRAYS = {"a/notes.txt": b"4", "_uploads/terminals_01012024.xlsx": b"5"}
+STRAYS = {"a/notes.txt": b"4", "a/_terminals_02012024.xlsx": b"6"}
 
 
 @pytest.fixture
@@ -33,27 +36,37 @@ def folder(spark, tmp_path):
 
 
 def test_a_night_is_due_once_it_has_a_list_of_terminals(folder):
-    assert folder.waiting_nights() == [date(2024, 2, 28), date(2024, 3, 5)]
+    assert folder.waiting_nights() == [date(2024, 1, 1), date(2024, 2, 28), date(2024, 3, 5)]
 
 
 def test_a_half_done_archive_is_finished_by_the_next_attempt(spark, folder, tmp_path):
     files = frame(spark, INBOX_FILES, "path", *((path,) for path in DROPS))
     moved = [folder.archive(rows) for rows in (files.where("path like 'a/%'"), files, files)]
-    assert moved == [1, 2, 0]
+    assert moved == [1, 3, 0]
     assert files_in(tmp_path) == BACKUPS | STRAYS
 
 
 def test_a_backup_is_never_overwritten(folder, tmp_path):
     earlier = dict.fromkeys(BACKUPS, b"earlier")
     write_files(tmp_path, earlier)
-    assert folder.archive(folder.waiting_files()) == 0
-    assert files_in(tmp_path) == DROPS | STRAYS | earlier
+    assert folder.archive(folder.waiting_files()) == len(DROPS)
+    numbered = {f"{path}.1": content for path, content in earlier.items()}
+    assert files_in(tmp_path) == BACKUPS | STRAYS | numbered
+
+
+def test_archives_are_not_listed_but_an_office_of_that_name_is(spark, folder, tmp_path):
+    folder.archive(folder.waiting_files())
+    office = write_files(tmp_path, {"c/archive/transactions_01012024.txt": b""})
+    listed = file_tree.list_files(spark, office, archives=False)
+    assert {path for (path,) in tuples(listed, "path")} - {*STRAYS} == {
+        "c/archive/transactions_01012024.txt"
+    }
 
 
 def test_a_file_that_has_grown_since_it_was_read_is_not_archived(folder, tmp_path):
     read, grown = materialize(folder.waiting_files()), "transactions_01012024.txt"
     write_files(tmp_path, {grown: DROPS[grown] + b" and more"})
-    assert folder.archive(read) == 2
+    assert folder.archive(read) == 3
     assert tuples(folder.waiting_files(), "path") == [(grown,)]
 
 

@@ -9,7 +9,7 @@ import pytest
 from cardsentry.schemas import DROP_TRANSACTIONS, INBOX_FILES, TRANSACTION_COLUMNS
 from cardsentry.sources.drop_folder import DropFolder, parse_contents
 from cardsentry.sources.transaction_files import TOO_MANY_FIELDS
-from tests.support import bag, frame, tuples, write_files
+from tests.support import bag, final_plan, frame, tuples, write_files
 
 NIGHT = date(2024, 3, 4)
 NAME = "transactions_04032024.txt"
@@ -63,3 +63,4 @@ def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_header(spark, tmp
     folder = write_files(tmp_path, {NAME: "\n".join(["header", *ids]).encode()})
     rows = DropFolder(session, folder).read([NIGHT]).rows[DROP_TRANSACTIONS]
     assert sorted(trans_id for (trans_id,) in tuples(rows, "trans_id")) == ids
+    assert "Exchange" not in final_plan(rows)
