@@ -57,8 +57,7 @@ class BloomFilter:
     @property
     def is_small(self) -> bool:
         """Whether it is broadcast, so that screening shuffles nothing."""
-        size = self.word_count * BROADCAST_BYTES_PER_WORD
-        return size <= broadcast_limit(self.words.sparkSession)
+        return self.word_count * KEYS_PER_WORD <= broadcast_capacity(self.words.sparkSession)
 
     def screen(self, rows: DataFrame, on: Sequence[str], exempt: Column | None = None) -> DataFrame:
         """The rows whose columns ``on`` may be one of the keys, and any that are ``exempt``."""
@@ -72,6 +71,11 @@ class BloomFilter:
         return probed.where(passes).select(rows.columns)
 
 
+def broadcast_capacity(spark: SparkSession) -> int:
+    """For how many keys a filter can be sized and still be broadcast."""
+    return broadcast_limit(spark) // BROADCAST_BYTES_PER_WORD * KEYS_PER_WORD
+
+
 def _placed(rows: DataFrame, key: Sequence[str], word_count: int) -> DataFrame:
     """Add the ``word`` of each row's key, and its ``key_bits``: one per six bits of its hash."""
     positions = (f"int(shiftright(key_digest, {6 * n}) & 63)" for n in range(BITS_SET_PER_KEY))

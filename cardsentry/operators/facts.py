@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import date_literal
+from cardsentry.operators import bloom
 from cardsentry.operators.lookup import Lookup, likely_matches
 from cardsentry.schemas import TRANSACTION_COLUMNS
 
@@ -18,17 +19,27 @@ log = logging.getLogger(__name__)
 # Stands for the delivery date of rows that are already in the fact.
 BEFORE_ANY_NIGHT = date.min
 
+# So many ids are drawn to tell where the old ones end. The result is the same wherever that is.
+SAMPLED_OLD_IDS = 200
+
 
 def rows_near(fact: DataFrame, offered: DataFrame) -> DataFrame:
     """The fact rows that have an offered id, and perhaps others: found without a shuffle.
 
-    Where ids are handed out in order, their range lets Parquet skip most of a long history. Unless
-    the offered ids are too many to broadcast a filter of them, that leaves little else.
+    Where ids are handed out in order, their range lets Parquet skip most of a long history, and a
+    filter of the offered ids leaves little else. If they are too many to broadcast one, it holds
+    just the least of them: the old resends, which alone stretch the range far into the history.
     """
-    trans_id = F.col("trans_id")
-    least, greatest, count = offered.agg(F.min(trans_id), F.max(trans_id), F.count("*")).first()
+    trans_id, ids = F.col("trans_id"), offered.select("trans_id").dropna()
+    least, greatest, count = ids.agg(F.min(trans_id), F.max(trans_id), F.count("*")).first()
     in_range = fact.where(trans_id.between(F.lit(least), F.lit(greatest)))
-    return likely_matches(in_range, offered.select(trans_id), count)
+    room = bloom.broadcast_capacity(fact.sparkSession)
+    if not 0 < room < count:
+        return likely_matches(in_range, ids, count)
+    sampled = min(room, SAMPLED_OLD_IDS)
+    old_ids = ids.sample(sampled / room, seed=0).orderBy(trans_id).take(sampled)
+    is_recent = trans_id > (old_ids[-1][0] if old_ids else least)
+    return likely_matches(in_range, ids.where(~is_recent), room, exempt=is_recent)
 
 
 def as_delivered_before(fact: DataFrame) -> DataFrame:

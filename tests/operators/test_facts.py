@@ -61,3 +61,16 @@ def test_one_whole_row_stands_for_an_id_and_nulls_sort_last(spark):
         ("1", noon, Decimal(7), "b", 4, 3),
         ("2", None, None, "c", 1, 1),
     ]
+
+
+def test_a_few_old_resends_do_not_drag_the_history_into_a_large_night(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+
+    def ids(*bounds: int):
+        return session.range(*bounds).selectExpr("lpad(string(id), 6, '0') as trans_id")
+
+    resent = ids(0, 100_000, 200)
+    near = bag(facts.rows_near(ids(100_000), resent.union(ids(100_000, 110_000))))
+    assert not bag(resent) - near
+    assert near.total() < 1000
