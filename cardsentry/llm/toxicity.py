@@ -1,8 +1,9 @@
 """A toxicity classifier on character n-grams with naive Bayes scaling (Wang and Manning, 2012).
 
-The features are the densities of the 3- to 5-grams within a text's words, hashed into buckets. Each
-is scaled by the log of how much more often toxic texts have it than clean ones, and a logistic
-regression is fitted on top. Scoring is a table lookup per n-gram, without any shuffle.
+The features are the 3- to 5-grams within a text's words, hashed into buckets and counted as the log
+of their density, so that repeating one word cannot decide a text. Each is scaled by the log of how
+much more often toxic texts have it than clean ones, and a logistic regression is fitted on top.
+Scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -49,9 +50,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            table = np.zeros(BUCKETS, np.float32)
-            table[self.buckets] = self.weights
-            margins = [sum(found @ table for found in _ngrams(part)) for part in text_slices(texts)]
+            column_of = _column_table(self.buckets)
+            margins = [_features(part, column_of) @ self.weights for part in text_slices(texts)]
             return pa.array(sigmoid(np.concatenate(margins) + self.bias))
 
         return toxicity(text)
@@ -119,11 +119,11 @@ def _telling_buckets(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts by label. A text adds the log of a density, so that none can dominate."""
+    """The features of all buckets, summed by label over the rows of one task."""
     counts = np.zeros((2, BUCKETS), np.int64)
-    for rows, densities in _with_densities(batches):
-        added = np.rint(np.log1p(densities.values) * COUNT_UNIT).astype(np.int64)
-        np.add.at(counts, (rows["label"].to_numpy()[densities.rows], densities.columns), added)
+    for rows, features in _with_features(batches, np.arange(BUCKETS)):
+        added = np.rint(features.values * COUNT_UNIT).astype(np.int64)
+        np.add.at(counts, (rows["label"].to_numpy()[features.rows], features.columns), added)
     used = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": used, "clean": counts[0, used], "toxic": counts[1, used]})
 
@@ -131,44 +131,52 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _feature_rows(
     buckets: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    column_of = np.full(BUCKETS, -1, np.int32)
-    column_of[buckets] = np.arange(len(buckets))
-    for rows, densities in _with_densities(batches):
-        columns = column_of[densities.columns]
-        kept = columns >= 0
-        offsets = np.searchsorted(densities.rows[kept], np.arange(len(rows) + 1)).astype(np.int32)
-        for name, values in (("columns", columns), ("values", densities.values.astype(np.float32))):
-            rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, values[kept]))
-        yield rows.drop_columns("text")
+    for rows, features in _with_features(batches, buckets):
+        offsets = np.searchsorted(features.rows, np.arange(len(rows) + 1)).astype(np.int32)
+        columns = pa.ListArray.from_arrays(offsets, features.columns.astype(np.int32))
+        values = pa.ListArray.from_arrays(offsets, features.values.astype(np.float32))
+        yield rows.append_column("columns", columns).append_column("values", values)
 
 
-def _with_densities(
-    batches: Iterator[pa.RecordBatch],
+def _with_features(
+    batches: Iterator[pa.RecordBatch], buckets: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, SparseMatrix]]:
-    """A few rows at a time, with one entry for each of them and each bucket that it has."""
+    """A few rows at a time, with their features in place of their ``text``."""
+    column_of = _column_table(buckets)
     for batch in batches:
+        rows = batch.drop_columns("text")
         for texts in text_slices(batch["text"]):
-            cells = [(found.rows << BUCKET_BITS) + found.columns for found in _ngrams(texts)]
-            cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-            rows, columns = np.divmod(cells, BUCKETS)
-            values = counts * _unit_densities(texts)[rows]
-            yield batch[: len(texts)], SparseMatrix(rows, columns, values, (len(texts), BUCKETS))
-            batch = batch[len(texts) :]
+            yield rows[: len(texts)], _features(texts, column_of)
+            rows = rows[len(texts) :]
+
+
+def _column_table(buckets: np.ndarray) -> np.ndarray:
+    """For every bucket its place among the given ones, or -1."""
+    column_of = np.full(BUCKETS, -1, np.int32)
+    column_of[buckets] = np.arange(len(buckets))
+    return column_of
 
 
-def _unit_densities(texts: pa.Array) -> np.ndarray:
-    return DENSITY_CHARS / (pc.utf8_length(texts).to_numpy() + ADDED_CHARS)
+def _features(texts: pa.Array, column_of: np.ndarray) -> SparseMatrix:
+    found = []
+    for rows, buckets in _ngrams(texts.to_pylist()):
+        columns = column_of.take(buckets)
+        wanted = np.flatnonzero(columns >= 0)
+        found.append(rows[wanted] * BUCKETS + columns[wanted])
+    cells, counts = np.unique(np.concatenate(found), return_counts=True)
+    rows, columns = np.divmod(cells, BUCKETS)
+    densities = counts * DENSITY_CHARS / (pc.utf8_length(texts).to_numpy()[rows] + ADDED_CHARS)
+    return SparseMatrix(rows, columns, np.log1p(densities), (len(texts), BUCKETS))
 
 
-def _ngrams(texts: pa.Array) -> Iterator[SparseMatrix]:
-    """Texts by buckets, with an entry for each occurrence, in steps of a bounded length.
+def _ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text's index and the bucket of each n-gram, in steps of a bounded length.
 
     Case is ignored. ASCII signs and blanks separate words, and are seen at an n-gram's ends only.
     """
-    padded = [f" {text.lower()} " for text in texts.to_pylist()]
+    padded = [f" {text.lower()} " for text in texts]
     joined, bounds = "".join(padded), np.cumsum([0, *map(len, padded)])
     separates = np.array([not chr(code).isalnum() for code in range(128)] + [False])
-    densities = _unit_densities(texts)
     for start in range(0, len(joined), CHARS_PER_STEP):
         lengths = np.diff(bounds.clip(start, start + CHARS_PER_STEP))
         owners = np.repeat(np.arange(len(texts)), lengths)
@@ -181,6 +189,4 @@ def _ngrams(texts: pa.Array) -> Iterator[SparseMatrix]:
         for last in range(2, LONGEST_NGRAM):
             hashes = (hashes + codes[last : count + last]) * HASH_FACTOR
             is_whole &= in_word[last - 1 : count + last - 1]
-            found = np.flatnonzero(is_whole)
-            rows, columns = owners[found], hashes[found] >> (32 - BUCKET_BITS)
-            yield SparseMatrix(rows, columns, densities[rows], (len(texts), BUCKETS))
+            yield owners[is_whole], hashes[is_whole] >> (32 - BUCKET_BITS)
