@@ -11,10 +11,13 @@ fail the classifier together, and near-dedup leaves one of them, even if the row
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.llm import mixing, packing, quality_ranking, quality_rules, queries, simhash
 from cardsentry.llm.tokenizer import Tokenizer
+from cardsentry.session import build_session
 from cardsentry.storage import paths
 from cardsentry.storage.scratch import new_folder, scratch_scope
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(paths.literal(folder))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args, spark = parser.parse_args(argv), build_session()
+    with scratch_scope(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
