@@ -74,4 +74,5 @@ def test_all_of_the_mix_is_packed(outputs, plain_ids):
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
+    corpus_pipeline.main([write_tables(spark, tmp_path, []), f"{tmp_path}/packed"])
+    assert spark.read.parquet(f"{tmp_path}/packed").isEmpty()
