@@ -13,13 +13,15 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cardsentry.llm.batches import each_text
 from cardsentry.llm.columns import or_empty, quotient
+from cardsentry.llm.frames import with_offset
 from cardsentry.llm.tokenizer import Tokenizer
+from cardsentry.operators.frames import union_all
 from cardsentry.operators.joins import skew_join
 from cardsentry.storage.scratch import materialize, materialize_measuring
 
@@ -133,12 +135,12 @@ def apply_edits(
     """The rows of ``count_tokens`` after the edits, with ``n_tokens_before`` added.
 
     An edit of a ``doc_id`` replaces ``deleted`` code points from ``start`` by the text
-    ``inserted``. Edits apply one after the other by ``seq``, nulls first and ties by their other
+    ``inserted``. Edits apply one after the other by ``seq``, nulls last and ties by their other
     columns; a repeated one applies again. Ranges are clipped to the text. A null start appends, and
     other nulls delete or insert nothing. Edits of null or unknown ids are ignored, and rows that
     share an id each get its edits. ``encoded_chars`` tells how much was encoded again.
 
-    A document with more than ``edits_per_pass`` edits gets them in several passes.
+    A document with more than ``edits_per_pass`` edits gets them in further passes of its own.
     """
 
     @F.arrow_udf(from_arrow_type(EDITED))
@@ -151,18 +153,23 @@ def apply_edits(
 
         return pa.array(results(), EDITED, size=len(texts))
 
-    grouped, last_pass = materialize_measuring(_by_pass(edits, edits_per_pass), F.max("pass"))
-    state = counted.select("doc_id", "text", "tree", F.col("n_tokens").alias("n_tokens_before"))
-    state = state.withColumn("encoded_chars", F.lit(0))
-    for number in range((last_pass or 0) + 1):
-        due = grouped.where(F.col("pass") == number)
-        state = (
-            skew_join(materialize(state) if number else state, due, ["doc_id"], "left")
+    def after_pass(rows: DataFrame, number: int) -> DataFrame:
+        return (
+            skew_join(rows, grouped.where(F.col("pass") == number), ["doc_id"], "left")
             .withColumn("new", edited("text", "tree", "edits"))
             .withColumn("encoded_chars", F.col("encoded_chars") + F.col("new.encoded_chars"))
-            .select("doc_id", "new.text", "new.tree", "n_tokens_before", "encoded_chars")
+            .withColumn("is_done", ~F.array_size("edits").eqNullSafe(edits_per_pass))
+            .select("doc_id", "new.text", "new.tree", "n_tokens_before", "encoded_chars", "is_done")
         )
-    return state.withColumn("n_tokens", _total(F.col("tree")))
+
+    grouped, last_pass = materialize_measuring(_by_pass(edits, edits_per_pass), F.max("pass"))
+    before = counted.select("doc_id", "text", "tree", F.col("n_tokens").alias("n_tokens_before"))
+    state, done = after_pass(before.withColumn("encoded_chars", F.lit(0)), 0), []
+    for number in range(1, (last_pass or 0) + 1):
+        stored = materialize(state)
+        done.append(stored.where("is_done"))
+        state = after_pass(stored.where("not is_done"), number)
+    return union_all([*done, state]).drop("is_done").withColumn("n_tokens", _total(F.col("tree")))
 
 
 def _total(tree: Column) -> Column:
@@ -171,13 +178,12 @@ def _total(tree: Column) -> Column:
 
 def _by_pass(edits: DataFrame, edits_per_pass: int) -> DataFrame:
     """For each ``doc_id`` and ``pass``, its ``edits`` in order."""
-    deleted, inserted = F.zeroifnull("deleted"), or_empty("inserted")
-    edit = F.struct("seq", "start", deleted.alias("deleted"), inserted.alias("inserted"))
-    earlier = F.row_number().over(Window.partitionBy("doc_id").orderBy("edit")) - 1
+    change = F.zeroifnull("deleted").alias("deleted"), or_empty("inserted").alias("inserted")
+    edit = F.struct(F.isnull("seq").alias("is_last"), "seq", "start", *change)
+    rows = edits.select("doc_id", edit.alias("edit"), F.lit(1).alias("one")).dropna(subset="doc_id")
+    stretch = F.floor(F.col("edit.seq") / edits_per_pass)
     return (
-        edits.select("doc_id", edit.alias("edit"))
-        .dropna(subset="doc_id")
-        .withColumn("pass", quotient(earlier, edits_per_pass))
-        .groupBy("doc_id", "pass")
+        with_offset(rows, "one", "doc_id", ["edit"], stretch)
+        .groupBy("doc_id", quotient(F.col("offset"), edits_per_pass).alias("pass"))
         .agg(F.sort_array(F.collect_list("edit")).alias("edits"))
     )

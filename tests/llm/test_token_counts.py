@@ -53,8 +53,8 @@ def test_edited_documents_have_the_counts_of_their_new_texts(
     edits = [
         *((1, n, draw.randrange(3000), draw.randrange(90), prose(n, n % 50)) for n in range(60)),
         *[(9000, 1, None, None, "twice ")] * 2,
-        (9003, None, -5, 2, None),
         (9003, 1, 99, -1, "nd"),
+        (9003, None, -5, 4, None),
         (9004, 1, 0, 999, ""),
         (9100, 1, 10, 0, "shared"),
         (9102, 1, 400_000, 5, "deep inside"),
