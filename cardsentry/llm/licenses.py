@@ -23,7 +23,7 @@ from cardsentry.llm.batches import text_slices
 from cardsentry.llm.columns import or_empty
 from cardsentry.llm.frames import bounded_sample
 from cardsentry.llm.license_texts import FAMILIES, Family
-from cardsentry.llm.linear import SparseMatrix, fit_softmax, log_softmax, minimize
+from cardsentry.llm.linear import SparseMatrix, calibrate, fit_softmax, log_softmax
 from cardsentry.storage.scratch import materialize_counting
 
 UNKNOWN = "unknown"
@@ -135,7 +135,7 @@ def train(
     held_out = len(prose) // 4
     weights, biases = fit_softmax(*examples(prose[held_out:], EXAMPLES_PER_FAMILY), PENALTY)
     features, targets = examples(prose[:held_out], EXAMPLES_PER_FAMILY // 3)
-    sharpness, shifts = _calibration(features @ weights + biases, targets)
+    sharpness, shifts = calibrate(features @ weights + biases, targets)
     names = tuple(family.name for family in families)
     return LicenseModel(
         names, vocabulary, templates, sharpness * weights, sharpness * biases + shifts
@@ -229,23 +229,6 @@ def _examples(
     yield from ((len(families), paragraph) for paragraph in ["", texts.COPYRIGHT_LINES[0], *prose])
 
 
-def _calibration(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """The factor on all logits, and the shift of the unknown class, that fit held-out rows best."""
-    is_unknown = np.eye(targets.shape[1])[-1]
-    # As in Platt scaling, no class is believed to be free of error.
-    doubt = 1 / (targets @ targets.sum(axis=0) + 2)[:, None]
-    targets = (1 - doubt) * targets + doubt / targets.shape[1]
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        log_chances = log_softmax(point[0] * logits + point[1] * is_unknown)
-        errors = np.exp(log_chances) - targets
-        gradient = np.array([(errors * logits).sum(), errors[:, -1].sum()])
-        return -(targets * log_chances).sum(), gradient
-
-    sharpness, shift = minimize(objective, np.array([1.0, 0.0]), penalty=1.0)
-    return sharpness, shift * is_unknown
-
-
 def _words(paragraphs: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """For each word of the paragraphs: the index of its paragraph, and itself in lower case."""
     lowered = pc.replace_substring(pc.utf8_lower(paragraphs), "licence", "license")

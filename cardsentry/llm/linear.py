@@ -75,6 +75,23 @@ def fit_softmax(
     return best[1:], best[0]
 
 
+def calibrate(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+    """The factor on all logits, and the shift of the last class, that fit held-out rows best."""
+    is_last = np.eye(targets.shape[1])[-1]
+    # As in Platt scaling, no class is believed to be free of error.
+    doubt = 1 / (targets @ targets.sum(axis=0) + 2)[:, None]
+    targets = (1 - doubt) * targets + doubt / targets.shape[1]
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        log_chances = log_softmax(point[0] * logits + point[1] * is_last)
+        errors = np.exp(log_chances) - targets
+        gradient = np.array([(errors * logits).sum(), errors[:, -1].sum()])
+        return -(targets * log_chances).sum(), gradient
+
+    sharpness, shift = minimize(objective, np.array([1.0, 0.0]), penalty=1.0)
+    return sharpness, shift * is_last
+
+
 def minimize(
     objective: Objective, start: np.ndarray, penalty: float, max_steps: int = 400
 ) -> np.ndarray:
