@@ -38,18 +38,15 @@ def _creative_commons(*variants: tuple[str, str]) -> Family:
     )
 
 
-# From the most restrictive to the least.
+# In order of precedence, the most restrictive first. A bare reservation of rights comes last, since
+# it also opens many permissive licences.
 FAMILIES = (
     Family(
         "proprietary",
         clauses=(
-            "All rights reserved",
             "Proprietary and confidential",
             "Unauthorized copying of this file, via any medium, is strictly prohibited",
             "No part of this publication may be reproduced",
-            "Alle Rechte vorbehalten",
-            "Tous droits réservés",
-            "Todos los derechos reservados",
         ),
     ),
     _creative_commons(
@@ -118,6 +115,15 @@ FAMILIES = (
         ("CC0", "CC0 1.0 Universal", "Unlicense"),
         ("released into the public domain", "dedicated to the public domain"),
     ),
+    Family(
+        "rights-reserved",
+        clauses=(
+            "All rights reserved",
+            "Alle Rechte vorbehalten",
+            "Tous droits réservés",
+            "Todos los derechos reservados",
+        ),
+    ),
 )
 
 # Sentences in which the title of a licence is given.

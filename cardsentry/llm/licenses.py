@@ -84,7 +84,7 @@ class Templates:
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """The classes are the ``families``, the most restrictive first, and then unknown."""
+    """The classes are the ``families``, in order of precedence, and then unknown."""
 
     families: tuple[str, ...]
     vocabulary: Vocabulary
@@ -154,7 +154,7 @@ def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
 def scan_documents(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """One row per ``doc_id``, with what all its paragraphs say.
 
-    ``licenses`` are the confirmed families, the most restrictive first. ``license`` is that first
+    ``licenses`` are the confirmed families in order of precedence. ``license`` is that first
     one, with the ``confidence`` and ``similarity`` of its surest notice, or else "unknown" with
     nulls, as for null and empty texts. ``n_notices`` and ``n_unconfirmed`` count paragraphs. Rows
     that share an id, or have none, count as one document.

@@ -21,7 +21,7 @@ NOTICES = {
     "Slides: Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC",
     "This file is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL",
     "This is free and unencumbered software released into the public domain.": "public-domain",
-    "© 2024 Acme Corporation. ALL RIGHTS RESERVED.": "proprietary",
+    "© 2024 Acme Corporation. ALL RIGHTS RESERVED.": "rights-reserved",
 }
 LOOKALIKES = (
     "You need a fishing license for this lake.",
@@ -40,6 +40,7 @@ ROWS = [
     *((n, among_prose(n, text)) for n, text in enumerate([*NOTICES, *LOOKALIKES])),
     (100, "Released under the MIT License.\nData: CC BY-NC 4.0."),
     (101, f"{prose(101, 100_000)}\nReleased under the MIT License."),
+    (102, "Copyright Acme.\nAll rights reserved.\n\nShared under the BSD 3-Clause License."),
     *odd_rows(),
 ]
 
@@ -72,6 +73,10 @@ def test_the_most_restrictive_licence_rules(scanned):
     assert (scanned[100].license, scanned[100].licenses) == ("CC-BY-NC", ["CC-BY-NC", "MIT"])
 
 
+def test_a_reservation_of_rights_yields_to_a_licence(scanned):
+    assert (scanned[102].license, scanned[102].licenses) == ("BSD", ["BSD", "rights-reserved"])
+
+
 def test_a_notice_at_the_end_of_a_long_text_is_found(scanned):
     assert (scanned[101].license, scanned[101].similarity) == ("MIT", 1)
     assert 0.9 < scanned[101].confidence < 1
@@ -95,7 +100,7 @@ def test_the_query_finds_the_licence_lines_of_the_sample(spark, sample_dir):
         "This work is licensed under the GNU General Public License, version 3.": "GPL",
         "Licensed under the Apache License, Version 2.0.": "Apache",
         "Released under the MIT License.": "MIT",
-        "All rights reserved.": "proprietary",
+        "All rights reserved.": "rights-reserved",
     }
     docs = read_rows(sample_dir, "documents")
     planted = {
