@@ -1,23 +1,25 @@
 """Upserting cards, accounts and clients: insert new keys, overwrite changed ones, delete nothing.
 
 Neither side has constraints, so a key may be null or held by many rows. Rows of one key are never
-paired with each other: they are condensed to distinct versions, and those to one verdict per key.
+paired with each other: a few aggregates over them decide what becomes of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry import schemas
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import time_literal, whole_seconds
 from cardsentry.operators.frames import union_all
-from cardsentry.operators.lookup import Lookup
+from cardsentry.operators.joins import sampled_hot_keys
 from cardsentry.schemas import STAMPS, Feed, Table
+from cardsentry.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -75,53 +77,66 @@ def _both_sides(held: DataFrame, offered: DataFrame) -> DataFrame:
 def compare(held: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per non-null key of the dimension (``held``) or its source (``offered``).
 
-    ``status`` is new, changed, unchanged or missing. ``winner`` has the values that all the key's
-    rows are to take: those of the greatest source row that differs from one of them. For a new key
-    the source rows themselves are what is held, so rivals are settled the night they arrive.
+    Its ``status`` is new, changed, unchanged or missing.
     """
-    key, is_held, is_offered = dimension.key, F.col("is_held"), F.col("is_offered")
-    versions = (
-        _both_sides(held, offered)
-        .where(F.col(key).isNotNull())
-        .groupBy(key, *dimension.tracked)
-        .agg(
-            F.max(is_held).alias("is_held"),
-            F.max(~is_held).alias("is_offered"),
-            *(F.max(F.when(~is_held, F.col(stamp))).alias(stamp) for stamp in STAMPS),
-        )
-    )
-    values = F.struct(*dimension.overwritten)
-    held_versions, offered_versions = F.count_if(is_held), F.count_if(is_offered)
-    has_rivals = F.when(held_versions > 0, held_versions).otherwise(offered_versions) > 1
-    return versions.groupBy(key).agg(
-        F.when(held_versions == 0, "new")
-        .when(offered_versions == 0, "missing")
-        .when(F.count("*") > 1, "changed")
+    is_held, version = F.col("is_held"), F.struct(*dimension.tracked)
+    status = (
+        F.when(F.min(~is_held), "new")
+        .when(F.min(is_held), "missing")
+        .when(F.min(version) != F.max(version), "changed")
         .otherwise("unchanged")
-        .alias("status"),
-        F.when(has_rivals, F.max(F.when(is_offered, values)))
-        .when(held_versions == 1, F.max(F.when(~is_held, values)))
-        .alias("winner"),
     )
+    keyed = _both_sides(held, offered).dropna(subset=dimension.key)
+    return keyed.groupBy(dimension.key).agg(status.alias("status"))
 
 
 def merge(held: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFrame:
-    """The whole dimension after the upsert. Repeated rows stay, and a null key is always new."""
-    is_new, has_winner = F.col("is_new"), F.col("has_winner")
-    verdicts = compare(held, offered, dimension).select(
-        dimension.key,
-        (F.col("status") == "new").alias("is_new"),
-        F.col("winner").isNotNull().alias("has_winner"),
-        *(F.col("winner")[name].alias(f"new_{name}") for name in dimension.overwritten),
+    """The whole dimension after the upsert. Repeated rows stay, and a null key is always new.
+
+    The rows of a key meet in one shuffle, which is all the merge takes. Those of the few hot keys
+    stay where they are, and get what they need to know about their key by broadcast.
+    """
+    rows, key = _both_sides(held, offered), dimension.key
+
+    def by_window(rows: DataFrame, **aggregates: Column) -> DataFrame:
+        of_key = Window.partitionBy(key)
+        return rows.withColumns({name: value.over(of_key) for name, value in aggregates.items()})
+
+    def by_broadcast(rows: DataFrame, **aggregates: Column) -> DataFrame:
+        per_key = rows.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return rows.join(F.broadcast(materialize(per_key)), key, "left")
+
+    hot_keys = sampled_hot_keys(rows, [key])
+    is_hot = F.xxhash64(key).isin(hot_keys)
+    merged = [_upserted(rows.where(~is_hot), dimension, by_window)]
+    if hot_keys:
+        merged.append(_upserted(rows.where(is_hot), dimension, by_broadcast))
+    return union_all(merged)
+
+
+def _upserted(
+    rows: DataFrame, dimension: Dimension, per_key: Callable[..., DataFrame]
+) -> DataFrame:
+    """The upsert, given a way of adding aggregates over its key's rows to each row."""
+    is_held, is_new, version = F.col("is_held"), F.col("is_new"), F.struct(*dimension.tracked)
+    has_key = F.col(dimension.key).isNotNull()
+    # Held rows rank first, so the source's count only where they are what is about to be inserted.
+    spanned = per_key(
+        rows,
+        is_new=F.min(~is_held),
+        least=F.min(F.struct(~is_held, version.alias("version"))),
+        most=F.max(F.struct(is_held, version.alias("version"))),
     )
+    differs = (version != F.col("least.version")) | (version != F.col("most.version"))
+    rival = F.when(has_key & ~is_held & differs, F.struct(*dimension.overwritten))
+    winner = F.col("winner")
     values = {
-        name: F.when(has_winner, F.col(f"new_{name}")).otherwise(F.col(name))
+        name: F.when(winner.isNotNull(), winner[name]).otherwise(F.col(name))
         for name in dimension.overwritten
     }
     return (
-        Lookup(verdicts.where(is_new | has_winner), [dimension.key])
-        .join(_both_sides(held, offered), "left")
-        .where(F.col("is_held") | is_new | F.col(dimension.key).isNull())
+        per_key(spanned, winner=F.max(rival))
+        .where(is_held | is_new | ~has_key)
         .withColumns(values)
         .select(*dimension.table.columns)
     )

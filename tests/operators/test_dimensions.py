@@ -11,7 +11,7 @@ from cardsentry.operators.dimensions import ACCOUNTS, CARDS
 from cardsentry.operators.terminals import TRACKED, merge_lists
 from cardsentry.schemas import BANK_CARDS, DIM_ACCOUNTS, DIM_CARDS, DIM_TERMINALS, DROP_TERMINALS
 from tests.awkward import NIGHTS, Draws
-from tests.support import bag, feb, frame, named
+from tests.support import bag, feb, final_plan, frame, named
 
 OLD, NEW, NEWER = (datetime(year, 1, 1) for year in (2020, 2023, 2024))
 ACCOUNT_COLUMNS = " ".join(DIM_ACCOUNTS.columns)
@@ -71,18 +71,29 @@ def test_a_card_is_matched_without_its_padding_and_stamped_with_the_run_time(spa
     assert bag(merged) == bag(expected)
 
 
-def test_rival_rows_on_both_sides_merge_like_the_two_steps(shuffling_spark):
+@pytest.mark.parametrize("hot_keys", [[], [None, *map(str, range(20))]])
+def test_rival_rows_on_both_sides_merge_like_the_two_steps(shuffling_spark, hot_keys):
     draw = Draws(1)
 
     def account() -> tuple:
         key, stamps = draw.mostly(str(draw.randrange(120)), None), draw.stamps(False).values()
         return key, draw.mostly(feb(1), None), draw.one("a", "b", None), *stamps
 
+    def heated(rows) -> list[tuple]:
+        return [row for row in map(tuple, rows) for _ in range(1000 if row[0] in hot_keys else 1)]
+
     held, offered = ([account() for _ in range(250)] for _ in range(2))
     source = named(ACCOUNT_COLUMNS, *offered)
     grown = insert_new(named(ACCOUNT_COLUMNS, *held), source, "account_num")
     expected = overwrite_changed(grown, source, "account_num", ["update_dt", "valid_to", "client"])
-    assert merge_accounts(shuffling_spark, held, offered) == bag(map(dict.values, expected))
+    sides = (
+        frame(shuffling_spark, DIM_ACCOUNTS, ACCOUNT_COLUMNS, *heated(s)) for s in (held, offered)
+    )
+    merged = dimensions.merge(*sides, ACCOUNTS)
+    assert bag(merged) == bag(heated(map(dict.values, expected)))
+    plan = final_plan(merged)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert ("BroadcastHashJoin" in plan) == bool(hot_keys)
 
 
 @pytest.mark.parametrize("done", [0, 2])
