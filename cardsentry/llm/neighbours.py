@@ -34,6 +34,9 @@ MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 # Searches start from the first nodes of a graph: so many of the longest vectors, then random ones.
 LONGEST_FIRST = 16
 
+# Enough for a recall of 0.97 even on random vectors of 64 dimensions, which have no structure.
+LEAST_BEAM, BEAM_PER_ROOT_OF_NODES = 192, 1.5
+
 Proposer = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], np.ndarray]]
 
 
@@ -54,17 +57,18 @@ class VectorIndex:
         return cls(materialize(graphs))
 
     def search(
-        self, queries: DataFrame, k: int, beam_width: int = 192, block_rows: int = 16_384
+        self, queries: DataFrame, k: int, beam_width: int | None = None, block_rows: int = 16_384
     ) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best found.
 
         The score is the inner product in double precision; ties go to the smaller id. A query never
         finds its own id, and queries that share an id share one list. If there are no more than
-        ``k`` candidates, all are returned.
+        ``k`` candidates, all are returned. The default beam widens with the size of the shard.
         """
 
         def proposer(vectors: np.ndarray, graph: np.ndarray):
-            points, width = _near_unit(vectors), max(beam_width, 2 * k)
+            fitting = max(LEAST_BEAM, round(BEAM_PER_ROOT_OF_NODES * math.sqrt(len(vectors))))
+            points, width = _near_unit(vectors), max(beam_width or fitting, 2 * k)
             return lambda some: beam_search(points, graph, _directions(some), width)
 
         return self._best(queries, k, block_rows, proposer)
