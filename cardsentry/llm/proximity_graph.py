@@ -12,6 +12,7 @@ import numpy as np
 
 NO_NODE = -1
 POINTS_PER_STEP = 256
+EXPANSIONS_PER_SORT = 4
 
 # A beam entry is one long that sorts by cost: the cost's bits, the node, and 1 if unexpanded.
 NO_ENTRY = np.iinfo(np.int64).max - 1
@@ -67,26 +68,33 @@ def beam_search(
     starts as the first nodes, and the search ends when every node in it has been expanded.
     """
 
-    def entries(nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        costs = -(points.take(nodes, axis=0) @ queries[rows, :, None])[:, :, 0]
-        bits = (costs if offsets is None else costs + offsets[nodes]).view(np.int32)
+    def entries(nodes: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        costs = (points.take(nodes, axis=0) @ asked)[:, :, 0]
+        bits = (costs if offsets is None else costs + offsets.take(nodes)).view(np.int32)
         ordered = bits ^ ((bits >> 31) & NODE_BITS)
         return ordered.astype(np.int64) << 32 | (nodes << 1 | 1)
 
-    width, rows = min(width, len(points)), np.arange(len(queries))
-    beams = np.sort(entries(np.tile(np.arange(width), (len(rows), 1)), rows))
-    # The spare last column is where NO_NODE points.
-    seen = np.zeros((len(rows), len(points) + 1), bool)
-    seen[:, :width] = seen[:, NO_NODE] = True
+    width, rows, asked = min(width, len(points)), np.arange(len(queries)), -queries[:, :, None]
+    beams = np.sort(entries(np.arange(width)[None], asked))
+    # Each query has a flag for every node, and one before these for NO_NODE.
+    seen = np.zeros((len(rows), 1 + len(points)), bool)
+    seen[:, : 1 + width] = True
+    seen, first_flags = seen.ravel(), rows[:, None] * (1 + len(points)) + 1
     while len(rows):
-        own, each = beams[rows], np.arange(len(rows))
-        best_open = (own & 1).argmax(axis=1)
-        own[each, best_open] -= 1
-        neighbours = graph[own[each, best_open] >> 1 & NODE_BITS]
-        offered = np.where(seen[rows[:, None], neighbours], NO_ENTRY, entries(neighbours, rows))
-        seen[rows[:, None], neighbours] = True
-        beams[rows] = own = np.sort(np.hstack([own, offered]))[:, :width]
-        rows = rows[(own & 1).any(axis=1)]
+        own, own_asked, each, offered = beams[rows], asked[rows], np.arange(len(rows)), []
+        is_open = (own & 1).astype(bool)
+        for _ in range(EXPANSIONS_PER_SORT):
+            best = is_open.argmax(axis=1)
+            is_open[each, best] = False
+            own[each, best] = expanded = own[each, best] & ~1
+            neighbours = graph[expanded >> 1 & NODE_BITS]
+            flags = first_flags[rows] + neighbours
+            offered.append(np.where(seen.take(flags), NO_ENTRY, entries(neighbours, own_asked)))
+            seen[flags] = True
+        merged = np.hstack([own, *offered])
+        merged.sort()
+        beams[rows] = merged[:, :width]
+        rows = rows[np.bitwise_or.reduce(merged[:, :width], axis=1) & 1 == 1]
     return beams >> 1 & NODE_BITS
 
 
