@@ -46,7 +46,11 @@ def left_join_of_skewed(
     """A left join whose right side may be skewed too. ``other_keys`` has just that side's keys.
 
     Adaptive execution cannot split the right side of a left join, but both sides of an inner one.
+    A table with so few keys that they could be broadcast needs no splitting.
     """
+    stored_bytes = other_keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(stored_bytes)) * UNPACKED_BYTES_PER_STORED <= broadcast_limit(rows.sparkSession):
+        return skew_join(rows, other, on, "left")
     unmatched = skew_join(rows, other_keys.distinct(), on, "left_anti")
     return skew_join(rows, other, on).unionByName(unmatched, allowMissingColumns=True)
 
