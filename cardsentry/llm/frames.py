@@ -21,8 +21,10 @@ def join_documents(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFr
     Steps decide on narrow rows, and this is the only time they move the texts. Of documents that
     share a key, one stands for all.
     """
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
-    return keyed.dropDuplicates(["key"]).join(decisions, "key")
+    # Plain numbers need no cast and no null-safe comparison, so both steps share one shuffle.
+    by = {"key_id": F.zeroifnull("key.doc_id"), "key_hash": F.xxhash64("key")}
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("document")).withColumns(by)
+    return keyed.drop("key").dropDuplicates(list(by)).join(decisions.withColumns(by), list(by))
 
 
 def with_offset(

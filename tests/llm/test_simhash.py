@@ -12,7 +12,7 @@ import pytest
 import xxhash
 
 from cardsentry.llm import pigeonring, queries, simhash
-from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, words_of
 from tests.support import bag, read_rows, tuples
 
 
@@ -94,9 +94,12 @@ def test_groups_equal_the_brute_force_ones(shuffling_spark, expected):
     assert len({value for _, value, group in expected if group == 200}) > 10
 
 
-def test_one_row_of_each_group_stays(spark, expected):
-    docs = documents(spark, ROWS)
-    kept = simhash.drop_near_duplicates(docs).toArrow()
+def test_one_row_of_each_group_stays(shuffling_spark, expected):
+    docs = documents(shuffling_spark, ROWS)
+    unique = simhash.drop_near_duplicates(docs)
+    # One shuffle of the texts, and two of the survivors' keys.
+    assert plan_of(unique).count("Exchange") == 3
+    kept = unique.toArrow()
     assert kept.column_names == docs.columns
     assert not bag(kept) - bag(docs)
     group = plain_groups([value for _, value, _ in expected])
