@@ -254,7 +254,8 @@ def _pieces(documents: DataFrame, slots: DataFrame, block_words: int) -> DataFra
     return (
         documents.where(F.col("size") > 0)
         .withColumn("block", F.explode(blocks))
-        .join(slots, ["source_no", "block"])
+        # Spark would take the slots for as few as the counts they come from, and broadcast them.
+        .join(slots.hint("merge"), ["source_no", "block"])
         .withColumn("block_offset", begin - block_start)
         .withColumn("start", begin - first)
         .withColumn("length", F.least(end, block_start + F.col("wanted")) - begin)
