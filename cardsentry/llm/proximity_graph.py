@@ -81,7 +81,7 @@ def beam_search(
     seen[:, : 1 + width] = True
     seen, first_flags = seen.ravel(), rows[:, None] * (1 + len(points)) + 1
     while len(rows):
-        own, own_asked, each, offered = beams[rows], asked[rows], np.arange(len(rows)), []
+        own, each, offered, is_new = beams[rows], np.arange(len(rows)), [], []
         is_open = (own & 1).astype(bool)
         for _ in range(EXPANSIONS_PER_SORT):
             best = is_open.argmax(axis=1)
@@ -89,9 +89,12 @@ def beam_search(
             own[each, best] = expanded = own[each, best] & ~1
             neighbours = graph[expanded >> 1 & NODE_BITS]
             flags = first_flags[rows] + neighbours
-            offered.append(np.where(seen.take(flags), NO_ENTRY, entries(neighbours, own_asked)))
+            offered.append(neighbours)
+            is_new.append(~seen.take(flags))
             seen[flags] = True
-        merged = np.hstack([own, *offered])
+        # Most neighbours have been met before, and only the others are worth an inner product.
+        met = _compacted(np.hstack(offered), np.hstack(is_new))
+        merged = np.hstack([own, np.where(met == NO_NODE, NO_ENTRY, entries(met, asked[rows]))])
         merged.sort()
         beams[rows] = merged[:, :width]
         rows = rows[np.bitwise_or.reduce(merged[:, :width], axis=1) & 1 == 1]
@@ -106,26 +109,35 @@ def robust_prune(
     A strict pass goes first, so that a dense cluster cannot take the places of the edges that lead
     out of it. The relaxed pass fills the places left.
     """
-    spokes = points[candidates] - points[nodes, None]
-    order = np.where(candidates == NO_NODE, np.inf, np.square(spokes).sum(axis=2)).argsort(axis=1)
-    each = np.arange(len(nodes))[:, None]
-    candidates, spokes = candidates[each, order], spokes[each, order]
-    from_node = np.square(spokes).sum(axis=2)[:, None]
-    between = from_node + from_node.swapaxes(1, 2) - 2 * spokes @ spokes.swapaxes(1, 2)
+    spokes = points.take(candidates, axis=0)
+    spokes -= points[nodes, None]
+    half_squares = np.vecdot(spokes, spokes) / 2
+    order = np.where(candidates == NO_NODE, np.inf, half_squares).argsort(axis=1)
+    by_distance = np.arange(len(nodes))[:, None], order
+    candidates, spokes, half_squares = (x[by_distance] for x in (candidates, spokes, half_squares))
+    # Spoke a spares b if |a - b| > |b| / r, which is ab - aa / 2 < (1 - 1 / rr) * bb / 2.
+    overlaps = spokes @ spokes.swapaxes(1, 2)
+    overlaps -= half_squares[:, :, None]
 
     chosen, places = np.zeros(candidates.shape, bool), np.full(len(nodes), shape.degree)
     for relaxation in (1.0, shape.relaxation):
-        spares = between > from_node / np.float32(relaxation**2)
+        spares = overlaps < (1 - relaxation**-2) * half_squares[:, None]
         is_open = (candidates != NO_NODE) & ~chosen
         for rank in range(candidates.shape[1]):
             taken = is_open[:, rank] & (places > 0)
             places -= taken
             chosen[:, rank] |= taken
             is_open &= spares[:, rank] | ~chosen[:, rank, None]
+    return _compacted(candidates, chosen, shape.degree)
 
-    edges = np.full((len(nodes), shape.degree), NO_NODE, np.int32)
-    edges[np.arange(shape.degree) < shape.degree - places[:, None]] = candidates[chosen]
-    return edges
+
+def _compacted(nodes: np.ndarray, wanted: np.ndarray, width: int | None = None) -> np.ndarray:
+    """The wanted nodes of each row, moved to its front; by default in as few columns as will do."""
+    counts = np.count_nonzero(wanted, axis=1, keepdims=True)
+    is_filled = np.arange(width or counts.max()) < counts
+    kept = np.full(is_filled.shape, NO_NODE, np.int32)
+    kept[is_filled] = nodes.take(np.flatnonzero(wanted))
+    return kept
 
 
 def _link_back(edges: np.ndarray, new: np.ndarray, shape: GraphShape) -> np.ndarray:
