@@ -26,9 +26,7 @@ from cardsentry.llm.proximity_graph import POINTS_PER_STEP, GraphShape, beam_sea
 from cardsentry.session import task_count
 from cardsentry.storage.scratch import materialize, materialize_counting
 
-NODE = (
-    "shard long, dims int, node long, vec_ids array<long>, vector array<double>, edges array<int>"
-)
+NODE = "shard long, dims int, node long, vec_ids array<long>, vector {vector}, edges array<int>"
 MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 # Searches start from the first nodes of a graph: so many of the longest vectors, then random ones.
@@ -42,7 +40,10 @@ Proposer = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``nodes`` is a plain table of all the graphs, which can be stored and read again."""
+    """``nodes`` is a plain table of all the graphs, which can be stored and read again.
+
+    It holds the vectors in the type they came in; they are widened only to be scored.
+    """
 
     nodes: DataFrame
 
@@ -53,7 +54,8 @@ class VectorIndex:
         """Index every usable row. Nothing is sampled, and a task holds about ``shard_rows``."""
         rows, _ = _dealt(vectors, "shard", shard_rows)
         shards = rows.repartition(task_count(rows.sparkSession), "shard", "dims")
-        graphs = shards.groupBy("shard", "dims").applyInArrow(lambda rows: _link(rows, shape), NODE)
+        node = NODE.format_map(dict(rows.dtypes))
+        graphs = shards.groupBy("shard", "dims").applyInArrow(lambda rows: _link(rows, shape), node)
         return cls(materialize(graphs))
 
     def search(
@@ -146,8 +148,8 @@ def _link(rows: pa.Table, shape: GraphShape) -> pa.Table:
     those that a search by inner product needs (Zhou et al., 2019). Unit vectors stay as they are.
     """
     rows = rows.sort_by("vec_id")
-    vectors, node_of, copies = np.unique(
-        _vectors_of(rows), axis=0, return_inverse=True, return_counts=True
+    vectors, first_rows, node_of, copies = np.unique(
+        _vectors_of(rows), axis=0, return_index=True, return_inverse=True, return_counts=True
     )
     ids = np.split(rows["vec_id"].to_numpy()[node_of.argsort(kind="stable")], copies.cumsum()[:-1])
     lengths = _relative_lengths(vectors)
@@ -160,7 +162,7 @@ def _link(rows: pa.Table, shape: GraphShape) -> pa.Table:
             "dims": rows["dims"][: len(order)],
             "node": np.arange(len(order)),
             "vec_ids": as_lists([ids[node] for node in order], np.int64),
-            "vector": as_lists(vectors[order], np.float64),
+            "vector": rows["vector"].take(first_rows[order]),
             "edges": as_lists(graph, np.int32),
         }
     )
