@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+SPDX_TAG = "SPDX-License-Identifier:"
+
 
 @dataclass(frozen=True)
 class Family:
-    """Licences with like terms: their SPDX identifiers, titles and telling clauses."""
+    """Licences with like terms: their SPDX identifiers, titles and telling clauses.
+
+    A family that ``is_preamble`` often opens the notice of another, and is not listed beside it.
+    """
 
     name: str
     identifiers: tuple[str, ...] = ()
     titles: tuple[str, ...] = ()
     clauses: tuple[str, ...] = ()
+    is_preamble: bool = False
 
     def statements(self) -> list[str]:
         """Wordings that tell the licence by themselves."""
-        return [*(f"SPDX-License-Identifier: {name}" for name in self.identifiers), *self.clauses]
+        return [*(f"{SPDX_TAG} {name}" for name in self.identifiers), *self.clauses]
 
     def templates(self) -> list[str]:
         return [*self.titles, *self.statements()]
@@ -123,6 +129,7 @@ FAMILIES = (
             "Tous droits réservés",
             "Todos los derechos reservados",
         ),
+        is_preamble=True,
     ),
 )
 

@@ -4,6 +4,9 @@ A multinomial logistic regression on the words and word pairs of a paragraph nam
 family, or "unknown". It learns from varied copies of known wordings, and from ordinary paragraphs
 of the corpus; held-out examples then calibrate its confidence and its readiness to say "unknown". A
 prediction is confirmed if the paragraph contains most of one of the family's templates.
+
+A notice may name several licences. Every further family that the classifier prefers to "unknown"
+counts too, but only with a whole template, since related licences share most of their wording.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from cardsentry.llm import license_texts as texts
 from cardsentry.llm.batches import text_slices
 from cardsentry.llm.columns import or_empty
 from cardsentry.llm.frames import bounded_sample
-from cardsentry.llm.license_texts import FAMILIES, Family
+from cardsentry.llm.license_texts import FAMILIES, SPDX_TAG, Family
 from cardsentry.llm.linear import SparseMatrix, calibrate, fit_softmax, log_softmax
 from cardsentry.storage.scratch import materialize_counting
 
@@ -86,30 +90,53 @@ class Templates:
 class LicenseModel:
     """The classes are the ``families``, in order of precedence, and then unknown."""
 
-    families: tuple[str, ...]
+    families: tuple[Family, ...]
     vocabulary: Vocabulary
     templates: Templates
     weights: np.ndarray
     biases: np.ndarray
 
-    def classify(self, paragraph: Column | str) -> Column:
-        """A struct of the likeliest ``family``, its ``confidence`` and ``similarity``."""
+    def classify(self, paragraph: Column) -> Column:
+        """An array of ``family``, ``confidence`` and ``similarity``, the likeliest class first.
+
+        The confidence of a further family is its chance among the classes not listed before it.
+        """
 
-        @F.arrow_udf("family string, confidence double, similarity double")
+        @F.arrow_udf("array<struct<family string, confidence double, similarity double>>")
         def classified(paragraphs: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._classify(part) for part in text_slices(paragraphs)])
 
-        return classified(paragraph)
+        # Each operand of an SPDX expression is read as an identifier of its own.
+        spelt_out = F.regexp_replace(paragraph, " (OR|AND) ", f" {SPDX_TAG} ")
+        return classified(F.when(paragraph.contains(SPDX_TAG), spelt_out).otherwise(paragraph))
 
-    def _classify(self, paragraphs: pa.Array) -> pa.StructArray:
-        features = self.vocabulary.features(paragraphs)
+    def _classify(self, paragraphs: pa.Array) -> pa.ListArray:
+        features, unknown = self.vocabulary.features(paragraphs), len(self.families)
         log_chances = log_softmax(features @ self.weights + self.biases)
-        best, similarity = log_chances.argmax(axis=1), np.zeros(len(paragraphs))
-        for row in np.flatnonzero(best < len(self.families)):
-            similarity[row] = self.templates.similarity(features, row, best[row])
-        names = pa.array([*self.families, UNKNOWN]).take(best)
-        fields = names, np.exp(log_chances.max(axis=1)), similarity
-        return pa.StructArray.from_arrays(fields, ["family", "confidence", "similarity"])
+        is_notice = log_chances.argmax(axis=1) != unknown
+        plain = np.flatnonzero(~is_notice)
+        found = [np.broadcast_arrays(plain, unknown, np.exp(log_chances[plain, unknown]), 0.0)]
+        for row in np.flatnonzero(is_notice):
+            found += self._named_families(features, row, log_chances[row])
+        rows, classes, *measures = map(np.hstack, zip(*found))
+        names = pa.array([*(family.name for family in self.families), UNKNOWN]).take(classes)
+        findings = pa.StructArray.from_arrays(
+            [names, *measures], ["family", "confidence", "similarity"]
+        )
+        offsets = np.r_[0, np.bincount(rows).cumsum()]
+        return pa.ListArray.from_arrays(offsets, findings.take(rows.argsort(kind="stable")))
+
+    def _named_families(
+        self, features: SparseMatrix, row: int, log_chances: np.ndarray
+    ) -> Iterator[tuple[int, int, float, float]]:
+        """Row, family, confidence and similarity for each family that one notice names."""
+        ranking, is_open = np.argsort(-log_chances, kind="stable"), np.ones(len(log_chances), bool)
+        for family in takewhile(lambda family: family < len(self.families), ranking):
+            similarity = self.templates.similarity(features, row, family)
+            if is_open.all() or (similarity == 1 and not self.families[family].is_preamble):
+                confidence = np.exp(log_chances[family] - np.logaddexp.reduce(log_chances[is_open]))
+                is_open[family] = False
+                yield row, family, confidence, similarity
 
 
 def train(
@@ -136,9 +163,8 @@ def train(
     weights, biases = fit_softmax(*examples(prose[held_out:], EXAMPLES_PER_FAMILY), PENALTY)
     features, targets = examples(prose[:held_out], EXAMPLES_PER_FAMILY // 3)
     sharpness, shifts = calibrate(features @ weights + biases, targets)
-    names = tuple(family.name for family in families)
     return LicenseModel(
-        names, vocabulary, templates, sharpness * weights, sharpness * biases + shifts
+        tuple(families), vocabulary, templates, sharpness * weights, sharpness * biases + shifts
     )
 
 
@@ -146,7 +172,7 @@ def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """The paragraphs that are taken for licence notices, without any shuffle.
 
     A row has ``doc_id``, ``paragraph_no`` from 0, ``paragraph``, ``family``, ``confidence``,
-    ``similarity`` and ``confirmed``. A paragraph names one family at most.
+    ``similarity`` and ``confirmed``. A paragraph gives one row for each family that it names.
     """
     return _classified(docs, model).where(F.col("family") != UNKNOWN)
 
@@ -156,11 +182,11 @@ def scan_documents(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
     ``licenses`` are the confirmed families in order of precedence. ``license`` is that first
     one, with the ``confidence`` and ``similarity`` of its surest notice, or else "unknown" with
-    nulls, as for null and empty texts. ``n_notices`` and ``n_unconfirmed`` count paragraphs. Rows
-    that share an id, or have none, count as one document.
+    nulls, as for null and empty texts. ``n_notices`` and ``n_unconfirmed`` count the rows of
+    ``find_notices``. Rows of ``docs`` that share an id, or have none, count as one document.
     """
     confirmed, is_notice = F.col("confirmed"), F.col("family") != UNKNOWN
-    ranked = F.lit(list(model.families))
+    ranked = F.lit([family.name for family in model.families])
     rank = F.array_position(ranked, F.col("family"))
     notice = F.struct((-rank).alias("strictness"), "confidence", "similarity", "family")
     summaries = (
@@ -191,8 +217,7 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _classified(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    # As a generator, the model is applied once however its fields are used afterwards.
-    classified = _paragraphs(docs).select("*", F.inline(F.array(model.classify("paragraph"))))
+    classified = _paragraphs(docs).select("*", F.inline(model.classify(F.col("paragraph"))))
     return classified.withColumn("confirmed", F.col("similarity") >= MIN_SIMILARITY)
 
 

@@ -73,6 +73,21 @@ def test_the_most_restrictive_licence_rules(scanned):
     assert (scanned[100].license, scanned[100].licenses) == ("CC-BY-NC", ["CC-BY-NC", "MIT"])
 
 
+def test_every_licence_of_one_paragraph_is_found(spark, model):
+    # Made-up notices that name more than one licence.
+    notices = {
+        "Licensed under either the Apache License, Version 2.0 or the MIT license.": "Apache MIT",
+        "Code is released under the MIT License, and the data under CC BY-NC 4.0.": "CC-BY-NC MIT",
+        "Text: CC BY 4.0. Images: CC BY-ND 4.0. Scripts: BSD License.": "CC-BY-ND CC-BY BSD",
+        "Take the GNU General Public License or the GNU Lesser General Public License.": "GPL LGPL",
+        "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */": "GPL MIT",
+        "# SPDX-License-Identifier: MIT AND BSD-2-Clause AND MPL-2.0": "MPL BSD MIT",
+    }
+    docs = documents(spark, [(n, among_prose(n, text)) for n, text in enumerate(notices)])
+    found = sorted(tuples(licenses.scan_documents(docs, model), "doc_id", "licenses"))
+    assert [" ".join(names) for _, names in found] == list(notices.values())
+
+
 def test_a_reservation_of_rights_yields_to_a_licence(scanned):
     assert (scanned[102].license, scanned[102].licenses) == ("BSD", ["BSD", "rights-reserved"])
 
