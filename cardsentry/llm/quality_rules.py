@@ -18,6 +18,7 @@ from cardsentry.operators.lookup import Lookup
 from cardsentry.storage.scratch import materialize
 
 SYMBOL = r"[#*$%&|<>]"
+URL_HOST = r"^(?:[a-z0-9+.-]*:?//)?+(?:[^/?#]*@)?+(?:www\.)?(\[.*?]|[^/?#:\s]*[^/?#:\s.])"
 WINDOW_WORDS = 3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -56,7 +57,17 @@ class Rules:
         )
 
 
-def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
+def domain_of(url: Column | str) -> Column:
+    """A URL's host in lower case, without ``www.``, a final dot, user or port; null if it has none.
+
+    The scheme may be missing. Pass this as ``host`` to judge crawled pages by their site.
+    """
+    return F.nullif(F.regexp_extract(F.lower(F.trim(url)), URL_HOST, 1), F.lit(""))
+
+
+def judge_documents(
+    docs: DataFrame, host: Column | str = "source", rules: Rules = Rules()
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its ``COUNTS``, and the verdicts.
 
     These are ``base_failed``, the ``host`` with its shrunk ``host_failure_rate``, and ``kept``. The
@@ -69,14 +80,19 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
     return _judged(docs, [F.col("doc_id")], host, rules)
 
 
-def drop_rejected(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
+def drop_rejected(
+    docs: DataFrame, host: Column | str = "source", rules: Rules = Rules()
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_documents`` marks as kept."""
     judged = _judged(docs, [F.struct("*").alias("document")], host, rules)
     return judged.where("kept").select("document.*")
 
 
-def _judged(docs: DataFrame, carried: Sequence[Column], host: str, rules: Rules) -> DataFrame:
-    counted = materialize(docs.select(*carried, F.col(host).alias("host"), _counts(F.col("text"))))
+def _judged(
+    docs: DataFrame, carried: Sequence[Column], host: Column | str, rules: Rules
+) -> DataFrame:
+    host = F.col(host) if isinstance(host, str) else host
+    counted = materialize(docs.select(*carried, host.alias("host"), _counts(F.col("text"))))
     hosts = materialize(
         counted.dropna(subset="host")
         .groupBy("host")

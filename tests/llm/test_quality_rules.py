@@ -82,6 +82,30 @@ def test_dropping_keeps_the_kept_rows_with_all_their_columns(spark, judged):
     assert not bag(kept) - bag(docs)
 
 
+def test_spellings_of_one_site_share_a_domain(spark):
+    # Made-up addresses and credentials.
+    domains = {
+        "https://WWW.Example.org:8080/a?b=c@d#e": "example.org",
+        " http://user:secret@example.org./": "example.org",
+        "example.org/path//more": "example.org",
+        "//blog.example.org?from=http://other.example": "blog.example.org",
+        "http://[2001:db8::1]:80/": "[2001:db8::1]",
+        "file:///notes.txt": None,
+        "": None,
+        None: None,
+    }
+    urls = spark.createDataFrame(pa.table({"url": list(domains)}))
+    assert dict(tuples(urls.select("url", quality_rules.domain_of("url")))) == domains
+
+
+def test_pages_are_judged_by_the_domain_of_their_address(spark, judged):
+    pages = [(n, text, host and f"https://{host}.example/{n}") for n, text, host in ROWS]
+    by_url = quality_rules.judge_documents(
+        documents(spark, pages), host=quality_rules.domain_of("source")
+    )
+    assert bag(by_url, "doc_id", "kept") == bag(judged, "doc_id", "kept")
+
+
 def test_no_documents_give_no_rows(spark):
     assert quality_rules.judge_documents(documents(spark, [])).isEmpty()
 
