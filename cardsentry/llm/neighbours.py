@@ -18,17 +18,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.batches import as_lists, as_matrix
 from cardsentry.llm.proximity_graph import POINTS_PER_STEP, GraphShape, beam_search, build_graph
 from cardsentry.session import task_count
-from cardsentry.storage.scratch import materialize, materialize_counting
+from cardsentry.storage.scratch import materialize, materialize_measuring
 
 NODE = "shard long, dims int, node long, vec_ids array<long>, vector {vector}, edges array<int>"
 MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# Shards and blocks are cut no smaller than this just to keep more tasks busy.
+LEAST_GROUP_ROWS = 16_384
+# The components that one of them may hold. For its edges and ids, a row counts as at least so many.
+MAX_GROUP_VALUES, LEAST_ROW_VALUES = 1 << 23, 64
+
 # Searches start from the first nodes of a graph: so many of the longest vectors, then random ones.
 LONGEST_FIRST = 16
 
@@ -49,17 +54,23 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, shard_rows: int = 16_384, shape: GraphShape = GraphShape()
+        cls, vectors: DataFrame, shard_rows: int | None = None, shape: GraphShape = GraphShape()
     ) -> VectorIndex:
-        """Index every usable row. Nothing is sampled, and a task holds about ``shard_rows``."""
-        rows, _ = _dealt(vectors, "shard", shard_rows)
-        shards = rows.repartition(task_count(rows.sparkSession), "shard", "dims")
+        """Index every usable row. Nothing is sampled, and a task holds about ``shard_rows``.
+
+        Each query visits every shard, so by default shards are as few as ``group_count`` allows.
+        """
+        rows, _ = _dealt(vectors, "shard", shard_rows, task_count(vectors.sparkSession))
         node = NODE.format_map(dict(rows.dtypes))
-        graphs = shards.groupBy("shard", "dims").applyInArrow(lambda rows: _link(rows, shape), node)
+        graphs = _in_turn(rows, F.col("shard")).applyInArrow(lambda rows: _link(rows, shape), node)
         return cls(materialize(graphs))
 
     def search(
-        self, queries: DataFrame, k: int, beam_width: int | None = None, block_rows: int = 16_384
+        self,
+        queries: DataFrame,
+        k: int,
+        beam_width: int | None = None,
+        block_rows: int | None = None,
     ) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best found.
 
@@ -76,7 +87,7 @@ class VectorIndex:
         return self._best(queries, k, block_rows, proposer)
 
     def recall(
-        self, queries: DataFrame, found: DataFrame, k: int, block_rows: int = 16_384
+        self, queries: DataFrame, found: DataFrame, k: int, block_rows: int | None = None
     ) -> float:
         """The share of the queries' true ``k`` best, by brute force, that ``found`` has."""
 
@@ -88,14 +99,15 @@ class VectorIndex:
         compared = exact.join(hits, ["query_id", "vec_id"], "left")
         return compared.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
-    def _best(self, queries: DataFrame, k: int, block_rows: int, proposer: Proposer) -> DataFrame:
-        queries, blocks = _dealt(queries, "block", block_rows)
+    def _best(
+        self, queries: DataFrame, k: int, block_rows: int | None, proposer: Proposer
+    ) -> DataFrame:
         shards = self.nodes.agg(F.zeroifnull(F.max("shard"))).first()[0] + 1
-        cell, tasks = ["shard", "block", "dims"], task_count(queries.sparkSession)
-        nodes, queries = (
-            rows.withColumn(name, _each_below(count)).repartition(tasks, *cell).groupBy(*cell)
-            for rows, name, count in ((self.nodes, "block", blocks), (queries, "shard", shards))
-        )
+        tasks_per_shard = math.ceil(task_count(queries.sparkSession) / shards)
+        queries, blocks = _dealt(queries, "block", block_rows, tasks_per_shard)
+        cell = F.col("shard") * blocks + F.col("block")
+        nodes = _in_turn(self.nodes.withColumn("block", _each_below(blocks)), cell)
+        queries = _in_turn(queries.withColumn("shard", _each_below(shards)), cell)
         matches = nodes.cogroup(queries).applyInArrow(
             lambda nodes, queries: _answer(nodes, queries, k, proposer),
             "query_id long, vec_id long, score double",
@@ -106,18 +118,34 @@ class VectorIndex:
         return ranked.where(F.col("rank") <= k)
 
 
-def _dealt(vectors: DataFrame, into: str, rows_each: int) -> tuple[DataFrame, int]:
+def group_count(rows: int, dims: int, tasks: int) -> int:
+    """Into how many shards or blocks to cut rows: one per task, and more only as memory demands."""
+    for_tasks = min(tasks, math.ceil(rows / LEAST_GROUP_ROWS))
+    return max(1, for_tasks, math.ceil(rows * max(dims, LEAST_ROW_VALUES) / MAX_GROUP_VALUES))
+
+
+def _dealt(
+    vectors: DataFrame, into: str, rows_each: int | None, tasks: int
+) -> tuple[DataFrame, int]:
     """The usable rows, hashed into groups of about ``rows_each``, and the number of groups."""
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
     usable = vectors.where(is_usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
-    rows, count = materialize_counting(usable.distinct())
-    groups = max(1, math.ceil(count / rows_each))
+    measures = F.struct(F.count("*"), F.zeroifnull(F.ceil(F.avg(F.size("vector")))))
+    rows, (count, dims) = materialize_measuring(usable.distinct(), measures)
+    groups = max(1, math.ceil(count / rows_each)) if rows_each else group_count(count, dims, tasks)
     group = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups))
     return rows.withColumns({into: group, "dims": F.size("vector")}), groups
 
 
+def _in_turn(rows: DataFrame, cell: Column) -> GroupedData:
+    """The rows by cell and length. Tasks get cells in turn, as a hash spreads few unevenly."""
+    tasks = task_count(rows.sparkSession)
+    numbered = rows.withColumns({"cell": cell, "task": (cell % tasks).cast("int")})
+    return numbered.repartitionById(tasks, "task").groupBy("task", "cell", "dims")
+
+
 def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
 
