@@ -20,6 +20,8 @@ HOT_KEY_MIN_SAMPLED = 20
 LEADING_ROWS_PER_TASK, MAX_LEADING_ROWS = 200, 200_000
 # Further hot keys are joined as usual, and left to adaptive execution to split.
 MAX_SALTED_KEYS = 64
+# Spark refuses to hash these at any depth, so they add nothing to a salt.
+UNHASHABLE_TYPE = re.compile(r"\b(map<|variant\b)")
 
 # Spark holds its broadcast threshold against compressed files, which unpack to about this much.
 UNPACKED_BYTES_PER_STORED = 6
@@ -95,7 +97,8 @@ class SaltedRows:
         self.hot_keys = sampled_hot_keys(rows, on) if hot_keys is None else hot_keys
         self._on = [*on, "salt"]
         self._slices = F.when(key.isin(self.hot_keys), tasks).otherwise(1)
-        spread = F.hash(F.spark_partition_id(), *rows.columns)
+        hashable = (name for name, kind in rows.dtypes if not UNHASHABLE_TYPE.search(kind))
+        spread = F.hash(F.spark_partition_id(), *hashable)
         self.rows = rows.withColumn("salt", F.pmod(spread, self._slices))
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:

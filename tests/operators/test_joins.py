@@ -66,6 +66,14 @@ def test_a_hot_key_is_spread_over_the_tasks(shuffling_spark, value):
     assert {key for key, salt, _ in sizes if salt} == {"hot"}
 
 
+@pytest.mark.parametrize("value", ["struct(array(map('n', id)))", "parse_json(string(id))"])
+def test_columns_that_spark_cannot_hash_ride_along(shuffling_spark, value):
+    facts, other = skewed_facts(shuffling_spark, value), details(shuffling_spark)
+    salted, plain = joins.SaltedRows(facts, ["key"]).join(other), facts.join(other, "key")
+    shown = "key", "to_json(value)", "detail"
+    assert bag(salted.selectExpr(*shown)) == bag(plain.selectExpr(*shown))
+
+
 @pytest.fixture
 def session(spark):
     """A session to which a few kilobytes look like an oversized partition."""
