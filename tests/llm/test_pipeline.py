@@ -73,6 +73,14 @@ def test_all_of_the_mix_is_packed(outputs, plain_ids):
     assert packed == mixed
 
 
+def test_nested_metadata_survives_the_stages_without_broadcasts(shuffling_spark, tmp_path):
+    folder = write_tables(shuffling_spark, tmp_path, CLEAN + JUNK)
+    docs = documents(shuffling_spark, CLEAN + JUNK).selectExpr("*", "map('id', doc_id) as `a.b`")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(shuffling_spark, docs, folder))
+    assert set(tuples(docs.selectExpr("`a.b`['id'] = doc_id"))) == {(True,)}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     corpus_pipeline.main([write_tables(spark, tmp_path, []), f"{tmp_path}/packed"])
     assert spark.read.parquet(f"{tmp_path}/packed").isEmpty()
