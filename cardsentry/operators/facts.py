@@ -37,7 +37,8 @@ def rows_near(fact: DataFrame, offered: DataFrame) -> DataFrame:
     if not 0 < room < count:
         return likely_matches(in_range, ids, count)
     sampled = min(room, SAMPLED_OLD_IDS)
-    old_ids = ids.sample(sampled / room, seed=0).orderBy(trans_id).take(sampled)
+    # PySpark ignores a named seed unless the fraction is named too.
+    old_ids = ids.sample(fraction=sampled / room, seed=0).orderBy(trans_id).take(sampled)
     is_recent = trans_id > (old_ids[-1][0] if old_ids else least)
     return likely_matches(in_range, ids.where(~is_recent), room, exempt=is_recent)
 

@@ -74,3 +74,12 @@ def test_a_few_old_resends_do_not_drag_the_history_into_a_large_night(spark):
     near = bag(facts.rows_near(ids(100_000), resent.union(ids(100_000, 110_000))))
     assert not bag(resent) - near
     assert near.total() < 1000
+
+
+def test_a_large_night_meets_the_same_history_rows_on_every_run(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    fact = session.range(20_000).selectExpr("lpad(string(id), 5, '0') as trans_id")
+    night = fact.where("trans_id like '%0'")
+    first, second, third = (bag(facts.rows_near(fact, night)) for _ in range(3))
+    assert first == second == third
