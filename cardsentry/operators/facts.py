@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsentry.functions.text import card_key
@@ -13,6 +13,7 @@ from cardsentry.functions.times import date_literal
 from cardsentry.operators import bloom
 from cardsentry.operators.lookup import Lookup, likely_matches
 from cardsentry.schemas import TRANSACTION_COLUMNS
+from cardsentry.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +32,27 @@ def rows_near(fact: DataFrame, offered: DataFrame) -> DataFrame:
     just the least of them: the old resends, which alone stretch the range far into the history.
     """
     trans_id, ids = F.col("trans_id"), offered.select("trans_id").dropna()
-    least, greatest, count = ids.agg(F.min(trans_id), F.max(trans_id), F.count("*")).first()
-    in_range = fact.where(trans_id.between(F.lit(least), F.lit(greatest)))
     room = bloom.broadcast_capacity(fact.sparkSession)
+    sampled = min(room, SAMPLED_OLD_IDS)
+    sample, (least, greatest, count) = _sample_and_extent(ids, sampled / room if room > 0 else 0.0)
+    in_range = fact.where(trans_id.between(F.lit(least), F.lit(greatest)))
     if not 0 < room < count:
         return likely_matches(in_range, ids, count)
-    sampled = min(room, SAMPLED_OLD_IDS)
-    # PySpark ignores a named seed unless the fraction is named too.
-    old_ids = ids.sample(fraction=sampled / room, seed=0).orderBy(trans_id).take(sampled)
+    old_ids = sample.orderBy(trans_id).take(sampled)
     is_recent = trans_id > (old_ids[-1][0] if old_ids else least)
     return likely_matches(in_range, ids.where(~is_recent), room, exempt=is_recent)
 
 
+def _sample_and_extent(ids: DataFrame, fraction: float) -> tuple[DataFrame, tuple]:
+    """From one pass: a stored sample of the ids, and the least, greatest and count of them all."""
+    observation = Observation()
+    extent = F.struct(F.min("trans_id"), F.max("trans_id"), F.count("*"))
+    observed = ids.observe(observation, extent.alias("extent"))
+    # PySpark ignores a named seed unless the fraction is named too.
+    sample = materialize(observed.sample(fraction=fraction, seed=0))
+    return sample, observation.get["extent"]
+
+
 def as_delivered_before(fact: DataFrame) -> DataFrame:
     """Fact rows with a ``file_dt`` that is earlier than any night."""
     return fact.withColumn("file_dt", date_literal(BEFORE_ANY_NIGHT))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,22 @@ def of_nights(rows: DataFrame, nights: Collection[date]) -> DataFrame:
     return rows.where(F.col("file_dt").isin([date_literal(night) for night in nights]))
 
 
+def of_other_nights(rows: DataFrame, nights: Collection[date]) -> DataFrame:
+    """The rows whose ``file_dt`` lies before, between or after the nights.
+
+    Parquet skips files by such ranges. Spark does not hand it a long ``NOT IN`` at all.
+    """
+    if not nights:
+        return rows
+    outside = f"file_dt not between date'{min(nights)}' and date'{max(nights)}'"
+    gaps = (
+        f"file_dt > date'{earlier}' and file_dt < date'{later}'"
+        for earlier, later in pairwise(sorted(nights))
+        if (later - earlier).days > 1
+    )
+    return rows.where(" or ".join([outside, *gaps]))
+
+
 def distinct_days(rows: DataFrame, column: str = "file_dt") -> list[date]:
     """The dates in a column, in order. There are only as many as the calendar allows."""
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())

@@ -10,8 +10,15 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from cardsentry.operators.frames import distinct_days, of_nights, union_all
-from cardsentry.schemas import DROP_FEEDS, Feed, Table
+from cardsentry.operators.frames import distinct_days, of_nights, of_other_nights, union_all
+from cardsentry.schemas import (
+    DROP_BLACKLIST,
+    DROP_FEEDS,
+    DROP_TERMINALS,
+    DROP_TRANSACTIONS,
+    Feed,
+    Table,
+)
 from cardsentry.storage import paths
 from cardsentry.storage.warehouse import Snapshot
 
@@ -70,7 +77,7 @@ class DropTables:
         return set(map(date.fromisoformat, paths.child_names(self._spark, self._receipts)))
 
     def waiting_nights(self, any_drop: bool = False) -> list[date]:
-        return sorted(self._landed_nights() - self.processed_nights())
+        return sorted(self._landed_nights(other_than=self.processed_nights()))
 
     def read(self, nights: Sequence[date]) -> Delivery:
         return Delivery({feed: of_nights(rows, nights) for feed, rows in self._rows.items()})
@@ -82,8 +89,14 @@ class DropTables:
                 paths.create_text(self._spark, f"{self._receipts}/{night}", receipt)
 
     def offer_again(self, nights: Collection[date], published: Snapshot) -> None:
-        if gone := set(nights) - self._landed_nights():
-            raise DropsGone(f"the tables have no rows of {min(gone)}")
-
-    def _landed_nights(self) -> set[date]:
-        return set(distinct_days(union_all(rows.select("file_dt") for rows in self._rows.values())))
+        gone = set(nights)
+        # Any feed vouches for a night, so the largest is searched only for those the others lack.
+        for feed in (DROP_TERMINALS, DROP_BLACKLIST, DROP_TRANSACTIONS):
+            gone.difference_update(distinct_days(of_nights(self._rows[feed], gone)))
+            if not gone:
+                return
+        raise DropsGone(f"the tables have no rows of {min(gone)}")
+
+    def _landed_nights(self, other_than: Collection[date]) -> set[date]:
+        landed = union_all(rows.select("file_dt") for rows in self._rows.values())
+        return set(distinct_days(of_other_nights(landed, other_than)))

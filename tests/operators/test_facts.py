@@ -8,6 +8,7 @@ import pytest
 
 from cardsentry.operators import facts
 from cardsentry.schemas import DROP_BLACKLIST, DROP_TRANSACTIONS, FACT_TRANSACTIONS
+from tests.event_log import recording
 from tests.support import bag, feb, final_plan, frame, tuples
 
 
@@ -83,3 +84,23 @@ def test_a_large_night_meets_the_same_history_rows_on_every_run(spark):
     night = fact.where("trans_id like '%0'")
     first, second, third = (bag(facts.rows_near(fact, night)) for _ in range(3))
     assert first == second == third
+
+
+def test_one_scan_of_a_large_night_finds_its_range_and_its_old_ids(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path / "night")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    session.range(5000).selectExpr("string(id) as trans_id").write.parquet(folder)
+    with recording(spark, tmp_path / "log") as executed:
+        near = facts.rows_near(fact_of(session, "0", "999", "a"), session.read.parquet(folder))
+    assert executed.rows_scanned(folder) == 5000
+    assert sorted(tuples(near, "trans_id")) == [("0",), ("999",)]
+
+
+@pytest.mark.parametrize("threshold", ["10m", "10", "0", "-1"])
+@pytest.mark.parametrize("ids", [[], [None], ["", "1", "1", None, "5", "5", "я"]])
+def test_odd_ids_load_alike_whatever_may_be_broadcast(spark, threshold, ids):
+    session, loaded = spark.newSession(), ("", "5", "я")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = [(trans_id, feb(26)) for trans_id in ids]
+    new = facts.first_deliveries(offered(session, *rows), fact_of(session, *loaded))
+    assert bag(new) == bag(row for row in rows if row[0] not in (None, *loaded))
