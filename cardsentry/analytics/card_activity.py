Shuffle ordinary cards only once in card_velocity

Symptom: card_velocity shuffled four times the size of its input.
Evidence: On 0.06 GB, every card was shuffled by moment (77 MB), again by week (111 MB), and twice more to hand on its last use, although only hot cards need to be split up.
Fix: Find the hot cards by a sample and keep that plan for them; all other cards take one shuffle of three columns into the same window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 468 -> 370 s, shuffle 2.21 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.17 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 1846 -> 1113 s, shuffle 13.18 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 6.88 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 450 -> 381 s, shuffle 1.99 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.11 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.text import card_key
 from cardsentry.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, span_start
 from cardsentry.operators.frames import union_all
+from cardsentry.operators.joins import may_be_hot
 from cardsentry.operators.lookup import Lookup
 from cardsentry.operators.sequences import consecutive_matches, with_overlapping_spans
 from cardsentry.schemas import REJECT, SUCCESS, TOTAL
@@ -36,39 +37,71 @@ def _with_micros(rows: DataFrame) -> DataFrame:
 def velocity(fact: DataFrame) -> DataFrame:
     """At each moment a card was used: its activity in the last hour and day, and its last use.
 
+    An ordinary card's uses meet in one shuffle. Only those of a hot card are first added up by
+    moment and then cut into spans, which takes more shuffles but spreads them over many tasks.
+    """
+    uses = _card_uses(fact).select("card_num", "trans_date", "amt")
+    is_hot = may_be_hot(uses, ["card_num"])
+    # Shuffled first, so that the columns derived from the three do not travel with them.
+    ordinary = _with_micros(uses.where(~is_hot).repartition("card_num")).withColumns(
+        {
+            "uses": F.lit(1),
+            "amounts": F.col("amt").isNotNull().cast("int"),
+            "thousandths": _thousandths(F.col("amt")),
+            "is_own": F.lit(True),
+        }
+    )
+    hot = _moments_in_spans(uses.where(is_hot))
+    return union_all([_looking_back(ordinary, "card_num"), _looking_back(hot, "card_num", "span")])
+
+
+def _thousandths(amount: Column) -> Column:
+    return (amount * 1000).cast("bigint")
+
+
+def _looking_back(rows: DataFrame, *keys: str) -> DataFrame:
+    """The velocity at each moment that is a row's own, from the rows with the same keys.
+
     A trailing total is the difference of two running totals. A sliding frame would add its rows up
     anew for every row, which is quadratic for a card that is used every second.
     """
-    uses = _card_uses(fact)
-    moments = uses.groupBy("card_num", "trans_date").agg(
-        F.count("*").alias("uses"),
-        F.count("amt").alias("amounts"),
-        (F.sum("amt") * 1000).cast("bigint").alias("thousandths"),
-    )
-    spans = with_overlapping_spans(_with_micros(moments), VELOCITY_SPAN, MICROS_PER_DAY)
-    in_span = Window.partitionBy("card_num", "span").orderBy("micros")
+    in_order = Window.partitionBy(*keys).orderBy("micros")
 
     def trailing(column: str, length: int) -> Column:
-        too_old = in_span.rangeBetween(Window.unboundedPreceding, -length)
-        return F.sum(column).over(in_span) - F.coalesce(F.sum(column).over(too_old), F.lit(0))
+        too_old = in_order.rangeBetween(Window.unboundedPreceding, -length)
+        return F.sum(column).over(in_order) - F.coalesce(F.sum(column).over(too_old), F.lit(0))
 
     amount = trailing("thousandths", MICROS_PER_DAY).cast("decimal(18,0)") * F.expr("0.001")
+    # All rows of a moment get the same totals, but only the first sees the moment before.
+    opens_moment = ~F.col("previous_dt").eqNullSafe(F.col("trans_date"))
     return (
-        union_all([spans, _handed_on(uses)])
-        .select(
+        rows.select(
             "card_num",
             "trans_date",
             trailing("uses", MICROS_PER_HOUR).alias("count_1h"),
             trailing("uses", MICROS_PER_DAY).alias("count_24h"),
             F.when(trailing("amounts", MICROS_PER_DAY) > 0, amount).cast(TOTAL).alias("amt_24h"),
-            F.lag("trans_date").over(in_span).alias("previous_dt"),
+            F.lag("trans_date").over(in_order).alias("previous_dt"),
             "is_own",
         )
-        .where("is_own")
+        .where(F.col("is_own") & opens_moment)
         .drop("is_own")
     )
 
 
+def _moments_in_spans(uses: DataFrame) -> DataFrame:
+    """The totals of each card and moment, in every span that has to see them."""
+    moments = materialize(
+        uses.groupBy("card_num", "trans_date").agg(
+            F.count("*").alias("uses"),
+            F.count("amt").alias("amounts"),
+            _thousandths(F.sum("amt")).alias("thousandths"),
+        )
+    )
+    spans = with_overlapping_spans(_with_micros(moments), VELOCITY_SPAN, MICROS_PER_DAY)
+    return union_all([spans, _handed_on(moments)])
+
+
 def _handed_on(uses: DataFrame) -> DataFrame:
     """The last use in each of a card's spans, placed in its next span, however much later."""
     span = span_start(epoch_micros(F.col("trans_date")), VELOCITY_SPAN).alias("span")

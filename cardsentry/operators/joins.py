@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.session import task_count
@@ -71,6 +71,12 @@ def sampled_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return _hot(rows.sparkSession, commonest[1:], commonest[0]["count"] if commonest else 0)
 
 
+def may_be_hot(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Whether a row's key may overload a task. If the hot keys are too many to list, any may."""
+    hot_keys = sampled_hot_keys(rows, on)
+    return F.xxhash64(*on).isin(hot_keys) if len(hot_keys) < MAX_SALTED_KEYS else F.lit(True)
+
+
 def leading_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """The same by the first rows only, which spares a scan of a table not sorted by the keys."""
     wanted = min(LEADING_ROWS_PER_TASK * task_count(rows.sparkSession), MAX_LEADING_ROWS)

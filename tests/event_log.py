@@ -37,6 +37,27 @@ class Executed:
                 totals.update({u["ID"]: int(u["Update"]) for u in updates if u["ID"] in counters})
         return totals.total()
 
+    def shuffled_rows(self, group: str) -> list[int]:
+        """How many rows each task of a job group read from shuffles."""
+        jobs = (event for event in self.events if event["Event"] == "SparkListenerJobStart")
+        own = (job for job in jobs if job["Properties"].get("spark.jobGroup.id") == group)
+        stages = {stage for job in own for stage in job["Stage IDs"]}
+        return [
+            event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            for event in self.events
+            if event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages
+        ]
+
+
+@contextmanager
+def job_group(spark: SparkSession, name: str) -> Iterator[None]:
+    """Tell the jobs of the block from those of queries that run beside it."""
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
 
 @contextmanager
 def recording(spark: SparkSession, folder: Path) -> Iterator[Executed]:

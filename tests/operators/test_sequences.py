@@ -6,10 +6,15 @@ import random
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from cardsentry.analytics import card_activity
-from cardsentry.operators import sequences
+from cardsentry.operators import joins, sequences
+from cardsentry.queries.activity import CARD_VELOCITY_SQL, card_velocity
 from cardsentry.schemas import FACT_TRANSACTIONS
-from tests.support import bag, feb, frame, tuples
+from tests.event_log import job_group, recording
+from tests.support import bag, feb, frame, named, run_sql, tuples, write_tables
 
 START = feb(1, "00:00:00")
 
@@ -53,6 +58,43 @@ def test_velocity_is_the_same_on_both_sides_of_a_span(spark):
     assert bag(card_activity.velocity(fact)) == bag(map(at, {time for time, _ in uses}))
 
 
+@pytest.mark.parametrize("hot", [[], ["a"], ["a", " a", ""]])
+def test_velocity_is_the_same_whichever_cards_are_hot(spark, tmp_path, monkeypatch, hot):
+    draw = random.Random(1)
+    times = [START + timedelta(hours=n, microseconds=n % 5 // 4) for n in (*range(400), 9000)]
+    cards, amounts = ["a", "a  ", " a", "", " ", None], [None, Decimal("-0.001"), Decimal(99_999)]
+    rows = [(draw.choice(cards), time, draw.choice(amounts)) for time in [*times, None] * 2]
+    fact = named("card_num trans_date amt", *rows, *rows[::7])
+    folder = write_tables(tmp_path, {"fact_transactions": fact})
+    monkeypatch.setattr(card_activity, "may_be_hot", lambda *_: F.col("card_num").isin(hot))
+    assert bag(card_velocity(spark, folder)) == bag(run_sql(folder, CARD_VELOCITY_SQL))
+
+
+def test_no_uses_have_no_velocity(spark):
+    assert not tuples(card_activity.velocity(frame(spark, FACT_TRANSACTIONS)))
+
+
+def uses_by_hour(spark, card: str, hour: str):
+    return spark.range(0, 40_000, 1, 4).selectExpr(
+        f"string({card}) as card_num",
+        f"timestamp_ntz'{START}' + make_dt_interval(0, int({hour})) as trans_date",
+        "cast(1 as decimal(8,3)) as amt",
+    )
+
+
+def test_velocity_shuffles_ordinary_uses_once_and_a_hot_card_condensed(spark, tmp_path):
+    fact = uses_by_hour(spark, card="if(id % 2 = 0, 0, id % 1000)", hour="id div 100")
+    with recording(spark, tmp_path / "log") as executed, job_group(spark, "velocity"):
+        assert card_activity.velocity(fact).toArrow().num_rows == 20_000 + 400
+    assert 20_000 < sum(executed.shuffled_rows("velocity")) < 23_000
+
+
+def test_no_hot_card_is_overlooked_when_they_are_too_many_to_list(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 2)
+    fact = uses_by_hour(spark, card="id % 3", hour="0")
+    assert fact.where(~joins.may_be_hot(fact, ["card_num"])).isEmpty()
+
+
 def test_probing_is_found_wherever_it_falls_on_the_clock(spark):
     rows, expected = [], []
     for card in range(40):
